@@ -30,6 +30,12 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 # In attributes an entity needs its semicolon; otherwise ``?a=1&region=2`` would gain a registered sign.
 _ENTITY = re.compile(r"&#?\w+;")
+# Eight digits are beyond Unicode already, and thousands would exceed what Python converts to a number.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 @dataclass(frozen=True)
@@ -90,13 +96,13 @@ class Page:
         for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self._tails[element]):
             value = double_quoted or single_quoted or bare
             if "&" in value:
-                value = _ENTITY.sub(lambda entity: unescape(entity[0]), value)
+                value = _ENTITY.sub(lambda entity: _decoded(entity[0]), value)
             found.setdefault(name.lower(), value)
         return found
 
     def text(self, element: int) -> str:
         pieces = self._texts[element + 1 : self._end(element) + 1]
-        return "".join(map(unescape, pieces)).strip(WHITE_SPACE)
+        return "".join(map(_decoded, pieces)).strip(WHITE_SPACE)
 
     def find(self, scope: int, tag: Tag) -> list[int]:
         """The elements that ``tag`` picks inside ``scope``, in page order."""

@@ -43,7 +43,8 @@ def application_funnel(adverts: DataFrame) -> DataFrame:
     ``adverts`` has one row per advert, since the counters are running totals. Adverts with an unknown counter
     are left out, so that all sums cover the same adverts.
     """
-    totals = (F.sum(name).alias(name.removeprefix("num_")) for name in BOARD_COUNTERS)
+    stages = ("vacancies", "applicants", "seen", "shortlisted", "rejected")
+    totals = (F.sum(f"num_{stage}").alias(stage) for stage in stages)
     return (
         adverts.dropna(subset=["company", *BOARD_COUNTERS])
         .groupBy("company")

@@ -21,8 +21,9 @@ Translator = Callable[[DataFrame], DataFrame]
 
 _LETTERS = r"\p{L}\p{M}"
 
-# A text and a translation with equally many words are this many times the evidence of any other pair.
-_EQUAL_LENGTH_VOTES = 4
+# How much one occurrence counts: when text and translation have equally many words, when the translation has
+# one word more and the vote is for two words, and otherwise.
+_EXACT_VOTE, _PHRASE_VOTE, _ROUGH_VOTE = 8, 2, 1
 
 
 def service_translator(translate: Callable[[list[str]], Sequence[str | None]], batch_size: int = 50) -> Translator:
@@ -47,18 +48,26 @@ def _words(text: str) -> Column:
 def learn_glossary(translations: DataFrame) -> DataFrame:
     """The likeliest ``word_en`` for each ``word`` of the translated texts.
 
-    Each occurrence votes for the word at the same relative position of its translation. Wrong votes scatter
-    and right ones add up, and the work grows only with the number of words.
+    Each occurrence votes for the word at the same relative position of its translation. If the translation is
+    one word longer, it also votes for being the word that became two. Wrong votes scatter and right ones add
+    up, and the work grows only with the number of words.
     """
-    pairs = translations.dropna().distinct().select(_words("text").alias("source"), _words("text_en").alias("target"))
-    aligned = F.expr(
-        """transform(source, (word, i) -> struct(
-            word, get(target, int((i + 0.5) * size(target) / size(source))) AS word_en))"""
-    )
-    weight = F.when(F.size("source") == F.size("target"), _EQUAL_LENGTH_VOTES).otherwise(1)
-    ballots = pairs.withColumn("weight", weight).select("weight", F.inline(aligned)).dropna()
-    votes = ballots.groupBy("word", "word_en").agg(F.sum("weight").alias("votes"))
-    return first_per_key(votes, ["word"], [F.desc("votes"), "word_en"])
+    source, target = F.col("source"), F.col("target")
+    surplus = F.size(target) - F.size(source)
+
+    def ballots(word: Column, at: Column) -> Column:
+        opposite = F.get(target, ((at + 0.5) * F.size(target) / F.size(source)).cast("int"))
+        phrase = F.when(surplus == 1, F.array_join(F.slice(target, at + 1, 2), " "))
+        choices = [(opposite, F.when(surplus == 0, _EXACT_VOTE).otherwise(_ROUGH_VOTE)), (phrase, F.lit(_PHRASE_VOTE))]
+        return F.array(
+            *(F.struct(word.alias("word"), choice.alias("word_en"), weight.alias("weight")) for choice, weight in choices)
+        )
+
+    pairs = translations.dropna().distinct().withColumns({"source": _words("text"), "target": _words("text_en")})
+    cast = pairs.select(F.inline(F.flatten(F.transform(source, ballots)))).where("word_en IS NOT NULL")
+    votes = cast.groupBy("word", "word_en").agg(F.sum("weight").alias("votes"))
+    confirmed = votes.where(~F.col("word_en").contains(" ") | (F.col("votes") > _PHRASE_VOTE))
+    return first_per_key(confirmed, ["word"], [F.desc("votes"), "word_en"])
 
 
 def translate_by_glossary(texts: DataFrame, glossary: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks of rows against their declared table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,11 @@ from jobpanel.schemas import Table
 
 def require_schema(rows: DataFrame, table: Table) -> None:
     """Refuse rows that lack a declared column or have it in another type. Further columns may be there."""
-    found = dict(rows.dtypes)
+    require_types(dict(rows.dtypes), table)
+
+
+def require_types(found: Mapping[str, str], table: Table) -> None:
+    """Like ``require_schema``, for the type names of columns."""
     faults = [
         f"{field.name} must be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in table.schema

@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from jobpanel.execution import small_frame
-from jobpanel.operators.validation import require_schema
+from jobpanel.operators.validation import require_schema, require_types
 from jobpanel.schemas import Table
 from jobpanel.sources.folders import Folder
 
@@ -44,6 +44,7 @@ class Store:
         self._version: int = record.get("version", 0)
         self._plain_tables: str = record.get("plain_tables", self.root)
         self._folders: dict[str, list[str]] = record.get("folders", {})
+        self._types: dict[str, dict[str, str]] = record.get("types", {})
         self.finished: dict[str, Any] = record.get("finished", {})
         self._scans: dict[tuple, DataFrame] = {}
 
@@ -65,12 +66,14 @@ class Store:
         return self._scan(table, [folder for folder in self.folders(table) if folder not in known])
 
     def check(self, *tables: Table) -> None:
-        """Refuse tables that came from outside with other columns or types than they declare.
+        """Refuse tables whose files have other columns or types than they declare.
 
         Reading with a declared schema would silently turn a missing column into nulls. The folders that the
-        store wrote itself were checked on their way in.
+        store wrote itself are judged by its record, without opening them.
         """
         for table in tables:
+            if table.name in self._types:
+                require_types(self._types[table.name], table)
             for folder in filter(_is_plain, self.folders(table)):
                 require_schema(self.spark.read.parquet(folder), table)
 
@@ -92,6 +95,7 @@ class Store:
             "version": self._version + 1,
             "plain_tables": self._plain_tables,
             "folders": self._folders,
+            "types": self._types,
             "finished": self.finished,
         }
         self._commits.create_record(f"{record['version']:08d}.json", record)
@@ -100,17 +104,20 @@ class Store:
     def snapshot(self) -> "Store":
         """A view of the tables as they are now, which later changes leave as it is."""
         frozen = copy(self)
-        frozen._folders, frozen.finished = dict(self._folders), dict(self.finished)
+        frozen._take_state(self)
         return frozen
 
     def clone(self, root: str) -> "Store":
         """A working copy under ``root``. It shares this store's files, since no job ever changes a file."""
         clone = Store(self.spark, root)
-        clone._plain_tables = self._plain_tables
-        clone._folders, clone.finished = dict(self._folders), dict(self.finished)
+        clone._take_state(self)
         clone.commit()
         return clone
 
+    def _take_state(self, other: "Store") -> None:
+        self._plain_tables = other._plain_tables
+        self._folders, self._types, self.finished = dict(other._folders), dict(other._types), dict(other.finished)
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         require_schema(rows, table)
         rows = rows.select(*table.columns)
@@ -120,6 +127,7 @@ class Store:
             rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column).parquet(folder)
         else:
             rows.write.parquet(folder)
+        self._types[table.name] = dict(rows.dtypes)
         return folder
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
