@@ -30,14 +30,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, and return a scan of it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table and return that table.
 
     The result survives the loss of any executor, and Spark knows its true size when it plans joins.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def spread(scan: DataFrame) -> DataFrame:

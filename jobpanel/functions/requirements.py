@@ -1,7 +1,6 @@
 """Normal form of a board advert's requirements, so that different wordings count as one keyword."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,23 +9,37 @@ from jobpanel.functions.text import SPACE, without
 
 Rewrite = tuple[str, str]
 
+
+def whole_word(word: str) -> str:
+    """A pattern for ``word`` where no letter adjoins.
+
+    It starts with the word and looks back afterwards, which is several times faster than looking back at every
+    character. A letter can take two characters in Java.
+    """
+    return rf"{word}(?<!\p{{L}}{{1,2}}{word})(?!\p{{L}})"
+
+
 # Patterns and their replacements: names for a degree, two short forms, and phrases that count as one word.
 SYNONYMS: tuple[Rewrite, ...] = (
-    (r"bs/ba|university|bachelors|masters", "bachelor"),
-    (r"(\A|\P{L})leaders(?!\p{L})", "$1leadership"),
-    (r"(\A|\P{L})ms(?!\p{L})", "$1microsoft"),
-    (r"good looking", "good-looking"),
-    (r"hard working", "hard-working"),
-    (r"attention to detail", "attention-to-detail"),
+    ("bs/ba|university|bachelors|masters", "bachelor"),
+    (whole_word("leaders"), "leadership"),
+    (whole_word("ms"), "microsoft"),
+    ("good looking", "good-looking"),
+    ("hard working", "hard-working"),
+    ("attention to detail", "attention-to-detail"),
 )
 
-# Outer white space, what printing text as bytes leaves behind (b' and \xe2), and digits of any script.
-_DEBRIS = rf"""\A{SPACE}*+b['"]|\A{SPACE}++|(?<!{SPACE}){SPACE}++\z|\\x\p{{XDigit}}{{2}}|\p{{Nd}}"""
-_PUNCTUATION = r"""["'()\[\];.-]"""
-
+# What printing text as bytes leaves behind (b' and \xe2), digits of any script, their gaps, and punctuation.
+_DEBRIS: tuple[Rewrite, ...] = (
+    (r"""(?m)^b['"]""", ""),
+    (r"\\x\p{XDigit}{2}", ""),
+    (r"\p{Nd}", ""),
+    ("  +", " "),
+    (r"""["'()\[\];.-]""", ""),
+)
 
-def _rewritten(text: Column, rewrites: Sequence[Rewrite]) -> Column:
-    return reduce(lambda result, rewrite: F.regexp_replace(result, *rewrite), rewrites, text)
+# Any run of white space other than a lone space.
+_ODD_SPACE = f"{SPACE}(?:{SPACE}++|(?<! ))"
 
 
 def normalized_requirements(items: Column | str, synonyms: Sequence[Rewrite] = SYNONYMS) -> Column:
@@ -35,6 +48,8 @@ def normalized_requirements(items: Column | str, synonyms: Sequence[Rewrite] = S
     Once white space is collapsed no item holds a line feed, so one can stand between the items. The later
     rewrites then run once per advert instead of once per item, and still cannot match across two items.
     """
-    tidy = F.transform(items, lambda item: _rewritten(item, [(_DEBRIS, ""), (f"{SPACE}+", " ")]))
-    lines = _rewritten(F.concat_ws("\n", tidy), [(_PUNCTUATION, ""), *synonyms])
+    tidy = F.transform(items, lambda item: F.trim(F.regexp_replace(item, _ODD_SPACE, " ")))
+    lines = F.concat_ws("\n", tidy)
+    for pattern, replacement in (*_DEBRIS, *synonyms):
+        lines = F.regexp_replace(lines, pattern, replacement)
     return F.replace(without(lines, "\\"), F.lit("\n"), F.lit(" "))

@@ -46,8 +46,8 @@ def most_frequent(terms: Column | str, limit: int) -> Column:
         F.sort_array(placed),
         lambda ordered: _once(_run_starts(ordered), lambda starts: _ranked_runs(ordered, starts)),
     )
-    distinct = F.array_distinct(terms)
-    return F.slice(F.when(F.size(distinct) < F.size(terms), ranked).otherwise(distinct), 1, limit)
+    has_repeats = F.size(F.array_distinct(terms)) < F.size(terms)
+    return F.slice(F.coalesce(F.when(has_repeats, ranked), terms), 1, limit)
 
 
 def pair_has_word(pair: Column | str, words: Column | str) -> Column:

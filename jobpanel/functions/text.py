@@ -35,8 +35,11 @@ def matched(text: Column | str, pattern: str, group: int = 1) -> Column:
 
 
 def matched_number(text: Column | str, pattern: str, group: int = 1, data_type: str = "bigint") -> Column:
-    """A group of digits in the first match of ``pattern``, null without one or if it does not fit."""
-    return F.regexp_extract(text, pattern, group).try_cast(data_type)
+    """A group of digits in the first match of ``pattern``, null without one or if it does not fit.
+
+    A cast that fails costs an exception, so the common case of no match is made null before it.
+    """
+    return matched(text, pattern, group).try_cast(data_type)
 
 
 def plain_number(text: Column | str) -> Column:

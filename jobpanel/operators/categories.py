@@ -75,7 +75,8 @@ class Vocabulary:
 
         Each becomes a column, so more than ``limit`` are refused: the mappings then need more entries.
         """
-        found = category_uses(adverts).where("leads").select("kind", "category").distinct().take(limit + 1)
+        leading = adverts.select(*(F.col(slots[0]).alias(kind) for kind, slots in SLOTS.items()))
+        found = leading.unpivot([], list(SLOTS), "kind", "category").distinct().dropna().take(limit + 1)
         if len(found) > limit:
             raise ValueError(f"More than {limit} categories. Map more labels, or pass a fixed vocabulary.")
         return cls(**{kind: sorted(row.category for row in found if row.kind == kind) for kind in SLOTS})

@@ -1,9 +1,10 @@
 """The analysis-ready table of board adverts, and its summary per day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpanel.execution import materialize
 from jobpanel.operators.board_features import (
     EXPERIENCE_COLUMNS,
     FLAG_COLUMNS,
@@ -13,7 +14,6 @@ from jobpanel.operators.board_features import (
     with_location,
 )
 from jobpanel.operators.categories import CATEGORY_COLUMNS, category_uses, with_categories
-from jobpanel.operators.keywords import with_skill_scores
 from jobpanel.operators.profiles import column_statistics
 from jobpanel.operators.word_lists import WordLists
 
@@ -34,24 +34,28 @@ def as_board_rows(legacy_jobs: DataFrame) -> DataFrame:
 
 
 def with_attribute_features(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
-    """Add all features but those that come from the text of the requirements."""
+    """Add all ``FEATURE_COLUMNS`` but the last three, which ``keywords.with_skill_scores`` adds."""
     return with_location(with_experience(with_flags(with_categories(adverts, word_lists))))
 
 
-def with_features(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
-    """Add all ``FEATURE_COLUMNS``. Each depends on its own row and the word lists alone."""
-    return with_skill_scores(with_attribute_features(adverts, word_lists), word_lists)
+def daily_summary(features: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Per download day and variable: the number of values, their mean and their sample standard deviation."""
+    measured = column_statistics(features, "downloaddate", variables, mean="avg", std="stddev_samp")
+    return measured.selectExpr("downloaddate", "column_name AS variable", "non_null", "mean", "std")
+
 
+def daily_dummy_summary(features: DataFrame) -> DataFrame:
+    """Like ``daily_summary``, for a 0/1 variable such as ``role:Finance`` per category that leads in some advert.
 
-def _dummy_summary(features: DataFrame) -> DataFrame:
-    """The daily figures of every category's 0/1 variable, from counts and without building its column."""
+    The figures follow from counts, so no column is built and there may be any number of categories.
+    """
     uses = category_uses(features, "downloaddate").withColumn("variable", F.concat_ws(":", "kind", "category"))
     daily = uses.groupBy("variable", "downloaddate").agg(F.count("*").alias("hits"), F.max("leads").alias("leads"))
     variables = daily.groupBy("variable").agg(
         F.expr("map_from_entries(collect_list(struct(downloaddate, hits))) AS hits"), F.max("leads").alias("leads")
     )
     days = features.groupBy("downloaddate").agg(F.count("jobtitle").alias("non_null"))
-    calendar = materialize(days).agg(F.collect_list(F.struct("downloaddate", "non_null"))).scalar()
+    calendar = days.agg(F.collect_list(F.struct("downloaddate", "non_null"))).scalar()
     return (
         variables.where("leads")
         .withColumn("days", calendar)
@@ -60,13 +64,3 @@ def _dummy_summary(features: DataFrame) -> DataFrame:
         .withColumn("std", F.expr("sqrt(try_divide(mean * (1 - mean) * non_null, non_null - 1))"))
         .drop("hits")
     )
-
-
-def daily_summary(features: DataFrame, variables: list[str]) -> DataFrame:
-    """Per download day and variable: the number of values, their mean and their sample standard deviation.
-
-    Beside the given columns, each category that leads in some advert is a 0/1 variable like ``role:Finance``.
-    """
-    measured = column_statistics(features, "downloaddate", variables, mean="avg", std="stddev_samp")
-    columns = measured.selectExpr("downloaddate", "column_name AS variable", "non_null", "mean", "std")
-    return columns.unionByName(_dummy_summary(features))

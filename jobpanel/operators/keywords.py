@@ -1,5 +1,7 @@
 """Keywords and skills in the requirements of board adverts: per advert, per role and overall."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ CLOUD_WORDS = 100
 
 WORD, PAIR = "word", "pair"
 
+_VERSION = ("uniqueid", "postdate", "jobtitle", "requirements")
+
 
 def with_clean_requirements(adverts: DataFrame) -> DataFrame:
     """Add ``clean_requirements``, the advert's requirements as one normalised text."""
@@ -52,6 +56,26 @@ def with_skill_scores(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
     return scored.drop("_keywords")
 
 
+def text_versions(observations: DataFrame, *measures: Column) -> DataFrame:
+    """One row per advert and version of its requirements, with ``measures`` over that version's observations.
+
+    An advert is observed week after week but seldom edited, and reading a text costs far more than moving it.
+    The rows stay partitioned by advert.
+    """
+    return observations.repartition("uniqueid").groupBy(*_VERSION).agg(*measures)
+
+
+def once_per_version(observations: DataFrame, add_columns: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """``add_columns(observations, *arguments)`` for one of the steps above, reading each text only once.
+
+    All other columns are carried through a shuffle, so drop the unwanted ones first. A version has at most one
+    observation per day and source.
+    """
+    others = [name for name in observations.columns if name not in _VERSION]
+    versions = text_versions(observations, F.collect_list(F.struct(*others)).alias("_observations"))
+    return add_columns(versions, *arguments).select("*", F.inline_outer("_observations")).drop("_observations")
+
+
 def _by_kind(adverts: DataFrame, *columns: Column | str) -> DataFrame:
     """Two rows per advert: its words and its pairs, as the list ``terms``."""
     kinds = F.create_map(F.lit(WORD), "tokens", F.lit(PAIR), "pairs")
@@ -61,21 +85,21 @@ def _by_kind(adverts: DataFrame, *columns: Column | str) -> DataFrame:
 def term_counts(observations: DataFrame, word_lists: WordLists) -> DataFrame:
     """Per word and per pair: its occurrences, the observations and adverts that hold it, and its first day.
 
-    An advert's observations are brought together while they are still one row each. Its terms are then
-    counted in place, and the only other shuffle carries one row per term and task.
+    An advert's terms are counted where its text versions lie, so the second shuffle carries only one row per
+    term and task.
     """
-    tokens = with_tokens(observations.repartition("uniqueid"), word_lists)
-    # A row's distinct terms come first and count observations; all its terms follow and count occurrences.
+    versions = text_versions(observations, F.count("*").alias("visits"), F.min("downloaddate").alias("first_seen"))
+    # A text's distinct terms come first and count observations; all its terms follow and count occurrences.
     mentions = (
-        _by_kind(tokens, "uniqueid", "downloaddate")
+        _by_kind(with_tokens(versions, word_lists), "uniqueid", "visits", "first_seen")
         .withColumn("distinct_terms", F.array_distinct("terms"))
         .withColumn("n_distinct", F.size("distinct_terms"))
         .select("*", F.posexplode(F.concat("distinct_terms", "terms")).alias("pos", "term"))
     )
     per_advert = mentions.groupBy("uniqueid", "kind", "term").agg(
-        F.expr("count_if(pos >= n_distinct) AS n"),
-        F.expr("count_if(pos < n_distinct) AS n_obs"),
-        F.min("downloaddate").alias("first_seen"),
+        F.expr("sum(visits) FILTER (WHERE pos >= n_distinct) AS n"),
+        F.expr("sum(visits) FILTER (WHERE pos < n_distinct) AS n_obs"),
+        F.min("first_seen").alias("first_seen"),
     )
     return per_advert.groupBy("kind", "term").agg(
         F.sum("n").alias("n"),

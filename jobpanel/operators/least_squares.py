@@ -50,13 +50,14 @@ class Fit:
 
 
 def _to_triangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace rows of (n, values) by the rows of their triangular factor, which keep the sum of n."""
-    triangle, n_obs = None, 0
+    """Replace the complete rows of (n, values) by the rows of their triangular factor, which keep the sum of n."""
+    triangle, n_obs = [], 0
     for batch in filter(len, batches):
-        block = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
-        triangle = np.linalg.qr(block if triangle is None else np.vstack([triangle, block]), mode="r")
-        n_obs += int(batch["n"].to_numpy().sum())
-    if triangle is not None:
+        block = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        complete = ~np.isnan(block).any(axis=1)
+        triangle = np.linalg.qr(np.vstack([*triangle, block[complete]]), mode="r")
+        n_obs += int(batch["n"].to_numpy()[complete].sum())
+    if n_obs:
         yield pa.record_batch({"n": [n_obs] + [0] * (len(triangle) - 1), "values": list(triangle)})
 
 
@@ -94,8 +95,7 @@ def fit_least_squares(rows: DataFrame, label: str, terms: Mapping[str, str]) ->
 
     Incomplete rows are left out, and so is each term that adds nothing to the terms before it.
     """
-    columns = [*terms.values(), label]
-    factor, n_obs = _triangular_factor(rows.dropna(subset=columns), columns)
+    factor, n_obs = _triangular_factor(rows, [*terms.values(), label])
     if n_obs == 0:
         return Fit([], 0, None)
     kept = _independent_columns(factor[:, :-1])

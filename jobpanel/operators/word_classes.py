@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpanel.execution import materialize
-from jobpanel.operators.keywords import with_tokens
+from jobpanel.operators.keywords import text_versions, with_tokens
 from jobpanel.operators.ranking import first_per_key, with_position
 from jobpanel.operators.skew import lookup_join
 from jobpanel.operators.word_lists import NOUN_CLASSES, WordLists
@@ -19,10 +19,11 @@ MIN_EXAMPLES = 3
 DEFAULT_CLASS = "NN"
 
 
-def requirement_words(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
-    """Each distinct content word of the adverts' requirements as ``term``, with its occurrences ``n``."""
-    words = with_tokens(adverts, word_lists).select(F.explode_outer("tokens").alias("term"))
-    return words.groupBy("term").agg(F.count("*").alias("n")).dropna()
+def requirement_words(observations: DataFrame, word_lists: WordLists) -> DataFrame:
+    """Each distinct content word of the board's requirements as ``term``, with its occurrences ``n``."""
+    versions = with_tokens(text_versions(observations, F.count("*").alias("visits")), word_lists)
+    words = versions.select("visits", F.explode_outer("tokens").alias("term"))
+    return words.groupBy("term").agg(F.sum("visits").alias("n")).dropna()
 
 
 def _bare(term: str) -> Column:

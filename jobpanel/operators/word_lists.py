@@ -20,12 +20,16 @@ TERM_SETS = {
     "hard_skills": "kind = 'skill' AND label = 'hard'",
 }
 
+CATEGORY_KINDS = ("role", "industry")
+
 SMALL_ENOUGH_TO_COPY = 100_000
+# Spark searches a map constant entry by entry, so a longer one is slower than a broadcast join.
+_SMALL_ENOUGH_TO_SEARCH = 300
 
 
 def category_mappings(entries: DataFrame) -> DataFrame:
     """One category per role or industry label. The last entry wins; ``conflicting`` shows where that matters."""
-    labelled = entries.where("kind IN ('role', 'industry') AND label IS NOT NULL")
+    labelled = entries.where(f"kind IN {CATEGORY_KINDS} AND label IS NOT NULL")
     return labelled.groupBy("kind", "term").agg(
         F.max_by("label", "entry_id").alias("category"),
         F.count("*").alias("n_entries"),
@@ -78,23 +82,37 @@ class WordLists:
         per_row = listed.groupBy("_row").agg(F.collect_list("term").alias("_listed"))
         return numbered.join(per_row, "_row", "left").drop("_row")
 
+    @cached_property
+    def _category_maps(self) -> dict[str, str] | None:
+        """The mappings of each kind as a SQL map constant, or None if there are too many for that."""
+        limit = min(self._copy_limit, _SMALL_ENOUGH_TO_SEARCH)
+        head = category_mappings(self.entries).select("kind", "term", "category").take(limit + 1)
+        if len(head) > limit:
+            return None
+        items = {kind: [text for row in head if row.kind == kind for text in row[1:]] for kind in CATEGORY_KINDS}
+        return {kind: f"map({', '.join(map(sql_literal, texts))})::MAP<STRING, STRING>" for kind, texts in items.items()}
+
     def recode(self, rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
         """Replace site labels by their categories, once. Labels without an entry stay.
 
-        ``kinds`` maps each column to ``role`` or ``industry``.
+        ``kinds`` maps each column to one of ``CATEGORY_KINDS``.
         """
-        columns = rows.columns
+        if self._category_maps is None:
+            return self._recode_by_joins(rows, kinds)
+        maps = {kind: F.expr(constant) for kind, constant in self._category_maps.items()}
+        return rows.withColumns({name: F.coalesce(F.try_element_at(maps[kind], name), name) for name, kind in kinds.items()})
+
+    def _recode_by_joins(self, rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
         mappings = category_mappings(self.entries)
-        for column, kind in kinds.items():
-            lookup = mappings.where(f"kind = {sql_literal(kind)}").selectExpr(f"term AS {column}", "category AS _to")
-            if self._copied is None:
-                rows = lookup_join(_with_row_ids(rows), lookup, [column], spread_by=["_row"])
+        recoded = rows if self._copied else _with_row_ids(rows)
+        for name, kind in kinds.items():
+            lookup = mappings.where(F.col("kind") == kind).select(F.col("term").alias(name), F.col("category").alias("_to"))
+            if self._copied:
+                recoded = recoded.join(F.broadcast(lookup), name, "left")
             else:
-                rows = rows.join(F.broadcast(lookup), column, "left")
-            rows = rows.selectExpr(
-                *(f"coalesce(_to, {name}) AS {name}" if name == column else f"`{name}`" for name in columns)
-            )
-        return rows
+                recoded = lookup_join(recoded, lookup, [name], spread_by=["_row"])
+            recoded = recoded.withColumn(name, F.coalesce("_to", name)).drop("_to")
+        return recoded.select(*rows.columns)
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import concurrently, spread
+from jobpanel.execution import concurrently, spread, write_and_read
 from jobpanel.operators import applicants
 from jobpanel.operators.board_history import HISTORY_KEY, combine_history, distinct_observations
 from jobpanel.operators.categories import Vocabulary, with_categories
@@ -15,10 +15,11 @@ from jobpanel.operators.classifieds import sector_summary
 from jobpanel.operators.feature_table import (
     FEATURE_COLUMNS,
     as_board_rows,
+    daily_dummy_summary,
     daily_summary,
     with_attribute_features,
-    with_features,
 )
+from jobpanel.operators.keywords import once_per_version, with_skill_scores
 from jobpanel.operators.word_lists import WordLists
 from jobpanel.schemas import (
     BOARD_ARCHIVE,
@@ -29,7 +30,7 @@ from jobpanel.schemas import (
     LEGACY_JOBS,
     WORD_LISTS,
 )
-from jobpanel.sources.csv_files import stamped
+from jobpanel.sources.csv_files import stamped, write_csv
 from jobpanel.sources.legacy import typed_legacy_jobs
 from jobpanel.sources.outputs import Output, publish_tables
 from jobpanel.sources.store import Store
@@ -59,16 +60,26 @@ def publish_sector_summary(spark: SparkSession, store_dir: str, output_dir: str)
 
 
 def _publish_features(features: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
-    """Publish ``columns`` with one 0/1 column per category, and return them without those."""
-    vocabulary = Vocabulary.learn(features)
-    wide = vocabulary.encode(features).selectExpr(*columns, *(dummy.column for dummy in vocabulary.dummies))
-    return Output(features.sparkSession, path).write_table(wide, csv=True).selectExpr(*columns)
+    """Publish ``columns`` as Parquet, and from there as CSV with one 0/1 column per category. Return the former."""
+    spark, table = features.sparkSession, features.selectExpr(*columns, "jobtitle")
+    with Output(spark, path).new_edition() as edition:
+        written = write_and_read(table, f"{edition}/parquet")
+        write_csv(Vocabulary.learn(written).encode(written).drop("jobtitle"), f"{edition}/csv")
+    return written.drop("jobtitle")
+
+
+def _board_features(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The board's observations with the cheap features alone, and with those from their texts as well."""
+    word_lists = word_lists_of(store)
+    attributes = with_attribute_features(board_rows(store), word_lists)
+    wanted = {*HISTORY_KEY, *BOARD_VARIABLES, "jobtitle", "requirements"}
+    attributes = attributes.selectExpr(*(name for name in attributes.columns if name in wanted))
+    return attributes, once_per_version(attributes, with_skill_scores, word_lists)
 
 
 def publish_board_features(spark: SparkSession, run_date: date, store_dir: str, output_dir: str) -> DataFrame:
     """The feature table of all live and archived board observations, published under the run date's stamp."""
-    store = Store(spark, store_dir)
-    features = with_features(spread(board_rows(store)), word_lists_of(store))
+    _, features = _board_features(Store(spark, store_dir))
     path = f"{output_dir}/{stamped('board_features', run_date)}"
     return _publish_features(features, [*HISTORY_KEY, *BOARD_VARIABLES], path)
 
@@ -76,16 +87,17 @@ def publish_board_features(spark: SparkSession, run_date: date, store_dir: str,
 def publish_legacy_features(spark: SparkSession, seen_on: date, store_dir: str, output_dir: str) -> DataFrame:
     """The same feature table from the older layout, whose adverts were all observed on ``seen_on``."""
     store = Store(spark, store_dir)
-    features = with_features(legacy_rows(store, seen_on), word_lists_of(store))
+    word_lists = word_lists_of(store)
+    features = with_skill_scores(with_attribute_features(legacy_rows(store, seen_on), word_lists), word_lists)
     columns = ["row_id", "postdate", *BOARD_COUNTERS, *FEATURE_COLUMNS]
     return _publish_features(features, columns, f"{output_dir}/legacy_features")
 
 
 def publish_board_summary(spark: SparkSession, store_dir: str, output_dir: str) -> DataFrame:
     """Count, mean and standard deviation of every board feature per day, also as two CSV reports."""
-    store = Store(spark, store_dir)
-    features = with_features(spread(board_rows(store)), word_lists_of(store))
-    summary = Output(spark, f"{output_dir}/board_summary").write_table(daily_summary(features, BOARD_VARIABLES))
+    attributes, features = _board_features(Store(spark, store_dir))
+    figures = daily_summary(features, BOARD_VARIABLES).unionByName(daily_dummy_summary(attributes))
+    summary = Output(spark, f"{output_dir}/board_summary").write_table(figures)
     reports = {"board_counts": summary.drop("mean", "std"), "board_means": summary.drop("non_null")}
     concurrently(spark, [partial(Output(spark, f"{output_dir}/{name}").write_csv, rows) for name, rows in reports.items()])
     return summary

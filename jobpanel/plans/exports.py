@@ -35,6 +35,9 @@ DETAIL_SCHEMA = schema_of(
     compensation=BIGINT,
 )
 
+# The subregions' folders lie in this many parent folders, which Spark lists in parallel.
+_SHELVES = 40
+
 # The extract's headings for the stored columns.
 _DETAIL_HEADINGS = {
     "uniqueadid": "id",
@@ -71,9 +74,10 @@ def export_urls(spark: SparkSession, store_dir: str, output_dir: str, subregions
     )
     if subregions is not None:
         urls = urls.where(_in_folders(subregions))
-    dealt = urls.repartitionByRange(shuffle_partitions(spark), "folder", "uniqueadid")
+    shelved = urls.withColumn("shelf", F.pmod(F.hash("folder"), F.lit(_SHELVES)))
+    dealt = shelved.repartitionByRange(shuffle_partitions(spark), "shelf", "folder", "uniqueadid")
     with Output(spark, f"{output_dir}/vacancy_urls").new_edition({"subregions": subregions}) as edition:
-        write_csv(dealt.select(*URL_SCHEMA.names, "folder"), f"{edition}/csv", folder_column="folder")
+        write_csv(dealt.select(*URL_SCHEMA.names, "shelf", "folder"), f"{edition}/csv", ["shelf", "folder"])
 
 
 def read_exported_urls(spark: SparkSession, output_dir: str, subregions: list[str] | None = None) -> DataFrame:
@@ -90,7 +94,7 @@ def read_exported_urls(spark: SparkSession, output_dir: str, subregions: list[st
     if not parts:
         raise FileNotFoundError(f"No URLs were exported to {output_dir}.")
     urls = stacked(parts)
-    return (urls if subregions is None else urls.where(_in_folders(subregions))).drop("folder")
+    return (urls if subregions is None else urls.where(_in_folders(subregions))).select(*URL_SCHEMA.names)
 
 
 def advert_details(snapshots: DataFrame, index: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def extend_lexicon(spark: SparkSession, store_dir: str) -> DataFrame:
     """Tag every distinct requirement word, add the unlisted ones to the word lists, and return all tags."""
     store = Store(spark, store_dir)
     word_lists = word_lists_of(store)
-    tagged = materialize(tag_words(requirement_words(spread(board_rows(store)), word_lists), word_lists.entries))
+    tagged = materialize(tag_words(requirement_words(board_rows(store), word_lists), word_lists.entries))
     store.append(WORD_LISTS, new_lexicon_entries(tagged, word_lists.entries))
     store.commit()
     return tagged

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpanel.execution import spread
 from jobpanel.operators import keywords, skill_demand
 from jobpanel.operators.board_history import HISTORY_KEY, latest_adverts
 from jobpanel.operators.categories import with_categories
@@ -14,30 +13,35 @@ from jobpanel.schemas import BOARD_ARCHIVE, BOARD_SNAPSHOTS
 from jobpanel.sources.store import Store
 
 
-def _texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WordLists]:
-    store = Store(spark, data_dir)
-    return spread(board_rows(store)), word_lists_of(store)
+def _texts(store: Store) -> DataFrame:
+    return board_rows(store).select(*HISTORY_KEY, "jobtitle", "requirements")
 
 
 def normalize_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observation: its requirements as one normalised text."""
-    observations = spread(board_rows(Store(spark, data_dir)))
-    return keywords.with_clean_requirements(observations).select(*HISTORY_KEY, "clean_requirements")
+    texts = keywords.once_per_version(_texts(Store(spark, data_dir)), keywords.with_clean_requirements)
+    return texts.select(*HISTORY_KEY, "clean_requirements")
 
 
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observation: the content words of its requirements, and their adjacent pairs."""
-    return keywords.with_tokens(*_texts(spark, data_dir)).select(*HISTORY_KEY, "tokens", "pairs")
+    store = Store(spark, data_dir)
+    texts = keywords.once_per_version(_texts(store), keywords.with_tokens, word_lists_of(store))
+    return texts.select(*HISTORY_KEY, "tokens", "pairs")
 
 
 def advert_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observation: its most frequent nouns, and the word pairs around them."""
-    return keywords.with_keywords(*_texts(spark, data_dir)).select(*HISTORY_KEY, "nouns", "noun_pairs")
+    store = Store(spark, data_dir)
+    texts = keywords.once_per_version(_texts(store), keywords.with_keywords, word_lists_of(store))
+    return texts.select(*HISTORY_KEY, "nouns", "noun_pairs")
 
 
 def skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observation: how many soft and hard skills it asks for."""
-    return keywords.with_skill_scores(*_texts(spark, data_dir)).select(*HISTORY_KEY, "soft_skills", "hard_skills")
+    store = Store(spark, data_dir)
+    texts = keywords.once_per_version(_texts(store), keywords.with_skill_scores, word_lists_of(store))
+    return texts.select(*HISTORY_KEY, "soft_skills", "hard_skills")
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Outer spaces, quotes, backslashes and line breaks survive a trip through a file. Empty text comes back as null.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +34,9 @@ def with_joined_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.array_join(name, LIST_SEPARATOR) for name in lists}) if lists else rows
 
 
-def write_csv(rows: DataFrame, path: str, folder_column: str | None = None) -> None:
-    """Write CSV files to a new folder, with a subfolder per value of ``folder_column`` if it is given."""
-    writer = with_joined_lists(rows).write.options(**_OWN_FILES)
-    (writer.partitionBy(folder_column) if folder_column else writer).csv(path)
+def write_csv(rows: DataFrame, path: str, folder_columns: Sequence[str] = ()) -> None:
+    """Write CSV files to a new folder, with a level of subfolders for each of ``folder_columns``."""
+    with_joined_lists(rows).write.options(**_OWN_FILES).partitionBy(*folder_columns).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobpanel.execution import concurrently
+from jobpanel.execution import concurrently, write_and_read
 from jobpanel.sources.csv_files import read_csv, write_csv
 from jobpanel.sources.folders import Folder
 
@@ -73,8 +73,7 @@ class Output:
         The CSV files are made from the Parquet files, so ``rows`` is computed once.
         """
         with self.new_edition() as edition:
-            rows.write.parquet(f"{edition}/parquet")
-            written = self.spark.read.schema(rows.schema).parquet(f"{edition}/parquet")
+            written = write_and_read(rows, f"{edition}/parquet")
             if csv:
                 write_csv(written, f"{edition}/csv")
         return written

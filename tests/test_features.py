@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from jobpanel.operators.categories import Vocabulary, with_categories
-from jobpanel.operators.feature_table import with_features
+from jobpanel.operators.feature_table import with_attribute_features
+from jobpanel.operators.keywords import with_skill_scores
 from jobpanel.operators.word_lists import WordLists
 from jobpanel.plans import analyses
 from jobpanel.schemas import WORD_LISTS
@@ -60,7 +61,13 @@ def test_more_categories_than_can_be_columns_are_refused_and_not_cut(spark, thre
         Vocabulary.learn(with_categories(analyses.board_rows(store), analyses.word_lists_of(store)), limit=1)
 
 
-def test_word_lists_that_are_too_long_to_copy_give_the_same_features(spark, awkward_dir):
+@pytest.mark.parametrize("copy_limit", [3, 10_000], ids=["too long to copy", "many mappings"])
+def test_long_word_lists_give_the_same_features(spark, awkward_dir, copy_limit):
     store = Store(spark, awkward_dir)
-    adverts, entries = analyses.board_rows(store), store.read(WORD_LISTS)
-    assert_same_rows(with_features(adverts, WordLists(entries, copy_limit=3)), with_features(adverts, WordLists(entries)))
+
+    def features(word_lists):
+        return with_skill_scores(with_attribute_features(analyses.board_rows(store), word_lists), word_lists)
+
+    entries = store.read(WORD_LISTS)
+    unused = spark.range(1000, 2000).selectExpr("id", "'role'", "concat('unused ', id)", "'None'")
+    assert_same_rows(features(WordLists(entries.union(unused), copy_limit)), features(WordLists(entries)))

@@ -77,7 +77,8 @@ def test_measures_do_not_read_the_advert_texts(large, store_dir, name):
     [
         ("board_flags", 0),
         ("board_revisits", 0),
-        ("skill_scores", 0),
+        ("board_categories", 0),
+        ("skill_scores", 1),
         ("extract_sector_counts", 1),
         ("extract_classified_ads", 1),
         ("pageview_growth", 1),
