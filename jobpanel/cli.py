@@ -8,7 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpanel.plans import administration, analyses, board_run, classifieds_run, exports, language, retirement
+from jobpanel.operators.word_lists import CATEGORY_KINDS
+from jobpanel.plans import administration, analyses, board_run, classifieds_run, exports, imports, language, retirement
 from jobpanel.queries.catalog import all_queries
 from jobpanel.session import build_session
 from jobpanel.sources.outputs import Output
@@ -25,6 +26,9 @@ def run_query(spark: SparkSession, name: str, store_dir: str, output_dir: str |
 COMMANDS: dict[str, Callable] = {
     "setup": administration.set_up_store,
     "census": administration.store_census,
+    "import-region-counts": imports.import_region_counts,
+    "import-legacy": imports.import_legacy_jobs,
+    "import-mapping": imports.import_mapping,
     "triage": administration.triage_captures,
     "classifieds-run": classifieds_run.run_classifieds_day,
     "board-run": board_run.run_board_day,
@@ -59,6 +63,9 @@ _OPTIONS = {
     "captures_dir": {"help": "a folder of Parquet files with captured pages"},
     "observations_dir": {"help": "a folder of Parquet files with classified observations"},
     "output_dir": {"help": "where results are published"},
+    "archives_dir": {"help": "also read the monthly archive exports in this output folder"},
+    "files": {"help": "a CSV file, a folder of them, or a pattern"},
+    "kind": {"choices": CATEGORY_KINDS},
     "run_date": {**_DAY, "help": "the local date of the run"},
     "first_date": {**_DAY, "help": "the first run date"},
     "last_date": {**_DAY, "help": "the last run date"},

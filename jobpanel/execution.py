@@ -15,19 +15,31 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, inside the shared folder that ``spark.checkpoint.dir`` names.
+def _checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that ``spark.checkpoint.dir`` names.
 
     Only a session on a single machine falls back to a temporary folder when the setting is missing.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="jobpanel-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        root = tempfile.mkdtemp(prefix="jobpanel-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing uses yet, inside the shared checkpoint folder."""
+    return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, which Spark's cleaner may remove after its last use."""
+    _checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -39,7 +51,8 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table and return that table.
 
-    The result survives the loss of any executor, and Spark knows its true size when it plans joins.
+    Like a checkpoint it survives the loss of any executor. Unlike one, its columns can be read singly, and Spark
+    knows its true size when it plans joins.
     """
     return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 

@@ -36,6 +36,11 @@ def local_clock(instant: Column | str, zone: str = TIME_ZONE) -> Column:
     return F.substring(local_time(instant, zone).cast("string"), 12, 5)
 
 
+def start_of_day(day: date, zone: str = TIME_ZONE) -> Column:
+    """The instant at which a local day begins. Unlike ``local_date``, a filter by it reaches the file scan."""
+    return F.make_timestamp(*map(F.lit, (day.year, day.month, day.day, 0, 0, 0, zone)))
+
+
 def age_in_days(day: Column | str, run_date: date) -> Column:
     return F.datediff(F.lit(run_date), day)
 

@@ -29,6 +29,15 @@ SYNONYMS: tuple[Rewrite, ...] = (
     ("attention to detail", "attention-to-detail"),
 )
 
+# The rules that older feature tables were made with. Their two short forms swallow neighbouring characters, so
+# that "systems and" becomes "systmicrosoftand". Use them only to compare with such tables.
+LEGACY_SYNONYMS: tuple[Rewrite, ...] = (
+    SYNONYMS[0],
+    ("leaders[ |$]", "leadership"),
+    (r"[^|\s]ms ", "microsoft"),
+    *SYNONYMS[3:],
+)
+
 # What printing text as bytes leaves behind (b' and \xe2), digits of any script, their gaps, and punctuation.
 _DEBRIS: tuple[Rewrite, ...] = (
     (r"""(?m)^b['"]""", ""),

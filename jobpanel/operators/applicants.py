@@ -35,16 +35,24 @@ REGRESSORS = (
 # The categories that all others are compared with.
 BASELINES = ("industry:Software", "role:Engineering")
 
+# Applications come fast at first and then slowly, and an attractive advert gains more in every week. The forecast
+# therefore also has the square root of the advert's age, alone and multiplied by each other regressor.
+_ROOT_AGE = "sqrt(greatest(days_posted, 0))"
+_GROWTH_TERMS = {"root_age": _ROOT_AGE} | {f"root_age*{name}": f"{_ROOT_AGE} * {name}" for name in REGRESSORS[1:]}
 
-def _term_columns(vocabulary: Vocabulary) -> dict[str, str]:
+
+def _terms(vocabulary: Vocabulary, growth: bool) -> dict[str, str]:
     dummies = {dummy.term: dummy.column for dummy in vocabulary.dummies if dummy.term not in BASELINES}
-    return {name: name for name in REGRESSORS} | dummies
+    return {name: name for name in REGRESSORS} | dummies | (_GROWTH_TERMS if growth else {})
+
 
+def applicant_regression(features: DataFrame, growth: bool = False) -> Fit:
+    """Least squares of applicants on advert features, relative to software, engineering and Cairo.
 
-def applicant_regression(features: DataFrame, vocabulary: Vocabulary | None = None) -> Fit:
-    """Least squares of applicants on advert features, relative to software, engineering and Cairo."""
-    vocabulary = vocabulary or Vocabulary.learn(features)
-    return fit_least_squares(vocabulary.encode(features), LABEL, _term_columns(vocabulary))
+    With ``growth``, the fit predicts much better, but its coefficients can no longer be read one by one.
+    """
+    vocabulary = Vocabulary.learn(features)
+    return fit_least_squares(vocabulary.encode(features), LABEL, _terms(vocabulary, growth))
 
 
 @dataclass(frozen=True)
@@ -66,7 +74,7 @@ class ApplicantModel:
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted``, which is never below 0. A category that the model has not met adds nothing."""
         vocabulary = self.vocabulary
-        columns = {CONSTANT: "1"} | _term_columns(vocabulary)
+        columns = {CONSTANT: "1"} | _terms(vocabulary, growth=True)
         shares = "".join(f", {columns[term]} * {value!r}D" for term, value in self.coefficients.items())
         total = F.expr(f"aggregate(array(0D{shares}), 0D, (total, share) -> total + share)")
         return vocabulary.encode(features).select(*features.columns, F.greatest(total, F.lit(0.0)).alias("predicted"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpanel.functions.text import flag, matched_number, trimmed
+from jobpanel.functions.text import LIST_SEPARATOR, flag, matched_number, trimmed
 from jobpanel.sites import COUNTRY
 
 # Each flag with the column that it looks at and the site's wording that sets it. Case matters, or else
@@ -74,8 +74,12 @@ def _mentions(items: str, word: str) -> Column:
     return F.concat_ws("\n", items).contains(word)
 
 
-def with_flags(adverts: DataFrame) -> DataFrame:
-    """Add ``FLAG_COLUMNS``: employer identity, job type, gender, language, education, travel and level."""
+def with_flags(adverts: DataFrame, legacy: bool = False) -> DataFrame:
+    """Add ``FLAG_COLUMNS``: employer identity, job type, gender, language, education, travel and level.
+
+    ``legacy`` counts requirements as older feature tables did, in their joined text: an empty list is one item.
+    """
+    items = F.split(F.concat_ws(LIST_SEPARATOR, "requirements"), LIST_SEPARATOR) if legacy else "requirements"
     return with_content_columns(
         adverts,
         **{name: flag(F.col(column).contains(text)) for name, (column, text) in TEXT_FLAGS.items()},
@@ -85,30 +89,27 @@ def with_flags(adverts: DataFrame) -> DataFrame:
         some_travel=flag(_given("travel_frequency")),
         career_manager=flag(F.col("career_level").isin(*MANAGER_LEVELS)),
         career_entry=flag(F.col("career_level").isin(*ENTRY_LEVELS)),
-        requirements_num=F.zeroifnull(F.array_size("requirements")),
+        requirements_num=F.zeroifnull(F.array_size(items)),
         requirement_bachelor=flag(_mentions("requirements", "bachelor")),
     )
 
 
-def _leading_number(column: str, wording: str) -> Column:
-    """The number at ``{wanted}`` if a column starts with this wording; ``{other}`` is any further number."""
-    pattern = r"\A" + wording.format(wanted="([0-9]{1,9})", other="[0-9]{1,9}")
-    return matched_number(column, pattern, data_type="int")
-
-
-def with_experience(adverts: DataFrame) -> DataFrame:
+def with_experience(adverts: DataFrame, legacy: bool = False) -> DataFrame:
     """Add ``EXPERIENCE_COLUMNS``: the range of years wanted, the open positions and the advert's age.
 
     Ranges read ``2 to 4 years``, ``More than 7 years``, ``Less than 2 years`` or ``3 years``. Any other text
-    sets no limit. Tombstones have an age, too.
+    sets no limit. Tombstones have an age, too. ``legacy`` reads only single digits, as older feature tables did.
     """
-    at_least = _leading_number("experience_needed", "(?:More than (?={other} years))?{wanted}(?: to {other})? years")
-    at_most = _leading_number("experience_needed", "(?:Less than |{other} to )?{wanted} years")
+    n = "[0-9]" if legacy else "[0-9]{1,9}"
+
+    def leading(column: str, wording: str, default: int) -> Column:
+        return F.coalesce(matched_number(column, rf"\A{wording}", data_type="int"), F.lit(default))
+
     return with_content_columns(
         adverts,
-        experience_min=F.coalesce(at_least, F.lit(0)),
-        experience_max=F.coalesce(at_most, F.lit(CAREER_YEARS)),
-        open_positions=F.coalesce(_leading_number("vacancies", "{wanted} open position"), F.lit(1)),
+        experience_min=leading("experience_needed", f"(?:More than (?={n} years))?({n})(?: to {n})? years", 0),
+        experience_max=leading("experience_needed", f"(?:Less than |{n} to )?({n}) years", CAREER_YEARS),
+        open_positions=leading("vacancies", f"({n}) open position", 1),
     ).withColumn("days_posted", F.datediff("downloaddate", "postdate"))
 
 

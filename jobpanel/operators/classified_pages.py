@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobpanel.execution import shuffle_partitions
 from jobpanel.functions import page_values as values
 from jobpanel.functions.dates import card_date, classified_stamp_clock, classified_stamp_date
 from jobpanel.functions.markup import Field, Tag
@@ -147,13 +148,15 @@ def sector_counts(pages: DataFrame) -> DataFrame:
 def listing_page_urls(pages: DataFrame, block: int = 10_000) -> DataFrame:
     """The URL of every page of each listing whose first page was fetched.
 
-    The numbers are generated a ``block`` at a time, so an absurd page count cannot exhaust a task's memory.
+    The page numbers are dealt out a ``block`` at a time, so that no task has to write a huge listing alone.
     """
-    first_pages = pages_of(pages, CLASSIFIED_LISTING).where((F.col("page_no") == 1) & (F.col("outcome") != FAILED))
+    first_pages = pages_of(pages, CLASSIFIED_LISTING).where("page_no = 1").where(F.col("outcome") != FAILED)
+    block_end = F.expr(f"start + least(total_pages - start, {block - 1})")
     return (
         first_pages.withColumn("total_pages", values.page_count("pager_classes"))
         .withColumn("start", F.explode(F.expr(f"sequence(1, total_pages, {block})")))
-        .withColumn("page_no", F.explode(F.expr(f"sequence(start, start + least(total_pages - start, {block - 1}))")))
+        .repartition(shuffle_partitions(pages.sparkSession), "capture_id", "start")
+        .withColumn("page_no", F.explode(F.sequence("start", block_end)))
         .withColumn("page_url", F.expr("IF(page_no = 1, url, concat(url, '?page=', page_no))"))
         .select("capture_id", "page_no", "total_pages", "page_url", "region", "subregion", "sector")
     )

@@ -84,8 +84,9 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK, de
     chunk however many edges it has. Roots are picked by a hash that changes with ``depth``, so even a chain of
     increasing ids shrinks by a constant share in every pass.
     """
+    # Sorted edges give the same chunks again when a lost task is repeated, and keep a hub's edges together.
     # Hashing one 64-bit number never collides, so a rank identifies its node.
-    ranked = edges.select(
+    ranked = edges.sortWithinPartitions("right", "left").select(
         "left", "right", *(F.xxhash64(F.lit(depth), end).alias(f"{end}_rank") for end in ("left", "right"))
     )
     stars = ranked.mapInArrow(partial(_stars_by_chunk, chunk_size=chunk_size), "node BIGINT, root BIGINT")

@@ -1,11 +1,11 @@
 """Keywords and skills in the requirements of board adverts: per advert, per role and overall."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpanel.functions.requirements import normalized_requirements
+from jobpanel.functions.requirements import SYNONYMS, Rewrite, normalized_requirements
 from jobpanel.functions.terms import adjacent_pairs, most_frequent, pair_has_word, pairs_with_word
 from jobpanel.operators.board_features import with_content_columns
 from jobpanel.operators.categories import ROLE_SLOTS
@@ -21,9 +21,9 @@ WORD, PAIR = "word", "pair"
 _VERSION = ("uniqueid", "postdate", "jobtitle", "requirements")
 
 
-def with_clean_requirements(adverts: DataFrame) -> DataFrame:
+def with_clean_requirements(adverts: DataFrame, synonyms: Sequence[Rewrite] = SYNONYMS) -> DataFrame:
     """Add ``clean_requirements``, the advert's requirements as one normalised text."""
-    return with_content_columns(adverts, clean_requirements=normalized_requirements("requirements"))
+    return with_content_columns(adverts, clean_requirements=normalized_requirements("requirements", synonyms))
 
 
 def with_tokens(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -32,7 +32,7 @@ def with_tokens(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
     Pairs are formed after words are dropped, so they span dropped words and the ends of items.
     """
     long_words = F.regexp_extract_all("clean_requirements", F.lit(f"[^ ]{{{MIN_WORD_LENGTH},}}+"), 0)
-    words = with_clean_requirements(adverts).withColumn("tokens", long_words)
+    words = with_clean_requirements(adverts, word_lists.synonyms).withColumn("tokens", long_words)
     content = word_lists.drop(words, "tokens", "stop_words", into="tokens")
     return content.withColumn("pairs", adjacent_pairs("tokens"))
 

@@ -91,7 +91,7 @@ def _estimate(term: str, coefficient: float, std_error: float, degrees_of_freedo
 
 
 def fit_least_squares(rows: DataFrame, label: str, terms: Mapping[str, str]) -> Fit:
-    """Regress ``label`` on a constant and ``terms``, which map the names to report to columns.
+    """Regress ``label`` on a constant and ``terms``, which map the names to report to SQL expressions.
 
     Incomplete rows are left out, and so is each term that adds nothing to the terms before it.
     """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobpanel.execution import materialize, shuffle_partitions
 from jobpanel.functions.text import digest
-from jobpanel.operators.classifieds import with_listing
+from jobpanel.operators.classifieds import sector_vacancies, with_listing
 from jobpanel.operators.graphs import connected_components
 from jobpanel.operators.skew import lookup_join
 
@@ -80,3 +80,14 @@ def repost_groups(snapshots: DataFrame) -> DataFrame:
     return adverts.selectExpr(
         "uniqueadid", "coalesce(least, uniqueadid) AS group_id", "coalesce(size, 1) AS group_size"
     )
+
+
+def distinct_vacancies(snapshots: DataFrame, index: DataFrame) -> DataFrame:
+    """Per sector, the vacancy adverts, how many vacancies are left when reposts count once, and the share lost."""
+    adverts = sector_vacancies(snapshots.where("adstatus = 'OPEN'"), index).select("jobsector", "uniqueadid").distinct()
+    return (
+        adverts.join(repost_groups(snapshots), "uniqueadid")
+        .groupBy("jobsector")
+        .agg(F.count("*").alias("n_adverts"), F.count_distinct("group_id").alias("n_vacancies"))
+        .withColumn("repost_share", F.expr("1 - n_vacancies / n_adverts"))
+    )

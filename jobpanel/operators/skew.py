@@ -1,7 +1,8 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Keeping shuffles balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,16 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Thin out equal rows within each task, without a shuffle; some copies remain.
+
+    On a stream, ``dropDuplicates`` shuffles every row as it is, so all copies of one row would meet in one task.
+    """
+    return rows.mapInArrow(_distinct_in_batch, rows.schema.toNullable())

@@ -11,7 +11,7 @@ from jobpanel.execution import materialize
 from jobpanel.operators.keywords import text_versions, with_tokens
 from jobpanel.operators.ranking import first_per_key, with_position
 from jobpanel.operators.skew import lookup_join
-from jobpanel.operators.word_lists import NOUN_CLASSES, WordLists
+from jobpanel.operators.word_lists import NOUN_CLASSES, WordLists, next_entry_id
 from jobpanel.schemas import WORD_LISTS
 
 LONGEST_ENDING = 4
@@ -83,6 +83,5 @@ def tag_words(words: DataFrame, entries: DataFrame) -> DataFrame:
 
 def new_lexicon_entries(tagged: DataFrame, entries: DataFrame) -> DataFrame:
     """``word_lists`` entries for the tagged words that have none yet, numbered on from the last entry."""
-    last_id = entries.selectExpr("coalesce(max(entry_id), -1)").first()[0]
     unlisted = tagged.where("evidence != 'lexicon'").selectExpr("'pos' AS kind", "term", "word_class AS label")
-    return with_position(unlisted, ["term"], "entry_id", last_id + 1).select(*WORD_LISTS.columns)
+    return with_position(unlisted, ["term"], "entry_id", next_entry_id(entries)).select(*WORD_LISTS.columns)

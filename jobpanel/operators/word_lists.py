@@ -1,11 +1,13 @@
 """The hand-kept lists, and the ways in which they are applied to adverts."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.execution import materialize
+from jobpanel.functions.requirements import SYNONYMS, Rewrite
 from jobpanel.functions.text import sql_literal
 from jobpanel.operators.skew import lookup_join
 
@@ -27,6 +29,10 @@ SMALL_ENOUGH_TO_COPY = 100_000
 _SMALL_ENOUGH_TO_SEARCH = 300
 
 
+def next_entry_id(entries: DataFrame) -> int:
+    return entries.selectExpr("coalesce(max(entry_id) + 1, 0)").first()[0]
+
+
 def category_mappings(entries: DataFrame) -> DataFrame:
     """One category per role or industry label. The last entry wins; ``conflicting`` shows where that matters."""
     labelled = entries.where(f"kind IN {CATEGORY_KINDS} AND label IS NOT NULL")
@@ -38,14 +44,16 @@ def category_mappings(entries: DataFrame) -> DataFrame:
 
 
 class WordLists:
-    """The entries of the ``word_lists`` table.
+    """The entries of the ``word_lists`` table, and the synonyms that texts are rewritten with before they meet them.
 
-    Their number is checked once. Up to ``copy_limit`` entries are copied to every task, and then no advert is
-    shuffled to meet them. Longer lists are applied by joins, with the same results.
+    The number of entries is checked once. Up to ``copy_limit`` of them are copied to every task, and then no advert
+    is shuffled to meet them. Longer lists are applied by joins, with the same results.
     """
 
-    def __init__(self, entries: DataFrame, copy_limit: int = SMALL_ENOUGH_TO_COPY):
-        self.entries = entries
+    def __init__(
+        self, entries: DataFrame, copy_limit: int = SMALL_ENOUGH_TO_COPY, synonyms: Sequence[Rewrite] = SYNONYMS
+    ):
+        self.entries, self.synonyms = entries, synonyms
         self._copy_limit = copy_limit
 
     @cached_property

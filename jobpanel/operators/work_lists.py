@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobpanel.functions.dates import age_in_days
 from jobpanel.functions.page_values import advert_url, menu_url
 from jobpanel.operators.advert_life import first_closed_on
-from jobpanel.operators.ranking import slice_rows
+from jobpanel.operators.ranking import last_per_key, slice_rows
 
 SEGMENT = ["region", "subregion", "sector"]
 
@@ -119,3 +119,21 @@ def revisit_coverage(index: DataFrame, snapshots: DataFrame, last_day: date, vis
         )
         .withColumn("coverage", F.try_divide("n_observed", "n_due"))
     )
+
+
+def index_coverage(sector_counts: DataFrame, index: DataFrame, lifetime_days: int = 90) -> DataFrame:
+    """Per segment, the site's latest advert count against the adverts that its listings have put in the index.
+
+    Adverts count if they were posted in the ``lifetime_days`` up to that count. Some of them have closed since, so
+    a ``coverage`` above 1 is usual; one below 1 shows that listing pages were missed.
+    """
+    latest = last_per_key(sector_counts.where("totalposts IS NOT NULL"), SEGMENT, ["downloaddate"])
+    listed = index.withColumnRenamed("jobsector", "sector").groupBy(*SEGMENT, "postdate").count()
+    is_current = F.datediff("counted_on", "postdate").between(0, lifetime_days)
+    return (
+        latest.selectExpr(*SEGMENT, "downloaddate AS counted_on", "totalposts AS site_posts")
+        .join(listed, SEGMENT, "left")
+        .groupBy(*SEGMENT, "counted_on", "site_posts")
+        .agg(F.sum(F.when(is_current, F.col("count")).otherwise(0)).alias("indexed_posts"))
+        .withColumn("coverage", F.try_divide("indexed_posts", "site_posts"))
+    )

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import concurrently, spread, write_and_read
+from jobpanel.execution import concurrently, materialize, spread, write_and_read
 from jobpanel.operators import applicants
 from jobpanel.operators.board_history import HISTORY_KEY, combine_history, distinct_observations
-from jobpanel.operators.categories import Vocabulary, with_categories
+from jobpanel.operators.categories import CATEGORY_COLUMNS, Vocabulary, with_categories
 from jobpanel.operators.classifieds import sector_summary
 from jobpanel.operators.feature_table import (
     FEATURE_COLUMNS,
@@ -21,6 +21,7 @@ from jobpanel.operators.feature_table import (
 )
 from jobpanel.operators.keywords import once_per_version, with_skill_scores
 from jobpanel.operators.word_lists import WordLists
+from jobpanel.plans.imports import read_archive_exports
 from jobpanel.schemas import (
     BOARD_ARCHIVE,
     BOARD_COUNTERS,
@@ -68,18 +69,25 @@ def _publish_features(features: DataFrame, columns: Sequence[str], path: str) ->
     return written.drop("jobtitle")
 
 
-def _board_features(store: Store) -> tuple[DataFrame, DataFrame]:
+def _board_features(store: Store, archives_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """The board's observations with the cheap features alone, and with those from their texts as well."""
-    word_lists = word_lists_of(store)
-    attributes = with_attribute_features(board_rows(store), word_lists)
+    history, word_lists = board_rows(store), word_lists_of(store)
+    if archives_dir:
+        history = history.unionByName(combine_history(file=read_archive_exports(store.spark, archives_dir)))
+    attributes = with_attribute_features(history, word_lists)
     wanted = {*HISTORY_KEY, *BOARD_VARIABLES, "jobtitle", "requirements"}
     attributes = attributes.selectExpr(*(name for name in attributes.columns if name in wanted))
     return attributes, once_per_version(attributes, with_skill_scores, word_lists)
 
 
-def publish_board_features(spark: SparkSession, run_date: date, store_dir: str, output_dir: str) -> DataFrame:
-    """The feature table of all live and archived board observations, published under the run date's stamp."""
-    _, features = _board_features(Store(spark, store_dir))
+def publish_board_features(
+    spark: SparkSession, run_date: date, store_dir: str, output_dir: str, archives_dir: str | None = None
+) -> DataFrame:
+    """The feature table of all live and archived board observations, published under the run date's stamp.
+
+    With ``archives_dir``, the observations that the monthly rollovers exported there are included.
+    """
+    _, features = _board_features(Store(spark, store_dir), archives_dir)
     path = f"{output_dir}/{stamped('board_features', run_date)}"
     return _publish_features(features, [*HISTORY_KEY, *BOARD_VARIABLES], path)
 
@@ -93,9 +101,11 @@ def publish_legacy_features(spark: SparkSession, seen_on: date, store_dir: str,
     return _publish_features(features, columns, f"{output_dir}/legacy_features")
 
 
-def publish_board_summary(spark: SparkSession, store_dir: str, output_dir: str) -> DataFrame:
+def publish_board_summary(
+    spark: SparkSession, store_dir: str, output_dir: str, archives_dir: str | None = None
+) -> DataFrame:
     """Count, mean and standard deviation of every board feature per day, also as two CSV reports."""
-    attributes, features = _board_features(Store(spark, store_dir))
+    attributes, features = _board_features(Store(spark, store_dir), archives_dir)
     figures = daily_summary(features, BOARD_VARIABLES).unionByName(daily_dummy_summary(attributes))
     summary = Output(spark, f"{output_dir}/board_summary").write_table(figures)
     reports = {"board_counts": summary.drop("mean", "std"), "board_means": summary.drop("non_null")}
@@ -130,8 +140,11 @@ def publish_applicant_forecast(spark: SparkSession, first_new_date: date, store_
     store = Store(spark, store_dir)
     observations = distinct_observations(store.read(BOARD_SNAPSHOTS), store.read(BOARD_ARCHIVE))
     features = with_attribute_features(observations.where("jobtitle IS NOT NULL"), word_lists_of(store))
+    needed = [*BOARD_SNAPSHOTS.key, "jobtitle", applicants.LABEL, *applicants.REGRESSORS, *CATEGORY_COLUMNS]
+    features = materialize(features.selectExpr(*needed))
     is_new = F.col("postdate") >= first_new_date
-    fit = applicants.applicant_regression(features.where(~is_new).dropna(subset=applicants.LABEL)).to_frame(spark)
+    training = features.where(~is_new).dropna(subset=applicants.LABEL)
+    fit = applicants.applicant_regression(training, growth=True).to_frame(spark)
     model = applicants.ApplicantModel.of_estimates(fit)
     outputs = {
         "applicant_model": fit,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpanel.execution import small_frame
-from jobpanel.functions.dates import local_date
+from jobpanel.functions.dates import start_of_day
 from jobpanel.operators.profiles import stacked
 from jobpanel.operators.work_lists import board_high_water, board_revisits
 from jobpanel.plans import loading
@@ -40,27 +40,30 @@ def _report(**stages: Store) -> DataFrame:
     )
 
 
-def _run_day(store: Store, captures: DataFrame, run_date: date, output_dir: str) -> list[tuple]:
-    """Run one day unless the store says that it is finished. Either way, return that day's report."""
-    step = f"board run {run_date}"
-    if step not in store.finished:
-        before = store.snapshot()
-        with loading.loaded(store, captures, FEEDS) as rejects:
-            archive_adverts(store, run_date)
-            fullest = store.snapshot()
-            purge_adverts(store, store.read(BOARD_ARCHIVE))
-            roll_over_archive(store, run_date, output_dir)
-            outputs = {
-                "high_water": board_high_water(store.read(BOARD_INDEX), run_date),
-                "adverts_due": board_revisits(store.read(BOARD_INDEX), run_date),
-                "rejects": rejects.union(loading.unknown_captures(captures)),
-                "report": _report(before=before, fullest=fullest, after=store),
-            }
-            published = publish_tables(store.spark, f"{output_dir}/board/{run_date}", outputs)
-        store.finished[step] = published["report"].take(len(BOARD_TABLES))
-        store.commit()
-    figures = {name: counts for name, *counts in store.finished[step]}
-    return [(run_date, table.name, *figures.get(table.name, (0, 0, 0, 0))) for table in BOARD_TABLES]
+def _run_day(store: Store, captures: DataFrame, run_date: date, output_dir: str) -> dict[str, list[int]]:
+    """Make one day's changes without committing them, and return each table's figures."""
+    before = store.snapshot()
+    rejects = loading.load_captures(store, captures, FEEDS)
+    archive_adverts(store, run_date)
+    fullest = store.snapshot()
+    purge_adverts(store, store.read(BOARD_ARCHIVE))
+    roll_over_archive(store, run_date, output_dir)
+    outputs = {
+        "high_water": board_high_water(store.read(BOARD_INDEX), run_date),
+        "adverts_due": board_revisits(store.read(BOARD_INDEX), run_date),
+        "rejects": rejects.union(loading.unknown_captures(captures)),
+        "report": _report(before=before, fullest=fullest, after=store),
+    }
+    report = publish_tables(store.spark, f"{output_dir}/board/{run_date}", outputs)["report"]
+    return {table_name: figures for table_name, *figures in report.collect()}
+
+
+def _captures_of(captures: DataFrame, run_date: date, first_date: date, last_date: date) -> DataFrame:
+    if run_date > first_date:
+        captures = captures.where(F.col("fetched_at") >= start_of_day(run_date))
+    if run_date < last_date:
+        captures = captures.where(F.col("fetched_at") < start_of_day(run_date + timedelta(days=1)))
+    return captures
 
 
 def run_board_day(spark: SparkSession, run_date: date, store_dir: str, captures_dir: str, output_dir: str) -> DataFrame:
@@ -86,9 +89,14 @@ def backfill_board(
     store = Store(spark, store_dir)
     store.check(*BOARD_TABLES)
     captures = read_captures(spark, captures_dir)
-    load_date = F.least(F.greatest(local_date("fetched_at"), F.lit(first_date)), F.lit(last_date))
     report = []
     for offset in range((last_date - first_date).days + 1):
         run_date = first_date + timedelta(days=offset)
-        report += _run_day(store, captures.where(load_date == run_date), run_date, output_dir)
+        step = f"board run {run_date}"
+        if step not in store.finished:
+            of_day = _captures_of(captures, run_date, first_date, last_date)
+            store.finished[step] = _run_day(store, of_day, run_date, output_dir)
+            store.commit()
+        figures = store.finished[step]
+        report += [(run_date, table.name, *figures.get(table.name, (0, 0, 0, 0))) for table in BOARD_TABLES]
     return small_frame(spark, report, REPORT_SCHEMA)

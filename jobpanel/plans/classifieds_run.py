@@ -64,9 +64,8 @@ def run_classifieds_day(
     store.check(*CLASSIFIED_TABLES)
     captures = read_captures(spark, captures_dir)
     before = store.snapshot()
-    with loading.loaded(store, captures, FEEDS) as rejects:
-        outputs = _outputs(before, store, run_date)
-        outputs["rejects"] = rejects.union(loading.unknown_captures(captures))
-        published = publish_tables(spark, f"{output_dir}/classifieds/{run_date}", outputs)
+    rejects = loading.load_captures(store, captures, FEEDS).union(loading.unknown_captures(captures))
+    outputs = _outputs(before, store, run_date) | {"rejects": rejects}
+    published = publish_tables(spark, f"{output_dir}/classifieds/{run_date}", outputs)
     store.commit()
     return published["report"]

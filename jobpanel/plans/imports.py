@@ -1,23 +1,73 @@
-"""Reading CSV records from the store while setting the damaged ones aside."""
+"""Bringing CSV files and raw CSV records into tables, while setting the damaged ones aside."""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobpanel.execution import small_frame, spread
 from jobpanel.operators.board_history import combine_history
-from jobpanel.schemas import BOARD_ARCHIVE, BOARD_SNAPSHOTS, CSV_RECORDS
-from jobpanel.sources.csv_imports import BOARD_ARCHIVE_FILES, CsvImport, CsvLayout
+from jobpanel.operators.word_lists import category_mappings, next_entry_id
+from jobpanel.plans.loading import append_new
+from jobpanel.schemas import BOARD_ARCHIVE, BOARD_SNAPSHOTS, CSV_RECORDS, LEGACY_JOBS, REGION_COUNTS, WORD_LISTS
+from jobpanel.sources.csv_files import LINE_ORDER
+from jobpanel.sources.csv_imports import BOARD_ARCHIVE_FILES, REGION_SNAPSHOT_FILES, CsvImport, CsvLayout
+from jobpanel.sources.folders import Folder
+from jobpanel.sources.legacy import read_legacy_csv
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
+from jobpanel.sources.word_lists import read_mapping_csv
+
+
+def stored_records(store: Store, layout: CsvLayout) -> CsvImport:
+    return CsvImport.of_records(spread(store.read(CSV_RECORDS)), layout)
+
+
+def _valid_rows(spark: SparkSession, records: CsvImport, output_dir: str) -> DataFrame:
+    Output(spark, f"{output_dir}/quarantined_{records.layout.kind}").write_table(records.quarantined())
+    return records.rows()
 
 
 def import_records(spark: SparkSession, store_dir: str, layout: CsvLayout, output_dir: str) -> DataFrame:
     """The typed rows of one layout's records. Invalid ones are published as ``quarantined_<kind>``."""
-    records = CsvImport.of_records(Store(spark, store_dir).read(CSV_RECORDS), layout)
-    Output(spark, f"{output_dir}/quarantined_{layout.kind}").write_table(records.quarantined())
-    return records.rows()
+    return _valid_rows(spark, stored_records(Store(spark, store_dir), layout), output_dir)
 
 
 def whole_board_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every board observation from the live table, the archive and the exported files, with its ``source``."""
     store = Store(spark, store_dir)
-    exported = CsvImport.of_records(store.read(CSV_RECORDS), BOARD_ARCHIVE_FILES).rows().drop("record_id")
+    exported = stored_records(store, BOARD_ARCHIVE_FILES).rows().drop("record_id")
     return combine_history(live=store.read(BOARD_SNAPSHOTS), archive=store.read(BOARD_ARCHIVE), file=exported)
+
+
+def read_archive_exports(spark: SparkSession, archives_dir: str) -> DataFrame:
+    """The observations in all monthly archive exports that rollovers have finished in ``archives_dir``."""
+    names = [name for name in Folder(spark, archives_dir).names() if re.fullmatch(r"board_archive_\d{8}", name)]
+    exports = [Output(spark, f"{archives_dir}/{name}") for name in names]
+    paths = [f"{export.latest()}/csv" for export in exports if export.exists()]
+    if not paths:
+        return small_frame(spark, [], BOARD_ARCHIVE.schema)
+    return CsvImport.of_files(spark, paths, BOARD_ARCHIVE_FILES).rows().select(*BOARD_ARCHIVE.columns)
+
+
+def import_region_counts(spark: SparkSession, files: str, store_dir: str, output_dir: str) -> None:
+    """Add regional count CSV files to the region counts; stored keys win, and invalid records are quarantined."""
+    store = Store(spark, store_dir)
+    rows = _valid_rows(spark, CsvImport.of_files(spark, files, REGION_SNAPSHOT_FILES), output_dir)
+    append_new(store, REGION_COUNTS, rows.withColumn("downloadtime", F.lit(None).cast("string")), LINE_ORDER)
+    store.commit()
+
+
+def import_legacy_jobs(spark: SparkSession, files: str, store_dir: str) -> None:
+    """Make CSV files in the board's older layout the store's ``legacy_jobs`` table."""
+    store = Store(spark, store_dir)
+    store.replace(LEGACY_JOBS, read_legacy_csv(spark, files))
+    store.commit()
+
+
+def import_mapping(spark: SparkSession, kind: str, files: str, store_dir: str) -> DataFrame:
+    """Add a headerless CSV file of (site label, category) to the word lists, and return the labels in conflict."""
+    store = Store(spark, store_dir)
+    store.append(WORD_LISTS, read_mapping_csv(spark, files, kind, next_entry_id(store.read(WORD_LISTS))))
+    store.commit()
+    return category_mappings(store.read(WORD_LISTS)).where("conflicting")

@@ -1,7 +1,6 @@
 """Folding captured pages into the stored tables; the step that daily runs and streams share."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel import schemas
-from jobpanel.execution import concurrently
+from jobpanel.execution import checkpointed, concurrently
 from jobpanel.operators import board_pages, classified_pages
 from jobpanel.operators.captures import MISSING_KEY, OK, UNKNOWN_KIND, PageKind, read_pages
 from jobpanel.operators.profiles import stacked
@@ -46,8 +45,8 @@ BOARD_INDEX_FEED = Feed(schemas.BOARD_INDEX, board_pages.BOARD_LISTING, board_pa
 BOARD_ADVERT_FEED = Feed(schemas.BOARD_SNAPSHOTS, board_pages.BOARD_AD, board_pages.observations, tombstones=True)
 
 
-def append_new(store: Store, table: Table, batch: DataFrame) -> None:
-    """Add the batch's rows whose key is whole and new. Of a repeated key, the first captured row wins.
+def append_new(store: Store, table: Table, batch: DataFrame, order: Sequence[str]) -> None:
+    """Add the batch's rows whose key is whole and new. Of a repeated key, the first row in ``order`` wins.
 
     The batch is compared only with the stored keys of its own days, so a load does not slow down as the table
     grows.
@@ -56,7 +55,6 @@ def append_new(store: Store, table: Table, batch: DataFrame) -> None:
     if table.day_folders:
         days = usable.agg(F.collect_set(table.date_column)).first()[0]
         stored = stored.where(F.col(table.date_column).isin(days))
-    order = [name for name in ("capture_id", "pos") if name in batch.columns]
     store.append(table, new_rows(usable, stored, table.key, order))
 
 
@@ -79,21 +77,17 @@ def unknown_captures(captures: DataFrame) -> DataFrame:
     return unknown.selectExpr("capture_id", "kind", f"'{UNKNOWN_KIND}' AS reason", "string(NULL) AS row").distinct()
 
 
-@contextmanager
-def loaded(store: Store, captures: DataFrame, feeds: Sequence[Feed]) -> Iterator[DataFrame]:
-    """Add what is new in ``captures`` to the feeds' tables, without committing, and give the rejects.
+def load_captures(store: Store, captures: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add what is new in ``captures`` to the feeds' tables, without committing, and return the rejects.
 
     Rejects are the captures that gave no row and the rows with a null in their key, each with a ``reason``.
-    Every page is parsed once, and kept until the block ends.
+    Every page is parsed once and typed once.
     """
-    pages = read_pages(captures, *(feed.kind for feed in feeds)).persist()
+    pages = checkpointed(read_pages(captures, *(feed.kind for feed in feeds)))
 
     def load(feed: Feed) -> DataFrame:
-        batch = feed.extract(pages)
-        append_new(store, feed.table, batch)
+        batch = checkpointed(feed.extract(pages))
+        append_new(store, feed.table, batch, [name for name in ("capture_id", "pos") if name in batch.columns])
         return _rejects(feed, pages, batch)
 
-    try:
-        yield stacked(concurrently(store.spark, [partial(load, feed) for feed in feeds]))
-    finally:
-        pages.unpersist()
+    return stacked(concurrently(store.spark, [partial(load, feed) for feed in feeds]))

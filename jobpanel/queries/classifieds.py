@@ -111,6 +111,11 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return posters.repost_groups(_snapshots(spark, data_dir))
 
 
+def distinct_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector, how many vacancies stand behind its adverts once reposts are counted only once."""
+    return posters.distinct_vacancies(*_snapshots_and_index(spark, data_dir))
+
+
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct adverts and posters per day, per month and overall."""
     return estimates.daily_reach(_snapshots(spark, data_dir))

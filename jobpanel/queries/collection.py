@@ -53,6 +53,11 @@ def revisit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_lists.revisit_coverage(index, snapshots, RUN_DATE - timedelta(days=1))
 
 
+def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, how the adverts that were collected compare with the number that the site itself states."""
+    return work_lists.index_coverage(*read_tables(spark, data_dir, SECTOR_COUNTS, CLASSIFIED_INDEX))
+
+
 def listing_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured pages of each classified listing that the paging rule keeps."""
     pages = captured_pages(spark, data_dir, classified_pages.CLASSIFIED_LISTING)

@@ -6,8 +6,8 @@ from jobpanel.operators.regions import snapshot_changes
 from jobpanel.operators.word_lists import category_mappings
 from jobpanel.plans import exports, imports
 from jobpanel.queries.defaults import LEGACY_DATE, output_folder
-from jobpanel.schemas import CSV_RECORDS, LEGACY_JOBS, WORD_LISTS
-from jobpanel.sources.csv_imports import BOARD_ARCHIVE_FILES, REGION_SNAPSHOT_FILES, CsvImport
+from jobpanel.schemas import LEGACY_JOBS, WORD_LISTS
+from jobpanel.sources.csv_imports import BOARD_ARCHIVE_FILES, REGION_SNAPSHOT_FILES
 from jobpanel.sources.legacy import typed_legacy_jobs
 from jobpanel.sources.store import Store
 
@@ -22,6 +22,13 @@ def read_board_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.import_records(spark, data_dir, BOARD_ARCHIVE_FILES, output_folder(spark))
 
 
+def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per imported file, how many of its records are valid, are headers, or are refused for each reason."""
+    store = Store(spark, data_dir)
+    regions, archives = (imports.stored_records(store, layout) for layout in (REGION_SNAPSHOT_FILES, BOARD_ARCHIVE_FILES))
+    return regions.audit().union(archives.audit())
+
+
 def read_legacy_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's older all-text layout under the current names and types."""
     store = Store(spark, data_dir)
@@ -41,8 +48,7 @@ def combine_board_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which subregions appeared, vanished, grew or shrank from one regional count file to the next."""
-    records = Store(spark, data_dir).read(CSV_RECORDS)
-    return snapshot_changes(CsvImport.of_records(records, REGION_SNAPSHOT_FILES).rows())
+    return snapshot_changes(imports.stored_records(Store(spark, data_dir), REGION_SNAPSHOT_FILES).rows())
 
 
 def export_urls_by_subregion(spark: SparkSession, data_dir: str) -> DataFrame:

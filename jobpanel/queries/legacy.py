@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobpanel.operators import applicants, keywords
 from jobpanel.operators.categories import with_categories
 from jobpanel.operators.feature_table import with_attribute_features
+from jobpanel.operators.profiles import value_counts
 from jobpanel.operators.word_lists import WordLists
 from jobpanel.plans.analyses import legacy_rows, publish_legacy_features, word_lists_of
 from jobpanel.queries.defaults import LEGACY_DATE, output_folder
@@ -21,6 +22,12 @@ def legacy_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_legacy_features(spark, LEGACY_DATE, data_dir, output_folder(spark))
 
 
+def legacy_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the adverts spread over places, career levels and roles: the groups that the regression compares."""
+    features = with_attribute_features(*_adverts(spark, data_dir))
+    return value_counts(features, ["newlocation", "career_level", "jobrole0", "jobrole1"])
+
+
 def applicant_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How advert features relate to the number of applicants, relative to software, engineering and Cairo."""
     return applicants.applicant_regression(with_attribute_features(*_adverts(spark, data_dir))).to_frame(spark)

@@ -50,8 +50,8 @@ def append_new_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_copy(spark, data_dir)
     before = store.snapshot()
     captures = read_captures(spark, table_path(data_dir, CAPTURES))
-    with loading.loaded(store, captures, [loading.CLASSIFIED_INDEX_FEED]) as rejects:
-        Output(spark, f"{output_folder(spark)}/rejects").write_table(rejects)
+    rejects = loading.load_captures(store, captures, [loading.CLASSIFIED_INDEX_FEED])
+    Output(spark, f"{output_folder(spark)}/rejects").write_table(rejects)
     store.commit()
     return _with_origin(CLASSIFIED_INDEX, before, store)
 

@@ -19,6 +19,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+LINE_ORDER = ("file_path", "line")
+
 # Naming the line separator stops the reader from guessing it, and from rewriting those inside quotes.
 _OWN_FILES = {**DIALECT, "header": "true", "lineSep": "\n"}
 
@@ -28,6 +30,14 @@ def stamped(name: str, day: date) -> str:
     return f"{name}_{day:%m%d%Y}"
 
 
+def with_line_order(lines: DataFrame) -> DataFrame:
+    """Add ``LINE_ORDER`` to a multi-line CSV scan: columns that sort its rows by file, and then as in the file.
+
+    Such a file is read by one task from top to bottom, so increasing ids follow its lines.
+    """
+    return lines.withColumns({"file_path": F.col("_metadata.file_path"), "line": F.monotonically_increasing_id()})
+
+
 def with_joined_lists(rows: DataFrame) -> DataFrame:
     """``rows`` with each list column turned into its non-null items joined by the list separator."""
     lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]

@@ -4,7 +4,7 @@ Each record ends up as exactly one of three things: a header, a typed row, or a
 reason why it was refused.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobpanel.functions.dates import compact_date, iso_date
 from jobpanel.functions.text import LIST_SEPARATOR, number
 from jobpanel.schemas import BIGINT, BOARD_ARCHIVE, DATE, REGION_COUNTS, TEXT, TEXT_LIST, Table, schema_of
-from jobpanel.sources.csv_files import DIALECT
+from jobpanel.sources.csv_files import DIALECT, LINE_ORDER, with_line_order
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _VALID, _HEADER = "valid", "header"
@@ -60,9 +60,8 @@ BOARD_ARCHIVE_FILES = CsvLayout(
 class CsvImport:
     """Records split into text ``fields``, with a ``damage`` column that says why a record could not be."""
 
-    def __init__(self, records: DataFrame, layout: CsvLayout):
-        self._layout = layout
-        self._ids = [name for name in records.columns if name == "record_id"]
+    def __init__(self, records: DataFrame, layout: CsvLayout, ids: Sequence[str]):
+        self.layout, self._ids = layout, ids
         columns = [name for name in layout.table.columns if name in layout.columns]
         self._typed = {name: layout.typed(name) for name in columns}
         verdict = F.coalesce(
@@ -89,25 +88,22 @@ class CsvImport:
         records = csv_records.where(F.col("kind") == layout.kind).select(
             "record_id", "file_name", "record", damage.alias("damage"), parsed_once.alias("fields")
         )
-        return cls(records, layout)
+        return cls(records, layout, ["record_id"])
 
     @classmethod
     def of_files(cls, spark: SparkSession, paths: str | list[str], layout: CsvLayout) -> "CsvImport":
-        """Import CSV files directly. Their rows have no ``record_id``."""
+        """Import CSV files directly. Records are identified by their file and their order in it."""
         text_schema = schema_of(**dict.fromkeys(layout.columns, TEXT), misfit=TEXT)
-        lines = spark.read.schema(text_schema).options(**DIALECT)
-        lines = lines.csv(paths, multiLine=True, columnNameOfCorruptRecord="misfit")
-        # Spark notices a wrong number of fields only if it reads them all, which the generator makes it do.
-        lines = lines.select(
-            F.col("_metadata.file_name"), "misfit", F.explode(F.array(F.struct(*layout.columns))).alias("fields")
-        )
-        records = lines.select(
-            "file_name",
+        reader = spark.read.schema(text_schema).options(**DIALECT)
+        lines = with_line_order(reader.csv(paths, multiLine=True, columnNameOfCorruptRecord="misfit"))
+        records = lines.withColumn("fields", F.explode(F.array(F.struct(*layout.columns)))).select(
+            *LINE_ORDER,
+            F.substring_index("file_path", "/", -1).alias("file_name"),
             F.coalesce("misfit", F.to_csv("fields", DIALECT)).alias("record"),
             F.when(F.isnotnull("misfit"), "wrong number of fields").alias("damage"),
             "fields",
         )
-        return cls(records, layout)
+        return cls(records, layout, LINE_ORDER)
 
     def rows(self) -> DataFrame:
         """One typed row per valid record. Repeated records all stay, and empty fields are null."""
@@ -118,3 +114,8 @@ class CsvImport:
         """The records that are neither headers nor valid, with their file and the reason."""
         refused = self._records.where(~F.col("verdict").isin(_VALID, _HEADER))
         return refused.select(*self._ids, "file_name", "record", F.col("verdict").alias("reason"))
+
+    def audit(self) -> DataFrame:
+        """Per file and ``verdict``, the number of records: ``valid``, ``header``, or a reason for quarantine."""
+        counts = self._records.groupBy("file_name", "verdict").agg(F.count("*").alias("n_records"))
+        return counts.select(F.lit(self.layout.kind).alias("kind"), "*")

@@ -10,7 +10,7 @@ from jobpanel.functions.text import number
 from jobpanel.operators.ranking import with_position
 from jobpanel.operators.validation import require_schema
 from jobpanel.schemas import LEGACY_JOBS
-from jobpanel.sources.csv_files import DIALECT
+from jobpanel.sources.csv_files import DIALECT, LINE_ORDER, with_line_order
 
 _QUOTED_ITEM = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 
@@ -61,12 +61,8 @@ def typed_legacy_jobs(legacy_jobs: DataFrame, seen_on: date) -> DataFrame:
 def read_legacy_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """CSV files of the older layout as ``legacy_jobs`` rows, numbered by file name and then by line.
 
-    Hyphens in the headings become underscores. A file with quoted line breaks is read by one task from top
-    to bottom, so increasing ids follow its lines.
+    Hyphens in the headings become underscores. All files must have the same headings.
     """
-    lines = spark.read.options(**DIALECT).csv(paths, header=True, multiLine=True, enforceSchema=False)
-    placed = lines.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
-    )
-    renamed = placed.toDF(*(name.replace("-", "_") for name in placed.columns))
-    return with_position(renamed, ["_file", "_line"], "row_id").drop("_file", "_line")
+    lines = with_line_order(spark.read.options(**DIALECT).csv(paths, header=True, multiLine=True, enforceSchema=False))
+    renamed = lines.toDF(*(name.replace("-", "_") for name in lines.columns))
+    return with_position(renamed, LINE_ORDER, "row_id").drop(*LINE_ORDER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from jobpanel.execution import small_frame
 from jobpanel.operators.ranking import with_position
 from jobpanel.schemas import TEXT, WORD_LISTS, schema_of
-from jobpanel.sources.csv_files import DIALECT
+from jobpanel.sources.csv_files import DIALECT, LINE_ORDER, with_line_order
 
 # The words and word pairs that count as soft skills and as hard skills.
 SOFT_SKILLS = (
@@ -63,8 +63,5 @@ def read_mapping_csv(spark: SparkSession, path: str, kind: str, first_entry_id:
     Entry ids follow the lines, so the last line of a repeated label wins.
     """
     lines = spark.read.schema(schema_of(term=TEXT, label=TEXT)).options(**DIALECT).csv(path, multiLine=True)
-    placed = lines.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
-    )
-    entries = with_position(placed.dropna(subset="term"), ["_file", "_line"], "entry_id", first_entry_id)
+    entries = with_position(with_line_order(lines).dropna(subset="term"), LINE_ORDER, "entry_id", first_entry_id)
     return entries.withColumn("kind", F.lit(kind)).select(*WORD_LISTS.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpanel.execution import spread
-from jobpanel.plans.loading import BOARD_ADVERT_FEED, CLASSIFIED_ADVERT_FEED, Feed, append_new, loaded
+from jobpanel.plans.loading import BOARD_ADVERT_FEED, CLASSIFIED_ADVERT_FEED, Feed, append_new, load_captures
 from jobpanel.schemas import CAPTURES, REJECTED_CAPTURES
 from jobpanel.sources.store import Store
 from jobpanel.streaming.streams import Pace, read_stream, run_stream
@@ -19,8 +19,8 @@ def _ingest(spark: SparkSession, feed: Feed, store_dir: str, captures_dir: str,
         store = Store(captures.sparkSession, store_dir)
         if not store.has(REJECTED_CAPTURES):
             store.clear(REJECTED_CAPTURES)
-        with loaded(store, spread(captures), [feed]) as rejects:
-            append_new(store, REJECTED_CAPTURES, rejects)
+        rejects = load_captures(store, spread(captures), [feed])
+        append_new(store, REJECTED_CAPTURES, rejects, order=["reason"])
         store.commit()
 
     captures = read_stream(spark, captures_dir, CAPTURES, pace).where(F.col("kind") == feed.kind.name)

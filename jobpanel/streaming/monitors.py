@@ -12,6 +12,7 @@ from jobpanel.functions.dates import local_date, local_time, week_start
 from jobpanel.operators.advert_life import advert_state
 from jobpanel.operators.captures import fetch_failed
 from jobpanel.operators.classifieds import sector_vacancies, with_vacancy_features
+from jobpanel.operators.skew import without_nearby_copies
 from jobpanel.schemas import CAPTURES, CLASSIFIED_INDEX, CLASSIFIED_SNAPSHOTS
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
@@ -40,7 +41,8 @@ def fetch_health(captures: DataFrame) -> DataFrame:
         fetch_failed().alias("failed"),
     )
     return (
-        fetches.dropDuplicates(["capture_id"])
+        without_nearby_copies(fetches)
+        .dropDuplicates(["capture_id"])
         .groupBy("fetch_date", "fetch_hour", "kind")
         .agg(F.count("*").alias("n_captures"), F.count_if("failed").alias("n_failed"))
         .withColumn("failure_rate", F.try_divide("n_failed", "n_captures"))

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        # On tiny tables, describing plans and listing folders by a job would take most of the time.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # No result may depend on the session's zone, so the tests use one that is neither UTC nor the sites'.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -5,16 +5,19 @@ from datetime import date
 
 import pytest
 
+from jobpanel.functions.requirements import LEGACY_SYNONYMS
+from jobpanel.operators.board_features import with_experience, with_flags
 from jobpanel.operators.categories import Vocabulary, with_categories
 from jobpanel.operators.feature_table import with_attribute_features
-from jobpanel.operators.keywords import with_skill_scores
+from jobpanel.operators.keywords import with_clean_requirements, with_skill_scores
 from jobpanel.operators.word_lists import WordLists
 from jobpanel.plans import analyses
-from jobpanel.schemas import WORD_LISTS
+from jobpanel.plans.retirement import run_rollover
+from jobpanel.schemas import BOARD_SNAPSHOTS, WORD_LISTS
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
 from tests.support.compare import assert_same_rows
-from tests.support.tables import write_tables
+from tests.support.tables import frame, write_tables
 
 DAY = date(2018, 1, 1)
 
@@ -71,3 +74,22 @@ def test_long_word_lists_give_the_same_features(spark, awkward_dir, copy_limit):
     entries = store.read(WORD_LISTS)
     unused = spark.range(1000, 2000).selectExpr("id", "'role'", "concat('unused ', id)", "'None'")
     assert_same_rows(features(WordLists(entries.union(unused), copy_limit)), features(WordLists(entries)))
+
+
+def test_the_history_is_the_same_after_the_archive_was_rolled_over(spark, sample_dir, tmp_path):
+    store_dir, output_dir = Store(spark, sample_dir).clone(f"{tmp_path}/store").root, f"{tmp_path}/out"
+    before = analyses.publish_board_features(spark, DAY, store_dir, output_dir, archives_dir=output_dir)
+    run_rollover(spark, DAY, store_dir, output_dir)
+    after = analyses.publish_board_features(spark, DAY, store_dir, output_dir, archives_dir=output_dir)
+    columns = ["uniqueid", "postdate", "downloaddate", "num_applicants", "fulltime", "experience_min", "newlocation"]
+    assert_same_rows(after.select(*columns), before.select(*columns))
+    assert {row.source for row in after.collect()} == {"live", "file"}
+
+
+def test_the_rules_of_older_feature_tables_can_be_switched_on(spark):
+    texts = {"experience_needed": "5 to 10 years", "vacancies": "12 open positions", "requirements": []}
+    rows = [{"jobtitle": "a", **texts}, {"jobtitle": "b", "requirements": ["systems and ms office", "a > b"]}]
+    adverts = with_flags(with_experience(frame(spark, BOARD_SNAPSHOTS, rows), legacy=True), legacy=True)
+    first, second = with_clean_requirements(adverts, LEGACY_SYNONYMS).orderBy("jobtitle").collect()
+    assert (first.experience_min, first.experience_max, first.open_positions, first.requirements_num) == (0, 30, 1, 1)
+    assert (second.requirements_num, second.clean_requirements) == (3, "systmicrosoftand ms office a > b")

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -11,17 +12,17 @@ import pytest
 from jobpanel import schemas
 from jobpanel.errors import InvalidTable
 from jobpanel.operators.word_lists import category_mappings
-from jobpanel.plans import exports
-from jobpanel.plans.imports import import_records
-from jobpanel.queries.files import export_ad_details
-from jobpanel.sources.csv_files import read_csv, write_csv
+from jobpanel.plans import exports, imports
+from jobpanel.queries.files import csv_file_audit, export_ad_details
+from jobpanel.sources.csv_files import LINE_ORDER, read_csv, write_csv
 from jobpanel.sources.csv_imports import BOARD_ARCHIVE_FILES, REGION_SNAPSHOT_FILES, CsvImport
-from jobpanel.sources.legacy import read_legacy_csv, typed_legacy_jobs
+from jobpanel.sources.legacy import typed_legacy_jobs
 from jobpanel.sources.outputs import Output
+from jobpanel.sources.store import Store
 from jobpanel.sources.word_lists import read_mapping_csv
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.stops import stopped_before_record
-from tests.support.tables import frame, read_rows, write_tables
+from tests.support.tables import entries, frame, read_rows, write_tables
 
 DAY = date(2017, 8, 31)
 
@@ -58,12 +59,15 @@ def test_any_text_survives_as_a_field_of_a_raw_record(spark):
 def test_headers_rows_and_quarantine_add_up_to_the_input(spark, awkward_dir, tmp_path, layout):
     records = [row for row in read_rows(awkward_dir, "csv_records") if row["kind"] == layout.kind]
     headers = [row for row in records if row["record"].startswith(f"{layout.first_heading},")]
-    valid = rows_of(import_records(spark, awkward_dir, layout, str(tmp_path)))
+    valid = rows_of(imports.import_records(spark, awkward_dir, layout, str(tmp_path)))
     refused = rows_of(Output(spark, f"{tmp_path}/quarantined_{layout.kind}").read_table())
     assert sorted(row["record_id"] for row in headers + valid + refused) == [row["record_id"] for row in records]
     assert {row["reason"] for row in refused} > {"wrong number of fields", "broken quoting"}
     assert {row["file_name"] for row in refused} == {f"{layout.kind}.csv"}
 
+    audit = {row.verdict: row.n_records for row in csv_file_audit(spark, awkward_dir).collect() if row.kind == layout.kind}
+    assert audit == Counter(row["reason"] for row in refused) + Counter(valid=len(valid), header=len(headers))
+
 
 def test_region_count_files_are_read_directly(spark, tmp_path):
     lines = [
@@ -75,7 +79,7 @@ def test_region_count_files_are_read_directly(spark, tmp_path):
     ]
     Path(tmp_path, "regions.csv").write_bytes("\r\n".join(lines).encode())
     imported = CsvImport.of_files(spark, str(tmp_path), REGION_SNAPSHOT_FILES)
-    assert imported.rows().collect() == [(DAY, "North", "north", "Town, East", "town", 1200, None)]
+    assert imported.rows().drop(*LINE_ORDER).collect() == [(DAY, "North", "north", "Town, East", "town", 1200, None)]
     assert imported.rows().select("region").count() == 1
     assert sorted(imported.quarantined().select("reason", "file_name").collect()) == [
         ("unreadable downloaddate", "regions.csv"),
@@ -83,11 +87,21 @@ def test_region_count_files_are_read_directly(spark, tmp_path):
     ]
 
 
+def test_region_count_files_are_added_to_the_store_once(spark, tmp_path):
+    store_dir = write_tables(tmp_path / "store")
+    Path(tmp_path, "a.csv").write_text("08312017,North,north,9,Town,town,2\n08312017,North,north,9,Town,town,1\n")
+    Path(tmp_path, "b.csv").write_text("08312017,North,north,9,Town,town,0\n08312017,North,north,9,Port,port,7\n")
+    for _ in range(2):
+        imports.import_region_counts(spark, f"{tmp_path}/*.csv", store_dir, f"{tmp_path}/out")
+    counts = Store(spark, store_dir).read(schemas.REGION_COUNTS).select("subregion", "subposts")
+    assert sorted(counts.collect()) == [("Port", 7), ("Town", 2)]
+
+
 def test_an_exported_archive_is_imported_with_its_lists(spark, tmp_path):
     row = {"uniqueid": 1, "postdate": DAY, "downloaddate": DAY, "company": ' "A",\nB\\', "roles": ["x", "", " y"]}
     archive = frame(spark, schemas.BOARD_ARCHIVE, [row])
     write_csv(archive, f"{tmp_path}/csv")
-    assert_same_rows(CsvImport.of_files(spark, f"{tmp_path}/csv", BOARD_ARCHIVE_FILES).rows(), archive)
+    assert_same_rows(CsvImport.of_files(spark, f"{tmp_path}/csv", BOARD_ARCHIVE_FILES).rows().drop(*LINE_ORDER), archive)
 
 
 def test_the_last_line_of_a_mapping_file_wins(spark, tmp_path):
@@ -98,13 +112,21 @@ def test_the_last_line_of_a_mapping_file_wins(spark, tmp_path):
     ]
 
 
+def test_an_imported_mapping_overrides_the_stored_one(spark, tmp_path):
+    store_dir = write_tables(tmp_path / "store", word_lists=entries(("stop", "with", None), ("role", "Coding", "IT")))
+    Path(tmp_path, "roles.csv").write_text("Coding,Engineering\n")
+    conflicts = imports.import_mapping(spark, "role", f"{tmp_path}/roles.csv", store_dir)
+    assert conflicts.collect() == [("role", "Coding", "Engineering", 2, True)]
+
+
 def test_a_file_of_the_older_layout_is_read_by_its_headings(spark, tmp_path):
     headings = ["extra", *(name.replace("job_company_", "job-company-") for name in schemas.LEGACY_JOBS.columns[:0:-1])]
     with Path(tmp_path, "old.csv").open("w", newline="") as file:
         writer = csv.DictWriter(file, headings, restval="NA")
         writer.writeheader()
         writer.writerows([{"job-company-name": "b'bob'", "job_roles": "['a, b', b\"c's\"]"}, {"num_reviewed": "1,024"}])
-    legacy_jobs = read_legacy_csv(spark, f"{tmp_path}/old.csv")
+    imports.import_legacy_jobs(spark, f"{tmp_path}/old.csv", f"{tmp_path}/store")
+    legacy_jobs = Store(spark, f"{tmp_path}/store").read(schemas.LEGACY_JOBS)
     typed = typed_legacy_jobs(legacy_jobs, DAY).select("row_id", "company", "roles", "num_seen")
     assert sorted(typed.collect()) == [(0, "bob", ["a, b", "c's"], None), (1, None, None, 1024)]
     with pytest.raises(InvalidTable, match="gender"):

@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 
 from jobpanel.operators.graphs import connected_components, follow_links
-from jobpanel.queries.classifieds import repost_groups
+from jobpanel.queries.classifieds import distinct_vacancies, repost_groups
 from jobpanel.queries.collection import board_listing_walk, listing_cutoff
+from jobpanel.queries.sql import duckdb_statements
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, run_duckdb
 
 
 def dates_by_capture(cards):
@@ -117,3 +118,11 @@ def test_repost_groups_match_merging_advert_by_advert(spark, data_dir):
         for advert_id in group
     ]
     assert_same_rows(repost_groups(spark, data_dir), expected)
+
+    group_of, adverts = {row["uniqueadid"]: row["group_id"] for row in expected}, defaultdict(set)
+    for row in run_duckdb(data_dir, duckdb_statements()["classified_vacancies"]).to_pylist():
+        if row["jobsector"] is not None and row["adstatus"] == "OPEN":
+            adverts[row["jobsector"]].add(row["uniqueadid"])
+    assert {row.jobsector: (row.n_adverts, row.n_vacancies) for row in distinct_vacancies(spark, data_dir).collect()} == {
+        sector: (len(ids), len({group_of[advert_id] for advert_id in ids})) for sector, ids in adverts.items()
+    }

@@ -91,7 +91,7 @@ def test_a_constant_label_has_no_r_squared(spark, constant):
     assert fit.estimates[0] == ("const", pytest.approx(constant), None, None, None)
 
 
-def test_forecast_is_as_accurate_as_least_squares_on_held_out_adverts(spark, sample_dir, tmp_path):
+def test_forecast_beats_the_plain_regression_on_held_out_adverts(spark, sample_dir, tmp_path):
     statements = duckdb_statements()
     rows = run_duckdb(
         sample_dir,
@@ -108,7 +108,7 @@ def test_forecast_is_as_accurate_as_least_squares_on_held_out_adverts(spark, sam
     error = np.mean([(row.predicted - row.num_applicants) ** 2 for row in forecast if row.num_applicants is not None])
     assert len(forecast) == sum(row["postdate"] >= SPLIT for row in rows)
     assert all(0 <= row.predicted < math.inf for row in forecast)
-    assert error <= 1.001 * yardstick and error < truth.var()
+    assert error < 0.9 * yardstick and error < truth.var()
     assert Output(spark, f"{tmp_path}/applicant_forecast_error").read_table().first().mean_squared_error == pytest.approx(error)
 
     store = Store(spark, sample_dir)

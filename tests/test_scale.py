@@ -101,7 +101,7 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077"])
 def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
