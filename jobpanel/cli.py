@@ -26,6 +26,7 @@ def run_query(spark: SparkSession, name: str, store_dir: str, output_dir: str |
 COMMANDS: dict[str, Callable] = {
     "setup": administration.set_up_store,
     "census": administration.store_census,
+    "compact": administration.compact_store,
     "import-region-counts": imports.import_region_counts,
     "import-legacy": imports.import_legacy_jobs,
     "import-mapping": imports.import_mapping,
@@ -73,6 +74,7 @@ _OPTIONS = {
     "first_new_date": {**_DAY, "help": "adverts posted from this day on are predicted"},
     "subregions": {"nargs": "+", "metavar": "SLUG", "help": "redo only these subregions"},
     "waves": {"type": int, "help": "the number of parts that are finished one by one"},
+    "max_folders": {"type": int, "help": "tables in more folders than this are rewritten"},
     "resume": {"action": "store_true", "help": "go on with the run that was begun last"},
 }
 
@@ -85,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _OPTIONS:
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                is_needed = parameter.default is parameter.empty
+                presence = {"required": True} if is_needed else {"default": parameter.default}
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **_OPTIONS[parameter.name])
             elif parameter.name == "pace":
                 command.add_argument("--files-per-batch", type=int, help="the most files in one batch")

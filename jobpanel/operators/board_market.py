@@ -14,7 +14,7 @@ def occupation_trends(adverts: DataFrame) -> DataFrame:
 
     ``adverts`` has one row per advert, with its role slots. Every role gets every week, empty ones included.
     """
-    dated = adverts.select(F.col(ROLE_SLOTS[0]).alias("role"), week_start("postdate").alias("week_start"), "num_vacancies")
+    dated = adverts.withColumns({"role": F.col(ROLE_SLOTS[0]), "week_start": week_start("postdate")})
     weekly = materialize(
         dated.where("role IS NOT NULL")
         .groupBy("role", "week_start")

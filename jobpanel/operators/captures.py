@@ -74,7 +74,7 @@ def read_pages(captures: DataFrame, *kinds: PageKind, zone: str = TIME_ZONE) ->
 
     It holds the capture's columns without the HTML, its local ``downloaddate`` and ``downloadtime``, its
     ``outcome``, and the page's raw fields in the column named after its kind. Copies are dropped after
-    parsing, so HTML is never shuffled.
+    parsing, so that shuffle carries no HTML.
     """
     wanted = captures.where(F.col("kind").isin([kind.name for kind in kinds]))
     pages = _parsed(wanted, kinds).dropDuplicates(["capture_id"])

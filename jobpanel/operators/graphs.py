@@ -31,7 +31,7 @@ def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
     reach = longest = 1
     while longest == reach:
         jumps = state.where("NOT is_walk").selectExpr("origin AS node", "node AS target")
-        advanced = state.join(jumps, "node").selectExpr(
+        advanced = lookup_join(state, jumps, ["node"], spread_by=["origin"], how="inner").selectExpr(
             "is_walk", "origin", "target AS node", f"IF(is_walk, step + {reach}, 0) AS step"
         )
         merged = state.where("is_walk").union(advanced).groupBy("is_walk", "origin", "node")

@@ -29,8 +29,8 @@ def listing_cutoff(page_ends: DataFrame, index: DataFrame, snapshots: DataFrame,
         .groupBy(*_LISTING, "high_water")
         .agg(F.expr("min(IF(last_date < high_water, page_no, NULL)) AS stop_page"))
     )
-    judged = lookup_join(pages, stops, _LISTING, spread_by=["page_no"])
-    return judged.where("stop_page IS NULL OR page_no <= stop_page").select(*page_ends.columns, "high_water")
+    with_stops = lookup_join(pages, stops, _LISTING, spread_by=["page_no"])
+    return with_stops.where("stop_page IS NULL OR page_no <= stop_page").select(*page_ends.columns, "high_water")
 
 
 def listing_walk(page_ends: DataFrame, index: DataFrame, run_date: date) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Who posts the classified adverts and how often they repeat themselves, to judge what the adverts represent."""
+"""Who posts the classified adverts and how often they repeat themselves, which shows what the adverts represent."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -39,11 +39,9 @@ def snapshot_changes(imported: DataFrame) -> DataFrame:
     Names are compared exactly, so a renamed subregion vanishes and appears. A repeated key's first record counts.
     """
     counts = materialize(first_per_key(imported, REGION_COUNTS.key, ["record_id"]))
-    one_per_date = F.broadcast(
-        counts.selectExpr("sort_array(collect_set(downloaddate)) AS days")
-        .selectExpr("inline(transform(days, (day, i) -> struct(day AS downloaddate, get(days, i - 1) AS previous_date)))")
-        .dropna()
-    )
+    days = counts.selectExpr("sort_array(collect_set(downloaddate)) AS days")
+    steps = days.selectExpr("days", "posexplode(days) AS (i, downloaddate)").where("i > 0")
+    one_per_date = F.broadcast(steps.selectExpr("downloaddate", "get(days, i - 1) AS previous_date"))
     after = counts.selectExpr("downloaddate", "region", "subregion", "subposts AS posts_after", "true AS is_there")
     before = counts.selectExpr(
         "downloaddate AS previous_date", "region", "subregion", "subposts AS posts_before", "true AS was_there"

@@ -1,6 +1,7 @@
 """Keeping shuffles balanced when a few keys hold most of the rows."""
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,17 +9,23 @@ from pyspark.sql import functions as F
 
 from jobpanel.execution import shuffle_partitions
 
-HOT_SHARE = 0.01
+MOST_HOT_KEYS = 100
 
+# Hashing puts some pieces into the same partition, so each is cut to a fraction of an average partition.
+_PIECES_PER_PARTITION = 4
 
-def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
-    """For each key, the hashes of all its values that hold at least ``HOT_SHARE`` of the rows.
+Salts = dict[int, int]
 
-    One pass without a shuffle serves all keys. The summary has ``1 / HOT_SHARE`` slots, which bounds the
-    result; a rare value that gets a slot by chance does no harm.
+
+def salts_for_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Salts]:
+    """For each key, the hashes of its commonest values and the number of pieces that each must be cut into.
+
+    One pass into a sketch of fixed size serves all keys. A wrong estimate costs balance, never a row.
     """
-    hashes = rows.select(*(F.xxhash64(*key).alias(f"key{index}") for index, key in enumerate(keys)))
-    return list(hashes.freqItems(hashes.columns, HOT_SHARE).first())
+    sketches = (f"approx_top_k(xxhash64({', '.join(key)}), {MOST_HOT_KEYS})" for key in keys)
+    n_rows, *commonest = rows.selectExpr("count(*)", *sketches).first()
+    piece = max(n_rows / (_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)), 1)
+    return [{value: ceil(count / piece) for value, count in values if count > piece} for values in commonest]
 
 
 def lookup_join(
@@ -27,20 +34,20 @@ def lookup_join(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    salts: Salts | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` of any size that has one row per key. ``how`` is an inner or left join.
 
-    The facts of a hot key, null included, are dealt over all shuffle partitions by the columns ``spread_by``,
-    and only those keys' lookup rows are repeated. Smaller heaps are left to Spark's adaptive skew join.
-    Unless ``hot`` is given, ``facts`` is computed twice, so it should be cheap to scan.
+    The facts of a hot key, null included, are cut into pieces by the columns ``spread_by``, and its lookup row is
+    repeated once per piece. That adds only a few rows per shuffle partition. Smaller heaps are left to Spark's
+    adaptive skew join. Unless ``salts`` is given, ``facts`` is computed twice, so it should be cheap to scan.
     """
-    if hot is None:
-        (hot,) = hot_keys(facts, key)
-    is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-    salts = F.expr(f"IF({is_hot}, {shuffle_partitions(facts.sparkSession)}, 1)")
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if salts is None:
+        (salts,) = salts_for_hot_keys(facts, key)
+    hot = ", ".join(f"{value}L, {count}" for value, count in salts.items())
+    pieces = F.expr(f"coalesce(map({hot})[xxhash64({', '.join(key)})], 1)" if hot else "1")
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.functions.text import digest
-from jobpanel.operators.skew import hot_keys, lookup_join
+from jobpanel.operators.skew import lookup_join, salts_for_hot_keys
 from jobpanel.schemas import CLASSIFIED_SNAPSHOTS
 
 TRANSLATED_COLUMNS = ("title", "description")
@@ -28,9 +28,9 @@ def with_translations(snapshots: DataFrame, translations: DataFrame) -> DataFram
     english = best_translations(translations)
     keys = {name: f"_{name}_key" for name in TRANSLATED_COLUMNS}
     rows = snapshots.withColumns({key: digest(name) for name, key in keys.items()})
-    for (name, key), hot in zip(keys.items(), hot_keys(rows, *([key] for key in keys.values()))):
+    for (name, key), salts in zip(keys.items(), salts_for_hot_keys(rows, *([key] for key in keys.values()))):
         lookup = english.toDF(key, f"{name}_en")
-        rows = lookup_join(rows, lookup, [key], spread_by=CLASSIFIED_SNAPSHOTS.key, hot=hot)
+        rows = lookup_join(rows, lookup, [key], spread_by=CLASSIFIED_SNAPSHOTS.key, salts=salts)
     language = F.when(F.isnotnull("description_en"), "EN").when(F.isnotnull(keys["description"]), "AR")
     return rows.withColumn("textlanguage", language).drop(*keys.values())
 

@@ -45,6 +45,10 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{_LETTERS}]++"), 0)
 
 
+def _ballot(word: Column, word_en: Column, weight: Column) -> Column:
+    return F.struct(word.alias("word"), word_en.alias("word_en"), weight.alias("weight"))
+
+
 def learn_glossary(translations: DataFrame) -> DataFrame:
     """The likeliest ``word_en`` for each ``word`` of the translated texts.
 
@@ -58,10 +62,8 @@ def learn_glossary(translations: DataFrame) -> DataFrame:
     def ballots(word: Column, at: Column) -> Column:
         opposite = F.get(target, ((at + 0.5) * F.size(target) / F.size(source)).cast("int"))
         phrase = F.when(surplus == 1, F.array_join(F.slice(target, at + 1, 2), " "))
-        choices = [(opposite, F.when(surplus == 0, _EXACT_VOTE).otherwise(_ROUGH_VOTE)), (phrase, F.lit(_PHRASE_VOTE))]
-        return F.array(
-            *(F.struct(word.alias("word"), choice.alias("word_en"), weight.alias("weight")) for choice, weight in choices)
-        )
+        weight = F.when(surplus == 0, _EXACT_VOTE).otherwise(_ROUGH_VOTE)
+        return F.array(_ballot(word, opposite, weight), _ballot(word, phrase, F.lit(_PHRASE_VOTE)))
 
     pairs = translations.dropna().distinct().withColumns({"source": _words("text"), "target": _words("text_en")})
     cast = pairs.select(F.inline(F.flatten(F.transform(source, ballots)))).where("word_en IS NOT NULL")

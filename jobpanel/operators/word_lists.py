@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.execution import materialize
@@ -91,14 +91,16 @@ class WordLists:
         return numbered.join(per_row, "_row", "left").drop("_row")
 
     @cached_property
-    def _category_maps(self) -> dict[str, str] | None:
-        """The mappings of each kind as a SQL map constant, or None if there are too many for that."""
+    def _category_maps(self) -> dict[str, Column] | None:
+        """The mappings of each kind as a map constant, or None if there are too many for that."""
         limit = min(self._copy_limit, _SMALL_ENOUGH_TO_SEARCH)
         head = category_mappings(self.entries).select("kind", "term", "category").take(limit + 1)
-        if len(head) > limit:
-            return None
-        items = {kind: [text for row in head if row.kind == kind for text in row[1:]] for kind in CATEGORY_KINDS}
-        return {kind: f"map({', '.join(map(sql_literal, texts))})::MAP<STRING, STRING>" for kind, texts in items.items()}
+
+        def constant(kind: str) -> Column:
+            items = (f"{sql_literal(row.term)}, {sql_literal(row.category)}" for row in head if row.kind == kind)
+            return F.expr(f"CAST(map({', '.join(items)}) AS MAP<STRING, STRING>)")
+
+        return {kind: constant(kind) for kind in CATEGORY_KINDS} if len(head) <= limit else None
 
     def recode(self, rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
         """Replace site labels by their categories, once. Labels without an entry stay.
@@ -107,14 +109,14 @@ class WordLists:
         """
         if self._category_maps is None:
             return self._recode_by_joins(rows, kinds)
-        maps = {kind: F.expr(constant) for kind, constant in self._category_maps.items()}
-        return rows.withColumns({name: F.coalesce(F.try_element_at(maps[kind], name), name) for name, kind in kinds.items()})
+        categories = {name: F.try_element_at(self._category_maps[kind], name) for name, kind in kinds.items()}
+        return rows.withColumns({name: F.coalesce(category, name) for name, category in categories.items()})
 
     def _recode_by_joins(self, rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
         mappings = category_mappings(self.entries)
         recoded = rows if self._copied else _with_row_ids(rows)
         for name, kind in kinds.items():
-            lookup = mappings.where(F.col("kind") == kind).select(F.col("term").alias(name), F.col("category").alias("_to"))
+            lookup = mappings.where(F.col("kind") == kind).select("term", "category").toDF(name, "_to")
             if self._copied:
                 recoded = recoded.join(F.broadcast(lookup), name, "left")
             else:

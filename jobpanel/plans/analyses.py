@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import concurrently, materialize, spread, write_and_read
+from jobpanel.execution import materialize, spread, write_and_read
 from jobpanel.operators import applicants
 from jobpanel.operators.board_history import HISTORY_KEY, combine_history, distinct_observations
 from jobpanel.operators.categories import CATEGORY_COLUMNS, Vocabulary, with_categories
@@ -109,7 +108,8 @@ def publish_board_summary(
     figures = daily_summary(features, BOARD_VARIABLES).unionByName(daily_dummy_summary(attributes))
     summary = Output(spark, f"{output_dir}/board_summary").write_table(figures)
     reports = {"board_counts": summary.drop("mean", "std"), "board_means": summary.drop("non_null")}
-    concurrently(spark, [partial(Output(spark, f"{output_dir}/{name}").write_csv, rows) for name, rows in reports.items()])
+    for name, rows in reports.items():
+        Output(spark, f"{output_dir}/{name}").write_csv(rows)
     return summary
 
 

@@ -30,7 +30,8 @@ def _report(**stages: Store) -> DataFrame:
         for stage, store in stages.items()
         for table in BOARD_TABLES
     ]
-    sizes = stacked(rows).groupBy("table_name").agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
+    counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
+    sizes = stacked(rows).groupBy("table_name").agg(*counts)
     return sizes.selectExpr(
         "table_name",
         "before AS rows_before",

@@ -70,7 +70,11 @@ def export_urls(spark: SparkSession, store_dir: str, output_dir: str, subregions
     """
     vacancies = Store(spark, store_dir).read(CLASSIFIED_INDEX).where(~F.col("jobsector").eqNullSafe(SEEKER_SECTOR))
     urls = vacancies.withColumns(
-        {"sector": F.col("jobsector"), "jobpageurl": advert_url("urllinkshort"), "folder": _folder_name(F.col("fsubreg"))}
+        {
+            "sector": F.col("jobsector"),
+            "jobpageurl": advert_url("urllinkshort"),
+            "folder": _folder_name(F.col("fsubreg")),
+        }
     )
     if subregions is not None:
         urls = urls.where(_in_folders(subregions))

@@ -25,8 +25,8 @@ def read_board_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per imported file, how many of its records are valid, are headers, or are refused for each reason."""
     store = Store(spark, data_dir)
-    regions, archives = (imports.stored_records(store, layout) for layout in (REGION_SNAPSHOT_FILES, BOARD_ARCHIVE_FILES))
-    return regions.audit().union(archives.audit())
+    regions = imports.stored_records(store, REGION_SNAPSHOT_FILES)
+    return regions.audit().union(imports.stored_records(store, BOARD_ARCHIVE_FILES).audit())
 
 
 def read_legacy_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from jobpanel.operators import keywords, skill_demand
 from jobpanel.operators.board_history import HISTORY_KEY, latest_adverts
 from jobpanel.operators.categories import with_categories
-from jobpanel.operators.word_lists import WordLists
 from jobpanel.plans.analyses import board_rows, word_lists_of
 from jobpanel.plans.language import extend_lexicon
 from jobpanel.queries.defaults import working_copy

@@ -42,8 +42,8 @@ class Store:
         records = [name for name in self._commits.names() if name.endswith(".json")]
         record = self._commits.read_record(records[-1]) if records else {}
         self._version: int = record.get("version", 0)
-        self._plain_tables: str = record.get("plain_tables", self.root)
-        self._folders: dict[str, list[str]] = record.get("folders", {})
+        self._plain_tables = self._absolute(record.get("plain_tables", "."))
+        self._folders = {name: list(map(self._absolute, paths)) for name, paths in record.get("folders", {}).items()}
         self._types: dict[str, dict[str, str]] = record.get("types", {})
         self.finished: dict[str, Any] = record.get("finished", {})
         self._scans: dict[tuple, DataFrame] = {}
@@ -69,7 +69,7 @@ class Store:
         """Refuse tables whose files have other columns or types than they declare.
 
         Reading with a declared schema would silently turn a missing column into nulls. The folders that the
-        store wrote itself are judged by its record, without opening them.
+        store wrote itself are checked against its record, without opening them.
         """
         for table in tables:
             if table.name in self._types:
@@ -93,8 +93,8 @@ class Store:
         """Publish all changes at once, together with the notes in ``finished`` on what they complete."""
         record = {
             "version": self._version + 1,
-            "plain_tables": self._plain_tables,
-            "folders": self._folders,
+            "plain_tables": self._relative(self._plain_tables),
+            "folders": {name: list(map(self._relative, paths)) for name, paths in self._folders.items()},
             "types": self._types,
             "finished": self.finished,
         }
@@ -114,6 +114,13 @@ class Store:
         clone.commit()
         return clone
 
+    def _relative(self, path: str) -> str:
+        """The record names the store's own folders from its root, so that a store can be moved or backed up."""
+        return "." + path.removeprefix(self.root) if f"{path}/".startswith(f"{self.root}/") else path
+
+    def _absolute(self, path: str) -> str:
+        return self.root + path.removeprefix(".") if path.startswith(".") else path
+
     def _take_state(self, other: "Store") -> None:
         self._plain_tables = other._plain_tables
         self._folders, self._types, self.finished = dict(other._folders), dict(other._types), dict(other.finished)

@@ -10,8 +10,12 @@ from tests.support import pages
 from tests.support.tables import entries
 
 RUN_DATE = date(2018, 1, 1)
+LOCAL_MIDNIGHT = datetime(2017, 12, 31, 22, tzinfo=UTC)
 
-TEXTS = [None, "", " ", "NA", "a,b", ' say "hi" ', '""', "back\\slash\\", "two\r\nlines\n", "\r", "نص", "😀", "#1", "a/b=c%"]
+TEXTS = [
+    *(None, "", " ", "NA", "a,b", ' say "hi" ', '""', "back\\slash\\"),
+    *("two\r\nlines\n", "\r", "نص", "😀", "#1", "a/b=c%"),
+]
 COUNTS = [None, 0, 0, 1, 2, 3, 7, 40, 41, 9_999_999_999]
 NUMBER_TEXTS = [None, "", "NA", "0", "12", "1,024", "007", "-3", "+4", "1.5", "many", "٣", "9" * 20, "5", "31", "2"]
 POST_AGES = [-7, 0, 1, 7, 14, 30, 49, 56, 57, 58, 91, 92, 93, 98, 105]
@@ -29,13 +33,16 @@ REQUIREMENTS = [
     "Team player's excel-sheets [😀😀😀] 😀😀😀😀 ${home} it's",
     " ".join(f"word{letter} word{letter}" for letter in "abcdefghijklmnopqrstuvwxyzABCDEF") + " excel",
 ]
-LABELS = [None, "", " [''] ", "Coding", " 'Coding']", "coding", "Hotels", "Loop", "Software", "Engineering", "It's `x`.y"]
+LABELS = [
+    *(None, "", " [''] ", "Coding", " 'Coding']", "coding"),
+    *("Hotels", "Loop", "Software", "Engineering", "It's `x`.y"),
+]
 
 POOLS = {
     "region": [None, "", "North", "North", "North", "South + Oases"],
     "subregion": [None, "", "Old Town", "Old Town", "Été, East", "ｚ", "😀"],
     "fsubreg": [None, "", "old-town", "Old-Town", "007", "été,-east", "__HIVE_DEFAULT_PARTITION__", "ق" * 200],
-    "sector": [None, "", "Jobs Wanted", "Drivers", "Drivers", "jobs wanted"],
+    "sector": [None, "", "Jobs Wanted", "Couriers", "Couriers", "jobs wanted"],
     "adstatus": [None, "OPEN", "OPEN", "OPEN", "OPEN", "OPEN", "OPEN", "OPEN", "CLOSED", "closed", "NOT FOUND"],
     "title": [*TEXTS, *(f"title {number}" for number in range(200))],
     "description": [*TEXTS, "فريق عمل", "فريق عمل", "عمل>فريق, جديد", *(f"title {number}" for number in range(40))],
@@ -108,7 +115,8 @@ class _Maker(random.Random):
     def page(self, kind):
         pick, some = self.choice, self.some
         if kind == "region_map":
-            names = ["North (1,200)", "South + Oases\n(7)", "(3)", "St. A|B? (East) (4)", "A -- B's (n/a)", "Plain", "C (5"]
+            names = ["North (1,200)", "South + Oases\n(7)", "(3)", "St. A|B? (East) (4)"]
+            names += ["A -- B's (n/a)", "Plain", "C (5"]
             return pages.region_map(some(names, 3), [some(names, 4) for _ in range(3)])
         if kind == "sector_menu":
             return pages.sector_menu(some([(name, pick(NUMBER_TEXTS), pick(TEXTS)) for name in POOLS["sector"]], 6))
@@ -155,7 +163,7 @@ class _Maker(random.Random):
             kind,
             self.choice([html] * 15 + [None, "Busy"]),
             url=f"/list?a=1&region={self.randrange(8)}",
-            fetched_at=datetime(2017, 12, 31, 22, tzinfo=UTC) + timedelta(hours=self.choice([0, 0, 0, 5, -0.01, -30, -99, 30])),
+            fetched_at=LOCAL_MIDNIGHT + timedelta(hours=self.choice([0, 0, 0, 5, -0.01, -30, -99, 30])),
             http_status=self.choice([200] * 15 + [404, None]),
             page_no=self.choice([None, 1, 1, 2, 3, 5]),
         )

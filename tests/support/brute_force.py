@@ -271,7 +271,8 @@ def _main_card(card):
     counters = [card.first("div", "applicants-num"), card.first("span", "vacancies-num")]
     counters += card.each("div", "applicants-stat-num") + [Node()] * 3
     return (
-        {"jobtitle": named("job-title"), "company": named("job-company-name"), "location": named("job-company-location")}
+        {"jobtitle": named("job-title"), "company": named("job-company-name")}
+        | {"location": named("job-company-location")}
         | {name: number(node.text) if node else 0 for name, node in zip(schemas.BOARD_COUNTERS, counters)}
         | _posted(_board_moment(card.first("p", "job-post-date").attributes.get("title")))
     )
@@ -326,8 +327,12 @@ def triage(captures):
 
 
 EXTRACTORS = {
-    extractor.__name__: extractor
-    for extractor in (region_counts, sector_counts, classified_index, classified_snapshots, board_index, board_snapshots)
+    "region_counts": region_counts,
+    "sector_counts": sector_counts,
+    "classified_index": classified_index,
+    "classified_snapshots": classified_snapshots,
+    "board_index": board_index,
+    "board_snapshots": board_snapshots,
 }
 
 

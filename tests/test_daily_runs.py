@@ -26,7 +26,8 @@ RUN_DATE = date(2018, 1, 1)
 @pytest.fixture
 def folders(spark, awkward_dir, tmp_path):
     """A working copy of the awkward tables, their captures, and a place for outputs."""
-    return Store(spark, awkward_dir).clone(f"{tmp_path}/store").root, f"{awkward_dir}/captures.parquet", f"{tmp_path}/out"
+    store = Store(spark, awkward_dir).clone(f"{tmp_path}/store")
+    return store.root, f"{awkward_dir}/captures.parquet", f"{tmp_path}/out"
 
 
 def loaded_rows(data_dir, table):
@@ -91,7 +92,8 @@ def test_board_run_reports_what_a_row_by_row_run_does(spark, data_dir):
 
 def test_board_run_stopped_after_its_export_loses_and_doubles_nothing(spark, awkward_dir, folders):
     store_dir, _, output_dir = folders
-    tables, report = brute_force.board_day(board_tables(awkward_dir), brute_force.distinct_captures(awkward_dir), RUN_DATE)
+    captures = brute_force.distinct_captures(awkward_dir)
+    tables, report = brute_force.board_day(board_tables(awkward_dir), captures, RUN_DATE)
     with stopped_before_record("_commits"):
         run_board_day(spark, RUN_DATE, *folders)
     assert_board_tables(spark, store_dir, board_tables(awkward_dir))
@@ -135,7 +137,11 @@ def test_new_adverts_are_merged_and_counted_per_segment(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("run", "table"),
-    [(run_classifieds_day, schemas.SECTOR_COUNTS), (run_board_day, schemas.BOARD_INDEX), (run_board_day, schemas.CAPTURES)],
+    [
+        (run_classifieds_day, schemas.SECTOR_COUNTS),
+        (run_board_day, schemas.BOARD_INDEX),
+        (run_board_day, schemas.CAPTURES),
+    ],
 )
 def test_a_run_refuses_input_that_lacks_a_column(spark, tmp_path, run, table):
     folder = write_tables(tmp_path)
@@ -153,7 +159,8 @@ def test_catching_up_moves_rows_without_losing_a_key(spark, folders):
     before = keys()
     with stopped_before_record("_commits"):
         retirement.run_catch_up(spark, RUN_DATE, folders[0])
-    assert {row.reason for row in retirement.run_catch_up(spark, RUN_DATE, folders[0]).collect()} == {"closed", "due", "overdue"}
+    report = retirement.run_catch_up(spark, RUN_DATE, folders[0])
+    assert {row.reason for row in report.collect()} == {"closed", "due", "overdue"}
     assert retirement.run_catch_up(spark, RUN_DATE, folders[0]).isEmpty()
     assert keys() == before
 

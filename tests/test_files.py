@@ -65,7 +65,8 @@ def test_headers_rows_and_quarantine_add_up_to_the_input(spark, awkward_dir, tmp
     assert {row["reason"] for row in refused} > {"wrong number of fields", "broken quoting"}
     assert {row["file_name"] for row in refused} == {f"{layout.kind}.csv"}
 
-    audit = {row.verdict: row.n_records for row in csv_file_audit(spark, awkward_dir).collect() if row.kind == layout.kind}
+    lines = csv_file_audit(spark, awkward_dir).collect()
+    audit = {line.verdict: line.n_records for line in lines if line.kind == layout.kind}
     assert audit == Counter(row["reason"] for row in refused) + Counter(valid=len(valid), header=len(headers))
 
 
@@ -101,7 +102,8 @@ def test_an_exported_archive_is_imported_with_its_lists(spark, tmp_path):
     row = {"uniqueid": 1, "postdate": DAY, "downloaddate": DAY, "company": ' "A",\nB\\', "roles": ["x", "", " y"]}
     archive = frame(spark, schemas.BOARD_ARCHIVE, [row])
     write_csv(archive, f"{tmp_path}/csv")
-    assert_same_rows(CsvImport.of_files(spark, f"{tmp_path}/csv", BOARD_ARCHIVE_FILES).rows().drop(*LINE_ORDER), archive)
+    imported = CsvImport.of_files(spark, f"{tmp_path}/csv", BOARD_ARCHIVE_FILES)
+    assert_same_rows(imported.rows().drop(*LINE_ORDER), archive)
 
 
 def test_the_last_line_of_a_mapping_file_wins(spark, tmp_path):
@@ -135,7 +137,10 @@ def test_a_file_of_the_older_layout_is_read_by_its_headings(spark, tmp_path):
 
 def test_one_subregion_is_exported_again_without_touching_the_others(spark, tmp_path):
     def data_with(**links):
-        rows = [{"uniqueadid": 1, "postdate": DAY, "fsubreg": slug, "urllinkshort": link} for slug, link in links.items()]
+        rows = [
+            {"uniqueadid": advert_id, "postdate": DAY, "fsubreg": slug, "urllinkshort": link}
+            for advert_id, (slug, link) in enumerate(links.items())
+        ]
         return write_tables(tmp_path / "-".join(links.values()), classified_index=rows)
 
     def exported(subregions=None):

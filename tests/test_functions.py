@@ -83,7 +83,8 @@ def test_hand_worked_cases(session, name):
     ids=["after midnight", "an hour that the session's zone skips", "summer time"],
 )
 def test_fetch_times_are_local(spark, instant, day, clock):
-    assert spark.range(1).select(dates.local_date(F.lit(instant)), dates.local_clock(F.lit(instant))).first() == (day, clock)
+    local = spark.range(1).select(dates.local_date(F.lit(instant)), dates.local_clock(F.lit(instant)))
+    assert local.first() == (day, clock)
 
 
 def test_any_text_can_be_a_sql_constant(spark):

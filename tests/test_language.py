@@ -38,7 +38,12 @@ def test_the_glossary_translates_held_out_texts(spark, sample_dir):
 
 
 def test_the_glossary_keeps_layout_digits_and_unknown_words(spark):
-    pairs = [("سائق جديد", "new cook"), ("سائق ماهر", "courier skilled"), ("مطلوب سائق", "wanted courier"), ("جديد", "")]
+    pairs = [
+        ("سائق جديد", "new cook"),
+        ("سائق ماهر", "courier skilled"),
+        ("مطلوب سائق", "wanted courier"),
+        ("جديد", ""),
+    ]
     translate = glossary_translator(spark.createDataFrame(pairs, TRANSLATIONS.schema))
     texts = spark.createDataFrame([(" مطلوب سائق,>٣ غريب 😀",)], "text STRING")
     assert translate(texts).first().text_en == " wanted courier,>٣ غريب 😀"
@@ -102,4 +107,5 @@ def test_an_extended_lexicon_gives_new_keywords_and_is_not_extended_twice(spark,
     for _ in range(2):
         extend_lexicon(spark, folder)
     assert requirements.advert_keywords(spark, folder).first().nouns == ["team", "pastry"]
-    assert sorted(Store(spark, folder).read(WORD_LISTS).collect()) == [(0, "pos", "team", "NN"), (1, "pos", "pastry", "NN")]
+    lexicon = Store(spark, folder).read(WORD_LISTS)
+    assert sorted(lexicon.collect()) == [(0, "pos", "team", "NN"), (1, "pos", "pastry", "NN")]

@@ -111,7 +111,8 @@ def test_repost_groups_match_merging_advert_by_advert(spark, data_dir):
         edges.add((row["uniqueadid"],) * 2)
         for field in ("title", "description"):
             if row["userhref"] is not None and row[field]:
-                edges.add((row["uniqueadid"], first_user.setdefault((row["userhref"], field, row[field]), row["uniqueadid"])))
+                first = first_user.setdefault((row["userhref"], field, row[field]), row["uniqueadid"])
+                edges.add((row["uniqueadid"], first))
     expected = [
         {"uniqueadid": advert_id, "group_id": min(group), "group_size": len(group)}
         for group in components(edges)
@@ -123,6 +124,7 @@ def test_repost_groups_match_merging_advert_by_advert(spark, data_dir):
     for row in run_duckdb(data_dir, duckdb_statements()["classified_vacancies"]).to_pylist():
         if row["jobsector"] is not None and row["adstatus"] == "OPEN":
             adverts[row["jobsector"]].add(row["uniqueadid"])
-    assert {row.jobsector: (row.n_adverts, row.n_vacancies) for row in distinct_vacancies(spark, data_dir).collect()} == {
+    sectors = distinct_vacancies(spark, data_dir).collect()
+    assert {row.jobsector: (row.n_adverts, row.n_vacancies) for row in sectors} == {
         sector: (len(ids), len({group_of[advert_id] for advert_id in ids})) for sector, ids in adverts.items()
     }

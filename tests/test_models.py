@@ -109,7 +109,8 @@ def test_forecast_beats_the_plain_regression_on_held_out_adverts(spark, sample_d
     assert len(forecast) == sum(row["postdate"] >= SPLIT for row in rows)
     assert all(0 <= row.predicted < math.inf for row in forecast)
     assert error < 0.9 * yardstick and error < truth.var()
-    assert Output(spark, f"{tmp_path}/applicant_forecast_error").read_table().first().mean_squared_error == pytest.approx(error)
+    reported = Output(spark, f"{tmp_path}/applicant_forecast_error").read_table().first()
+    assert reported.mean_squared_error == pytest.approx(error)
 
     store = Store(spark, sample_dir)
     archived = store.read(BOARD_ARCHIVE).where(f"jobtitle IS NOT NULL AND postdate >= '{SPLIT}'")

@@ -67,7 +67,9 @@ def test_work_lists_open_only_the_days_that_they_need(large, store_dir, name, da
     assert re.search(rf"PartitionFilters: \[[^]]*{day}#\d+ (>=|IN)", plan_of(QUERIES[name](large, store_dir)))
 
 
-@pytest.mark.parametrize("name", ["classified_vacancy_features", "advert_survival", "market_tightness", "pageview_growth"])
+@pytest.mark.parametrize(
+    "name", ["classified_vacancy_features", "advert_survival", "market_tightness", "pageview_growth"]
+)
 def test_measures_do_not_read_the_advert_texts(large, store_dir, name):
     assert "description" not in plan_of(QUERIES[name](large, store_dir))
 

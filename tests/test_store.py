@@ -1,5 +1,6 @@
 """The store, its setup and its migrations."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from jobpanel import schemas
 from jobpanel.errors import ConcurrentWrite, InvalidTable
 from jobpanel.operators.upkeep import carry_by_name
-from jobpanel.plans.administration import migrate_by_name, migrate_by_position, set_up_store
+from jobpanel.plans.administration import compact_store, migrate_by_name, migrate_by_position, set_up_store
 from jobpanel.queries.store import RENAMED_BOARD_INDEX
 from jobpanel.schemas import BOARD_INDEX, CLASSIFIED_INDEX
 from jobpanel.sources.outputs import Output
@@ -58,6 +59,23 @@ def test_a_clone_goes_its_own_way_and_leaves_the_original_files_alone(spark, sto
     assert set(Path(tmp_path, "a store").rglob("*")) == files
 
 
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    store.replace(CLASSIFIED_INDEX, listed(spark, 1))
+    store.commit()
+    shutil.copytree(tmp_path / "a store", tmp_path / "backup")
+    (file,) = Store(spark, f"{tmp_path}/backup").read(CLASSIFIED_INDEX).inputFiles()
+    assert "/backup/" in file
+
+
+def test_compacting_merges_folders_and_keeps_the_rows(spark, store):
+    for advert_id in range(3):
+        store.append(CLASSIFIED_INDEX, listed(spark, advert_id))
+    store.commit()
+    compact_store(spark, store.root, max_folders=2)
+    compacted = Store(spark, store.root)
+    assert (len(compacted.folders(CLASSIFIED_INDEX)), ids(compacted.read(CLASSIFIED_INDEX))) == (1, [0, 1, 2])
+
+
 def test_the_later_of_two_writers_is_refused(spark, store):
     rival = Store(spark, store.root)
     store.append(CLASSIFIED_INDEX, listed(spark, 1))

@@ -36,7 +36,10 @@ def added_rows(data_dir, table):
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(streams.stream_classified_ingest, schemas.CLASSIFIED_SNAPSHOTS), (streams.stream_board_ingest, schemas.BOARD_SNAPSHOTS)],
+    [
+        (streams.stream_classified_ingest, schemas.CLASSIFIED_SNAPSHOTS),
+        (streams.stream_board_ingest, schemas.BOARD_SNAPSHOTS),
+    ],
 )
 def test_a_drained_stream_adds_what_a_row_by_row_load_adds(spark, data_dir, query, table):
     assert_same_rows(query(spark, data_dir), added_rows(data_dir, table))
@@ -44,7 +47,10 @@ def test_a_drained_stream_adds_what_a_row_by_row_load_adds(spark, data_dir, quer
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(ingest.ingest_classified_adverts, schemas.CLASSIFIED_SNAPSHOTS), (ingest.ingest_board_adverts, schemas.BOARD_SNAPSHOTS)],
+    [
+        (ingest.ingest_classified_adverts, schemas.CLASSIFIED_SNAPSHOTS),
+        (ingest.ingest_board_adverts, schemas.BOARD_SNAPSHOTS),
+    ],
 )
 def test_ingest_resumes_after_a_stop_and_reads_only_new_files(spark, awkward_dir, tmp_path, job, table):
     before, inbox = Store(spark, awkward_dir).clone(f"{tmp_path}/store"), f"{tmp_path}/inbox"
@@ -107,6 +113,7 @@ def test_upserts_keep_the_newest_row_of_each_key_through_compaction(spark, tmp_p
     table, expected = UpsertTable(spark, str(tmp_path), key=["text"], max_layers=2), {}
     for version, keys in enumerate(["abc", "b", "cd", "a", "e"]):
         changed = dict.fromkeys(keys, str(version))
-        table.upsert(frame(spark, schemas.TRANSLATIONS, [{"text": key, "text_en": new} for key, new in changed.items()]))
+        rows = [{"text": key, "text_en": new} for key, new in changed.items()]
+        table.upsert(frame(spark, schemas.TRANSLATIONS, rows))
         expected |= changed
         assert sorted(table.read().collect()) == sorted(expected.items())
