@@ -13,6 +13,7 @@ MOST_HOT_KEYS = 100
 
 # Hashing puts some pieces into the same partition, so each is cut to a fraction of an average partition.
 _PIECES_PER_PARTITION = 4
+_SMALLEST_PIECE = 500
 
 Salts = dict[int, int]
 
@@ -24,7 +25,7 @@ def salts_for_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Salts]:
     """
     sketches = (f"approx_top_k(xxhash64({', '.join(key)}), {MOST_HOT_KEYS})" for key in keys)
     n_rows, *commonest = rows.selectExpr("count(*)", *sketches).first()
-    piece = max(n_rows / (_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)), 1)
+    piece = max(n_rows / (_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)), _SMALLEST_PIECE)
     return [{value: ceil(count / piece) for value, count in values if count > piece} for values in commonest]
 
 
@@ -44,8 +45,10 @@ def lookup_join(
     """
     if salts is None:
         (salts,) = salts_for_hot_keys(facts, key)
+    if not salts:
+        return facts.join(lookup, list(key), how)
     hot = ", ".join(f"{value}L, {count}" for value, count in salts.items())
-    pieces = F.expr(f"coalesce(map({hot})[xxhash64({', '.join(key)})], 1)" if hot else "1")
+    pieces = F.expr(f"coalesce(map({hot})[xxhash64({', '.join(key)})], 1)")
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

@@ -21,11 +21,11 @@ def _same(found, expected):
     return found == expected
 
 
-def assert_same_rows(result, expected):
+def assert_same_rows(result, expected, about="rows"):
     """Both hold the same rows equally often, in any order. Floating-point numbers may differ by rounding."""
     found, expected = _in_order(rows_of(result)), _in_order(rows_of(expected))
     for row, wanted in zip(found, expected):
-        assert row.keys() == wanted.keys(), f"columns differ in {row.keys() ^ wanted.keys()}"
+        assert row.keys() == wanted.keys(), f"{about}: columns differ in {row.keys() ^ wanted.keys()}"
         wrong = {name: (row[name], wanted[name]) for name in row if not _same(row[name], wanted[name])}
-        assert not wrong, f"(found, expected) {wrong} in {wanted}"
-    assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
+        assert not wrong, f"{about}: (found, expected) {wrong} in {wanted}"
+    assert len(found) == len(expected), f"{about}: found {len(found)} rows, expected {len(expected)}"

@@ -1,8 +1,11 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
+from jobpanel.execution import concurrently
 from jobpanel.queries.catalog import all_queries
 from jobpanel.queries.sql import duckdb_statements
 from tests.support.compare import assert_same_rows
@@ -11,9 +14,14 @@ from tests.support.tables import run_duckdb
 QUERIES, STATEMENTS = all_queries(), duckdb_statements()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_statement(spark, data_dir, name):
+def assert_matches(spark, name, data_dir):
     expected = run_duckdb(data_dir, STATEMENTS[name])
     result = QUERIES[name](spark, data_dir)
     assert result.dtypes == [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
-    assert_same_rows(result, expected.to_pylist())
+    assert_same_rows(result, expected.to_pylist(), about=data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    data_dirs = (sample_dir, awkward_dir, empty_dir)
+    concurrently(spark, [partial(assert_matches, spark, name, data_dir) for data_dir in data_dirs])
