@@ -62,7 +62,6 @@ _OPTIONS = {
     "store_dir": {"help": "the store, or a plain folder of <table>.parquet"},
     "source_dir": {"help": "a folder of <table>.parquet to load"},
     "captures_dir": {"help": "a folder of Parquet files with captured pages"},
-    "observations_dir": {"help": "a folder of Parquet files with classified observations"},
     "output_dir": {"help": "where results are published"},
     "archives_dir": {"help": "also read the monthly archive exports in this output folder"},
     "files": {"help": "a CSV file, a folder of them, or a pattern"},
@@ -83,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobpanel", description="Labour-market analytics over online job adverts.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _OPTIONS:

@@ -63,7 +63,7 @@ def _parsed(captures: DataFrame, kinds: Sequence[PageKind]) -> DataFrame:
                 batch = batch.append_column(name, pa.array(values, arrow_type))
             yield batch
 
-    bodies = captures.withColumn("html", F.when(~fetch_failed(), F.col("html"))).drop("http_status")
+    bodies = captures.withColumn("html", F.when(~fetch_failed(), F.make_valid_utf8("html"))).drop("http_status")
     passed_on = [field for field in bodies.schema if field.name != "html"]
     lifted = [StructField(kind.name, kind.layout.data_type) for kind in kinds]
     return bodies.mapInArrow(lift, StructType(passed_on + lifted)).withColumn("outcome", _outcome(kinds))

@@ -81,8 +81,9 @@ def with_vacancy_features(adverts: DataFrame, hours_column: str = "type") -> Dat
 def sector_summary(snapshots: DataFrame, index: DataFrame) -> DataFrame:
     """Per sector, the number of vacancy observations and the mean of each numeric column.
 
-    An advert weighs as much as it was observed, tombstones included.
+    An advert weighs as much as it was observed, tombstones included. Labels become flags before the join, so
+    that only numbers are shuffled.
     """
-    vacancies = with_vacancy_features(sector_vacancies(snapshots, index))
+    vacancies = sector_vacancies(with_vacancy_features(snapshots), index)
     means = (F.avg(name).alias(name) for name in SUMMARY_COLUMNS)
     return vacancies.groupBy("jobsector").agg(F.count("*").alias("n_obs"), *means)

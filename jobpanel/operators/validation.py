@@ -32,6 +32,8 @@ def null_key_reason(table: Table) -> Column:
 
 def require_keys(rows: DataFrame, table: Table) -> None:
     """Refuse rows with a null in a key or with a repeated key. Only the key columns are read."""
+    if not table.key:
+        return
     fault = F.coalesce(null_key_reason(table), F.when(F.col("count") > 1, "repeated_key"))
     counted = rows.groupBy(*table.key).count()
     example = counted.select(fault.alias("fault"), F.struct(*table.key).alias("key")).dropna().first()

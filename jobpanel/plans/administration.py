@@ -12,7 +12,7 @@ from jobpanel.operators.profiles import column_profile, stacked, table_census
 from jobpanel.operators.upkeep import carry_by_name, carry_by_position
 from jobpanel.operators.validation import require_keys, require_same_count
 from jobpanel.plans.loading import PAGE_KINDS
-from jobpanel.schemas import REJECTED_CAPTURES, STORED_TABLES, TRANSLATIONS, WORD_LISTS, Table
+from jobpanel.schemas import REJECTED_CAPTURES, SIDE_TABLES, STORED_TABLES, WORD_LISTS, Table
 from jobpanel.sources.captures import read_captures
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
@@ -34,29 +34,29 @@ def store_profile(spark: SparkSession, store_dir: str) -> DataFrame:
     return stacked([column_profile(store.read(table), table) for table in STORED_TABLES])
 
 
-def set_up_store(spark: SparkSession, store_dir: str, source_dir: str | None = None) -> DataFrame:
+def set_up_store(
+    spark: SparkSession, store_dir: str, source_dir: str | None = None, side_tables: Sequence[Table] = SIDE_TABLES
+) -> DataFrame:
     """Create the seven tables anew, empty or from ``source_dir``, and return the store's census.
 
-    A missing table, a wrong schema, a null key or a repeated key refuses the whole setup. Translations and word
-    lists are loaded too if the source has them. Otherwise a new store gets no translations and the starter lists.
+    A missing table, a wrong schema, a null key or a repeated key refuses the whole setup. Side tables are loaded
+    if the source has them. Otherwise a new store gets the starter word lists and empty side tables.
     """
     store = Store(spark, store_dir)
     source = Store(spark, source_dir) if source_dir else None
-    loaded = [*STORED_TABLES, *filter(source.has, (TRANSLATIONS, WORD_LISTS))] if source else []
 
-    def load(table: Table) -> None:
-        source.check(table)
-        if table.key:
+    def create(table: Table) -> None:
+        is_side_table = table in side_tables
+        if source and (source.has(table) or not is_side_table):
+            source.check(table)
             require_keys(source.read(table), table)
-        store.replace(table, source.read(table))
-
-    for table in STORED_TABLES:
-        store.clear(table)
-    concurrently(spark, [partial(load, table) for table in loaded])
-    if not store.has(TRANSLATIONS):
-        store.clear(TRANSLATIONS)
-    if not store.has(WORD_LISTS):
-        store.replace(WORD_LISTS, starter_word_lists(spark))
+            store.replace(table, source.read(table))
+        elif not (is_side_table and store.has(table)):
+            store.clear(table)
+            if table == WORD_LISTS:
+                store.append(table, starter_word_lists(spark))
+
+    concurrently(spark, [partial(create, table) for table in (*STORED_TABLES, *side_tables)])
     store.finished.clear()
     store.commit()
     return store_census(spark, store_dir)
@@ -65,7 +65,7 @@ def set_up_store(spark: SparkSession, store_dir: str, source_dir: str | None = N
 def compact_store(spark: SparkSession, store_dir: str, max_folders: int = 500) -> None:
     """Rewrite each table that many small loads have scattered over more than ``max_folders`` folders."""
     store = Store(spark, store_dir)
-    for table in (*STORED_TABLES, TRANSLATIONS, WORD_LISTS, REJECTED_CAPTURES):
+    for table in (*STORED_TABLES, *SIDE_TABLES, REJECTED_CAPTURES):
         if len(store.folders(table)) > max(max_folders, 1):
             store.check(table)
             store.replace(table, store.read(table))

@@ -39,9 +39,10 @@ def enrich_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classified_vacancy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of vacancies, with degree, full-time, level and pay features."""
-    vacancies = classifieds.with_vacancy_features(classifieds.vacancies_only(enrich_snapshots(spark, data_dir)))
+    snapshots, index = _snapshots_and_index(spark, data_dir)
+    adverts = classifieds.with_listing(classifieds.with_vacancy_features(snapshots), index)
     features = ["bachelor_degree", "fulltime", "exp_management", "exp_entrylevel", "comp"]
-    return vacancies.select(*CLASSIFIED_SNAPSHOTS.key, "jobsector", *features)
+    return classifieds.vacancies_only(adverts).select(*CLASSIFIED_SNAPSHOTS.key, "jobsector", *features)
 
 
 def classified_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [store.read(table) for table in tables]
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+def captures_in(data_dir: str) -> str:
+    return f"{data_dir}/{CAPTURES.name}.parquet"
 
 
 def captured_pages(spark: SparkSession, data_dir: str, kind: PageKind) -> DataFrame:

@@ -10,8 +10,8 @@ from jobpanel.operators.classified_pages import CLASSIFIED_LISTING, listed_adver
 from jobpanel.plans import loading, retirement
 from jobpanel.plans.board_run import backfill_board, run_board_day
 from jobpanel.plans.classifieds_run import run_classifieds_day
-from jobpanel.queries.defaults import RUN_DATE, captured_pages, output_folder, table_path, working_copy
-from jobpanel.schemas import BOARD_ARCHIVE, BOARD_INDEX, BOARD_SNAPSHOTS, CAPTURES, CLASSIFIED_INDEX, Table
+from jobpanel.queries.defaults import RUN_DATE, captured_pages, captures_in, output_folder, working_copy
+from jobpanel.schemas import BOARD_ARCHIVE, BOARD_INDEX, BOARD_SNAPSHOTS, CLASSIFIED_INDEX, Table
 from jobpanel.sources.captures import read_captures
 from jobpanel.sources.csv_files import with_joined_lists
 from jobpanel.sources.outputs import Output
@@ -22,19 +22,19 @@ MISSED_DAYS = timedelta(days=3)
 
 def classifieds_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold all captures into the four classifieds tables; one row per table says what changed."""
-    store, captures_dir = working_copy(spark, data_dir), table_path(data_dir, CAPTURES)
+    store, captures_dir = working_copy(spark, data_dir), captures_in(data_dir)
     return run_classifieds_day(spark, RUN_DATE, store.root, captures_dir, output_folder(spark))
 
 
 def board_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, archive, purge and roll over the three board tables; one row per table says what changed."""
-    store, captures_dir = working_copy(spark, data_dir), table_path(data_dir, CAPTURES)
+    store, captures_dir = working_copy(spark, data_dir), captures_in(data_dir)
     return run_board_day(spark, RUN_DATE, store.root, captures_dir, output_folder(spark))
 
 
 def board_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the board run over three missed days and the run date; one row per day and table."""
-    store, captures_dir = working_copy(spark, data_dir), table_path(data_dir, CAPTURES)
+    store, captures_dir = working_copy(spark, data_dir), captures_in(data_dir)
     report = backfill_board(spark, RUN_DATE - MISSED_DAYS, RUN_DATE, store.root, captures_dir, output_folder(spark))
     return report.drop("rows_before")
 
@@ -49,7 +49,7 @@ def append_new_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified index after the captured listings were merged in; known keys keep their rows."""
     store = working_copy(spark, data_dir)
     before = store.snapshot()
-    captures = read_captures(spark, table_path(data_dir, CAPTURES))
+    captures = read_captures(spark, captures_in(data_dir))
     rejects = loading.load_captures(store, captures, [loading.CLASSIFIED_INDEX_FEED])
     Output(spark, f"{output_folder(spark)}/rejects").write_table(rejects)
     store.commit()

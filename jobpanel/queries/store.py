@@ -40,7 +40,7 @@ RENAMED_BOARD_INDEX = replace(
 
 def store_setup_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven tables into a new store, and report each one's size and dates as read back."""
-    return administration.set_up_store(spark, scratch_path(spark, "store"), source_dir=data_dir)
+    return administration.set_up_store(spark, scratch_path(spark, "store"), source_dir=data_dir, side_tables=())
 
 
 def distinct_census(spark: SparkSession, data_dir: str) -> DataFrame:

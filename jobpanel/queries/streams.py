@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpanel.queries.defaults import output_folder, table_path, working_copy
-from jobpanel.schemas import BOARD_SNAPSHOTS, CAPTURES, CLASSIFIED_SNAPSHOTS
+from jobpanel.queries.defaults import captures_in, output_folder, working_copy
+from jobpanel.schemas import BOARD_SNAPSHOTS, CLASSIFIED_SNAPSHOTS
 from jobpanel.sources.store import Store
 from jobpanel.streaming import ingest, monitors
 
@@ -11,28 +11,27 @@ from jobpanel.streaming import ingest, monitors
 def stream_classified_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that streaming in the captures adds to the classified observations."""
     before = working_copy(spark, data_dir)
-    ingest.ingest_classified_adverts(spark, before.root, table_path(data_dir, CAPTURES))
+    ingest.ingest_classified_adverts(spark, before.root, captures_in(data_dir))
     return Store(spark, before.root).read_added(CLASSIFIED_SNAPSHOTS, since=before)
 
 
 def stream_board_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that streaming in the captures adds to the live board observations."""
     before = working_copy(spark, data_dir)
-    ingest.ingest_board_adverts(spark, before.root, table_path(data_dir, CAPTURES))
+    ingest.ingest_board_adverts(spark, before.root, captures_in(data_dir))
     return Store(spark, before.root).read_added(BOARD_SNAPSHOTS, since=before)
 
 
 def stream_sector_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly vacancy figures per sector, kept current from the stream of classified observations."""
-    observations_dir = table_path(data_dir, CLASSIFIED_SNAPSHOTS)
-    return monitors.track_sector_demand(spark, observations_dir, data_dir, output_folder(spark))
+    return monitors.track_sector_demand(spark, data_dir, output_folder(spark))
 
 
 def stream_advert_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every classified advert, kept current from the stream of its observations."""
-    return monitors.track_advert_state(spark, table_path(data_dir, CLASSIFIED_SNAPSHOTS), output_folder(spark))
+    return monitors.track_advert_state(spark, data_dir, output_folder(spark))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures and failures per hour and kind of page, kept current from the stream of captures."""
-    return monitors.track_fetch_health(spark, table_path(data_dir, CAPTURES), output_folder(spark))
+    return monitors.track_fetch_health(spark, captures_in(data_dir), output_folder(spark))

@@ -237,3 +237,5 @@ TRANSLATIONS = Table("translations", schema_of(text=TEXT, text_en=TEXT))
 WORD_LISTS = Table(
     "word_lists", schema_of(entry_id=BIGINT, kind=TEXT, term=TEXT, label=TEXT), key=("entry_id",)
 )
+
+SIDE_TABLES = (CSV_RECORDS, LEGACY_JOBS, TRANSLATIONS, WORD_LISTS)

@@ -29,6 +29,14 @@ def _is_plain(folder: str) -> bool:
     return folder.endswith(".parquet")
 
 
+def scan_groups(folders: list[str]) -> dict[str | None, list[str]]:
+    """Folders that one file scan can read: batches by their table folder, and a plain table under None."""
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[None if _is_plain(folder) else folder.rpartition("/")[0]].append(folder)
+    return groups
+
+
 class Store:
     """The tables under ``root`` as last committed, plus the changes made through this object.
 
@@ -138,11 +146,7 @@ class Store:
         return folder
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        """One file scan for all batches under one table folder, however many runs have added one."""
-        batches = defaultdict(list)
-        for folder in folders:
-            batches[None if _is_plain(folder) else folder.rpartition("/")[0]].append(folder)
-        scans = [self._file_scan(table, base, paths) for base, paths in batches.items()]
+        scans = [self._file_scan(table, base, paths) for base, paths in scan_groups(folders).items()]
         return reduce(DataFrame.union, scans) if scans else small_frame(self.spark, [], table.schema)
 
     def _file_scan(self, table: Table, base: str | None, paths: list[str]) -> DataFrame:

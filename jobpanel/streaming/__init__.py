@@ -1,5 +1,5 @@
-"""Structured Streaming jobs over folders that Parquet files are added to.
+"""Structured Streaming jobs over a folder that captures arrive in, or over a table of the store.
 
 No job sets a watermark: a late row always counts, however old it is. By default a job works off what has
-arrived since it last ran and then ends; given an ``interval``, it keeps running.
+arrived since it last ran and then ends; given an ``interval``, it keeps watching a plain folder.
 """

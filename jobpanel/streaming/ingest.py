@@ -23,6 +23,7 @@ def _ingest(spark: SparkSession, feed: Feed, store_dir: str, captures_dir: str,
         append_new(store, REJECTED_CAPTURES, rejects, order=["reason"])
         store.commit()
 
+    Store(spark, store_dir).check(feed.table)
     captures = read_stream(spark, captures_dir, CAPTURES, pace).where(F.col("kind") == feed.kind.name)
     run_stream(captures, load, f"{store_dir}/_checkpoints/{feed.table.name}", pace)
 

@@ -16,13 +16,13 @@ from jobpanel.operators.skew import without_nearby_copies
 from jobpanel.schemas import CAPTURES, CLASSIFIED_INDEX, CLASSIFIED_SNAPSHOTS
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
-from jobpanel.streaming.streams import Pace, read_stream, run_stream
+from jobpanel.streaming.streams import Pace, follow_table, read_stream, run_stream
 from jobpanel.streaming.upserts import UpsertTable
 
 
 def weekly_sector_demand(snapshots: DataFrame, index: DataFrame) -> DataFrame:
     """Per week of observation and sector: vacancies, how many are full-time or want a degree, and mean pay."""
-    vacancies = with_vacancy_features(sector_vacancies(snapshots, index))
+    vacancies = sector_vacancies(with_vacancy_features(snapshots), index)
     return vacancies.groupBy(week_start("downloaddate").alias("week_start"), "jobsector").agg(
         F.count("*").alias("n_obs"),
         F.sum("fulltime").alias("n_fulltime"),
@@ -49,33 +49,35 @@ def fetch_health(captures: DataFrame) -> DataFrame:
     )
 
 
-def _keep_current(figures: DataFrame, path: str, pace: Pace) -> DataFrame:
+def _keep_current(figures: DataFrame, path: str, checkpoint: str, pace: Pace) -> DataFrame:
     """Publish a small aggregate whole after each batch, and return it once the stream is drained."""
     spark = figures.sparkSession
     output = Output(spark, path)
-    run_stream(figures, output.write_table, f"{path}/_checkpoint", pace, mode="complete")
+    run_stream(figures, output.write_table, f"{path}/{checkpoint}", pace, mode="complete")
     return output.read_table() if output.exists() else small_frame(spark, [], figures.schema)
 
 
-def track_sector_demand(
-    spark: SparkSession, observations_dir: str, store_dir: str, output_dir: str, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep ``sector_demand`` current from arriving classified observations and the store's index."""
-    observations = read_stream(spark, observations_dir, CLASSIFIED_SNAPSHOTS, pace)
-    demand = weekly_sector_demand(observations, Store(spark, store_dir).read(CLASSIFIED_INDEX))
-    return _keep_current(demand, f"{output_dir}/sector_demand", pace)
+def track_sector_demand(spark: SparkSession, store_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
+    """Keep ``sector_demand`` current from the classified observations that are added to the store.
+
+    Sectors come from the store's index as it is when the job starts.
+    """
+    store = Store(spark, store_dir)
+    observations, checkpoint = follow_table(store, CLASSIFIED_SNAPSHOTS, pace)
+    demand = weekly_sector_demand(observations, store.read(CLASSIFIED_INDEX))
+    return _keep_current(demand, f"{output_dir}/sector_demand", checkpoint, pace)
 
 
 def track_fetch_health(spark: SparkSession, captures_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep ``fetch_health`` current from arriving captures."""
     health = fetch_health(read_stream(spark, captures_dir, CAPTURES, pace))
-    return _keep_current(health, f"{output_dir}/fetch_health", pace)
+    return _keep_current(health, f"{output_dir}/fetch_health", "_checkpoint", pace)
 
 
-def track_advert_state(spark: SparkSession, observations_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
+def track_advert_state(spark: SparkSession, store_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep ``advert_state``, one row per classified advert, current. A batch writes only the adverts it saw."""
-    path = f"{output_dir}/advert_state"
-    states = advert_state(read_stream(spark, observations_dir, CLASSIFIED_SNAPSHOTS, pace))
+    observations, checkpoint = follow_table(Store(spark, store_dir), CLASSIFIED_SNAPSHOTS, pace)
+    path, states = f"{output_dir}/advert_state", advert_state(observations)
     table = UpsertTable(spark, path, key=["uniqueadid"])
-    run_stream(states, table.upsert, f"{path}/_checkpoint", pace, mode="update")
+    run_stream(states, table.upsert, f"{path}/{checkpoint}", pace, mode="update")
     return table.read() if table.exists() else small_frame(spark, [], states.schema)

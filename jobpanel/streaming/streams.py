@@ -1,12 +1,16 @@
 """Opening a stream and running it."""
 
+import posixpath
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobpanel.schemas import Table
 from jobpanel.sources.folders import Folder
+from jobpanel.sources.store import Store, scan_groups
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,14 +24,43 @@ class Pace:
     interval: str | None = None
 
 
-def read_stream(spark: SparkSession, path: str, table: Table, pace: Pace) -> DataFrame:
-    """The Parquet files at ``path`` with the table's declared schema, oldest file first."""
-    if Folder(spark, path).is_file():
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder or '.'}/{{{name}}}"
-    limits = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
-    return spark.readStream.schema(table.schema).options(**limits).parquet(path)
+def _pattern(paths: list[str]) -> str:
+    """One path pattern for several files or folders with the same parent."""
+    return f"{posixpath.dirname(paths[0])}/{{{','.join(map(posixpath.basename, paths))}}}"
+
+
+def read_stream(spark: SparkSession, path: str, table: Table, pace: Pace, **options: str) -> DataFrame:
+    """The Parquet files at ``path`` with the table's declared schema, oldest file first.
+
+    Spark would by default skip a file that is a week older than the newest one it has seen.
+    """
+    place = Folder(spark, path)
+    if pace.files_per_batch:
+        options["maxFilesPerTrigger"] = str(pace.files_per_batch)
+    reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d", **options)
+    # The file source takes a folder or a pattern, but not a lone file.
+    return reader.parquet(_pattern([place.path]) if place.is_file() else place.path).selectExpr(*table.columns)
+
+
+def follow_table(store: Store, table: Table, pace: Pace) -> tuple[DataFrame, str]:
+    """A store's table as a stream of its committed rows, and the name that the stream's checkpoint must have.
+
+    Appending to the table keeps the name, so the next run reads only the new rows. Rewriting the table changes
+    it, so that the next run starts afresh instead of counting all rows a second time.
+    """
+    groups = scan_groups(store.folders(table))
+    if not groups:
+        raise ValueError(f"Nothing has been loaded into {table.name} yet.")
+    if pace.interval and any(groups):
+        raise ValueError(f"A running stream does not see new commits to {table.name}; run the job after each load.")
+    streams = [
+        read_stream(store.spark, _pattern(paths), table, pace, basePath=base)
+        if base
+        else read_stream(store.spark, paths[0], table, pace)
+        for base, paths in groups.items()
+    ]
+    origin = uuid.uuid5(uuid.NAMESPACE_URL, " ".join(paths[0] for paths in groups.values()))
+    return reduce(DataFrame.union, streams), f"_checkpoint-{origin}"
 
 
 def run_stream(

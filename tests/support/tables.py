@@ -9,14 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobpanel import schemas
 
-INPUT_TABLES = (
-    *schemas.STORED_TABLES,
-    schemas.CAPTURES,
-    schemas.CSV_RECORDS,
-    schemas.LEGACY_JOBS,
-    schemas.TRANSLATIONS,
-    schemas.WORD_LISTS,
-)
+INPUT_TABLES = (*schemas.STORED_TABLES, *schemas.SIDE_TABLES, schemas.CAPTURES)
 
 
 def arrow_table(table, rows):

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from jobpanel.functions.markup import Field, Page, Tag
 from jobpanel.operators import classified_pages
@@ -58,6 +59,12 @@ def test_an_advert_page_gives_back_what_it_was_made_from(spark):
     assert (row.emailavail, row.phoneavail, row.adstatus) == (1, 0, "OPEN")
 
 
+def test_a_page_in_a_broken_encoding_is_still_read(spark):
+    capture = pages.capture(1, "classified_ad", pages.classified_ad("", "Cook"), uniqueadid=7)
+    broken = frame(spark, CAPTURES, [capture]).withColumn("html", F.expr("concat(html, string(X'FFC3'))"))
+    assert classified_pages.observations(read_pages(broken, classified_pages.CLASSIFIED_AD)).first().title == "Cook"
+
+
 def test_a_long_listing_is_expanded_in_blocks_without_gaps(spark):
     html = pages.classified_listing([], pager="go {totalPages:25}")
     captures = frame(spark, CAPTURES, [pages.capture(1, "classified_listing", html, page_no=1)])

@@ -2,13 +2,16 @@
 
 import os
 import random
+import shutil
 from itertools import batched
 
 import pytest
 
 from jobpanel import schemas
+from jobpanel.plans.administration import compact_store
 from jobpanel.queries import streams
 from jobpanel.queries.sql import duckdb_statements
+from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
 from jobpanel.streaming import ingest, monitors
 from jobpanel.streaming.streams import Pace
@@ -22,10 +25,10 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def three_arrivals(folder, table, rows):
-    """Each step of the generator adds the next third of the rows to the folder as a newer file."""
-    for number, part in enumerate(batched(rows, len(rows) // 3 + 1)):
+    """Each step of the generator adds the next third of the rows to the folder; the last file is years old."""
+    for number, (part, modified) in enumerate(zip(batched(rows, len(rows) // 3 + 1), [1.5e9, 1.5e9 + 1, 1e9])):
         write_file(f"{folder}/{number}.parquet", table, part)
-        os.utime(f"{folder}/{number}.parquet", (1e9 + number, 1e9 + number))
+        os.utime(f"{folder}/{number}.parquet", (modified, modified))
         yield
 
 
@@ -73,40 +76,56 @@ def test_ingest_resumes_after_a_stop_and_reads_only_new_files(spark, awkward_dir
     assert len(rejects) == len({row.capture_id for row in rejects})
 
 
-MONITORS = {
-    "stream_sector_demand": (
-        schemas.CLASSIFIED_SNAPSHOTS,
-        lambda spark, inbox, store, out: monitors.track_sector_demand(spark, inbox, store, out, FILE_BY_FILE),
-    ),
-    "stream_advert_state": (
-        schemas.CLASSIFIED_SNAPSHOTS,
-        lambda spark, inbox, _, out: monitors.track_advert_state(spark, inbox, out, FILE_BY_FILE),
-    ),
-    "stream_fetch_health": (
-        schemas.CAPTURES,
-        lambda spark, inbox, _, out: monitors.track_fetch_health(spark, inbox, out, FILE_BY_FILE),
-    ),
-}
-
-
-@pytest.mark.parametrize("name", MONITORS)
-def test_a_monitor_counts_late_rows_once_across_a_stop(spark, awkward_dir, tmp_path, name):
-    table, job = MONITORS[name]
+def track_fetch_health(spark, data_dir, *arguments):
+    return monitors.track_fetch_health(spark, f"{data_dir}/captures.parquet", *arguments)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        (monitors.track_sector_demand, schemas.CLASSIFIED_SNAPSHOTS, "stream_sector_demand"),
+        (monitors.track_advert_state, schemas.CLASSIFIED_SNAPSHOTS, "stream_advert_state"),
+        (track_fetch_health, schemas.CAPTURES, "stream_fetch_health"),
+    ],
+)
+def test_a_monitor_counts_late_rows_once_across_a_stop(spark, awkward_dir, tmp_path, job, table, statement):
     rows = read_rows(awkward_dir, table.name)
     random.Random(5).shuffle(rows)
-    folders = (f"{tmp_path}/inbox", awkward_dir, f"{tmp_path}/results")
-    arrivals = three_arrivals(folders[0], table, rows)
+    shutil.copy(f"{awkward_dir}/classified_index.parquet", tmp_path)
+    arguments = (spark, str(tmp_path), f"{tmp_path}/results", FILE_BY_FILE)
+    arrivals = three_arrivals(f"{tmp_path}/{table.name}.parquet", table, rows)
     next(arrivals), next(arrivals)
     with stopped_before_record("results", skip=1):
-        job(spark, *folders)
+        job(*arguments)
     next(arrivals)
-    assert_same_rows(job(spark, *folders), run_duckdb(awkward_dir, duckdb_statements()[name]).to_pylist())
+    assert_same_rows(job(*arguments), run_duckdb(awkward_dir, duckdb_statements()[statement]).to_pylist())
+
+
+def test_a_monitor_follows_a_store_through_appends_stopped_loads_and_compaction(spark, awkward_dir, tmp_path):
+    table, output_dir = schemas.CLASSIFIED_SNAPSHOTS, f"{tmp_path}/results"
+    rows, store = read_rows(awkward_dir, table.name), Store(spark, f"{tmp_path}/store")
+    expected = run_duckdb(awkward_dir, duckdb_statements()["stream_advert_state"]).to_pylist()
+    store.replace(table, frame(spark, table, rows[:-1]))
+    store.commit()
+    monitors.track_advert_state(spark, store.root, output_dir)
+
+    Store(spark, store.root).append(table, frame(spark, table, rows))
+    store.append(table, frame(spark, table, rows[-1:]))
+    store.commit()
+    assert_same_rows(monitors.track_advert_state(spark, store.root, output_dir), expected)
+    assert Output(spark, f"{output_dir}/advert_state").read_table().count() == 1
+
+    compact_store(spark, store.root, max_folders=1)
+    assert_same_rows(monitors.track_advert_state(spark, store.root, output_dir), expected)
+    with pytest.raises(ValueError, match="after each load"):
+        monitors.track_advert_state(spark, store.root, output_dir, Pace(interval="1 minute"))
 
 
 def test_a_monitor_of_an_empty_folder_has_no_rows(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    assert monitors.track_fetch_health(spark, f"{tmp_path}/inbox", str(tmp_path)).isEmpty()
-    assert monitors.track_advert_state(spark, f"{tmp_path}/inbox", str(tmp_path)).isEmpty()
+    for name in ("captures", "classified_snapshots"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert track_fetch_health(spark, str(tmp_path), f"{tmp_path}/results").isEmpty()
+    assert monitors.track_advert_state(spark, str(tmp_path), f"{tmp_path}/results").isEmpty()
 
 
 def test_upserts_keep_the_newest_row_of_each_key_through_compaction(spark, tmp_path):
