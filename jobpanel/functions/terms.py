@@ -36,18 +36,20 @@ def _ranked_runs(ordered: Column, starts: Column) -> Column:
     return F.sort_array(F.transform(starts, run))["term"]
 
 
-def most_frequent(terms: Column | str, limit: int) -> Column:
+def most_frequent(terms: Column | str, limit: int, ordered: bool = True) -> Column:
     """The ``limit`` most frequent distinct terms of a list; ties stay in the order of first occurrence.
 
-    Counting is done by sorting, so a very long list costs n log n and not n squared.
+    Counting is done by sorting, so a very long list costs n log n and not n squared. Unless the result must be
+    ``ordered``, a list with few enough distinct terms is not counted at all.
     """
     placed = F.transform(terms, lambda term, at: F.struct(term.alias("term"), at.alias("at")))
     ranked = _once(
         F.sort_array(placed),
         lambda ordered: _once(_run_starts(ordered), lambda starts: _ranked_runs(ordered, starts)),
     )
-    has_repeats = F.size(F.array_distinct(terms)) < F.size(terms)
-    return F.slice(F.coalesce(F.when(has_repeats, ranked), terms), 1, limit)
+    distinct = F.array_distinct(terms)
+    needs_counts = F.size(distinct) < F.size(terms) if ordered else F.size(distinct) > limit
+    return F.slice(F.when(needs_counts, ranked).otherwise(distinct), 1, limit)
 
 
 def pair_has_word(pair: Column | str, words: Column | str) -> Column:

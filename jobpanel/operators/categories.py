@@ -31,7 +31,7 @@ def with_categories(adverts: DataFrame, word_lists: WordLists, kinds: Iterable[s
         for index, slot in enumerate(SLOTS[kind])
     }
     slot_kinds = {slot: kind for kind in kinds for slot in SLOTS[kind]}
-    return word_lists.recode(with_content_columns(adverts, **labels), slot_kinds)
+    return word_lists.categories.recode(with_content_columns(adverts, **labels), slot_kinds)
 
 
 def category_uses(adverts: DataFrame, *columns: str) -> DataFrame:

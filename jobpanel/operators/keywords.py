@@ -33,7 +33,7 @@ def with_tokens(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
     """
     long_words = F.regexp_extract_all("clean_requirements", F.lit(f"[^ ]{{{MIN_WORD_LENGTH},}}+"), 0)
     words = with_clean_requirements(adverts, word_lists.synonyms).withColumn("tokens", long_words)
-    content = word_lists.drop(words, "tokens", "stop_words", into="tokens")
+    content = word_lists.stop_words.drop(words, "tokens", into="tokens")
     return content.withColumn("pairs", adjacent_pairs("tokens"))
 
 
@@ -44,16 +44,28 @@ def with_keywords(adverts: DataFrame, word_lists: WordLists, candidates: int = K
     its most frequent pairs. ``candidates`` is the length of both short lists.
     """
     frequent = with_tokens(adverts, word_lists).withColumn("nouns", most_frequent("tokens", candidates))
-    nouns = word_lists.keep(frequent, "nouns", "nouns", into="nouns")
+    nouns = word_lists.nouns.keep(frequent, "nouns", into="nouns")
     return nouns.withColumn("noun_pairs", pairs_with_word(most_frequent("pairs", candidates), F.col("nouns")))
 
 
+def with_skill_keywords(adverts: DataFrame, word_lists: WordLists, candidates: int = KEYWORD_CANDIDATES) -> DataFrame:
+    """Add the tokens and ``skill_keywords``: those of the advert's nouns and noun pairs that could be skills.
+
+    This is cheaper than ``with_keywords``, as it needs neither their order nor the rest of the lexicon.
+    """
+    frequent = with_tokens(adverts, word_lists).withColumn("_words", most_frequent("tokens", candidates, ordered=False))
+    nouns = word_lists.skill_nouns.keep(frequent, "_words", into="_words")
+    pairs = pairs_with_word(most_frequent("pairs", candidates, ordered=False), F.col("_words"))
+    return nouns.withColumn("skill_keywords", F.concat("_words", pairs)).drop("_words")
+
+
 def with_skill_scores(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
-    """Add the keywords, and how many distinct ones are ``soft_skills`` and ``hard_skills``."""
-    scored = with_keywords(adverts, word_lists).withColumn("_keywords", F.concat("nouns", "noun_pairs"))
-    for skills in ("soft_skills", "hard_skills"):
-        scored = word_lists.keep(scored, "_keywords", skills, into=skills).withColumn(skills, F.array_size(skills))
-    return scored.drop("_keywords")
+    """Add the tokens, and how many distinct keywords of the advert are ``soft_skills`` and ``hard_skills``."""
+    scored = with_skill_keywords(adverts, word_lists)
+    for label, score in {"soft": "soft_skills", "hard": "hard_skills"}.items():
+        scored = word_lists.skills(label).keep(scored, "skill_keywords", into=score)
+        scored = scored.withColumn(score, F.array_size(score))
+    return scored.drop("skill_keywords")
 
 
 def text_versions(observations: DataFrame, *measures: Column) -> DataFrame:
@@ -140,7 +152,7 @@ def role_keywords(
     term_lists = _by_kind(with_tokens(adverts, word_lists), order, *ROLE_SLOTS)
     top = _top_role_terms(adverts, term_lists, order, candidates)
     top_words = F.collect_list(F.when(F.col("kind") == WORD, F.col("term"))).over(Window.partitionBy("role"))
-    with_nouns = word_lists.keep(top.withColumn("nouns", top_words), "nouns", "nouns", into="nouns")
+    with_nouns = word_lists.nouns.keep(top.withColumn("nouns", top_words), "nouns", into="nouns")
     return with_nouns.where(pair_has_word("term", "nouns")).drop("nouns")
 
 

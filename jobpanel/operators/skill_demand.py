@@ -7,7 +7,7 @@ from jobpanel.functions.terms import adjacent_pairs
 from jobpanel.functions.text import digest
 from jobpanel.operators.categories import ROLE_SLOTS
 from jobpanel.operators.classifieds import sector_vacancies
-from jobpanel.operators.keywords import with_keywords
+from jobpanel.operators.keywords import with_skill_keywords
 from jobpanel.operators.ranking import last_per_key
 from jobpanel.operators.translations import best_translations
 from jobpanel.operators.word_lists import WordLists
@@ -18,7 +18,7 @@ def _skill_shares(adverts: DataFrame, word_lists: WordLists, group: str, total:
 
     Every row also counts for the skill null, which yields the group's total in the same aggregation.
     """
-    skills = word_lists.keep(adverts, "terms", "skills", into="skills")
+    skills = word_lists.skills().keep(adverts, "terms", into="skills")
     mentions = skills.selectExpr(group, "n_adverts", "explode(concat(skills, array(NULL))) AS skill")
     counts = mentions.groupBy(group, "skill").agg(F.sum("n_adverts").alias("n_adverts"))
     return (
@@ -33,7 +33,7 @@ def skill_demand_by_role(adverts: DataFrame, word_lists: WordLists) -> DataFrame
 
     ``adverts`` has one row per advert, with its role slots. An advert counts once for each distinct role.
     """
-    keywords = with_keywords(adverts, word_lists).withColumn("terms", F.concat("nouns", "noun_pairs"))
+    keywords = with_skill_keywords(adverts, word_lists).withColumnRenamed("skill_keywords", "terms")
     roles = F.array_compact(F.array_distinct(F.array(*ROLE_SLOTS)))
     by_role = keywords.select(F.explode(roles).alias("role"), "terms", F.lit(1).alias("n_adverts"))
     return _skill_shares(by_role, word_lists, "role", "role_adverts")

@@ -1,9 +1,13 @@
-"""The hand-kept lists, and the ways in which they are applied to adverts."""
+"""The hand-kept lists, and the ways in which they are applied to adverts.
+
+The length of each list is checked when it is first used. A short list is copied to every task, and then no advert
+is shuffled to meet it. A long one is applied by joins, with the same results.
+"""
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobpanel.execution import materialize
@@ -12,16 +16,6 @@ from jobpanel.functions.text import sql_literal
 from jobpanel.operators.skew import lookup_join
 
 NOUN_CLASSES = ("NN", "NNS", "NNP", "NNPS")
-
-# The sets of terms that lists of words can be filtered by, and the entries that belong to each.
-TERM_SETS = {
-    "stop_words": "kind = 'stop'",
-    "nouns": f"kind = 'pos' AND label IN {NOUN_CLASSES}",
-    "skills": "kind = 'skill'",
-    "soft_skills": "kind = 'skill' AND label = 'soft'",
-    "hard_skills": "kind = 'skill' AND label = 'hard'",
-}
-
 CATEGORY_KINDS = ("role", "industry")
 
 SMALL_ENOUGH_TO_COPY = 100_000
@@ -43,88 +37,116 @@ def category_mappings(entries: DataFrame) -> DataFrame:
     )
 
 
-class WordLists:
-    """The entries of the ``word_lists`` table, and the synonyms that texts are rewritten with before they meet them.
+def _all_rows_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
+    head = rows.take(limit + 1)
+    return head if len(head) <= limit else None
 
-    The number of entries is checked once. Up to ``copy_limit`` of them are copied to every task, and then no advert
-    is shuffled to meet them. Longer lists are applied by joins, with the same results.
-    """
 
-    def __init__(
-        self, entries: DataFrame, copy_limit: int = SMALL_ENOUGH_TO_COPY, synonyms: Sequence[Rewrite] = SYNONYMS
-    ):
-        self.entries, self.synonyms = entries, synonyms
-        self._copy_limit = copy_limit
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """Ids stay the same from one read to the next only once they are stored."""
+    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
+class TermSet:
+    """The ``term`` column of a DataFrame, as a set that lists of words are filtered by."""
+
+    def __init__(self, entries: DataFrame, copy_limit: int):
+        self._terms, self._copy_limit = entries.select("term"), copy_limit
 
     @cached_property
-    def _copied(self) -> dict[str, list[str]] | None:
-        """The terms of each set, or None if there are too many entries."""
-        memberships = self.entries.selectExpr("term", *(f"{rule} AS {name}" for name, rule in TERM_SETS.items()))
-        head = memberships.take(self._copy_limit + 1)
-        if len(head) > self._copy_limit:
-            return None
-        return {name: sorted({entry.term for entry in head if entry[name]}) for name in TERM_SETS}
-
-    def keep(self, rows: DataFrame, words: str, term_set: str, into: str) -> DataFrame:
-        """Add the column ``into``: those items of the list ``words`` that are in one of ``TERM_SETS``."""
-        return self._filtered(rows, words, term_set, into, negation="")
-
-    def drop(self, rows: DataFrame, words: str, term_set: str, into: str) -> DataFrame:
-        """Add the column ``into``: those items of the list ``words`` that are not in one of ``TERM_SETS``."""
-        return self._filtered(rows, words, term_set, into, negation="NOT")
-
-    def _filtered(self, rows: DataFrame, words: str, term_set: str, into: str, negation: str) -> DataFrame:
+    def _copied(self) -> list[Row] | None:
+        return _all_rows_if_few(self._terms, self._copy_limit)
+
+    def keep(self, rows: DataFrame, words: str, into: str) -> DataFrame:
+        """Add the column ``into``: those items of the list ``words`` that are in the set."""
+        return self._filtered(rows, words, into, negation="")
+
+    def drop(self, rows: DataFrame, words: str, into: str) -> DataFrame:
+        """Add the column ``into``: those items of the list ``words`` that are not in the set."""
+        return self._filtered(rows, words, into, negation="NOT")
+
+    def _filtered(self, rows: DataFrame, words: str, into: str, negation: str) -> DataFrame:
         if self._copied is None:
-            rows = self._with_listed_words(rows, words, term_set)
+            rows = self._with_listed_words(rows, words)
             listed = "coalesce(array_contains(_listed, word), false)"
         else:
-            terms = ", ".join(map(sql_literal, self._copied[term_set]))
+            terms = ", ".join(sql_literal(row.term) for row in self._copied)
             listed = f"word IN ({terms})" if terms else "false"
         return rows.withColumn(into, F.expr(f"filter({words}, word -> {negation} {listed})")).drop("_listed")
 
-    def _with_listed_words(self, rows: DataFrame, words: str, term_set: str) -> DataFrame:
+    def _with_listed_words(self, rows: DataFrame, words: str) -> DataFrame:
         numbered = _with_row_ids(rows)
-        terms = self.entries.where(TERM_SETS[term_set]).select("term").distinct()
         used = numbered.select("_row", F.explode(F.array_distinct(words)).alias("term"))
-        listed = lookup_join(used, terms, ["term"], spread_by=["_row"], how="left_semi")
+        listed = lookup_join(used, self._terms.distinct(), ["term"], spread_by=["_row"], how="left_semi")
         per_row = listed.groupBy("_row").agg(F.collect_list("term").alias("_listed"))
         return numbered.join(per_row, "_row", "left").drop("_row")
 
-    @cached_property
-    def _category_maps(self) -> dict[str, Column] | None:
-        """The mappings of each kind as a map constant, or None if there are too many for that."""
-        limit = min(self._copy_limit, _SMALL_ENOUGH_TO_SEARCH)
-        head = category_mappings(self.entries).select("kind", "term", "category").take(limit + 1)
 
-        def constant(kind: str) -> Column:
-            items = (f"{sql_literal(row.term)}, {sql_literal(row.category)}" for row in head if row.kind == kind)
-            return F.expr(f"CAST(map({', '.join(items)}) AS MAP<STRING, STRING>)")
+class CategoryMappings:
+    """The categories of the sites' role and industry labels."""
+
+    def __init__(self, entries: DataFrame, copy_limit: int):
+        self._mappings, self._copy_limit = category_mappings(entries).select("kind", "term", "category"), copy_limit
 
-        return {kind: constant(kind) for kind in CATEGORY_KINDS} if len(head) <= limit else None
+    @cached_property
+    def _copied(self) -> list[Row] | None:
+        return _all_rows_if_few(self._mappings, self._copy_limit)
 
     def recode(self, rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
         """Replace site labels by their categories, once. Labels without an entry stay.
 
         ``kinds`` maps each column to one of ``CATEGORY_KINDS``.
         """
-        if self._category_maps is None:
+        if self._copied is None or len(self._copied) > _SMALL_ENOUGH_TO_SEARCH:
             return self._recode_by_joins(rows, kinds)
-        categories = {name: F.try_element_at(self._category_maps[kind], name) for name, kind in kinds.items()}
+        categories = {name: F.try_element_at(self._map_constant(kind), name) for name, kind in kinds.items()}
         return rows.withColumns({name: F.coalesce(category, name) for name, category in categories.items()})
 
+    def _map_constant(self, kind: str) -> Column:
+        items = (f"{sql_literal(row.term)}, {sql_literal(row.category)}" for row in self._copied if row.kind == kind)
+        return F.expr(f"CAST(map({', '.join(items)}) AS MAP<STRING, STRING>)")
+
     def _recode_by_joins(self, rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
-        mappings = category_mappings(self.entries)
-        recoded = rows if self._copied else _with_row_ids(rows)
+        is_small = self._copied is not None
+        recoded = rows if is_small else _with_row_ids(rows)
         for name, kind in kinds.items():
-            lookup = mappings.where(F.col("kind") == kind).select("term", "category").toDF(name, "_to")
-            if self._copied:
+            lookup = self._mappings.where(F.col("kind") == kind).drop("kind").toDF(name, "_category")
+            if is_small:
                 recoded = recoded.join(F.broadcast(lookup), name, "left")
             else:
                 recoded = lookup_join(recoded, lookup, [name], spread_by=["_row"])
-            recoded = recoded.withColumn(name, F.coalesce("_to", name)).drop("_to")
+            recoded = recoded.withColumn(name, F.coalesce("_category", name)).drop("_category")
         return recoded.select(*rows.columns)
 
 
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    """Ids stay the same from one read to the next only once they are stored."""
-    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+class WordLists:
+    """The lists in the ``word_lists`` table, and the synonyms that texts are rewritten with before they meet them."""
+
+    def __init__(
+        self, entries: DataFrame, copy_limit: int = SMALL_ENOUGH_TO_COPY, synonyms: Sequence[Rewrite] = SYNONYMS
+    ):
+        self.entries, self.synonyms, self._copy_limit = entries, synonyms, copy_limit
+        self._nouns = entries.where(f"kind = 'pos' AND label IN {NOUN_CLASSES}")
+        self._skills = entries.where("kind = 'skill'")
+
+    @cached_property
+    def categories(self) -> CategoryMappings:
+        return CategoryMappings(self.entries, self._copy_limit)
+
+    @cached_property
+    def stop_words(self) -> TermSet:
+        return TermSet(self.entries.where("kind = 'stop'"), self._copy_limit)
+
+    @cached_property
+    def nouns(self) -> TermSet:
+        return TermSet(self._nouns, self._copy_limit)
+
+    @cached_property
+    def skill_nouns(self) -> TermSet:
+        """The nouns that occur in a skill. They stay few, however large the lexicon grows."""
+        skill_words = self._skills.select(F.explode(F.split("term", " ")).alias("term"))
+        return TermSet(self._nouns.join(skill_words, "term", "left_semi"), self._copy_limit)
+
+    def skills(self, label: str | None = None) -> TermSet:
+        """All skills, or those labelled ``soft`` or ``hard``."""
+        return TermSet(self._skills.where(F.col("label") == label) if label else self._skills, self._copy_limit)
