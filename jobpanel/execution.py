@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,6 +58,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def in_waves(rows: DataFrame, key: str, waves: int) -> list[DataFrame]:
+    """Compute ``rows`` once and split them by ``key`` into parts that a long job can finish one by one."""
+    if waves < 1:
+        raise ValueError(f"A job needs at least one wave, not {waves}.")
+    numbered = rows.withColumn("_wave", F.pmod(F.xxhash64(key), F.lit(waves)))
+    stored = materialize(numbered.sortWithinPartitions("_wave"))
+    return [stored.where(F.col("_wave") == wave).drop("_wave") for wave in range(waves)]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a file scan that has too few splits to occupy the cores, ahead of costly per-row work.
 

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpanel.operators.categories import SLOTS, Vocabulary
+from jobpanel.operators.categories import Vocabulary
 from jobpanel.operators.least_squares import CONSTANT, Fit, fit_least_squares
 
 LABEL = "num_applicants"
@@ -41,9 +41,12 @@ _ROOT_AGE = "sqrt(greatest(days_posted, 0))"
 _GROWTH_TERMS = {"root_age": _ROOT_AGE} | {f"root_age*{name}": f"{_ROOT_AGE} * {name}" for name in REGRESSORS[1:]}
 
 
-def _terms(vocabulary: Vocabulary, growth: bool) -> dict[str, str]:
-    dummies = {dummy.term: dummy.column for dummy in vocabulary.dummies if dummy.term not in BASELINES}
-    return {name: name for name in REGRESSORS} | dummies | (_GROWTH_TERMS if growth else {})
+def _design(vocabulary: Vocabulary, growth: bool) -> tuple[list[str], Column]:
+    """The names of a model's terms, and their values in a row of features."""
+    extra = _GROWTH_TERMS if growth else {}
+    regressors, extras = (F.expr(f"array({', '.join(parts)})") for parts in (REGRESSORS, extra.values()))
+    values = F.concat(regressors, vocabulary.flags("industry"), vocabulary.flags("role"), extras)
+    return [*REGRESSORS, *(dummy.term for dummy in vocabulary.dummies), *extra], values
 
 
 def applicant_regression(features: DataFrame, growth: bool = False) -> Fit:
@@ -51,8 +54,8 @@ def applicant_regression(features: DataFrame, growth: bool = False) -> Fit:
 
     With ``growth``, the fit predicts much better, but its coefficients can no longer be read one by one.
     """
-    vocabulary = Vocabulary.learn(features)
-    return fit_least_squares(vocabulary.encode(features), LABEL, _terms(vocabulary, growth))
+    terms = [dummy.term for dummy in Vocabulary.learn(features).dummies if dummy.term not in BASELINES]
+    return fit_least_squares(features, LABEL, *_design(Vocabulary.of_terms(terms), growth))
 
 
 @dataclass(frozen=True)
@@ -68,16 +71,18 @@ class ApplicantModel:
 
     @property
     def vocabulary(self) -> Vocabulary:
-        parts = [term.partition(":") for term in sorted(self.coefficients)]
-        return Vocabulary(**{kind: [name for prefix, _, name in parts if prefix == kind] for kind in SLOTS})
+        return Vocabulary.of_terms(sorted(self.coefficients))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted``, which is never below 0. A category that the model has not met adds nothing."""
-        vocabulary = self.vocabulary
-        columns = {CONSTANT: "1"} | _terms(vocabulary, growth=True)
-        shares = "".join(f", {columns[term]} * {value!r}D" for term, value in self.coefficients.items())
-        total = F.expr(f"aggregate(array(0D{shares}), 0D, (total, share) -> total + share)")
-        return vocabulary.encode(features).select(*features.columns, F.greatest(total, F.lit(0.0)).alias("predicted"))
+        terms, values = _design(self.vocabulary, growth=True)
+        weights = F.expr(f"array({', '.join(f'{self.coefficients.get(term, 0)!r}D' for term in terms)})")
+        total = F.aggregate(
+            F.zip_with(values, weights, lambda value, weight: value * weight),
+            F.lit(self.coefficients.get(CONSTANT, 0.0)),
+            lambda so_far, share: so_far + share,
+        )
+        return features.withColumn("predicted", F.greatest(total, F.lit(0.0)))
 
 
 def forecast_error(predictions: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ INDUSTRY_SLOTS = ("indtype0", "indtype1", "indtype2")
 SLOTS = {"role": ROLE_SLOTS, "industry": INDUSTRY_SLOTS}
 CATEGORY_COLUMNS = ROLE_SLOTS + INDUSTRY_SLOTS
 
+FLAG_LISTS = {"role": "role_flags", "industry": "industry_flags"}
 _LABEL_LISTS = {"role": "roles", "industry": "industries"}
 
 MAX_DUMMIES = 4096
@@ -81,22 +82,36 @@ class Vocabulary:
             raise ValueError(f"More than {limit} categories. Map more labels, or pass a fixed vocabulary.")
         return cls(**{kind: sorted(row.category for row in found if row.kind == kind) for kind in SLOTS})
 
+    @classmethod
+    def of_terms(cls, terms: Iterable[str]) -> "Vocabulary":
+        """The categories that are named among a model's terms, in their order."""
+        parts = [term.partition(":") for term in terms]
+        return cls(**{kind: [category for prefix, _, category in parts if prefix == kind] for kind in SLOTS})
+
     def of_kind(self, kind: str) -> list[Dummy]:
         return [dummy for dummy in self.dummies if dummy.kind == kind]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, self.dummies, schema_of(kind=TEXT, category=TEXT, column=TEXT))
 
+    def flags(self, kind: str) -> Column:
+        """One item per category of a kind: 1 if any of the advert's slots holds it, else 0. Null on tombstones.
+
+        This is one loop and not an expression per category, so the generated code does not grow with them.
+        """
+        categories = ", ".join(sql_literal(dummy.category) for dummy in self.of_kind(kind))
+        is_held = f"category -> IF(category IN ({', '.join(SLOTS[kind])}), 1, 0)"
+        return F.expr(f"IF(jobtitle IS NULL, NULL, transform(CAST(array({categories}) AS ARRAY<STRING>), {is_held}))")
+
+    def with_flag_lists(self, adverts: DataFrame) -> DataFrame:
+        """Add the lists ``role_flags`` and ``industry_flags``."""
+        return adverts.withColumns({name: self.flags(kind) for kind, name in FLAG_LISTS.items()})
+
     def encode(self, adverts: DataFrame) -> DataFrame:
-        """Add each category's column: 1 if any slot of its kind holds it, else 0, and null on tombstones."""
+        """Add the flags as one named column per category."""
         columns = (
-            f"CASE WHEN {sql_literal(dummy.category)} IN ({', '.join(SLOTS[dummy.kind])}) THEN 1 "
-            f"WHEN jobtitle IS NOT NULL THEN 0 END AS {dummy.column}"
-            for dummy in self.dummies
+            f"{name}[{position}] AS {dummy.column}"
+            for kind, name in FLAG_LISTS.items()
+            for position, dummy in enumerate(self.of_kind(kind))
         )
-        return adverts.selectExpr("*", *columns)
-
-    def flags(self, kind: str) -> Column:
-        """The encoded columns of one kind as a list, null on tombstones."""
-        columns = ", ".join(dummy.column for dummy in self.of_kind(kind))
-        return F.expr(f"IF(jobtitle IS NULL, NULL, CAST(array({columns}) AS ARRAY<INT>))")
+        return self.with_flag_lists(adverts).selectExpr(f"* EXCEPT ({', '.join(FLAG_LISTS.values())})", *columns)

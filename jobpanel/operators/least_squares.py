@@ -5,13 +5,13 @@ does not say which ones to drop. A tall-and-skinny QR factorisation (Demmel et a
 reduces its rows to one small triangle, and triangles are stacked and reduced again.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpanel.execution import small_frame
@@ -52,7 +52,7 @@ class Fit:
 def _to_triangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the complete rows of (n, values) by the rows of their triangular factor, which keep the sum of n."""
     triangle, n_obs = [], 0
-    for batch in filter(len, batches):
+    for batch in filter(len, (batch.drop_null() for batch in batches)):
         block = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
         complete = ~np.isnan(block).any(axis=1)
         triangle = np.linalg.qr(np.vstack([*triangle, block[complete]]), mode="r")
@@ -61,15 +61,15 @@ def _to_triangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"n": [n_obs] + [0] * (len(triangle) - 1), "values": list(triangle)})
 
 
-def _triangular_factor(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, int]:
-    """R of the matrix of a constant and ``columns``, and the matrix's number of rows."""
-    matrix = rows.selectExpr("1L AS n", f"array(1D, {', '.join(f'double({name})' for name in columns)}) AS values")
+def _triangular_factor(rows: DataFrame, values: Column) -> tuple[np.ndarray | None, int]:
+    """R of the matrix whose rows are ``values``, and the matrix's number of rows."""
+    matrix = rows.select(F.expr("1L AS n"), values.alias("values"))
     schema = "n BIGINT, values ARRAY<DOUBLE>"
     per_task = matrix.mapInArrow(_to_triangle, schema).withColumn("reducer", F.spark_partition_id() % _REDUCERS)
     reduced = per_task.repartition("reducer").mapInArrow(_to_triangle, schema)
     for batch in _to_triangle(reduced.toArrow().to_batches()):
         return np.array(batch["values"].to_pylist()), batch["n"][0].as_py()
-    return np.zeros((0, len(columns) + 1)), 0
+    return None, 0
 
 
 def _independent_columns(matrix: np.ndarray) -> list[int]:
@@ -90,12 +90,13 @@ def _estimate(term: str, coefficient: float, std_error: float, degrees_of_freedo
     return Estimate(term, coefficient, std_error, t_value, p_value if p_value >= _SMALLEST_P_VALUE else 0.0)
 
 
-def fit_least_squares(rows: DataFrame, label: str, terms: Mapping[str, str]) -> Fit:
-    """Regress ``label`` on a constant and ``terms``, which map the names to report to SQL expressions.
+def fit_least_squares(rows: DataFrame, label: str, terms: Sequence[str], values: Column) -> Fit:
+    """Regress ``label`` on a constant and ``terms``, whose ``values`` are a list of numbers in the same order.
 
     Incomplete rows are left out, and so is each term that adds nothing to the terms before it.
     """
-    factor, n_obs = _triangular_factor(rows, [*terms.values(), label])
+    whole_row = F.concat(F.expr("array(1D)"), values, F.array(F.col(label).cast("double")))
+    factor, n_obs = _triangular_factor(rows, whole_row)
     if n_obs == 0:
         return Fit([], 0, None)
     kept = _independent_columns(factor[:, :-1])

@@ -1,7 +1,7 @@
 """English titles and bodies from the translation table, and the texts that it still lacks.
 
-Texts match only if they are exactly equal. They are joined by their digests, so that long bodies stay out of
-the shuffles.
+Texts match only if they are exactly equal. Observations are joined by the digests of their texts, so that long
+bodies stay out of those shuffles.
 """
 
 from pyspark.sql import DataFrame

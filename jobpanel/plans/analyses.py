@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobpanel.execution import materialize, spread, write_and_read
 from jobpanel.operators import applicants
 from jobpanel.operators.board_history import HISTORY_KEY, combine_history, distinct_observations
-from jobpanel.operators.categories import CATEGORY_COLUMNS, Vocabulary, with_categories
+from jobpanel.operators.categories import CATEGORY_COLUMNS, FLAG_LISTS, Vocabulary, with_categories
 from jobpanel.operators.classifieds import sector_summary
 from jobpanel.operators.feature_table import (
     FEATURE_COLUMNS,
@@ -123,12 +123,9 @@ def publish_category_dummies(
     store = Store(spark, store_dir)
     adverts = with_categories(board_rows(store), word_lists_of(store))
     vocabulary = vocabulary or Vocabulary.learn(adverts)
-    encoded = vocabulary.encode(adverts)
-    wide = encoded.selectExpr(*HISTORY_KEY, *(dummy.column for dummy in vocabulary.dummies))
+    wide = vocabulary.encode(adverts).selectExpr(*HISTORY_KEY, *(dummy.column for dummy in vocabulary.dummies))
     publish_tables(spark, output_dir, {"category_vocabulary": vocabulary.to_frame(spark), "category_dummies": wide})
-    return encoded.select(
-        *HISTORY_KEY, vocabulary.flags("role").alias("role_flags"), vocabulary.flags("industry").alias("industry_flags")
-    )
+    return vocabulary.with_flag_lists(adverts).select(*HISTORY_KEY, *FLAG_LISTS.values())
 
 
 def publish_applicant_forecast(spark: SparkSession, first_new_date: date, store_dir: str, output_dir: str) -> DataFrame:

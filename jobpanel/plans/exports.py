@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import materialize, shuffle_partitions
+from jobpanel.execution import in_waves, shuffle_partitions
 from jobpanel.functions.page_values import advert_url
 from jobpanel.operators.classifieds import with_listing
 from jobpanel.operators.profiles import stacked
@@ -132,12 +132,8 @@ def export_advert_details(
         if parts.exists():
             written = _with_place(_read_parts(parts)).select("place").distinct()
             pending = lookup_join(pending, written, ["place"], spread_by=["id"], how="left_anti")
-        if waves > 1:
-            wave_of_place = F.pmod(F.hash("place"), F.lit(waves))
-            pending = materialize(pending.withColumn("wave", wave_of_place).sortWithinPartitions("wave"))
-        for wave in range(waves):
-            rows = pending.where(F.col("wave") == wave) if waves > 1 else pending
-            parts.write_csv(rows.select(*DETAIL_SCHEMA.names))
+        for wave in [pending] if waves == 1 else in_waves(pending, "place", waves):
+            parts.write_csv(wave.select(*DETAIL_SCHEMA.names))
 
 
 def read_advert_details(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Jobs that extend the two side tables that text analysis depends on: translations and the lexicon."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobpanel.execution import materialize, spread
+from jobpanel.execution import in_waves, materialize, spread
 from jobpanel.operators.translations import translation_backlog
 from jobpanel.operators.translators import Translator, glossary_translator
 from jobpanel.operators.word_classes import new_lexicon_entries, requirement_words, tag_words
@@ -24,12 +23,9 @@ def translate_backlog(
     store = Store(spark, store_dir)
     before, translations = store.snapshot(), store.read(TRANSLATIONS)
     translator = translator or glossary_translator(translations)
-    texts = translation_backlog(store.read(CLASSIFIED_SNAPSHOTS), translations)
-    wave_of_text = F.pmod(F.xxhash64("text"), F.lit(waves)).alias("wave")
-    backlog = materialize(texts.select("text", wave_of_text).sortWithinPartitions("wave"))
-    for wave in range(waves):
-        translated = translator(spread(backlog.where(F.col("wave") == wave).select("text")))
-        store.append(TRANSLATIONS, translated.where("text_en IS NOT NULL"))
+    backlog = translation_backlog(store.read(CLASSIFIED_SNAPSHOTS), translations).select("text")
+    for texts in in_waves(backlog, "text", waves):
+        store.append(TRANSLATIONS, translator(spread(texts)).where("text_en IS NOT NULL"))
         store.commit()
     return store.read_added(TRANSLATIONS, since=before)
 

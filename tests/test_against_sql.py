@@ -1,6 +1,8 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from datetime import date
 from functools import partial
+from itertools import islice, product
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_type
@@ -8,8 +10,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from jobpanel.execution import concurrently
 from jobpanel.queries.catalog import all_queries
 from jobpanel.queries.sql import duckdb_statements
+from jobpanel.schemas import BOARD_ARCHIVE
+from tests.support import awkward
 from tests.support.compare import assert_same_rows
-from tests.support.tables import run_duckdb
+from tests.support.tables import run_duckdb, write_tables
 
 QUERIES, STATEMENTS = all_queries(), duckdb_statements()
 
@@ -25,3 +29,28 @@ def assert_matches(spark, name, data_dir):
 def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
     data_dirs = (sample_dir, awkward_dir, empty_dir)
     concurrently(spark, [partial(assert_matches, spark, name, data_dir) for data_dir in data_dirs])
+
+
+@pytest.fixture(scope="module")
+def long_text_dir(tmp_path_factory):
+    """One made-up advert in three layouts. Its requirements are 60,000 words, and the commonest comes last."""
+    words = map("".join, product("abcdefghij", repeat=5))
+    items = [' "a,b\\ '.join(islice(words, 20_000)), *islice(words, 20_000), " " * 100_000 + "team " * 20_001]
+    day = date(2017, 12, 1)
+    advert = {"uniqueid": 1, "postdate": day, "downloaddate": day, "jobtitle": "Cook", "requirements": items}
+    quoted = '"' + ">".join(items).replace('"', '""') + '"'
+    record = ",".join(str((advert | {"requirements": quoted}).get(name, "")) for name in BOARD_ARCHIVE.columns)
+    return write_tables(
+        tmp_path_factory.mktemp("long"),
+        board_snapshots=[advert],
+        legacy_jobs=[{"row_id": 1, "job_roles": "['Coding']", "requirements": repr(items)}],
+        csv_records=[{"record_id": 1, "kind": "board_archive", "file_name": "long.csv", "record": record}],
+        word_lists=awkward.WORD_LISTS,
+    )
+
+
+@pytest.mark.parametrize(
+    "name", ["read_board_archives", "advert_keywords", "term_counts", "legacy_feature_table", "role_keywords"]
+)
+def test_very_long_texts_are_read_to_their_end(spark, long_text_dir, name):
+    assert_matches(spark, name, long_text_dir)

@@ -1,10 +1,12 @@
 """A new store taken through a day by the command line."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
 from jobpanel.cli import COMMANDS, main
+from jobpanel.queries.catalog import all_queries
 from jobpanel.sources.outputs import Output
 
 
@@ -17,6 +19,12 @@ def test_every_needed_parameter_is_an_option(command, capsys):
     assert all(f"--{given.name.replace('_', '-')}" in usage for given in parameters if given.default is given.empty)
 
 
+def test_the_documents_name_every_command_and_query():
+    root = Path(__file__).parents[1]
+    assert all(f"`{command}`" in (root / "README.md").read_text() for command in COMMANDS)
+    assert all(f"`{name}`" in (root / "docs/queries.md").read_text() for name in all_queries())
+
+
 def test_an_empty_store_is_filled_from_captures_and_analysed(spark, sample_dir, tmp_path, capsys):
     store, captures = ["--store-dir", f"{tmp_path}/store"], ["--captures-dir", f"{sample_dir}/captures.parquet"]
     output = ["--output-dir", f"{tmp_path}/out"]

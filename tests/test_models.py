@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobpanel.functions.statistics import two_sided_p_value
 from jobpanel.operators.applicants import REGRESSORS
@@ -78,7 +79,8 @@ def test_dependent_terms_are_dropped_and_a_perfect_fit_has_no_errors(spark):
     rows = spark.range(30_000, numPartitions=40).selectExpr(
         "id AS x", "0 AS zero", "3 * id + 1 AS again", "id % 2 AS odd", "IF(id = 5, NULL, 7 + 2 * id - id % 2) AS y"
     )
-    fit = fit_least_squares(rows, "y", {name: name for name in ("zero", "x", "again", "odd")})
+    terms = ["zero", "x", "again", "odd"]
+    fit = fit_least_squares(rows, "y", terms, F.array(*terms))
     assert {row.term: row.coefficient for row in fit.estimates} == pytest.approx({"const": 7, "x": 2, "odd": -1})
     assert {row.std_error for row in fit.estimates} == {None}
     assert (fit.n_obs, fit.r_squared) == (29_999, pytest.approx(1))
@@ -86,7 +88,7 @@ def test_dependent_terms_are_dropped_and_a_perfect_fit_has_no_errors(spark):
 
 @pytest.mark.parametrize("constant", [0, 5])
 def test_a_constant_label_has_no_r_squared(spark, constant):
-    fit = fit_least_squares(spark.range(9).selectExpr("id", f"{constant} AS y"), "y", {"id": "id"})
+    fit = fit_least_squares(spark.range(9).selectExpr("id", f"{constant} AS y"), "y", ["id"], F.array("id"))
     assert fit.r_squared is None
     assert fit.estimates[0] == ("const", pytest.approx(constant), None, None, None)
 
