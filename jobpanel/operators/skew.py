@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from jobpanel.execution import shuffle_partitions
 
-MOST_HOT_KEYS = 100
-
 # Hashing puts some pieces into the same partition, so each is cut to a fraction of an average partition.
 _PIECES_PER_PARTITION = 4
 _SMALLEST_PIECE = 500
+# The most values that Spark's frequent-items sketch can track.
+_LARGEST_SKETCH = 1_000_000
 
 Salts = dict[int, int]
 
@@ -23,9 +23,12 @@ def salts_for_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Salts]:
 
     One pass into a sketch of fixed size serves all keys. A wrong estimate costs balance, never a row.
     """
-    sketches = (f"approx_top_k(xxhash64({', '.join(key)}), {MOST_HOT_KEYS})" for key in keys)
+    # No more values can outgrow a piece than there are pieces.
+    n_pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _LARGEST_SKETCH)
+    tracked = min(max(10 * n_pieces, 10_000), _LARGEST_SKETCH)
+    sketches = (f"approx_top_k(xxhash64({', '.join(key)}), {n_pieces}, {tracked})" for key in keys)
     n_rows, *commonest = rows.selectExpr("count(*)", *sketches).first()
-    piece = max(n_rows / (_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)), _SMALLEST_PIECE)
+    piece = max(n_rows / n_pieces, _SMALLEST_PIECE)
     return [{value: ceil(count / piece) for value, count in values if count > piece} for values in commonest]
 
 
