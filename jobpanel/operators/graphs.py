@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
     return state.where("is_walk").selectExpr("origin AS start", "step", "node")
 
 
-def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0 to ``size - 1`` and these edges, the least node of each node's component."""
     parent = np.arange(size)
     while (apart := parent[left] != parent[right]).any():
@@ -60,7 +61,7 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     ranks = np.concatenate([edges["left_rank"], edges["right_rank"]])
     _, first, numbered = np.unique(ranks, return_index=True, return_inverse=True)
     nodes = nodes[first]
-    return pa.record_batch({"node": nodes, "root": nodes[_roots(*np.split(numbered, 2), len(nodes))]})
+    return pa.record_batch({"node": nodes, "root": nodes[least_connected(*np.split(numbered, 2), len(nodes))]})
 
 
 def _stars_by_chunk(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
@@ -93,9 +94,12 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK, de
     nodes = materialize(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
     labels = nodes.selectExpr("node", "roots[0] AS component")
     bridges = nodes.selectExpr("roots[0] AS left", "explode(slice(roots, 2, size(roots))) AS right")
-    if bridges.isEmpty():
+    n_bridges = bridges.count()
+    if not n_bridges:
         return labels
-    merged = connected_components(bridges.distinct(), chunk_size, depth + 1)
+    # Full chunks settle far more in a pass than the slivers that many shuffle partitions would leave.
+    packed = bridges.distinct().repartition(ceil(n_bridges / EDGES_PER_CHUNK))
+    merged = connected_components(packed, chunk_size, depth + 1)
     renamed = merged.selectExpr("node AS component", "component AS merged")
     joined = lookup_join(labels, renamed, ["component"], spread_by=["node"])
     return materialize(joined.selectExpr("node", "coalesce(merged, component) AS component"))
