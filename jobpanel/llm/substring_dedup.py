@@ -103,7 +103,9 @@ def _reference_links(texts: DataFrame, window: int, block_windows: int) -> DataF
     def links(fingerprints: np.ndarray, doc_ids: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
         return by_link.pack(*_links_to(_earliest(fingerprints, doc_ids), doc_ids, tags))
 
-    found = index.reduce(texts.mapInArrow(entries, index.schema), links, by_link.schema)
+    # Entries depend on which blocks share a batch, so a task that is repeated must meet its rows in the same order.
+    packets = texts.sortWithinPartitions("doc_id", "key").mapInArrow(entries, index.schema)
+    found = index.reduce(packets, links, by_link.schema)
     return by_link.reduce(
         found, lambda *columns: pa.record_batch(list(_distinct(*columns)[1:]), _LINKS), from_arrow_schema(_LINKS)
     )
