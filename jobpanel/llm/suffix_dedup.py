@@ -16,7 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -115,13 +115,18 @@ def _distinct_passages(occurrences: DataFrame, texts: DataFrame, shard_bytes: in
         .groupBy("key")
         .agg(F.collect_list(F.struct("seed", "content", "copies", "start", "size", "crowded")).alias("wanted"))
     )
-    sources = texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key")
-    return sources.select("text", F.inline("wanted")).select(
-        F.struct("seed", "content").alias("key"),
-        "copies",
-        F.col("text").substr(F.col("start") + 1, F.col("size")).alias("text"),
-        F.col("crowded").isNotNull().alias("crowded"),
-    )
+
+    def cut_out(text: Column, place: Column) -> Column:
+        return F.struct(
+            F.struct(place["seed"].alias("seed"), place["content"].alias("content")).alias("key"),
+            place["copies"].alias("copies"),
+            text.substr(place["start"] + 1, place["size"]).alias("text"),
+            place["crowded"].isNotNull().alias("crowded"),
+        )
+
+    # Spark copies a binary column on every use. As a lambda's argument, a text is copied once for all its passages.
+    cut = F.transform(F.array("text"), lambda text: F.transform("wanted", lambda place: cut_out(text, place)))[0]
+    return texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key").select(F.inline(cut))
 
 
 def _repeated_spans(texts: DataFrame, window: int, seed_lengths: Sequence[int], shard_bytes: int) -> DataFrame:
