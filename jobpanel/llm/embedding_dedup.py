@@ -125,7 +125,8 @@ def _search_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
     has_row, has_column = np.bincount(rows, minlength=len(left)) > 0, np.bincount(columns, minlength=len(right)) > 0
     products = vectors[left[has_row]] @ vectors[right[has_column]].T
     first, second = left[rows], right[columns]
-    cosines = products[np.cumsum(has_row)[rows] - 1, np.cumsum(has_column)[columns] - 1] / (norms[first] * norms[second])
+    dots = products[np.cumsum(has_row)[rows] - 1, np.cumsum(has_column)[columns] - 1]
+    cosines = dots / (norms[first] * norms[second])
     first, second = first[cosines >= plan.threshold], second[cosines >= plan.threshold]
 
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

@@ -35,7 +35,8 @@ def test_reliabilities_are_recovered_without_labels_and_beat_the_majority():
 
 
 def test_a_split_vote_goes_to_the_more_reliable_labeler():
-    assert (posterior(np.array([[1, -1], [-1, 1], [0, 0]]), np.array([0.9, 0.7])) > 0.5).tolist() == [True, False, False]
+    chances = posterior(np.array([[1, -1], [-1, 1], [0, 0]]), np.array([0.9, 0.7]))
+    assert (chances > 0.5).tolist() == [True, False, False]
 
 
 def test_the_classifier_fits_probabilities():

@@ -55,7 +55,8 @@ def test_odd_pages_copies_and_extra_columns(spark, tmp_path):
     cases = [
         *((n, "same", 99) for n in range(10, 99)),
         *[(99, "same", None)] * 2,
-        *[(None, "same", 99), (None, "alone", None), (-1, None, 0), (0, "", None), (1, lookalike, None), (2, long, None)],
+        *[(None, "same", 99), (None, "alone", None), (-1, None, 0), (0, "", None)],
+        *[(1, lookalike, None), (2, long, None)],
     ]
     urls = [None, "", "http://example.org/a b\r\nWARC-Type: revisit"]
     pages = table(spark, [(page_id, urls[n % 3], html) for n, (page_id, html, _) in enumerate(cases)], PAGES)
