@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._here))
 
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        """The path and number of bytes of every file inside, at any depth."""
+        for status in self._files.listStatus(self._here):
+            if status.isDirectory():
+                yield from (self / status.getPath().getName()).file_sizes()
+            else:
+                yield status.getPath().toString(), status.getLen()
+
+    def remove(self) -> None:
+        self._files.delete(self._here, True)
+
     def read_record(self, name: str) -> dict:
         stream = self._files.open(self._new_path(self._here, name))
         try:

@@ -55,6 +55,7 @@ class Store:
         self._types: dict[str, dict[str, str]] = record.get("types", {})
         self.finished: dict[str, Any] = record.get("finished", {})
         self._scans: dict[tuple, DataFrame] = {}
+        self._written: dict[str, str] = {}
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's rows. Other folders of the table are left over and unused."""
@@ -97,6 +98,11 @@ class Store:
         """Make a table empty, or create it so."""
         self._folders[table.name] = []
 
+    def ensure(self, table: Table) -> None:
+        """Create a table empty unless the store has it."""
+        if not self.has(table):
+            self.clear(table)
+
     def commit(self) -> None:
         """Publish all changes at once, together with the notes in ``finished`` on what they complete."""
         record = {
@@ -109,6 +115,31 @@ class Store:
         self._commits.create_record(f"{record['version']:08d}.json", record)
         self._version += 1
 
+    def table_names(self) -> list[str]:
+        """The tables that rows were ever written for."""
+        root = Folder(self.spark, self.root)
+        return [name for name in root.names() if self._batches(name)]
+
+    def read_all_batches(self, table: Table) -> DataFrame:
+        """The rows in all of the store's own folders for a table, whether they are in use or not."""
+        return self._scan(table, self._batches(table.name))
+
+    def unused_folders(self, table_name: str) -> list[Folder]:
+        """The store's own folders for a table that are superseded, or that were never committed."""
+        in_use = self._folders.get(table_name, [])
+        return [Folder(self.spark, path) for path in self._batches(table_name) if path not in in_use]
+
+    def discard_own_unused(self, table: Table) -> int:
+        """Remove the folders that this very object wrote and that nothing uses any more. Returns their bytes."""
+        in_use = {*self.folders(table), *Store(self.spark, self.root).folders(table)}
+        freed = 0
+        for path in [path for path, name in list(self._written.items()) if name == table.name and path not in in_use]:
+            folder = Folder(self.spark, path)
+            freed += sum(n_bytes for _, n_bytes in folder.file_sizes())
+            folder.remove()
+            del self._written[path]
+        return freed
+
     def snapshot(self) -> "Store":
         """A view of the tables as they are now, which later changes leave as it is."""
         frozen = copy(self)
@@ -122,6 +153,10 @@ class Store:
         clone.commit()
         return clone
 
+    def _batches(self, table_name: str) -> list[str]:
+        names = Folder(self.spark, f"{self.root}/{table_name}").names()
+        return [f"{self.root}/{table_name}/{name}" for name in names if name.startswith("batch=")]
+
     def _relative(self, path: str) -> str:
         """The record names the store's own folders from its root, so that a store can be moved or backed up."""
         return "." + path.removeprefix(self.root) if f"{path}/".startswith(f"{self.root}/") else path
@@ -142,7 +177,7 @@ class Store:
             rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column).parquet(folder)
         else:
             rows.write.parquet(folder)
-        self._types[table.name] = dict(rows.dtypes)
+        self._types[table.name], self._written[folder] = dict(rows.dtypes), table.name
         return folder
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
