@@ -2,11 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpanel.operators.categories import Vocabulary
+from jobpanel.execution import small_frame
+from jobpanel.operators.categories import Vocabulary, slot_terms
 from jobpanel.operators.least_squares import CONSTANT, Fit, fit_least_squares
+from jobpanel.operators.skew import lookup_join, salts_for_hot_keys
+from jobpanel.schemas import DOUBLE, TEXT, schema_of
 
 LABEL = "num_applicants"
 
@@ -41,12 +44,9 @@ _ROOT_AGE = "sqrt(greatest(days_posted, 0))"
 _GROWTH_TERMS = {"root_age": _ROOT_AGE} | {f"root_age*{name}": f"{_ROOT_AGE} * {name}" for name in REGRESSORS[1:]}
 
 
-def _design(vocabulary: Vocabulary, growth: bool) -> tuple[list[str], Column]:
-    """The names of a model's terms, and their values in a row of features."""
-    extra = _GROWTH_TERMS if growth else {}
-    regressors, extras = (F.expr(f"array({', '.join(parts)})") for parts in (REGRESSORS, extra.values()))
-    values = F.concat(regressors, vocabulary.flags("industry"), vocabulary.flags("role"), extras)
-    return [*REGRESSORS, *(dummy.term for dummy in vocabulary.dummies), *extra], values
+def _dense_terms(growth: bool) -> dict[str, str]:
+    """The terms of a model that are no dummies, each with its value in a row of features."""
+    return {name: name for name in REGRESSORS} | (_GROWTH_TERMS if growth else {})
 
 
 def applicant_regression(features: DataFrame, growth: bool = False) -> Fit:
@@ -54,8 +54,9 @@ def applicant_regression(features: DataFrame, growth: bool = False) -> Fit:
 
     With ``growth``, the fit predicts much better, but its coefficients can no longer be read one by one.
     """
-    terms = [dummy.term for dummy in Vocabulary.learn(features).dummies if dummy.term not in BASELINES]
-    return fit_least_squares(features, LABEL, *_design(Vocabulary.of_terms(terms), growth))
+    dense, active = _dense_terms(growth), F.array(*slot_terms().values())
+    dummies = [dummy.term for dummy in Vocabulary.learn(features).dummies if dummy.term not in BASELINES]
+    return fit_least_squares(features, LABEL, list(dense), F.array(*map(F.expr, dense.values())), dummies, active)
 
 
 @dataclass(frozen=True)
@@ -75,14 +76,18 @@ class ApplicantModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted``, which is never below 0. A category that the model has not met adds nothing."""
-        terms, values = _design(self.vocabulary, growth=True)
-        weights = F.expr(f"array({', '.join(f'{self.coefficients.get(term, 0)!r}D' for term in terms)})")
-        total = F.aggregate(
-            F.zip_with(values, weights, lambda value, weight: value * weight),
-            F.lit(self.coefficients.get(CONSTANT, 0.0)),
-            lambda so_far, share: so_far + share,
-        )
-        return features.withColumn("predicted", F.greatest(total, F.lit(0.0)))
+        dummies = [(dummy.term, self.coefficients[dummy.term]) for dummy in self.vocabulary.dummies]
+        weights = small_frame(features.sparkSession, dummies, schema_of(term=TEXT, weight=DOUBLE))
+        terms = {f"_{slot}_term": term for slot, term in slot_terms().items()}
+        rows = features.withColumns(terms)
+        for name, salts in zip(terms, salts_for_hot_keys(rows, *([name] for name in terms))):
+            rows = lookup_join(rows, weights.toDF(name, f"{name}_weight"), [name], features.columns, salts=salts)
+        shares = [
+            f"{self.coefficients.get(CONSTANT, 0)!r}D",
+            *(f"{self.coefficients.get(term, 0)!r}D * {value}" for term, value in _dense_terms(growth=True).items()),
+            *(f"coalesce({name}_weight, 0)" for name in terms),
+        ]
+        return rows.selectExpr(*features.columns, f"greatest({' + '.join(shares)}, 0D) AS predicted")
 
 
 def forecast_error(predictions: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Roles and industries: the first three of each as broad categories, and one 0/1 column per category."""
 
+import json
 import re
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpanel.execution import small_frame
-from jobpanel.functions.text import empty_to_null, sql_literal, trimmed
+from jobpanel.functions.text import empty_to_null, flag, trimmed
 from jobpanel.operators.board_features import with_content_columns
 from jobpanel.operators.word_lists import WordLists
 from jobpanel.schemas import TEXT, schema_of
@@ -21,8 +22,6 @@ CATEGORY_COLUMNS = ROLE_SLOTS + INDUSTRY_SLOTS
 FLAG_LISTS = {"role": "role_flags", "industry": "industry_flags"}
 _LABEL_LISTS = {"role": "roles", "industry": "industries"}
 
-MAX_DUMMIES = 4096
-
 
 def with_categories(adverts: DataFrame, word_lists: WordLists, kinds: Iterable[str] = SLOTS) -> DataFrame:
     """Add the three ``SLOTS`` of each kind. An empty label leaves its slot null; later ones do not move up."""
@@ -35,15 +34,20 @@ def with_categories(adverts: DataFrame, word_lists: WordLists, kinds: Iterable[s
     return word_lists.categories.recode(with_content_columns(adverts, **labels), slot_kinds)
 
 
-def category_uses(adverts: DataFrame, *columns: str) -> DataFrame:
-    """One row per advert and distinct (``kind``, ``category``), saying whether it ``leads`` in slot 0."""
-    uses = (
-        f"struct('{kind}' AS kind, {index == 0} AS leads, "
-        f"IF({slot} IN ({', '.join(slots[:index]) or 'NULL'}), NULL, {slot}) AS category)"
+def slot_terms() -> dict[str, Column]:
+    """Per slot, its category as a term like ``role:Finance``; null if the slot is empty or repeats an earlier one."""
+    return {
+        slot: F.expr(f"IF({slot} IN ({', '.join(slots[:index]) or 'NULL'}), NULL, concat('{kind}:', {slot}))")
         for kind, slots in SLOTS.items()
         for index, slot in enumerate(slots)
-    )
-    return adverts.selectExpr(*columns, f"inline(array({', '.join(uses)}))").where("category IS NOT NULL")
+    }
+
+
+def category_uses(adverts: DataFrame, *columns: str) -> DataFrame:
+    """One row per advert and distinct ``term``, saying whether it ``leads`` in slot 0."""
+    leading = [slots[0] for slots in SLOTS.values()]
+    uses = (F.struct(term.alias("term"), F.lit(slot in leading).alias("leads")) for slot, term in slot_terms().items())
+    return adverts.select(*columns, F.inline(F.array(*uses))).where("term IS NOT NULL")
 
 
 class Dummy(NamedTuple):
@@ -71,15 +75,10 @@ class Vocabulary:
                 self.dummies.append(Dummy(kind, category, name))
 
     @classmethod
-    def learn(cls, adverts: DataFrame, limit: int = MAX_DUMMIES) -> "Vocabulary":
-        """The categories that fill slot 0 of any advert, in code point order.
-
-        Each becomes a column, so more than ``limit`` are refused: the mappings then need more entries.
-        """
+    def learn(cls, adverts: DataFrame) -> "Vocabulary":
+        """All categories that fill slot 0 of any advert, in code point order. They name columns, so are collected."""
         leading = adverts.select(*(F.col(slots[0]).alias(kind) for kind, slots in SLOTS.items()))
-        found = leading.unpivot([], list(SLOTS), "kind", "category").distinct().dropna().take(limit + 1)
-        if len(found) > limit:
-            raise ValueError(f"More than {limit} categories. Map more labels, or pass a fixed vocabulary.")
+        found = leading.unpivot([], list(SLOTS), "kind", "category").distinct().dropna().collect()
         return cls(**{kind: sorted(row.category for row in found if row.kind == kind) for kind in SLOTS})
 
     @classmethod
@@ -97,21 +96,20 @@ class Vocabulary:
     def flags(self, kind: str) -> Column:
         """One item per category of a kind: 1 if any of the advert's slots holds it, else 0. Null on tombstones.
 
-        This is one loop and not an expression per category, so the generated code does not grow with them.
+        The categories are a single constant, so neither the plan nor the generated code grows with their number.
         """
-        categories = ", ".join(sql_literal(dummy.category) for dummy in self.of_kind(kind))
-        is_held = f"category -> IF(category IN ({', '.join(SLOTS[kind])}), 1, 0)"
-        return F.expr(f"IF(jobtitle IS NULL, NULL, transform(CAST(array({categories}) AS ARRAY<STRING>), {is_held}))")
+        categories = F.from_json(F.lit(json.dumps([dummy.category for dummy in self.of_kind(kind)])), "ARRAY<STRING>")
+        held = F.transform(categories, lambda category: flag(category.isin(*map(F.col, SLOTS[kind]))))
+        return F.when(F.isnotnull("jobtitle"), held)
 
     def with_flag_lists(self, adverts: DataFrame) -> DataFrame:
         """Add the lists ``role_flags`` and ``industry_flags``."""
         return adverts.withColumns({name: self.flags(kind) for kind, name in FLAG_LISTS.items()})
 
-    def encode(self, adverts: DataFrame) -> DataFrame:
-        """Add the flags as one named column per category."""
-        columns = (
-            f"{name}[{position}] AS {dummy.column}"
-            for kind, name in FLAG_LISTS.items()
-            for position, dummy in enumerate(self.of_kind(kind))
-        )
-        return self.with_flag_lists(adverts).selectExpr(f"* EXCEPT ({', '.join(FLAG_LISTS.values())})", *columns)
+    @property
+    def columns(self) -> list[str]:
+        return [dummy.column for dummy in self.dummies]
+
+    def all_flags(self) -> Column:
+        """The flags of both kinds as one list, in the order of ``columns``."""
+        return F.concat(self.flags("industry"), self.flags("role"))

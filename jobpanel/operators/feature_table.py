@@ -49,7 +49,7 @@ def daily_dummy_summary(features: DataFrame) -> DataFrame:
 
     The figures follow from counts, so no column is built and there may be any number of categories.
     """
-    uses = category_uses(features, "downloaddate").withColumn("variable", F.concat_ws(":", "kind", "category"))
+    uses = category_uses(features, "downloaddate").withColumnRenamed("term", "variable")
     daily = uses.groupBy("variable", "downloaddate").agg(F.count("*").alias("hits"), F.max("leads").alias("leads"))
     variables = daily.groupBy("variable").agg(
         F.expr("map_from_entries(collect_list(struct(downloaddate, hits))) AS hits"), F.max("leads").alias("leads")

@@ -1,8 +1,9 @@
-"""Ordinary least squares in one pass over any number of rows, tolerant of dependent columns.
+"""Ordinary least squares over any number of rows and many 0/1 dummies, tolerant of dependent columns.
 
-MLlib's linear regression gives no standard errors once columns are collinear, which dummies often are, and
-does not say which ones to drop. A tall-and-skinny QR factorisation (Demmel et al., 2012) gives both: each task
-reduces its rows to one small triangle, and triangles are stacked and reduced again.
+MLlib's linear regression gives no standard errors once columns are collinear, which dummies often are, and does
+not say which ones to drop. Here the few dense columns are reduced to one small triangle by a tall-and-skinny QR
+factorisation (Demmel et al., 2012). A row sets only a handful of dummies, so Spark sums their non-zero
+cross-products, and a Cholesky step extends the triangle by those. Only that step grows with the number of dummies.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,10 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import small_frame
+from jobpanel.execution import concurrently, materialize, small_frame
 from jobpanel.functions.statistics import two_sided_p_value
 from jobpanel.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
@@ -24,6 +26,9 @@ CONSTANT = "const"
 _REDUCERS = 32
 # A column counts as explained when what is left of it is this small against its own length.
 _TOLERANCE = 1e-10
+# The same for squared lengths that come from subtracting cross-products, which costs half of the digits.
+_SQUARED_TOLERANCE = 1e-11
+_PANEL_COLUMNS = 128
 _SMALLEST_P_VALUE = 1e-6
 
 
@@ -50,20 +55,19 @@ class Fit:
 
 
 def _to_triangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the complete rows of (n, values) by the rows of their triangular factor, which keep the sum of n."""
+    """Replace rows of (n, values) by the rows of their triangular factor, which keep the sum of n."""
     triangle, n_obs = [], 0
-    for batch in filter(len, (batch.drop_null() for batch in batches)):
-        block = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        complete = ~np.isnan(block).any(axis=1)
-        triangle = np.linalg.qr(np.vstack([*triangle, block[complete]]), mode="r")
-        n_obs += int(batch["n"].to_numpy()[complete].sum())
+    for batch in filter(len, batches):
+        block = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+        triangle = np.linalg.qr(np.vstack([*triangle, block]), mode="r")
+        n_obs += int(batch["n"].to_numpy().sum())
     if n_obs:
         yield pa.record_batch({"n": [n_obs] + [0] * (len(triangle) - 1), "values": list(triangle)})
 
 
-def _triangular_factor(rows: DataFrame, values: Column) -> tuple[np.ndarray | None, int]:
+def _triangular_factor(design: DataFrame) -> tuple[np.ndarray | None, int]:
     """R of the matrix whose rows are ``values``, and the matrix's number of rows."""
-    matrix = rows.select(F.expr("1L AS n"), values.alias("values"))
+    matrix = design.selectExpr("1L AS n", "values")
     schema = "n BIGINT, values ARRAY<DOUBLE>"
     per_task = matrix.mapInArrow(_to_triangle, schema).withColumn("reducer", F.spark_partition_id() % _REDUCERS)
     reduced = per_task.repartition("reducer").mapInArrow(_to_triangle, schema)
@@ -72,6 +76,40 @@ def _triangular_factor(rows: DataFrame, values: Column) -> tuple[np.ndarray | No
     return None, 0
 
 
+def _cross_products(design: DataFrame, dummies: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows each two dummies share, and the sum of ``values`` over the rows of each dummy."""
+    pairs = design.withColumn("first", F.explode("active")).withColumn("second", F.explode("active"))
+    on_diagonal = F.col("first") == F.col("second")
+    sums = F.array(*(F.sum(F.col("values")[column]) for column in range(width)))
+    cells = (
+        pairs.where("first <= second")
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("n"), F.when(on_diagonal, sums).alias("sums"))
+        .toArrow()
+    )
+    names = pa.array(dummies, pa.string())
+    cells = cells.filter(pc.and_(pc.is_in(cells["first"], names), pc.is_in(cells["second"], names)))
+    first, second = (pc.index_in(cells[side], names).to_numpy() for side in ("first", "second"))
+    shared, totals = np.zeros((len(dummies), len(dummies))), np.zeros((len(dummies), width))
+    shared[first, second] = shared[second, first] = cells["n"].to_numpy()
+    totals[first[first == second]] = pc.list_flatten(cells["sums"]).to_numpy().reshape(-1, width)
+    return shared, totals
+
+
+def _cholesky_in_order(products: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns whose pivots exceed their ``floors``, and the upper Cholesky factor of just those."""
+    factor = np.zeros_like(products)
+    for start in range(0, len(products), _PANEL_COLUMNS):
+        panel = slice(start, start + _PANEL_COLUMNS)
+        remaining = products[panel, start:] - factor[:start, panel].T @ factor[:start, start:]
+        for row, values in enumerate(remaining, start):
+            rest = values[row - start :] - factor[start:row, row] @ factor[start:row, row:]
+            if rest[0] > floors[row]:
+                factor[row, row:] = rest / np.sqrt(rest[0])
+    kept = np.flatnonzero(factor.diagonal())
+    return kept, factor[np.ix_(kept, kept)]
+
+
 def _independent_columns(matrix: np.ndarray) -> list[int]:
     """The columns that are neither zero nor a combination of earlier ones."""
     kept, basis = [], np.zeros((len(matrix), 0))
@@ -90,28 +128,51 @@ def _estimate(term: str, coefficient: float, std_error: float, degrees_of_freedo
     return Estimate(term, coefficient, std_error, t_value, p_value if p_value >= _SMALLEST_P_VALUE else 0.0)
 
 
-def fit_least_squares(rows: DataFrame, label: str, terms: Sequence[str], values: Column) -> Fit:
-    """Regress ``label`` on a constant and ``terms``, whose ``values`` are a list of numbers in the same order.
+def fit_least_squares(
+    rows: DataFrame,
+    label: str,
+    terms: Sequence[str],
+    values: Column,
+    dummies: Sequence[str] = (),
+    active: Column | None = None,
+) -> Fit:
+    """Regress ``label`` on a constant, on ``terms`` and on ``dummies``, in that order.
 
-    Incomplete rows are left out, and so is each term that adds nothing to the terms before it.
+    ``values`` lists a row's numbers for ``terms``, and ``active`` names the dummies that are 1 in it, each once;
+    nulls and other names there are ignored. Incomplete rows are left out, and so is each term that adds nothing to
+    the terms before it.
     """
     whole_row = F.concat(F.expr("array(1D)"), values, F.array(F.col(label).cast("double")))
-    factor, n_obs = _triangular_factor(rows, whole_row)
+    active = F.array().cast("ARRAY<STRING>") if active is None else F.array_compact(active)
+    design = rows.select(whole_row.alias("values"), active.alias("active"))
+    design = materialize(design).where(F.forall("values", lambda value: value.isNotNull() & ~F.isnan(value)))
+    (factor, n_obs), (shared, totals) = concurrently(
+        rows.sparkSession,
+        [lambda: _triangular_factor(design), lambda: _cross_products(design, dummies, len(terms) + 2)],
+    )
     if n_obs == 0:
         return Fit([], 0, None)
-    kept = _independent_columns(factor[:, :-1])
-    names = [[CONSTANT, *terms][index] for index in kept]
-    target = factor[:, -1]
-    rotation, triangle = np.linalg.qr(factor[:, kept])
-    inverse = np.linalg.inv(triangle)
-    coefficients = (inverse @ rotation.T @ target).tolist()
 
+    dense, target = _independent_columns(factor[:, :-1]), factor[:, -1]
+    rotation, dense_triangle = np.linalg.qr(factor[:, dense])
+    dense_target = rotation.T @ target
+    left_by_dense = np.sum((target - rotation @ dense_target) ** 2)
+
+    overlap = np.linalg.solve(dense_triangle.T, totals[:, dense].T)
+    sparse, triangle = _cholesky_in_order(shared - overlap.T @ overlap, _SQUARED_TOLERANCE * shared.diagonal())
+    below = np.zeros((len(sparse), len(dense)))
+    inverse = np.linalg.inv(np.block([[dense_triangle, overlap[:, sparse]], [below, triangle]]))
+    sparse_target = (totals[:, -1] - overlap.T @ dense_target)[sparse] @ inverse[len(dense) :, len(dense) :]
+    left_by_all = left_by_dense - sparse_target @ sparse_target
+
+    names = [*([CONSTANT, *terms][index] for index in dense), *(dummies[index] for index in sparse)]
+    coefficients = (inverse @ np.concatenate([dense_target, sparse_target])).tolist()
     noise = _TOLERANCE * np.linalg.norm(target)
-    unexplained = np.linalg.norm(target - rotation @ (rotation.T @ target))
+    unexplained = np.sqrt(left_by_all) if left_by_all > _SQUARED_TOLERANCE * left_by_dense else 0.0
     # The first row of the factor is the constant's share, so the others are the label less its mean.
     variation = np.linalg.norm(target[1:])
     r_squared = float(1 - (unexplained / variation) ** 2) if variation > noise else None
-    freedom = n_obs - len(kept)
+    freedom = n_obs - len(names)
     if freedom == 0 or unexplained <= noise:
         return Fit([Estimate(*pair) for pair in zip(names, coefficients)], n_obs, r_squared)
     errors = (np.linalg.norm(inverse, axis=1) * unexplained / np.sqrt(freedom)).tolist()

@@ -6,7 +6,7 @@ Outer spaces, quotes, backslashes and line breaks survive a trip through a file.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -49,6 +49,30 @@ def write_csv(rows: DataFrame, path: str, folder_columns: Sequence[str] = ()) ->
     with_joined_lists(rows).write.options(**_OWN_FILES).partitionBy(*folder_columns).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote. A record that does not fit the schema fails the job."""
-    return spark.read.schema(schema).options(**_OWN_FILES).csv(paths, multiLine=True, mode="FAILFAST")
+def write_wide_csv(
+    rows: DataFrame, path: str, columns: Sequence[str], headings: Sequence[str], numbers: Column
+) -> None:
+    """Write ``columns``, followed by one column under each of ``headings`` for the items of the list ``numbers``.
+
+    Lines are rendered from the list, so a file can have far more columns than a Spark plan could. A null list
+    leaves its columns empty. No heading may need quoting.
+    """
+    header = ",".join([*columns, *headings])
+    cells = F.coalesce(F.array_join(numbers.cast("ARRAY<STRING>"), ","), F.lit("," * (len(headings) - 1)))
+    line = F.concat_ws(",", F.to_csv(F.struct(*columns), {**DIALECT, "lineSep": "\n"}), *([cells] if headings else []))
+    # An increasing id counts the rows of a partition, and so of a file, in its lowest 33 bits.
+    opening = F.when(F.monotonically_increasing_id() % (1 << 33) == 0, header)
+    only_header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("line"))
+    lines = only_header if rows.isEmpty() else rows.select(F.concat_ws("\n", opening, line).alias("line"))
+    lines.write.option("maxRecordsPerFile", 0).text(path)
+
+
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType, check_headings: bool = False
+) -> DataFrame:
+    """Read back what ``write_csv`` wrote. A record that does not fit the schema fails the job.
+
+    With ``check_headings``, so does a file whose header names other columns or has them in another order.
+    """
+    reader = spark.read.schema(schema).options(**_OWN_FILES)
+    return reader.csv(paths, multiLine=True, mode="FAILFAST", enforceSchema=not check_headings)

@@ -7,7 +7,7 @@ import pytest
 
 from jobpanel.functions.requirements import LEGACY_SYNONYMS
 from jobpanel.operators.board_features import with_experience, with_flags
-from jobpanel.operators.categories import Vocabulary, with_categories
+from jobpanel.operators.categories import Vocabulary
 from jobpanel.operators.feature_table import with_attribute_features
 from jobpanel.operators.keywords import with_clean_requirements, with_skill_scores
 from jobpanel.operators.word_lists import WordLists
@@ -31,7 +31,7 @@ def three_adverts(tmp_path):
 
 
 def csv_rows(folder):
-    return [row for path in folder.rglob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    return [row for path in folder.rglob("csv/part-*") for row in csv.DictReader(path.read_text().splitlines())]
 
 
 def test_the_feature_table_is_stamped_and_has_a_column_per_leading_category(spark, three_adverts, tmp_path):
@@ -55,13 +55,9 @@ def test_a_fixed_vocabulary_decides_the_columns_and_their_order(spark, three_adv
     assert found == [(0, [0, 1], []), (1, [0, 0], []), (2, None, None)]
     vocabulary = Output(spark, f"{tmp_path}/category_vocabulary").read_table()
     assert sorted(vocabulary.collect()) == [("role", "Other", "role1_other"), ("role", "Unseen", "role0_unseen")]
-    assert Output(spark, f"{tmp_path}/category_dummies").read_table().columns[4:] == ["role0_unseen", "role1_other"]
-
-
-def test_more_categories_than_can_be_columns_are_refused_and_not_cut(spark, three_adverts):
-    store = Store(spark, three_adverts)
-    with pytest.raises(ValueError, match="fixed vocabulary"):
-        Vocabulary.learn(with_categories(analyses.board_rows(store), analyses.word_lists_of(store)), limit=1)
+    wide = csv_rows(tmp_path / "category_dummies")
+    assert list(wide[0])[4:] == ["role0_unseen", "role1_other"]
+    assert sorted(list(row.values())[4:] for row in wide) == [["", ""], ["0", "0"], ["0", "1"]]
 
 
 @pytest.mark.parametrize("copy_limit", [3, 10_000], ids=["too long to copy", "many mappings"])
