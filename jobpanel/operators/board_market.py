@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobpanel.execution import materialize
 from jobpanel.functions.dates import week_start
 from jobpanel.operators.categories import ROLE_SLOTS
+from jobpanel.operators.ranking import ranked_median, with_rank_range
 from jobpanel.schemas import BOARD_COUNTERS, BOARD_INDEX
 
 
@@ -77,16 +78,13 @@ def applicant_curve(observations: DataFrame) -> DataFrame:
     histogram = points.groupBy(*group, "applicants").agg(
         F.count("*").alias("n"), F.count("gain").alias("n_gains"), F.sum("gain").alias("gain")
     )
-    whole_group = Window.partitionBy(*group)
-    up_to_here, n_obs = F.sum("n").over(whole_group.orderBy("applicants")), F.sum("n").over(whole_group)
-    touches_middle = (2 * up_to_here >= n_obs) & (2 * (up_to_here - F.col("n")) <= n_obs)
     return (
-        histogram.withColumn("middle", F.when(touches_middle, F.col("applicants")))
+        with_rank_range(histogram, group, "applicants")
         .groupBy(*group)
         .agg(
             F.sum("n").alias("n_obs"),
             F.expr("sum(double(applicants) * n) / sum(n) AS mean_applicants"),
-            F.avg("middle").alias("median_applicants"),
+            ranked_median("applicants").alias("median_applicants"),
             F.sum("n_gains").alias("n_gains"),
             F.try_divide(F.sum("gain"), F.sum("n_gains")).alias("mean_gain"),
         )

@@ -12,6 +12,7 @@ from jobpanel.execution import materialize
 from jobpanel.functions.text import LIST_SEPARATOR
 from jobpanel.operators.classifieds import sector_vacancies
 from jobpanel.operators.keywords import MIN_WORD_LENGTH
+from jobpanel.operators.ranking import with_rank_range
 
 
 def daily_reach(snapshots: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -33,12 +34,16 @@ def daily_reach(snapshots: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
-def pay_quantiles(snapshots: DataFrame, index: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per sector, the 10th, 50th and 90th percentile of offered pay, each within ``rank_error`` of its rank."""
+def pay_quantiles(snapshots: DataFrame, index: DataFrame) -> DataFrame:
+    """Per sector, the 10th, 50th and 90th percentile of offered pay, each a figure that was really offered.
+
+    Offers are round figures that recur, so their histogram is as small as a sketch and has no error.
+    """
     paid = sector_vacancies(snapshots.where("compensation IS NOT NULL"), index)
-    quantiles = F.percentile_approx("compensation", [0.1, 0.5, 0.9], int(1 / rank_error))
-    sectors = paid.groupBy("jobsector").agg(F.count("*").alias("n_obs"), quantiles.alias("pay"))
-    return sectors.selectExpr("jobsector", "n_obs", "pay[0] AS p10", "pay[1] AS p50", "pay[2] AS p90")
+    histogram = paid.groupBy("jobsector", "compensation").agg(F.count("*").alias("n"))
+    percentiles = (F.expr(f"min(compensation) FILTER (WHERE 100 * last >= {n} * total) AS p{n}") for n in (10, 50, 90))
+    ranked = with_rank_range(histogram, ["jobsector"], "compensation")
+    return ranked.groupBy("jobsector").agg(F.sum("n").alias("n_obs"), *percentiles)
 
 
 def _common_words(batches: Iterator[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,21 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
+def with_rank_range(histogram: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add to counts ``n`` of a group's distinct values the ranks ``first`` to ``last`` that each takes of ``total``.
+
+    Exact quantiles can be read off these, and a group is only as large as its number of distinct values.
+    """
+    whole_group = Window.partitionBy(*group)
+    last = F.sum("n").over(whole_group.orderBy(value))
+    return histogram.withColumns({"first": last - F.col("n") + 1, "last": last, "total": F.sum("n").over(whole_group)})
+
+
+def ranked_median(value: str) -> Column:
+    """The aggregate over ``with_rank_range`` that gives the middle value, or the mean of the middle two."""
+    return F.avg(F.when(F.expr("2 * last >= total AND 2 * (first - 1) <= total"), F.col(value)))
+
+
 def with_position(rows: DataFrame, order: Order, name: str = "position", start: int = 0) -> DataFrame:
     """Number all rows in ``order`` without gaps, beginning with ``start``.
 
