@@ -84,6 +84,11 @@ def sector_summary(snapshots: DataFrame, index: DataFrame) -> DataFrame:
     An advert weighs as much as it was observed, tombstones included. Labels become flags before the join, so
     that only numbers are shuffled.
     """
-    vacancies = sector_vacancies(with_vacancy_features(snapshots), index)
+    return summarise_sectors(with_listing(with_vacancy_features(snapshots), index))
+
+
+def summarise_sectors(adverts: DataFrame) -> DataFrame:
+    """``sector_summary`` of observations that have their listing's columns and their features already."""
+    vacancies = vacancies_only(adverts.where("jobsector IS NOT NULL"))
     means = (F.avg(name).alias(name) for name in SUMMARY_COLUMNS)
     return vacancies.groupBy("jobsector").agg(F.count("*").alias("n_obs"), *means)

@@ -2,15 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jobpanel.execution import materialize, spread, write_and_read
+from jobpanel.execution import concurrently, materialize, spread, write_and_read
 from jobpanel.operators import applicants
-from jobpanel.operators.board_history import HISTORY_KEY, combine_history, distinct_observations
+from jobpanel.operators.board_history import HISTORY_KEY, combine_history, distinct_observations, latest_adverts
 from jobpanel.operators.categories import CATEGORY_COLUMNS, FLAG_LISTS, Vocabulary, with_categories
-from jobpanel.operators.classifieds import sector_summary
+from jobpanel.operators.classifieds import (
+    LISTING_COLUMNS,
+    sector_summary,
+    summarise_sectors,
+    with_listing,
+    with_vacancy_features,
+)
 from jobpanel.operators.feature_table import (
     FEATURE_COLUMNS,
     as_board_rows,
@@ -19,6 +27,7 @@ from jobpanel.operators.feature_table import (
     with_attribute_features,
 )
 from jobpanel.operators.keywords import once_per_version, with_skill_scores
+from jobpanel.operators.occupation_guide import occupation_guide
 from jobpanel.operators.word_lists import WordLists
 from jobpanel.plans.imports import read_archive_exports
 from jobpanel.schemas import (
@@ -30,13 +39,17 @@ from jobpanel.schemas import (
     LEGACY_JOBS,
     WORD_LISTS,
 )
-from jobpanel.sources.csv_files import stamped, write_csv
+from jobpanel.sources.csv_files import read_csv, stamped, write_wide_csv
 from jobpanel.sources.legacy import typed_legacy_jobs
 from jobpanel.sources.outputs import Output, publish_tables
 from jobpanel.sources.store import Store
 
 BOARD_VARIABLES = ("stat", *BOARD_COUNTERS, *FEATURE_COLUMNS)
 
+CLASSIFIED_ARCHIVE_SCHEMA = StructType(
+    [*CLASSIFIED_SNAPSHOTS.schema, *(CLASSIFIED_INDEX.schema[name] for name in LISTING_COLUMNS)]
+)
+
 
 def word_lists_of(store: Store) -> WordLists:
     return WordLists(store.read(WORD_LISTS))
@@ -59,24 +72,51 @@ def publish_sector_summary(spark: SparkSession, store_dir: str, output_dir: str)
     return Output(spark, f"{output_dir}/sector_summary").write_table(summary, csv=True)
 
 
+def publish_classified_history(
+    spark: SparkSession, store_dir: str, output_dir: str, archives: Sequence[str] = ()
+) -> DataFrame:
+    """Publish the sector summary over the stored observations and those in CSV ``archives``, and return them all.
+
+    An archive has a header, and the observation's columns followed by those of its listing. Its rows keep their own
+    place and sector, whatever the index says today. Nothing is merged.
+    """
+    store = Store(spark, store_dir)
+    sources = {"live": with_listing(store.read(CLASSIFIED_SNAPSHOTS), store.read(CLASSIFIED_INDEX))}
+    if archives:
+        sources["file"] = read_csv(spark, list(archives), CLASSIFIED_ARCHIVE_SCHEMA, check_headings=True)
+    history = combine_history(**sources)
+    summary = summarise_sectors(with_vacancy_features(history))
+    Output(spark, f"{output_dir}/sector_history_summary").write_table(summary, csv=True)
+    return history
+
+
+def publish_occupation_guide(spark: SparkSession, store_dir: str, output_dir: str) -> DataFrame:
+    """Per occupation and place on the board: demand, competition, entry requirements, pay and leading skills."""
+    store = Store(spark, store_dir)
+    adverts = latest_adverts(store.read(BOARD_SNAPSHOTS), store.read(BOARD_ARCHIVE))
+    guide = occupation_guide(adverts, word_lists_of(store))
+    return Output(spark, f"{output_dir}/occupation_guide").write_table(guide, csv=True)
+
+
 def _publish_features(features: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
     """Publish ``columns`` as Parquet, and from there as CSV with one 0/1 column per category. Return the former."""
     spark, table = features.sparkSession, features.selectExpr(*columns, "jobtitle")
     with Output(spark, path).new_edition() as edition:
         written = write_and_read(table, f"{edition}/parquet")
-        write_csv(Vocabulary.learn(written).encode(written).drop("jobtitle"), f"{edition}/csv")
+        vocabulary = Vocabulary.learn(written)
+        write_wide_csv(written, f"{edition}/csv", columns, vocabulary.columns, vocabulary.all_flags())
     return written.drop("jobtitle")
 
 
-def _board_features(store: Store, archives_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    """The board's observations with the cheap features alone, and with those from their texts as well."""
+def _board_features(store: Store, archives_dir: str | None) -> DataFrame:
+    """The board's observations with all their features."""
     history, word_lists = board_rows(store), word_lists_of(store)
     if archives_dir:
         history = history.unionByName(combine_history(file=read_archive_exports(store.spark, archives_dir)))
     attributes = with_attribute_features(history, word_lists)
     wanted = {*HISTORY_KEY, *BOARD_VARIABLES, "jobtitle", "requirements"}
     attributes = attributes.selectExpr(*(name for name in attributes.columns if name in wanted))
-    return attributes, once_per_version(attributes, with_skill_scores, word_lists)
+    return once_per_version(attributes, with_skill_scores, word_lists)
 
 
 def publish_board_features(
@@ -86,7 +126,7 @@ def publish_board_features(
 
     With ``archives_dir``, the observations that the monthly rollovers exported there are included.
     """
-    _, features = _board_features(Store(spark, store_dir), archives_dir)
+    features = _board_features(Store(spark, store_dir), archives_dir)
     path = f"{output_dir}/{stamped('board_features', run_date)}"
     return _publish_features(features, [*HISTORY_KEY, *BOARD_VARIABLES], path)
 
@@ -104,27 +144,32 @@ def publish_board_summary(
     spark: SparkSession, store_dir: str, output_dir: str, archives_dir: str | None = None
 ) -> DataFrame:
     """Count, mean and standard deviation of every board feature per day, also as two CSV reports."""
-    attributes, features = _board_features(Store(spark, store_dir), archives_dir)
-    figures = daily_summary(features, BOARD_VARIABLES).unionByName(daily_dummy_summary(attributes))
+    features = _board_features(Store(spark, store_dir), archives_dir)
+    # Texts are only counted, so the long ones are stored as empty. Both summaries then read one narrow table.
+    features = features.withColumns({name: F.left(name, F.lit(0)) for name in ("address", "clean_requirements")})
+    features = materialize(features.select("downloaddate", "jobtitle", *BOARD_VARIABLES))
+    figures = daily_summary(features, BOARD_VARIABLES).unionByName(daily_dummy_summary(features))
     summary = Output(spark, f"{output_dir}/board_summary").write_table(figures)
     reports = {"board_counts": summary.drop("mean", "std"), "board_means": summary.drop("non_null")}
-    for name, rows in reports.items():
-        Output(spark, f"{output_dir}/{name}").write_csv(rows)
+    writes = [partial(Output(spark, f"{output_dir}/{name}").write_csv, rows) for name, rows in reports.items()]
+    concurrently(spark, writes)
     return summary
 
 
 def publish_category_dummies(
     spark: SparkSession, store_dir: str, output_dir: str, vocabulary: Vocabulary | None = None
 ) -> DataFrame:
-    """Publish the vocabulary and one 0/1 column per category; return the same flags as two lists per row.
+    """Publish the vocabulary, and CSV with one 0/1 column per category; return the flags as two lists per row.
 
     A fixed ``vocabulary`` keeps the columns the same from run to run. Without one, it is learned.
     """
     store = Store(spark, store_dir)
     adverts = with_categories(board_rows(store), word_lists_of(store))
+    adverts = materialize(adverts.select(*HISTORY_KEY, "jobtitle", *CATEGORY_COLUMNS))
     vocabulary = vocabulary or Vocabulary.learn(adverts)
-    wide = vocabulary.encode(adverts).selectExpr(*HISTORY_KEY, *(dummy.column for dummy in vocabulary.dummies))
-    publish_tables(spark, output_dir, {"category_vocabulary": vocabulary.to_frame(spark), "category_dummies": wide})
+    Output(spark, f"{output_dir}/category_vocabulary").write_table(vocabulary.to_frame(spark))
+    with Output(spark, f"{output_dir}/category_dummies").new_edition() as edition:
+        write_wide_csv(adverts, f"{edition}/csv", HISTORY_KEY, vocabulary.columns, vocabulary.all_flags())
     return vocabulary.with_flag_lists(adverts).select(*HISTORY_KEY, *FLAG_LISTS.values())
 
 

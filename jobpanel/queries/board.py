@@ -66,6 +66,11 @@ def occupation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return board_market.occupation_trends(with_categories(adverts, word_lists_of(store), ["role"]))
 
 
+def occupation_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occupation and place: demand, competition, entry requirements, pay and the leading skills."""
+    return analyses.publish_occupation_guide(spark, data_dir, output_folder(spark))
+
+
 def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer, the applicants for each vacancy and how many are seen, shortlisted and rejected."""
     adverts = latest_adverts(*read_tables(spark, data_dir, BOARD_SNAPSHOTS, BOARD_ARCHIVE))
