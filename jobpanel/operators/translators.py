@@ -19,6 +19,8 @@ from jobpanel.schemas import TRANSLATIONS
 
 Translator = Callable[[DataFrame], DataFrame]
 
+TRANSLATED = "translated"
+
 _LETTERS = r"\p{L}\p{M}"
 
 # How much one occurrence counts: when text and translation have equally many words, when the translation has
@@ -45,6 +47,19 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{_LETTERS}]++"), 0)
 
 
+def with_completeness(attempts: DataFrame) -> DataFrame:
+    """Add ``translated_share``, the part of the words of ``text_en`` that are in Latin script, and a ``status``.
+
+    That is ``translated`` if all are, ``incomplete`` if some are not, and ``failed`` if there is no ``text_en``.
+    """
+    words = _words("text_en")
+    left_over = F.size(F.filter(words, lambda word: word.rlike(r"[\p{L}&&[^\p{IsLatin}]]")))
+    failed = F.col("text_en").isNull()
+    share = F.when(failed, 0.0).when(left_over == 0, 1.0).otherwise(1 - left_over / F.size(words))
+    status = F.when(failed, "failed").when(F.col("translated_share") < 1, "incomplete").otherwise(TRANSLATED)
+    return attempts.withColumn("translated_share", share).withColumn("status", status)
+
+
 def _ballot(word: Column, word_en: Column, weight: Column) -> Column:
     return F.struct(word.alias("word"), word_en.alias("word_en"), weight.alias("weight"))
 

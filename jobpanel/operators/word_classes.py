@@ -1,9 +1,11 @@
 """Word classes for requirement words that the lexicon lacks, so that new nouns can become keywords.
 
 A word is tagged alone, without its sentence. Unknown words are tagged by their endings, as in the TnT tagger
-(Brants, 2000), and the endings are learned from the lexicon itself.
+(Brants, 2000), and the endings are learned from words whose classes are known.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,22 @@ from jobpanel.schemas import WORD_LISTS
 LONGEST_ENDING = 4
 MIN_EXAMPLES = 3
 DEFAULT_CLASS = "NN"
+SYMBOL_CLASS = "SYM"
+
+# The kind of word-list entry that marks a ``pos`` entry with the same term and label as added by the tagger.
+DERIVED = "derived"
+
+
+class Score(NamedTuple):
+    """The share of held-out words that their endings tag right, and that the commonest class does."""
+
+    model_accuracy: float | None
+    baseline_accuracy: float | None
+
+    @property
+    def trusted_evidence(self) -> list[str]:
+        guesses_help = (self.model_accuracy or 0) > (self.baseline_accuracy or 0)
+        return ["lexicon", "form", *(["ending", "default"] if guesses_help else [])]
 
 
 def requirement_words(observations: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -36,12 +54,25 @@ def _endings(word: str) -> Column:
     return F.explode(F.array_distinct(F.array(*(F.right(word, F.lit(length)) for length in lengths))))
 
 
-def _class_per_word(lexicon: DataFrame, word: str, into: str) -> DataFrame:
+def _class_per_word(lexicon: DataFrame, word: str, into: str, *precedence: str) -> DataFrame:
     """A word that is a noun in any entry is a noun for the keywords, so that class wins; then the last entry."""
-    preferred = first_per_key(lexicon, [word], [~F.col("label").isin(*NOUN_CLASSES), F.desc("entry_id")])
+    preferred = first_per_key(lexicon, [word], [*precedence, ~F.col("label").isin(*NOUN_CLASSES), F.desc("entry_id")])
     return preferred.select(word, F.col("label").alias(into))
 
 
+def hand_kept_lexicon(entries: DataFrame) -> DataFrame:
+    """The word classes in ``word_lists`` without those that the tagger added, which are no evidence."""
+    classes = entries.where("kind = 'pos' AND label IS NOT NULL").select("entry_id", "term", "label")
+    return classes.join(entries.where(F.col("kind") == DERIVED), ["term", "label"], "left_anti")
+
+
+def known_forms(lexicon: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The class ``by_form`` of each ``bare`` word in either table of (entry_id, term, label); the lexicon wins."""
+    entries = lexicon.withColumn("rank", F.lit(0)).unionByName(dictionary.withColumn("rank", F.lit(1)))
+    usable = entries.withColumn("bare", _bare("term")).where("bare != '' AND label IS NOT NULL")
+    return _class_per_word(usable, "bare", "by_form", "rank")
+
+
 def _class_per_ending(known: DataFrame) -> DataFrame:
     """The commonest class of the known words with each ending, where there are enough of them."""
     examples = known.select(_endings("bare").alias("ending"), F.col("by_form").alias("by_ending"))
@@ -51,26 +82,38 @@ def _class_per_ending(known: DataFrame) -> DataFrame:
     return best.where(F.col("examples") >= MIN_EXAMPLES).select("ending", "by_ending")
 
 
-def tag_words(words: DataFrame, entries: DataFrame) -> DataFrame:
+def _with_class_by_ending(words: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add ``by_ending``: the class for the longest ending of ``bare`` that the ``examples`` know."""
+    shaped = materialize(words.withColumn("tail", F.right("bare", F.lit(LONGEST_ENDING))))
+    candidates = shaped.select("tail").distinct().withColumn("ending", _endings("tail"))
+    matches = candidates.join(_class_per_ending(examples), "ending")
+    by_tail = first_per_key(matches, ["tail"], [F.length("ending").desc()]).drop("ending")
+    return lookup_join(shaped, by_tail, ["tail"], spread_by=words.columns)
+
+
+def held_out_score(examples: DataFrame) -> Score:
+    """Learn the endings from four fifths of ``known_forms``, and try them on the rest."""
+    is_held_out = F.pmod(F.xxhash64("bare"), F.lit(5)) == 0
+    training = examples.where(~is_held_out)
+    commonest = training.agg(F.mode("by_form", deterministic=True)).first()[0]
+    guesses = (F.coalesce("by_ending", F.lit(DEFAULT_CLASS)), F.lit(commonest or DEFAULT_CLASS))
+    tried = _with_class_by_ending(examples.where(is_held_out), training)
+    return Score(*tried.agg(*(F.avg((guess == F.col("by_form")).cast("int")) for guess in guesses)).first())
+
+
+def tag_words(words: DataFrame, lexicon: DataFrame, examples: DataFrame) -> DataFrame:
     """Add to distinct ``term`` rows a ``word_class``, ``is_noun``, and the ``evidence`` that decided.
 
-    The evidence is the first of: the ``lexicon``'s entry for the word, its entry for the bare ``form``, the
-    longest known ``ending``, and the ``default``, a noun.
+    The evidence is the first of: the ``lexicon``'s entry for the word, that it is a ``symbol`` without a letter,
+    the class of its bare ``form`` among the ``examples``, the longest known ``ending``, and the ``default``, a noun.
     """
-    lexicon = entries.where("kind = 'pos' AND label IS NOT NULL").withColumn("bare", _bare("term"))
-    known_forms = _class_per_word(lexicon.where("bare != ''"), "bare", "by_form")
-    shaped = materialize(
-        words.withColumn("bare", _bare("term")).withColumn("tail", F.right("bare", F.lit(LONGEST_ENDING)))
-    )
-    candidates = shaped.select("tail").distinct().withColumn("ending", _endings("tail"))
-    matches = candidates.join(_class_per_ending(known_forms), "ending")
-    by_tail = first_per_key(matches, ["tail"], [F.length("ending").desc()]).drop("ending")
     looked_up = (
-        lookup_join(shaped, by_tail, ["tail"], spread_by=["term"])
-        .join(known_forms, "bare", "left")
+        _with_class_by_ending(words.withColumn("bare", _bare("term")), examples)
+        .withColumn("by_symbol", F.when(F.col("bare") == "", SYMBOL_CLASS))
+        .join(examples, "bare", "left")
         .join(_class_per_word(lexicon, "term", "by_lexicon"), "term", "left")
     )
-    sources = ("lexicon", "form", "ending")
+    sources = ("lexicon", "symbol", "form", "ending")
     word_class = F.coalesce(*(f"by_{source}" for source in sources), F.lit(DEFAULT_CLASS))
     evidence = F.coalesce(*(F.when(F.isnotnull(f"by_{source}"), source) for source in sources), F.lit("default"))
     return looked_up.select(
@@ -82,6 +125,7 @@ def tag_words(words: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def new_lexicon_entries(tagged: DataFrame, entries: DataFrame) -> DataFrame:
-    """``word_lists`` entries for the tagged words that have none yet, numbered on from the last entry."""
-    unlisted = tagged.where("evidence != 'lexicon'").selectExpr("'pos' AS kind", "term", "word_class AS label")
-    return with_position(unlisted, ["term"], "entry_id", next_entry_id(entries)).select(*WORD_LISTS.columns)
+    """A ``pos`` entry and its ``derived`` mark for each tagged word that has no class yet, numbered on."""
+    unlisted = tagged.join(entries.where("kind = 'pos' AND label IS NOT NULL"), "term", "left_anti")
+    both = unlisted.selectExpr(f"explode(array('pos', '{DERIVED}')) AS kind", "term", "word_class AS label")
+    return with_position(both, ["term", F.desc("kind")], "entry_id", next_entry_id(entries)).select(*WORD_LISTS.columns)

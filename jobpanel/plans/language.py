@@ -1,40 +1,60 @@
 """Jobs that extend the two side tables that text analysis depends on: translations and the lexicon."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobpanel.execution import in_waves, materialize, spread
+from jobpanel.operators import word_classes
+from jobpanel.operators.profiles import stacked
 from jobpanel.operators.translations import translation_backlog
-from jobpanel.operators.translators import Translator, glossary_translator
-from jobpanel.operators.word_classes import new_lexicon_entries, requirement_words, tag_words
+from jobpanel.operators.translators import TRANSLATED, Translator, glossary_translator, with_completeness
 from jobpanel.plans.analyses import board_rows, word_lists_of
-from jobpanel.schemas import CLASSIFIED_SNAPSHOTS, TRANSLATIONS, WORD_LISTS
+from jobpanel.schemas import CLASSIFIED_SNAPSHOTS, GLOSSARY_TRANSLATIONS, TAGGED_WORDS, TRANSLATIONS, WORD_LISTS
 from jobpanel.sources.store import Store
 
 
 def translate_backlog(
     spark: SparkSession, store_dir: str, waves: int = 1, translator: Translator | None = None
 ) -> DataFrame:
-    """Translate each untranslated title and body once, add it to the translations, and return what was added.
+    """Try each untranslated title and body once, store the complete translations, and return all attempts.
 
-    The backlog is worked off in ``waves``, each committed on its own. A translated text leaves the backlog, so
-    a stopped job resumes by being run again, and texts that the translator gave up on get another try. Without
-    a ``translator``, a glossary is learned from the translations at hand.
+    An attempt has its ``translated_share`` and ``status``. A text that keeps a foreign word is not stored, so it
+    stays in the backlog for a later run. The backlog is worked off in ``waves``, each committed on its own, and a
+    stopped job resumes by being run again. Without a ``translator``, a glossary is learned from the translations
+    at hand, leaving out those that a glossary made.
     """
     store = Store(spark, store_dir)
-    before, translations = store.snapshot(), store.read(TRANSLATIONS)
-    translator = translator or glossary_translator(translations)
+    store.ensure(GLOSSARY_TRANSLATIONS)
+    translations, targets = store.read(TRANSLATIONS), [TRANSLATIONS]
+    if translator is None:
+        trusted = translations.join(store.read(GLOSSARY_TRANSLATIONS), TRANSLATIONS.columns, "left_anti")
+        translator, targets = glossary_translator(trusted), [TRANSLATIONS, GLOSSARY_TRANSLATIONS]
     backlog = translation_backlog(store.read(CLASSIFIED_SNAPSHOTS), translations).select("text")
+    attempts = []
     for texts in in_waves(backlog, "text", waves):
-        store.append(TRANSLATIONS, translator(spread(texts)).where("text_en IS NOT NULL"))
+        attempts.append(materialize(with_completeness(translator(spread(texts)))))
+        for table in targets:
+            store.append(table, attempts[-1].where(F.col("status") == TRANSLATED))
         store.commit()
-    return store.read_added(TRANSLATIONS, since=before)
+    return stacked(attempts)
 
 
 def extend_lexicon(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Tag every distinct requirement word, add the unlisted ones to the word lists, and return all tags."""
+    """Tag every distinct requirement word, add the trustworthy tags to the word lists, and return all tags.
+
+    The tagger learns from ``tagged_words`` and the hand-kept lexicon, and is first scored on a held-out fifth of
+    them. Its guesses are ``trusted`` only if that ``model_accuracy`` beats ``baseline_accuracy``, which is what
+    always naming the commonest class would score.
+    """
     store = Store(spark, store_dir)
+    store.ensure(TAGGED_WORDS)
     word_lists = word_lists_of(store)
-    tagged = materialize(tag_words(requirement_words(board_rows(store), word_lists), word_lists.entries))
-    store.append(WORD_LISTS, new_lexicon_entries(tagged, word_lists.entries))
+    lexicon = word_classes.hand_kept_lexicon(word_lists.entries)
+    examples = materialize(word_classes.known_forms(lexicon, store.read(TAGGED_WORDS)))
+    score = word_classes.held_out_score(examples)
+    tagged = word_classes.tag_words(word_classes.requirement_words(board_rows(store), word_lists), lexicon, examples)
+    figures = {name: F.lit(figure).cast("double") for name, figure in score._asdict().items()}
+    tagged = materialize(tagged.withColumns({"trusted": F.col("evidence").isin(score.trusted_evidence), **figures}))
+    store.append(WORD_LISTS, word_classes.new_lexicon_entries(tagged.where("trusted"), word_lists.entries))
     store.commit()
     return tagged

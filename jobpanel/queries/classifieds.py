@@ -62,7 +62,7 @@ def translation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def translate_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that translating the backlog by a learned glossary adds to the translation table."""
+    """Each text of the backlog as a learned glossary translates it, and whether that was complete enough to store."""
     return language.translate_backlog(spark, working_copy(spark, data_dir).root)
 
 
@@ -123,7 +123,7 @@ def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of offered pay per sector, which a few absurd figures hide from the mean."""
+    """The spread of offered pay per sector, which a few absurd figures hide from the mean."""
     return estimates.pay_quantiles(*_snapshots_and_index(spark, data_dir))
 
 

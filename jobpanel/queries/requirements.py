@@ -50,7 +50,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct requirement word with its word class, as added to the lexicon."""
+    """Each distinct requirement word with its word class, the evidence for it, and the tagger's held-out score."""
     return extend_lexicon(spark, working_copy(spark, data_dir).root)
 
 

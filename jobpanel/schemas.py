@@ -233,9 +233,15 @@ LEGACY_JOBS = Table(
 # English forms of classified titles and bodies.
 TRANSLATIONS = Table("translations", schema_of(text=TEXT, text_en=TEXT))
 
+# Those of the translations that the glossary made, from which it must not learn.
+GLOSSARY_TRANSLATIONS = replace(TRANSLATIONS, name="glossary_translations")
+
 # The hand-kept lists: role and industry categories, word classes, stop words and skills.
 WORD_LISTS = Table(
     "word_lists", schema_of(entry_id=BIGINT, kind=TEXT, term=TEXT, label=TEXT), key=("entry_id",)
 )
 
-SIDE_TABLES = (CSV_RECORDS, LEGACY_JOBS, TRANSLATIONS, WORD_LISTS)
+# A dictionary of words and their classes, from which the tagger learns what endings mean.
+TAGGED_WORDS = Table("tagged_words", schema_of(entry_id=BIGINT, term=TEXT, label=TEXT), key=("entry_id",))
+
+SIDE_TABLES = (CSV_RECORDS, LEGACY_JOBS, TRANSLATIONS, GLOSSARY_TRANSLATIONS, WORD_LISTS, TAGGED_WORDS)

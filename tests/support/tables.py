@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobpanel import schemas
 
-INPUT_TABLES = (*schemas.STORED_TABLES, *schemas.SIDE_TABLES, schemas.CAPTURES)
+GIVEN_SIDE_TABLES = [table for table in schemas.SIDE_TABLES if table != schemas.GLOSSARY_TRANSLATIONS]
+INPUT_TABLES = (*schemas.STORED_TABLES, *GIVEN_SIDE_TABLES, schemas.CAPTURES)
 
 
 def arrow_table(table, rows):

@@ -1,29 +1,68 @@
 """Translating the backlog and tagging words, by held-out accuracy and on made-up words."""
 
+import re
 from datetime import date
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from jobpanel.operators.translations import translation_backlog
 from jobpanel.operators.translators import glossary_translator, service_translator
-from jobpanel.operators.word_classes import tag_words
+from jobpanel.operators.word_classes import hand_kept_lexicon, known_forms, tag_words
 from jobpanel.plans.language import extend_lexicon, translate_backlog
 from jobpanel.queries import classifieds, requirements
 from jobpanel.queries.sql import duckdb_statements
-from jobpanel.schemas import CLASSIFIED_SNAPSHOTS, TRANSLATIONS, WORD_LISTS
+from jobpanel.schemas import CLASSIFIED_SNAPSHOTS, TAGGED_WORDS, TRANSLATIONS, WORD_LISTS
 from jobpanel.sources.store import Store
 from tests.support.stops import stopped_before_record
 from tests.support.tables import entries, frame, run_duckdb, write_tables
 
+DAY = date(2017, 12, 1)
+ARABIC_LETTER = re.compile("[ء-ي]")
+
+
+def adverts_saying(*bodies):
+    key = {"postdate": DAY, "downloaddate": DAY}
+    return [key | {"uniqueadid": hash(body), "description": body} for body in bodies]
+
+
+def tags_by(spark, lexicon, words):
+    kept = hand_kept_lexicon(frame(spark, WORD_LISTS, lexicon))
+    terms = spark.createDataFrame([(word,) for word in words], "term STRING")
+    return tag_words(terms, kept, known_forms(kept, frame(spark, TAGGED_WORDS, []))).collect()
+
 
 def backlog_of(data_dir):
     return sorted(run_duckdb(data_dir, duckdb_statements()["translation_backlog"])["text"].to_pylist())
 
 
-def test_every_text_of_the_backlog_is_translated_once(spark, data_dir):
-    added = classifieds.translate_backlog(spark, data_dir).collect()
-    assert sorted(row.text for row in added) == backlog_of(data_dir)
-    assert all(row.text_en for row in added)
+def test_every_text_is_tried_once_and_no_stored_translation_keeps_an_arabic_word(spark, data_dir, tmp_path):
+    before = Store(spark, data_dir).clone(str(tmp_path))
+    attempts = translate_backlog(spark, before.root).collect()
+    assert sorted(row.text for row in attempts) == backlog_of(data_dir)
+    added = Store(spark, before.root).read_added(TRANSLATIONS, since=before).collect()
+    assert sorted(added) == sorted(row[:2] for row in attempts if row.status == "translated")
+    assert all(row.text_en and not ARABIC_LETTER.search(row.text_en) for row in added)
+
+
+def test_without_a_glossary_an_arabic_text_stays_in_the_backlog(spark, tmp_path):
+    folder = write_tables(tmp_path, classified_snapshots=adverts_saying("مطلوب سائق for Excel 2016"))
+    assert [row[2:] for row in translate_backlog(spark, folder).collect()] == [(0.5, "incomplete")]
+    assert classifieds.translation_backlog(spark, folder).count() == 1
+    assert classifieds.apply_translations(spark, folder).first().textlanguage == "AR"
+
+
+def test_the_glossary_does_not_learn_from_its_own_translations(spark, tmp_path):
+    first = [{"text": "سائق.", "text_en": "cook."}]
+    adverts = adverts_saying(*(f"سائق {number}" for number in range(5)))
+    folder = write_tables(tmp_path, classified_snapshots=adverts, translations=first)
+    assert translate_backlog(spark, folder).where("text_en LIKE 'cook _'").count() == 5
+
+    store, corrections = Store(spark, folder), [{"text": f"سائق{mark}", "text_en": f"courier{mark}"} for mark in "!?"]
+    store.append(TRANSLATIONS, frame(spark, TRANSLATIONS, corrections))
+    store.append(CLASSIFIED_SNAPSHOTS, frame(spark, CLASSIFIED_SNAPSHOTS, adverts_saying("سائق 9")))
+    store.commit()
+    assert [row.text_en for row in translate_backlog(spark, folder).collect()] == ["courier 9"]
 
 
 def test_the_glossary_translates_held_out_texts(spark, sample_dir):
@@ -51,14 +90,14 @@ def test_the_glossary_keeps_layout_digits_and_unknown_words(spark):
 
 def test_a_stopped_translation_resumes_and_failed_texts_stay_in_the_backlog(spark, awkward_dir, tmp_path):
     before = Store(spark, awkward_dir).clone(str(tmp_path))
-    shout = service_translator(lambda texts: [None if "7" in text else text.upper() for text in texts], batch_size=7)
+    escape = service_translator(lambda texts: [None if "7" in text else ascii(text) for text in texts], batch_size=7)
     with stopped_before_record("_commits", skip=1):
-        translate_backlog(spark, before.root, waves=3, translator=shout)
-    resumed = translate_backlog(spark, before.root, translator=shout).count()
+        translate_backlog(spark, before.root, waves=3, translator=escape)
+    resumed = translate_backlog(spark, before.root, translator=escape).where("status != 'failed'").count()
 
     store, backlog = Store(spark, before.root), backlog_of(awkward_dir)
     added = sorted(store.read_added(TRANSLATIONS, since=before).collect())
-    assert added == [(text, text.upper()) for text in backlog if "7" not in text]
+    assert added == [(text, ascii(text)) for text in backlog if "7" not in text]
     assert 0 < resumed < len(added)
     left = translation_backlog(store.read(CLASSIFIED_SNAPSHOTS), store.read(TRANSLATIONS))
     assert sorted(row.text for row in left.collect()) == [text for text in backlog if "7" in text]
@@ -83,29 +122,50 @@ def test_held_out_words_are_tagged_by_their_endings(spark):
     }
     lexicon = [("pos", word, label) for label, words in classes.items() for word in words.split()]
     held_out = {word: label for _, word, label in lexicon[3::4]}
-    known = frame(spark, WORD_LISTS, entries(*(entry for entry in lexicon if entry[1] not in held_out)))
-    tagged = tag_words(spark.createDataFrame([(word,) for word in held_out], "term STRING"), known).collect()
+    tagged = tags_by(spark, entries(*(entry for entry in lexicon if entry[1] not in held_out)), held_out)
     assert sum(row.word_class == held_out[row.term] for row in tagged) >= 0.9 * len(held_out)
 
 
 def test_the_strongest_evidence_decides(spark):
     lexicon = entries(("pos", "plan", "NN"), ("pos", "plan", "VB"), *(("pos", f"{stem}ly", "RB") for stem in "abc"))
-    words = spark.createDataFrame([("plan",), ("Plan,",), ("newly!",), ("😀😀😀😀",)], "term STRING")
-    assert sorted(tag_words(words, frame(spark, WORD_LISTS, lexicon)).collect()) == [
+    assert sorted(tags_by(spark, lexicon, ["plan", "Plan,", "newly!", "zinc", "😀😀😀😀"])) == [
         ("Plan,", "NN", True, "form"),
         ("newly!", "RB", False, "ending"),
         ("plan", "NN", True, "lexicon"),
-        ("😀😀😀😀", "NN", True, "default"),
+        ("zinc", "NN", True, "default"),
+        ("😀😀😀😀", "SYM", False, "symbol"),
     ]
 
 
+def test_the_tagger_reports_a_held_out_score_well_above_the_commonest_class(spark, sample_dir):
+    row = requirements.tag_vocabulary(spark, sample_dir).first()
+    assert row.model_accuracy > row.baseline_accuracy + 0.2
+
+
+def kitchen(folder, class_of):
+    """One advert, and a dictionary of made-up words whose classes ``class_of`` picks from their stem and ending."""
+    advert = {"uniqueid": 1, "postdate": DAY, "downloaddate": DAY, "jobtitle": "Cook", "requirements": ["team pastry"]}
+    words = enumerate(product(map("".join, product("bcdfg", "aeiou")), ["try", "ly"]))
+    dictionary = [{"entry_id": n, "term": stem + end, "label": class_of(stem, end)} for n, (stem, end) in words]
+    lexicon = entries(("pos", "team", "NN"))
+    return write_tables(folder, board_snapshots=[advert], word_lists=lexicon, tagged_words=dictionary)
+
+
 def test_an_extended_lexicon_gives_new_keywords_and_is_not_extended_twice(spark, tmp_path):
-    day = date(2017, 12, 1)
-    advert = {"uniqueid": 1, "postdate": day, "downloaddate": day, "jobtitle": "Cook", "requirements": ["team pastry"]}
-    folder = write_tables(tmp_path, board_snapshots=[advert], word_lists=entries(("pos", "team", "NN")))
+    folder = kitchen(tmp_path, lambda stem, ending: "NN" if ending == "try" else "RB")
     assert requirements.advert_keywords(spark, folder).first().nouns == ["team"]
     for _ in range(2):
-        extend_lexicon(spark, folder)
+        assert extend_lexicon(spark, folder).where("term = 'pastry'").first().evidence == "ending"
     assert requirements.advert_keywords(spark, folder).first().nouns == ["team", "pastry"]
-    lexicon = Store(spark, folder).read(WORD_LISTS)
-    assert sorted(lexicon.collect()) == [(0, "pos", "team", "NN"), (1, "pos", "pastry", "NN")]
+    assert sorted(Store(spark, folder).read(WORD_LISTS).collect()) == [
+        (0, "pos", "team", "NN"),
+        (1, "pos", "pastry", "NN"),
+        (2, "derived", "pastry", "NN"),
+    ]
+
+
+def test_guesses_are_not_stored_unless_they_beat_the_commonest_class(spark, tmp_path):
+    folder = kitchen(tmp_path, lambda stem, ending: "JJ" if stem[0] == "b" else "NN")
+    guess = extend_lexicon(spark, folder).where("term = 'pastry'").first()
+    assert not guess.trusted and guess.model_accuracy <= guess.baseline_accuracy
+    assert Store(spark, folder).read(WORD_LISTS).count() == 1
