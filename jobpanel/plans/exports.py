@@ -118,17 +118,16 @@ def _read_parts(parts: Output) -> DataFrame:
 
 
 def export_advert_details(
-    spark: SparkSession, store_dir: str, output_dir: str, resume: bool = False, waves: int = 1
+    spark: SparkSession, store_dir: str, output_dir: str, resume: bool = False, waves: int = 3
 ) -> None:
     """Write the 14-column extract of all observations, in ``waves`` parts of whole subregions.
 
     A fresh run replaces the earlier extract once all its parts are written. With ``resume``, the extract that
     was begun last gets the subregions that it still lacks.
     """
-    store = Store(spark, store_dir)
-    pending = _with_place(advert_details(store.read(CLASSIFIED_SNAPSHOTS), store.read(CLASSIFIED_INDEX)))
-    with Output(spark, f"{output_dir}/advert_details").new_edition(resume=resume) as edition:
-        parts = Output(spark, edition)
+    with Output(spark, f"{output_dir}/advert_details").resumable_edition(resume) as edition:
+        store, parts = Store(spark, store_dir), Output(spark, edition)
+        pending = _with_place(advert_details(store.read(CLASSIFIED_SNAPSHOTS), store.read(CLASSIFIED_INDEX)))
         if parts.exists():
             written = _with_place(_read_parts(parts)).select("place").distinct()
             pending = lookup_join(pending, written, ["place"], spread_by=["id"], how="left_anti")

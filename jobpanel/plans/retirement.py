@@ -42,17 +42,18 @@ def archive_export(spark: SparkSession, run_date: date, output_dir: str) -> Outp
 def roll_over_archive(store: Store, run_date: date, output_dir: str) -> None:
     """On a month's first day, export the archive, count the export, and only then empty the archive.
 
-    A day rolls over once, so a finished export is never followed by an emptier one.
+    An export that the day has already is only ever added to, and its keys keep their rows.
     """
-    step = f"rollover {run_date}"
-    if run_date.day != 1 or step in store.finished:
+    if run_date.day != 1:
         return
-    archive = with_joined_lists(store.read(BOARD_ARCHIVE))
-    with archive_export(store.spark, run_date, output_dir).new_edition() as edition:
-        write_csv(archive, f"{edition}/csv")
-        exported = require_same_count(archive, read_csv(store.spark, f"{edition}/csv", archive.schema), step)
+    export, rows = archive_export(store.spark, run_date, output_dir), with_joined_lists(store.read(BOARD_ARCHIVE))
+    if export.exists():
+        earlier = export.read_csv(rows.schema)
+        rows = earlier.unionByName(rows.join(earlier, list(BOARD_ARCHIVE.key), "left_anti"))
+    with export.new_edition() as edition:
+        write_csv(rows, f"{edition}/csv")
+        require_same_count(rows, read_csv(store.spark, f"{edition}/csv", rows.schema), f"rollover {run_date}")
     store.clear(BOARD_ARCHIVE)
-    store.finished[step] = exported
 
 
 def run_rollover(spark: SparkSession, run_date: date, store_dir: str, output_dir: str) -> None:

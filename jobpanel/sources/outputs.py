@@ -19,7 +19,7 @@ from jobpanel.execution import concurrently, write_and_read
 from jobpanel.sources.csv_files import read_csv, write_csv
 from jobpanel.sources.folders import Folder
 
-_FINISHED = "_finished.json"
+_BEGUN, _FINISHED = "_begun.json", "_finished.json"
 
 
 class Output:
@@ -54,18 +54,29 @@ class Output:
         """The note that an edition was finished with."""
         return Folder(self.spark, edition).read_record(_FINISHED)
 
+    def _next_number(self) -> str:
+        return f"{max(map(int, self._numbers()), default=0) + 1:06d}"
+
+    @contextmanager
+    def new_edition(self, note: dict | None = None) -> Iterator[str]:
+        """Give the path to write an edition to. It is finished when the block ends without an error."""
+        edition = self._folder / self._next_number()
+        yield edition.path
+        edition.create_record(_FINISHED, note or {})
+
     @contextmanager
-    def new_edition(self, note: dict | None = None, resume: bool = False) -> Iterator[str]:
-        """Give the path to write an edition to. It is finished when the block ends without an error.
+    def resumable_edition(self, resume: bool) -> Iterator[str]:
+        """Like ``new_edition``; with ``resume``, go on with the edition that was begun last, if there is one.
 
-        With ``resume``, go on with the edition that was begun last, if there is one.
+        A fresh edition is put on record at once, so that a resume never mistakes an older one for it.
         """
-        numbers = self._numbers()
-        last = int(numbers[-1]) if numbers else 0
-        number = numbers[-1] if resume and numbers else f"{last + 1:06d}"
-        yield f"{self._folder.path}/{number}"
-        if not (resume and self._is_finished(number)):
-            (self._folder / number).create_record(_FINISHED, note or {})
+        begun = self._numbers()
+        edition = self._folder / (begun[-1] if resume and begun else self._next_number())
+        if _BEGUN not in edition:
+            edition.create_record(_BEGUN, {})
+        yield edition.path
+        if _FINISHED not in edition:
+            edition.create_record(_FINISHED, {})
 
     def write_table(self, rows: DataFrame, csv: bool = False) -> DataFrame:
         """Publish ``rows`` as Parquet, and with ``csv`` also as CSV. Return them as read back.

@@ -6,22 +6,25 @@ import random
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobpanel import schemas
 from jobpanel.errors import InvalidTable
 from jobpanel.operators.word_lists import category_mappings
-from jobpanel.plans import exports, imports
+from jobpanel.plans import analyses, exports, imports
+from jobpanel.queries.classifieds import classifieds_sector_summary, enrich_snapshots
 from jobpanel.queries.files import csv_file_audit, export_ad_details
-from jobpanel.sources.csv_files import LINE_ORDER, read_csv, write_csv
+from jobpanel.sources.csv_files import LINE_ORDER, read_csv, write_csv, write_wide_csv
 from jobpanel.sources.csv_imports import BOARD_ARCHIVE_FILES, REGION_SNAPSHOT_FILES, CsvImport
 from jobpanel.sources.legacy import typed_legacy_jobs
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
 from jobpanel.sources.word_lists import read_mapping_csv
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.stops import stopped_before_record
+from tests.support.stops import Stop, stopped_before_record
 from tests.support.tables import entries, frame, read_rows, write_tables
 
 DAY = date(2017, 8, 31)
@@ -45,6 +48,18 @@ def test_any_text_survives_a_trip_through_a_csv_file(spark, tmp_path):
     assert_same_rows(by_another_reader, rows)
 
 
+@pytest.mark.parametrize("n_rows", [0, 3000])
+def test_any_text_survives_in_a_wide_file(spark, tmp_path, n_rows):
+    texts = random_texts(n_rows)
+    rows = [{"text": left, "text_en": right} for left, right in zip(texts, [None, *texts])]
+    narrow = frame(spark, schemas.TRANSLATIONS, rows).repartition(3)
+    write_wide_csv(narrow, f"{tmp_path}/csv", narrow.columns, ["one", "two"], F.lit([1, 2]))
+    wide = read_csv(spark, f"{tmp_path}/csv", "text STRING, text_en STRING, one INT, two INT")
+    assert_same_rows(wide, [row | {"one": 1, "two": 2} for row in rows])
+    headers = {path.read_text().partition("\n")[0] for path in Path(tmp_path, "csv").glob("part-*")}
+    assert headers == {"text,text_en,one,two"}
+
+
 def test_any_text_survives_as_a_field_of_a_raw_record(spark):
     texts, records = random_texts(6000), []
     for record_id, text in enumerate(texts):
@@ -169,3 +184,28 @@ def test_a_stopped_extract_is_resumed_to_the_same_rows(spark, awkward_dir, empty
 
     exports.export_advert_details(spark, empty_dir, output_dir)
     assert exports.read_advert_details(spark, output_dir).isEmpty()
+
+
+def test_a_fresh_extract_that_stops_before_its_first_file_is_the_one_resumed(spark, awkward_dir, tmp_path):
+    tables = {name: read_rows(awkward_dir, name) for name in ("classified_index", "classified_snapshots")}
+    fewer = write_tables(tmp_path / "fewer", **tables | {"classified_snapshots": tables["classified_snapshots"][:20]})
+    exports.export_advert_details(spark, fewer, str(tmp_path))
+    with mock.patch.object(exports, "in_waves", side_effect=Stop), pytest.raises(Stop):
+        exports.export_advert_details(spark, awkward_dir, str(tmp_path))
+    exports.export_advert_details(spark, awkward_dir, str(tmp_path), resume=True)
+    assert_same_rows(exports.read_advert_details(spark, str(tmp_path)), export_ad_details(spark, awkward_dir))
+
+
+def test_archived_observations_are_summarised_with_their_own_listing(spark, awkward_dir, empty_dir, tmp_path):
+    enriched = enrich_snapshots(spark, awkward_dir)
+    assert_same_rows(analyses.publish_classified_history(spark, awkward_dir, str(tmp_path)).drop("source"), enriched)
+
+    write_csv(enriched, f"{tmp_path}/archive")
+    history = analyses.publish_classified_history(spark, empty_dir, str(tmp_path), [f"{tmp_path}/archive"])
+    assert_same_rows(history, enriched.replace("", None).withColumn("source", F.lit("file")))
+    summary = Output(spark, f"{tmp_path}/sector_history_summary").read_table()
+    assert_same_rows(summary, classifieds_sector_summary(spark, awkward_dir).where("jobsector != ''"))
+
+    write_csv(enriched.withColumnRenamed("jobsector", "other"), f"{tmp_path}/foreign")
+    with pytest.raises(Exception, match="header does not conform"):
+        analyses.publish_classified_history(spark, empty_dir, str(tmp_path), [f"{tmp_path}/foreign"])
