@@ -68,8 +68,11 @@ def distinct_counts(rows: DataFrame, table: Table, measures: Mapping[str, Sequen
     return counted.select(F.lit(table.name).alias("table_name"), F.inline_outer("counts"))
 
 
-def classifieds_census(region_counts: DataFrame, sector_counts: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The closing report of a classifieds run: distinct dates, sectors, subregions, segments and adverts."""
+def classifieds_census(region_counts: DataFrame, sector_counts: DataFrame, adverts: DataFrame) -> DataFrame:
+    """The closing report of a classifieds run: distinct dates, sectors, subregions, segments and adverts.
+
+    ``adverts`` has one row for each advert id that was observed.
+    """
     segment_measures = {
         "downloaddate": ["downloaddate"],
         "sector": ["sector"],
@@ -80,7 +83,9 @@ def classifieds_census(region_counts: DataFrame, sector_counts: DataFrame, snaps
         [
             distinct_counts(region_counts, REGION_COUNTS, {"downloaddate": ["downloaddate"]}),
             distinct_counts(sector_counts, SECTOR_COUNTS, segment_measures),
-            distinct_counts(snapshots, CLASSIFIED_SNAPSHOTS, {"uniqueadid": ["uniqueadid"]}),
+            adverts.selectExpr(
+                f"'{CLASSIFIED_SNAPSHOTS.name}' AS table_name", "'uniqueadid' AS measure", "count(*) AS n_distinct"
+            ),
         ]
     )
 

@@ -42,16 +42,28 @@ def remaining_segments(segments: DataFrame, offset: int, limit: int | None = Non
     return slice_rows(segments, [*SEGMENT, "freg", "fsubreg", "urlregsector"], offset, limit)
 
 
+def advert_digest(snapshots: DataFrame, *measures: Column) -> DataFrame:
+    """One row per advert that stands in for all its observations in ``with_high_water`` and ``classified_revisits``."""
+    closed = F.when(F.bool_or(F.col("adstatus") == "CLOSED"), "CLOSED")
+    return snapshots.groupBy("uniqueadid").agg(
+        F.max("downloaddate").alias("downloaddate"),
+        F.min("postdate").alias("postdate"),
+        closed.alias("adstatus"),
+        *measures,
+    )
+
+
 def with_high_water(
     segments: DataFrame, index: DataFrame, snapshots: DataFrame, run_date: date, default_days: int = 30
 ) -> DataFrame:
     """Add to each segment the date back to which its listing must be read again.
 
-    That is the last day on which any of its adverts was observed, or else ``default_days`` ago.
+    That is the last day on which any of its adverts was observed, or else ``default_days`` ago. Only the adverts of
+    these segments are looked up.
     """
-    seen = snapshots.groupBy("uniqueadid").agg(F.max("downloaddate").alias("last_seen"))
-    listed = index.withColumnRenamed("jobsector", "sector").join(seen, "uniqueadid")
-    latest = listed.groupBy(*SEGMENT).agg(F.max("last_seen").alias("last_seen"))
+    listed = index.withColumnRenamed("jobsector", "sector").join(segments.select(*SEGMENT), SEGMENT, "left_semi")
+    seen = listed.join(snapshots.select("uniqueadid", "downloaddate"), "uniqueadid")
+    latest = seen.groupBy(*SEGMENT).agg(F.max("downloaddate").alias("last_seen"))
     default = F.lit(run_date - timedelta(days=default_days))
     return (
         segments.join(latest, SEGMENT, "left")
@@ -85,9 +97,9 @@ def classified_revisits(
     An id has ended once it was observed closed, or observed under a post date ``lifetime_days`` or more ago.
     """
     expired = F.col("postdate") <= run_date - timedelta(days=lifetime_days)
-    ended = snapshots.where((F.col("adstatus") == "CLOSED") | expired).select("uniqueadid").distinct()
-    due = index.where(_posted_whole_weeks_ago(run_date, visits)).join(ended, "uniqueadid", "left_anti")
-    return due.select(
+    due = index.where(_posted_whole_weeks_ago(run_date, visits))
+    ended = snapshots.where((F.col("adstatus") == "CLOSED") | expired).join(due, "uniqueadid", "left_semi")
+    return due.join(ended.select("uniqueadid"), "uniqueadid", "left_anti").select(
         "uniqueadid",
         "postdate",
         age_in_days("postdate", run_date).alias("age_days"),

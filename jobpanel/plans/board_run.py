@@ -1,18 +1,27 @@
 """The daily board run, and its replay over missed days."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobpanel.execution import small_frame
-from jobpanel.functions.dates import start_of_day
-from jobpanel.operators.profiles import stacked
+from jobpanel.execution import concurrently, materialize, small_frame
+from jobpanel.operators.upkeep import retiring_ids, rows_to_archive, without_adverts
 from jobpanel.operators.work_lists import board_high_water, board_revisits
 from jobpanel.plans import loading
-from jobpanel.plans.retirement import archive_adverts, purge_adverts, roll_over_archive
-from jobpanel.schemas import BIGINT, BOARD_ARCHIVE, BOARD_INDEX, BOARD_TABLES, DATE, TEXT, schema_of
-from jobpanel.sources.captures import read_captures
+from jobpanel.plans.retirement import roll_over_archive
+from jobpanel.schemas import (
+    BIGINT,
+    BOARD_ARCHIVE,
+    BOARD_INDEX,
+    BOARD_SNAPSHOTS,
+    BOARD_TABLES,
+    DATE,
+    TEXT,
+    Table,
+    schema_of,
+)
+from jobpanel.sources.captures import Inbox
 from jobpanel.sources.outputs import publish_tables
 from jobpanel.sources.store import Store
 
@@ -23,56 +32,56 @@ REPORT_SCHEMA = schema_of(
 )
 
 
-def _report(**stages: Store) -> DataFrame:
-    """What happened to each table, from its sizes ``before`` the run, when ``fullest``, and ``after`` it."""
-    rows = [
-        store.read(table).selectExpr(f"'{table.name}' AS table_name", f"'{stage}' AS stage")
-        for stage, store in stages.items()
-        for table in BOARD_TABLES
-    ]
-    counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
-    sizes = stacked(rows).groupBy("table_name").agg(*counts)
-    return sizes.selectExpr(
-        "table_name",
-        "before AS rows_before",
-        "fullest - before AS rows_added",
-        "fullest - after AS rows_removed",
-        "after AS rows_after",
-    )
-
-
-def _run_day(store: Store, captures: DataFrame, run_date: date, output_dir: str) -> dict[str, list[int]]:
-    """Make one day's changes without committing them, and return each table's figures."""
-    before = store.snapshot()
-    rejects = loading.load_captures(store, captures, FEEDS)
-    archive_adverts(store, run_date)
-    fullest = store.snapshot()
-    purge_adverts(store, store.read(BOARD_ARCHIVE))
-    roll_over_archive(store, run_date, output_dir)
-    outputs = {
-        "high_water": board_high_water(store.read(BOARD_INDEX), run_date),
-        "adverts_due": board_revisits(store.read(BOARD_INDEX), run_date),
-        "rejects": rejects.union(loading.unknown_captures(captures)),
-        "report": _report(before=before, fullest=fullest, after=store),
-    }
-    report = publish_tables(store.spark, f"{output_dir}/board/{run_date}", outputs)["report"]
-    return {table_name: figures for table_name, *figures in report.collect()}
-
-
-def _captures_of(captures: DataFrame, run_date: date, first_date: date, last_date: date) -> DataFrame:
-    if run_date > first_date:
-        captures = captures.where(F.col("fetched_at") >= start_of_day(run_date))
-    if run_date < last_date:
-        captures = captures.where(F.col("fetched_at") < start_of_day(run_date + timedelta(days=1)))
-    return captures
+def _figures(before: int, added: int, after: int) -> list[int]:
+    return [before, added, before + added - after, after]
+
+
+def fold_board_day(
+    store: Store, inbox: Inbox, run_date: date, output_dir: str, fetched_before: date | None = None
+) -> dict[str, list[int]]:
+    """Make a day's changes without committing them, unless the day is finished. Each table is written once.
+
+    Returns, per table, its rows before, those added, those removed, and its rows after.
+    """
+    step = f"board run {run_date}"
+    if step in store.finished:
+        return store.finished[step]
+    stored, loaded = {table: store.read(table) for table in BOARD_TABLES}, {}
+    captures = inbox.take("board", fetched_before)
+    rejects = loading.load_captures(store, captures, FEEDS, lambda table, new: loaded.update({table: materialize(new)}))
+    rejects = rejects.union(loading.unknown_captures(inbox))
+    live = stored[BOARD_SNAPSHOTS].union(loaded[BOARD_SNAPSHOTS])
+    retiring = retiring_ids(live, run_date)
+    retired = stored[BOARD_ARCHIVE].select("uniqueid").union(retiring)
+    publish = partial(publish_tables, store.spark, f"{output_dir}/board/{run_date}")
+
+    def purge(table: Table) -> list[int]:
+        store.replace(table, without_adverts(stored[table].union(loaded[table]), retired))
+        if table == BOARD_INDEX:
+            index = store.read(table)
+            publish({"high_water": board_high_water(index, run_date), "adverts_due": board_revisits(index, run_date)})
+        return _figures(stored[table].count(), loaded[table].count(), store.read(table).count())
+
+    def archive() -> list[int]:
+        before = store.snapshot()
+        store.append(BOARD_ARCHIVE, rows_to_archive(live, stored[BOARD_ARCHIVE], retiring))
+        added = store.read_added(BOARD_ARCHIVE, since=before)
+        roll_over_archive(store, run_date, output_dir)
+        sizes = [rows.count for rows in (stored[BOARD_ARCHIVE], added, store.read(BOARD_ARCHIVE))]
+        return _figures(*concurrently(store.spark, sizes))
+
+    changes = [partial(purge, BOARD_INDEX), partial(purge, BOARD_SNAPSHOTS), archive]
+    *figures, _ = concurrently(store.spark, [*changes, partial(publish, {"rejects": rejects})])
+    store.finished[step] = {table.name: line for table, line in zip(BOARD_TABLES, figures)}
+    return store.finished[step]
 
 
 def run_board_day(spark: SparkSession, run_date: date, store_dir: str, captures_dir: str, output_dir: str) -> DataFrame:
     """Load captured pages, archive ended adverts, purge them, and on a month's first day roll the archive over.
 
     Returns what that did to each of the three tables. The high-water date, the adverts due and the rejects are
-    published under ``<output_dir>/board/<run_date>``. All tables change together and last. A finished day is
-    never run twice, as that would bring purged adverts back; later captures belong to the next run.
+    published under ``<output_dir>/board/<run_date>``. All tables change together and last. A run takes only
+    the captures that no earlier one took, and a finished day is not run twice; later captures belong to the next.
     """
     return backfill_board(spark, run_date, run_date, store_dir, captures_dir, output_dir).drop("run_date")
 
@@ -89,15 +98,11 @@ def backfill_board(
         raise ValueError(f"The range of run dates ends on {last_date}, before it begins on {first_date}.")
     store = Store(spark, store_dir)
     store.check(*BOARD_TABLES)
-    captures = read_captures(spark, captures_dir)
-    report = []
+    inbox, report = Inbox(store, captures_dir), []
     for offset in range((last_date - first_date).days + 1):
         run_date = first_date + timedelta(days=offset)
-        step = f"board run {run_date}"
-        if step not in store.finished:
-            of_day = _captures_of(captures, run_date, first_date, last_date)
-            store.finished[step] = _run_day(store, of_day, run_date, output_dir)
-            store.commit()
-        figures = store.finished[step]
-        report += [(run_date, table.name, *figures.get(table.name, (0, 0, 0, 0))) for table in BOARD_TABLES]
+        next_day = run_date + timedelta(days=1) if run_date < last_date else None
+        figures = fold_board_day(store, inbox, run_date, output_dir, fetched_before=next_day)
+        store.commit()
+        report += [(run_date, table.name, *figures[table.name]) for table in BOARD_TABLES]
     return small_frame(spark, report, REPORT_SCHEMA)

@@ -1,9 +1,12 @@
 """The daily classifieds run."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobpanel.execution import concurrently, materialize
 from jobpanel.operators import work_lists
 from jobpanel.operators.profiles import classifieds_census, stacked
 from jobpanel.operators.upkeep import segment_growth
@@ -16,39 +19,60 @@ from jobpanel.schemas import (
     SECTOR_COUNTS,
     Table,
 )
-from jobpanel.sources.captures import read_captures
-from jobpanel.sources.outputs import publish_tables
+from jobpanel.sources.captures import Inbox
+from jobpanel.sources.outputs import Output, publish_tables
 from jobpanel.sources.store import Store
 
 FEEDS = (loading.REGION_FEED, loading.SECTOR_FEED, loading.CLASSIFIED_INDEX_FEED, loading.CLASSIFIED_ADVERT_FEED)
 
 
-def _table_report(table: Table, before: Store, after: Store) -> DataFrame:
-    day = f"{table.date_column} AS day"
+def _rows_by_age(table: Table, before: Store, after: Store) -> DataFrame:
+    """The table's rows, each with a 1 in either ``rows_before`` or ``rows_added``."""
     old, new = before.read(table), after.read_added(table, since=before)
-    rows = old.selectExpr(day, "false AS is_new").union(new.selectExpr(day, "true"))
+    return old.selectExpr("*", "1L AS rows_before", "0L AS rows_added").union(new.selectExpr("*", "0L", "1L"))
+
+
+def _table_report(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
-        "count_if(NOT is_new) AS rows_before",
-        "count_if(is_new) AS rows_added",
-        "count(*) AS rows_after",
-        "max(day) AS latest_date",
+        "zeroifnull(sum(rows_before)) AS rows_before",
+        "zeroifnull(sum(rows_added)) AS rows_added",
+        "zeroifnull(sum(rows_before + rows_added)) AS rows_after",
+        f"max({table.date_column}) AS latest_date",
     )
 
 
-def _outputs(before: Store, after: Store, run_date: date) -> dict[str, DataFrame]:
-    region_counts, sector_counts = after.read(REGION_COUNTS), after.read(SECTOR_COUNTS)
-    index, snapshots = after.read(CLASSIFIED_INDEX), after.read(CLASSIFIED_SNAPSHOTS)
-    changed = work_lists.changed_segments(sector_counts)
-    new_adverts = after.read_added(CLASSIFIED_INDEX, since=before)
+def _outputs_of_observations(tables: dict[Table, DataFrame], run_date: date) -> dict[str, DataFrame]:
+    """The outputs that depend on the observations, the largest table, which is read once for them all."""
+    counts = (F.sum(name).alias(name) for name in ("rows_before", "rows_added"))
+    snapshots, index = tables[CLASSIFIED_SNAPSHOTS], tables[CLASSIFIED_INDEX]
+    steps = [work_lists.advert_digest(snapshots, *counts), work_lists.changed_segments(tables[SECTOR_COUNTS])]
+    adverts, changed = concurrently(index.sparkSession, [partial(materialize, rows) for rows in steps])
+    counted = tables | {CLASSIFIED_SNAPSHOTS: adverts}
     return {
-        "recent_subregions": work_lists.recent_subregions(region_counts, run_date),
-        "changed_segments": work_lists.with_high_water(changed, index, snapshots, run_date),
-        "adverts_due": work_lists.classified_revisits(index, snapshots, run_date),
-        "distinct_counts": classifieds_census(region_counts, sector_counts, snapshots),
-        "segment_growth": segment_growth(before.read(CLASSIFIED_INDEX), new_adverts),
-        "report": stacked([_table_report(table, before, after) for table in CLASSIFIED_TABLES]),
+        "changed_segments": work_lists.with_high_water(changed, index, adverts, run_date),
+        "adverts_due": work_lists.classified_revisits(index, adverts, run_date),
+        "distinct_counts": classifieds_census(tables[REGION_COUNTS], tables[SECTOR_COUNTS], adverts),
+        "report": stacked([_table_report(table, rows) for table, rows in counted.items()]),
+    }
+
+
+def fold_classifieds_day(store: Store, inbox: Inbox, run_date: date, output_dir: str) -> DataFrame:
+    """Make a day's changes and publish its outputs, without committing. Returns the report."""
+    folder, before = f"{output_dir}/classifieds/{run_date}", store.snapshot()
+    earlier, handled = Output(store.spark, f"{folder}/rejects"), inbox.handled("classifieds")
+    rejects = loading.load_captures(store, inbox.take("classifieds"), FEEDS).union(loading.unknown_captures(inbox))
+    if earlier.exists():
+        rejects = rejects.union(earlier.read_table().where(handled))
+    tables = {table: _rows_by_age(table, before, store) for table in CLASSIFIED_TABLES}
+    others = {
+        "recent_subregions": work_lists.recent_subregions(tables[REGION_COUNTS], run_date),
+        "segment_growth": segment_growth(before.read(CLASSIFIED_INDEX), store.read_added(CLASSIFIED_INDEX, before)),
+        "rejects": rejects,
     }
+    publish = partial(publish_tables, store.spark, folder)
+    steps = [lambda: publish(_outputs_of_observations(tables, run_date)), lambda: publish(others)]
+    return concurrently(store.spark, steps)[0]["report"]
 
 
 def run_classifieds_day(
@@ -57,15 +81,11 @@ def run_classifieds_day(
     """Fold captured pages into the four classifieds tables, and return what that did to each table.
 
     The next work lists, the rejects and the closing counts are published under
-    ``<output_dir>/classifieds/<run_date>``. The tables change together and last, and stored rows never change,
-    so a second run over the same captures adds nothing.
+    ``<output_dir>/classifieds/<run_date>``. The tables change together and last, and stored rows never change.
+    A run takes only the captures that no earlier one took, so a second run over the same folder parses nothing.
     """
     store = Store(spark, store_dir)
     store.check(*CLASSIFIED_TABLES)
-    captures = read_captures(spark, captures_dir)
-    before = store.snapshot()
-    rejects = loading.load_captures(store, captures, FEEDS).union(loading.unknown_captures(captures))
-    outputs = _outputs(before, store, run_date) | {"rejects": rejects}
-    published = publish_tables(spark, f"{output_dir}/classifieds/{run_date}", outputs)
+    report = fold_classifieds_day(store, Inbox(store, captures_dir), run_date, output_dir)
     store.commit()
-    return published["report"]
+    return report

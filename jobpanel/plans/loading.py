@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel import schemas
-from jobpanel.execution import checkpointed, concurrently
+from jobpanel.execution import checkpointed, concurrently, spread
 from jobpanel.operators import board_pages, classified_pages
 from jobpanel.operators.captures import MISSING_KEY, OK, UNKNOWN_KIND, PageKind, read_pages
 from jobpanel.operators.profiles import stacked
 from jobpanel.operators.upkeep import new_rows
 from jobpanel.operators.validation import null_key_reason
 from jobpanel.schemas import Table
+from jobpanel.sources.captures import Inbox
 from jobpanel.sources.store import Store
 
 PAGE_KINDS = classified_pages.CLASSIFIED_KINDS + board_pages.BOARD_KINDS
@@ -45,17 +46,23 @@ BOARD_INDEX_FEED = Feed(schemas.BOARD_INDEX, board_pages.BOARD_LISTING, board_pa
 BOARD_ADVERT_FEED = Feed(schemas.BOARD_SNAPSHOTS, board_pages.BOARD_AD, board_pages.observations, tombstones=True)
 
 
-def append_new(store: Store, table: Table, batch: DataFrame, order: Sequence[str]) -> None:
-    """Add the batch's rows whose key is whole and new. Of a repeated key, the first row in ``order`` wins.
+def unstored_rows(store: Store, table: Table, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The batch's rows whose key is whole and new. Of a repeated key, the first row in ``order`` wins.
 
-    The batch is compared only with the stored keys of its own days, so a load does not slow down as the table
-    grows.
+    The batch is compared only with the stored keys of its own days, or else of its own range of ids, so a load does
+    not slow down as the table grows.
     """
-    usable, stored = batch.dropna(subset=table.key), store.read(table)
-    if table.day_folders:
-        days = usable.agg(F.collect_set(table.date_column)).first()[0]
-        stored = stored.where(F.col(table.date_column).isin(days))
-    store.append(table, new_rows(usable, stored, table.key, order))
+    usable = batch.dropna(subset=table.key)
+    if table.date_column:
+        nearby = F.col(table.date_column).isin(usable.agg(F.collect_set(table.date_column)).first()[0])
+    else:
+        nearby = F.col(table.key[0]).between(*usable.agg(F.min(table.key[0]), F.max(table.key[0])).first())
+    return new_rows(usable, store.read(table).where(nearby), table.key, order).select(*table.columns)
+
+
+def append_new(store: Store, table: Table, batch: DataFrame, order: Sequence[str]) -> None:
+    """Add the ``unstored_rows`` of a batch to its table."""
+    store.append(table, unstored_rows(store, table, batch, order))
 
 
 def _rejects(feed: Feed, pages: DataFrame, batch: DataFrame) -> DataFrame:
@@ -71,23 +78,27 @@ def _rejects(feed: Feed, pages: DataFrame, batch: DataFrame) -> DataFrame:
     return keyless.where("reason IS NOT NULL").union(unusable.selectExpr("capture_id", "kind", "outcome", "NULL"))
 
 
-def unknown_captures(captures: DataFrame) -> DataFrame:
-    """The captures that no feed takes, in the shape of rejects."""
-    unknown = captures.where(~F.col("kind").isin([kind.name for kind in PAGE_KINDS]))
+def unknown_captures(inbox: Inbox) -> DataFrame:
+    """The new captures that no feed takes, in the shape of rejects. Whichever run comes first reports them."""
+    unknown = inbox.take(UNKNOWN_KIND).where(~F.col("kind").isin([kind.name for kind in PAGE_KINDS]))
     return unknown.selectExpr("capture_id", "kind", f"'{UNKNOWN_KIND}' AS reason", "string(NULL) AS row").distinct()
 
 
-def load_captures(store: Store, captures: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def load_captures(
+    store: Store, captures: DataFrame, feeds: Sequence[Feed], add: Callable[[Table, DataFrame], None] | None = None
+) -> DataFrame:
     """Add what is new in ``captures`` to the feeds' tables, without committing, and return the rejects.
 
     Rejects are the captures that gave no row and the rows with a null in their key, each with a ``reason``.
-    Every page is parsed once and typed once.
+    Every page is parsed once and typed once. A caller that will rewrite the tables anyway can have the new rows
+    passed to ``add`` instead.
     """
-    pages = checkpointed(read_pages(captures, *(feed.kind for feed in feeds)))
+    pages = checkpointed(read_pages(spread(captures), *(feed.kind for feed in feeds)))
 
     def load(feed: Feed) -> DataFrame:
         batch = checkpointed(feed.extract(pages))
-        append_new(store, feed.table, batch, [name for name in ("capture_id", "pos") if name in batch.columns])
+        order = [name for name in ("capture_id", "pos") if name in batch.columns]
+        (add or store.append)(feed.table, unstored_rows(store, feed.table, batch, order))
         return _rejects(feed, pages, batch)
 
     return stacked(concurrently(store.spark, [partial(load, feed) for feed in feeds]))

@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobpanel.execution import scratch_path
 from jobpanel.operators import upkeep
 from jobpanel.operators.classified_pages import CLASSIFIED_LISTING, listed_adverts
-from jobpanel.plans import loading, retirement
+from jobpanel.plans import loading, retirement, storage
 from jobpanel.plans.board_run import backfill_board, run_board_day
 from jobpanel.plans.classifieds_run import run_classifieds_day
 from jobpanel.queries.defaults import RUN_DATE, captured_pages, captures_in, output_folder, working_copy
 from jobpanel.schemas import BOARD_ARCHIVE, BOARD_INDEX, BOARD_SNAPSHOTS, CLASSIFIED_INDEX, Table
-from jobpanel.sources.captures import read_captures
+from jobpanel.sources.captures import Inbox
 from jobpanel.sources.csv_files import with_joined_lists
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
@@ -49,7 +50,7 @@ def append_new_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified index after the captured listings were merged in; known keys keep their rows."""
     store = working_copy(spark, data_dir)
     before = store.snapshot()
-    captures = read_captures(spark, captures_in(data_dir))
+    captures = Inbox(store, captures_in(data_dir)).take(CLASSIFIED_INDEX.name)
     rejects = loading.load_captures(store, captures, [loading.CLASSIFIED_INDEX_FEED])
     Output(spark, f"{output_folder(spark)}/rejects").write_table(rejects)
     store.commit()
@@ -91,3 +92,9 @@ def rollover_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = with_joined_lists(store.read(BOARD_ARCHIVE)).schema
     retirement.run_rollover(spark, RUN_DATE, store.root, output_dir)
     return retirement.archive_export(spark, RUN_DATE, output_dir).read_csv(schema)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire board adverts in a new store and free the space they took; one row per table says what is left."""
+    report = storage.retire_and_reclaim(spark, RUN_DATE, scratch_path(spark, "store"), output_folder(spark), data_dir)
+    return report.drop("bytes_freed")

@@ -45,7 +45,8 @@ def store_setup_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of distinct dates, sectors, subregions, segments and classified adverts."""
-    return classifieds_census(*read_tables(spark, data_dir, REGION_COUNTS, SECTOR_COUNTS, CLASSIFIED_SNAPSHOTS))
+    *counts, snapshots = read_tables(spark, data_dir, REGION_COUNTS, SECTOR_COUNTS, CLASSIFIED_SNAPSHOTS)
+    return classifieds_census(*counts, snapshots.select("uniqueadid").distinct())
 
 
 def store_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,63 @@
-"""The folder in which the fetcher leaves its captured pages."""
+"""The folder in which the fetcher leaves its captured pages, and the record of which of them were handled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobpanel.execution import spread
+from jobpanel.functions.dates import start_of_day
 from jobpanel.operators.validation import require_schema
 from jobpanel.schemas import CAPTURES
+from jobpanel.sources.store import Store
 
 
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet files under ``path``, checked against the declared schema and ready to be parsed."""
+def _scan(spark: SparkSession, path: str) -> DataFrame:
     captures = spark.read.parquet(path)
     require_schema(captures, CAPTURES)
-    return spread(captures.selectExpr(*CAPTURES.columns))
+    return captures.selectExpr(*CAPTURES.columns)
+
+
+def read_captures(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet files under ``path``, checked against the declared schema and ready to be parsed."""
+    return spread(_scan(spark, path))
+
+
+def _covered(last_id: int, fetched_before: str | None) -> Column:
+    arrived = F.col("capture_id") <= last_id
+    if fetched_before is None:
+        return arrived
+    return arrived & (F.col("fetched_at") < start_of_day(date.fromisoformat(fetched_before)))
+
+
+class Inbox:
+    """The captures that lie under ``path`` now, each handed to a reader only once.
+
+    Ids grow with arrival, so what a reader has handled is a short list of marks: all captures up to an id, or those
+    of them that were fetched before a day. The marks are notes of the store, and so are committed together with the
+    tables. They reach the scan as filters, which skip the files of earlier days by their statistics.
+    """
+
+    def __init__(self, store: Store, path: str):
+        self._store, self._captures = store, _scan(store.spark, path)
+        self._last_id = self._captures.agg(F.max("capture_id")).first()[0]
+
+    def _marks(self, reader: str) -> list[list]:
+        return self._store.finished.get(f"captures for {reader}", [])
+
+    def handled(self, reader: str) -> Column:
+        """Whether a capture was given to ``reader`` before."""
+        condition = F.lit(False)
+        for mark in self._marks(reader):
+            condition |= _covered(*mark)
+        return condition
+
+    def take(self, reader: str, fetched_before: date | None = None) -> DataFrame:
+        """The captures that are new to ``reader``, which count as handled from the store's next commit on."""
+        if self._last_id is None:
+            return self._captures
+        mark = [self._last_id, fetched_before and fetched_before.isoformat()]
+        new = self._captures.where(_covered(*mark) & ~self.handled(reader))
+        still_needed = [old for old in self._marks(reader) if fetched_before or old[0] > self._last_id]
+        self._store.finished[f"captures for {reader}"] = [*still_needed, mark]
+        return new

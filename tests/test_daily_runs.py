@@ -8,9 +8,11 @@ import pytest
 
 from jobpanel import schemas
 from jobpanel.errors import InvalidTable, RowCountMismatch
-from jobpanel.plans import retirement
+from jobpanel.plans import loading, retirement
+from jobpanel.plans.administration import set_up_store
 from jobpanel.plans.board_run import backfill_board, run_board_day
 from jobpanel.plans.classifieds_run import run_classifieds_day
+from jobpanel.plans.daily_run import run_day
 from jobpanel.queries import runs
 from jobpanel.sources.csv_files import with_joined_lists, write_csv
 from jobpanel.sources.outputs import Output
@@ -18,7 +20,7 @@ from jobpanel.sources.store import Store
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.stops import stopped_before_record
-from tests.support.tables import arrow_table, read_rows, write_tables
+from tests.support.tables import arrow_table, read_rows, write_file, write_tables
 
 RUN_DATE = date(2018, 1, 1)
 
@@ -187,3 +189,66 @@ def test_an_export_that_came_out_short_leaves_the_archive_alone(spark, awkward_d
         retirement.run_rollover(spark, RUN_DATE, store_dir, output_dir)
     assert not retirement.archive_export(spark, RUN_DATE, output_dir).exists()
     assert_board_tables(spark, store_dir, board_tables(awkward_dir))
+
+
+def exported_keys(spark, store_dir, output_dir):
+    schema = with_joined_lists(Store(spark, store_dir).read(schemas.BOARD_ARCHIVE)).schema
+    export = retirement.archive_export(spark, RUN_DATE, output_dir).read_csv(schema)
+    return sorted(export.select(*schemas.BOARD_ARCHIVE.key).collect())
+
+
+def test_a_rollover_after_a_new_setup_keeps_the_export(spark, folders):
+    store_dir, _, output_dir = folders
+    retirement.run_rollover(spark, RUN_DATE, store_dir, output_dir)
+    keys = exported_keys(spark, store_dir, output_dir)
+    set_up_store(spark, store_dir)
+    retirement.run_rollover(spark, RUN_DATE, store_dir, output_dir)
+    assert keys and exported_keys(spark, store_dir, output_dir) == keys
+
+
+def test_the_daily_run_adds_to_the_export_of_an_earlier_rollover(spark, folders):
+    store_dir, _, output_dir = folders
+    retirement.run_rollover(spark, RUN_DATE, store_dir, output_dir)
+    keys = exported_keys(spark, store_dir, output_dir)
+    archive = run_board_day(spark, RUN_DATE, *folders).where("table_name = 'board_archive'").first()
+    assert archive.rows_removed == archive.rows_added > 0 and archive.rows_after == 0
+    all_keys = exported_keys(spark, store_dir, output_dir)
+    assert set(keys) < set(all_keys) and len(set(all_keys)) == len(all_keys)
+
+
+@pytest.fixture
+def parsed(monkeypatch):
+    """The ids of the captures that each load hands to the parser."""
+    loads, read_pages = [], loading.read_pages
+
+    def noting(captures, *kinds):
+        loads.append({row.capture_id for row in captures.select("capture_id").collect()})
+        return read_pages(captures, *kinds)
+
+    monkeypatch.setattr(loading, "read_pages", noting)
+    return loads
+
+
+def test_the_next_day_parses_no_page_and_brings_no_exported_row_back(spark, folders, parsed):
+    store_dir, _, output_dir = folders
+    with stopped_before_record("_commits"):
+        run_day(spark, RUN_DATE, *folders)
+    first = run_day(spark, RUN_DATE, *folders).collect()
+    second = run_day(spark, RUN_DATE + timedelta(days=1), *folders).collect()
+    assert [len(ids) for ids in parsed] == [500, 500, 500, 500, 0, 0]
+    assert {row.new_captures for row in first} == {500} and {row.new_captures for row in second} == {0}
+    archived = Store(spark, store_dir).read(schemas.BOARD_ARCHIVE).select(*schemas.BOARD_ARCHIVE.key).collect()
+    assert not set(archived) & set(exported_keys(spark, store_dir, output_dir))
+    assert run_day(spark, RUN_DATE, *folders).collect() == first
+
+
+def test_a_late_capture_of_a_finished_day_goes_with_the_resumed_backfill(spark, awkward_dir, folders, tmp_path, parsed):
+    captures, inbox = read_rows(awkward_dir, "captures"), f"{tmp_path}/inbox"
+    write_file(f"{inbox}/0.parquet", schemas.CAPTURES, [row for row in captures if row["capture_id"] < 250])
+    arguments = (spark, date(2017, 12, 31), RUN_DATE, folders[0], inbox, folders[2])
+    with stopped_before_record("_commits", skip=1):
+        backfill_board(*arguments)
+    write_file(f"{inbox}/1.parquet", schemas.CAPTURES, [row for row in captures if row["capture_id"] >= 250])
+    backfill_board(*arguments)
+    finished, _, resumed = parsed
+    assert finished and sorted([*finished, *resumed]) == list(range(500))
