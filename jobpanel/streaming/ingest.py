@@ -7,7 +7,6 @@ nothing. As long as captures arrive in the order of their ids, the result equals
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import spread
 from jobpanel.plans.loading import BOARD_ADVERT_FEED, CLASSIFIED_ADVERT_FEED, Feed, append_new, load_captures
 from jobpanel.schemas import CAPTURES, REJECTED_CAPTURES
 from jobpanel.sources.store import Store
@@ -15,11 +14,10 @@ from jobpanel.streaming.streams import Pace, read_stream, run_stream
 
 
 def _ingest(spark: SparkSession, feed: Feed, store_dir: str, captures_dir: str, pace: Pace) -> None:
-    def load(captures: DataFrame) -> None:
+    def load(captures: DataFrame, _number: int) -> None:
         store = Store(captures.sparkSession, store_dir)
-        if not store.has(REJECTED_CAPTURES):
-            store.clear(REJECTED_CAPTURES)
-        rejects = load_captures(store, spread(captures), [feed])
+        store.ensure(REJECTED_CAPTURES)
+        rejects = load_captures(store, captures, [feed])
         append_new(store, REJECTED_CAPTURES, rejects, order=["reason"])
         store.commit()
 

@@ -1,9 +1,10 @@
 """Result tables that are kept current as observations and captures arrive.
 
-Spark keeps the running figures in its checkpointed state. Each batch publishes values and not increments, so
-publishing a batch again after a stop does no harm.
+Each batch publishes values and not increments, and a batch that comes again after a stop changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,25 +13,45 @@ from jobpanel.functions.dates import local_date, local_time, week_start
 from jobpanel.operators.advert_life import advert_state
 from jobpanel.operators.captures import fetch_failed
 from jobpanel.operators.classifieds import sector_vacancies, with_vacancy_features
-from jobpanel.operators.skew import without_nearby_copies
 from jobpanel.schemas import CAPTURES, CLASSIFIED_INDEX, CLASSIFIED_SNAPSHOTS
 from jobpanel.sources.outputs import Output
-from jobpanel.sources.store import Store
 from jobpanel.streaming.streams import Pace, follow_table, read_stream, run_stream
 from jobpanel.streaming.upserts import UpsertTable
 
+_WEEK_AND_SECTOR = ("week_start", "jobsector")
+
 
-def weekly_sector_demand(snapshots: DataFrame, index: DataFrame) -> DataFrame:
-    """Per week of observation and sector: vacancies, how many are full-time or want a degree, and mean pay."""
-    vacancies = sector_vacancies(with_vacancy_features(snapshots), index)
+def weekly_sector_totals(snapshots: DataFrame, index: DataFrame) -> DataFrame:
+    """Sums per week of observation and sector. Only the index rows of the observations' post dates are read."""
+    listed = index.where(F.col("postdate").isin(snapshots.agg(F.collect_set("postdate")).first()[0]))
+    vacancies = sector_vacancies(with_vacancy_features(snapshots), listed)
     return vacancies.groupBy(week_start("downloaddate").alias("week_start"), "jobsector").agg(
         F.count("*").alias("n_obs"),
         F.sum("fulltime").alias("n_fulltime"),
         F.sum("bachelor_degree").alias("n_degree"),
-        F.avg("compensation").alias("mean_pay"),
+        F.count("comp").alias("n_paid"),
+        F.sum("comp").alias("total_pay"),
     )
 
 
+def _sector_demand(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in totals.columns if name not in _WEEK_AND_SECTOR)
+    return totals.groupBy(*_WEEK_AND_SECTOR).agg(*sums).withColumn("mean_pay", F.try_divide("total_pay", "n_paid"))
+
+
+def _add_to_sector_demand(output: Output, index: DataFrame, stream: str, batch: DataFrame, number: int) -> None:
+    """Publish the figures so far plus those of a batch. An edition notes its last batch, so none is added twice."""
+    last = output.note(output.latest()) if output.exists() else {}
+    continues = last.get("stream") == stream and number > 0
+    if continues and last["batch"] >= number:
+        return
+    totals = weekly_sector_totals(batch, index)
+    if continues:
+        totals = totals.union(output.read_table().select(*totals.columns))
+    with output.new_edition({"stream": stream, "batch": number}) as edition:
+        _sector_demand(totals).write.parquet(f"{edition}/parquet")
+
+
 def fetch_health(captures: DataFrame) -> DataFrame:
     """Captures and failures per local hour and kind of page. Copies of a capture count once."""
     fetches = captures.select(
@@ -41,43 +62,42 @@ def fetch_health(captures: DataFrame) -> DataFrame:
         fetch_failed().alias("failed"),
     )
     return (
-        without_nearby_copies(fetches)
-        .dropDuplicates(["capture_id"])
+        fetches.dropDuplicates(["capture_id"])
         .groupBy("fetch_date", "fetch_hour", "kind")
         .agg(F.count("*").alias("n_captures"), F.count_if("failed").alias("n_failed"))
         .withColumn("failure_rate", F.try_divide("n_failed", "n_captures"))
     )
 
 
-def _keep_current(figures: DataFrame, path: str, checkpoint: str, pace: Pace) -> DataFrame:
-    """Publish a small aggregate whole after each batch, and return it once the stream is drained."""
-    spark = figures.sparkSession
-    output = Output(spark, path)
-    run_stream(figures, output.write_table, f"{path}/{checkpoint}", pace, mode="complete")
-    return output.read_table() if output.exists() else small_frame(spark, [], figures.schema)
-
-
 def track_sector_demand(spark: SparkSession, store_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep ``sector_demand`` current from the classified observations that are added to the store.
 
-    Sectors come from the store's index as it is when the job starts.
+    Per week and sector, it has the vacancies, how many are full-time or want a degree, and their mean pay. Sectors
+    come from the store's index as it is when an observation is read.
     """
-    store = Store(spark, store_dir)
-    observations, checkpoint = follow_table(store, CLASSIFIED_SNAPSHOTS, pace)
-    demand = weekly_sector_demand(observations, store.read(CLASSIFIED_INDEX))
-    return _keep_current(demand, f"{output_dir}/sector_demand", checkpoint, pace)
+    path = f"{output_dir}/sector_demand"
+    output = Output(spark, path)
+    for store, observations, checkpoint, draining in follow_table(spark, store_dir, CLASSIFIED_SNAPSHOTS, pace):
+        add = partial(_add_to_sector_demand, output, store.read(CLASSIFIED_INDEX), checkpoint)
+        run_stream(observations, add, f"{path}/{checkpoint}", draining)
+        if not output.exists():
+            add(small_frame(spark, [], CLASSIFIED_SNAPSHOTS.schema), 0)
+    return output.read_table().drop("n_paid", "total_pay")
 
 
 def track_fetch_health(spark: SparkSession, captures_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep ``fetch_health`` current from arriving captures."""
-    health = fetch_health(read_stream(spark, captures_dir, CAPTURES, pace))
-    return _keep_current(health, f"{output_dir}/fetch_health", "_checkpoint", pace)
+    path, health = f"{output_dir}/fetch_health", fetch_health(read_stream(spark, captures_dir, CAPTURES, pace))
+    output = Output(spark, path)
+    run_stream(health, lambda figures, _: output.write_table(figures), f"{path}/_checkpoint", pace, mode="complete")
+    return output.read_table() if output.exists() else small_frame(spark, [], health.schema)
 
 
 def track_advert_state(spark: SparkSession, store_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep ``advert_state``, one row per classified advert, current. A batch writes only the adverts it saw."""
-    observations, checkpoint = follow_table(Store(spark, store_dir), CLASSIFIED_SNAPSHOTS, pace)
-    path, states = f"{output_dir}/advert_state", advert_state(observations)
+    path = f"{output_dir}/advert_state"
     table = UpsertTable(spark, path, key=["uniqueadid"])
-    run_stream(states, table.upsert, f"{path}/{checkpoint}", pace, mode="update")
+    for _, observations, checkpoint, draining in follow_table(spark, store_dir, CLASSIFIED_SNAPSHOTS, pace):
+        states = advert_state(observations)
+        run_stream(states, lambda changed, _: table.upsert(changed), f"{path}/{checkpoint}", draining, mode="update")
     return table.read() if table.exists() else small_frame(spark, [], states.schema)

@@ -2,9 +2,10 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +43,7 @@ def read_stream(spark: SparkSession, path: str, table: Table, pace: Pace, **opti
     return reader.parquet(_pattern([place.path]) if place.is_file() else place.path).selectExpr(*table.columns)
 
 
-def follow_table(store: Store, table: Table, pace: Pace) -> tuple[DataFrame, str]:
+def _committed_rows(store: Store, table: Table, pace: Pace) -> tuple[DataFrame, str]:
     """A store's table as a stream of its committed rows, and the name that the stream's checkpoint must have.
 
     Appending to the table keeps the name, so the next run reads only the new rows. Rewriting the table changes
@@ -51,8 +52,6 @@ def follow_table(store: Store, table: Table, pace: Pace) -> tuple[DataFrame, str
     groups = scan_groups(store.folders(table))
     if not groups:
         raise ValueError(f"Nothing has been loaded into {table.name} yet.")
-    if pace.interval and any(groups):
-        raise ValueError(f"A running stream does not see new commits to {table.name}; run the job after each load.")
     streams = [
         read_stream(store.spark, _pattern(paths), table, pace, basePath=base)
         if base
@@ -63,10 +62,27 @@ def follow_table(store: Store, table: Table, pace: Pace) -> tuple[DataFrame, str
     return reduce(DataFrame.union, streams), f"_checkpoint-{origin}"
 
 
+def follow_table(
+    spark: SparkSession, store_dir: str, table: Table, pace: Pace
+) -> Iterator[tuple[Store, DataFrame, str, Pace]]:
+    """Give the store, a stream of one of its tables, that stream's checkpoint name, and the pace that drains it.
+
+    A stream cannot see commits that come after its start. So with an interval, this goes on for ever, and opens
+    the store anew after each pause.
+    """
+    draining = Pace(pace.files_per_batch)
+    while True:
+        store = Store(spark, store_dir)
+        yield store, *_committed_rows(store, table, draining), draining
+        if not pace.interval:
+            return
+        sleep(spark.sql(f"SELECT INTERVAL {pace.interval}").first()[0].total_seconds())
+
+
 def run_stream(
-    rows: DataFrame, handle: Callable[[DataFrame], object], checkpoint_dir: str, pace: Pace, mode: str = "append"
+    rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint_dir: str, pace: Pace, mode: str = "append"
 ) -> None:
-    """Pass each batch of ``rows`` to ``handle``, which must bear seeing a batch again after a stop.
+    """Pass each batch of ``rows`` and its number to ``handle``, which must bear seeing a batch again after a stop.
 
     Without a watermark, state grows with the data. So unless the session names a state store, it is kept in
     RocksDB on the executors' disks instead of on their heaps.
@@ -77,7 +93,7 @@ def run_stream(
     chosen = settings.get(_STATE_STORE, None)
     settings.set(_STATE_STORE, chosen or _ROCKSDB)
     try:
-        query = writer.foreachBatch(lambda batch, _: handle(batch)).start()
+        query = writer.foreachBatch(handle).start()
     finally:
         if chosen is None:
             settings.unset(_STATE_STORE)

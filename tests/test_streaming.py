@@ -4,6 +4,7 @@ import os
 import random
 import shutil
 from itertools import batched
+from unittest import mock
 
 import pytest
 
@@ -18,7 +19,7 @@ from jobpanel.streaming.streams import Pace
 from jobpanel.streaming.upserts import UpsertTable
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.stops import stopped_before_record
+from tests.support.stops import Stop, stopped_before_record
 from tests.support.tables import frame, read_rows, run_duckdb, write_file
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -117,8 +118,41 @@ def test_a_monitor_follows_a_store_through_appends_stopped_loads_and_compaction(
 
     compact_store(spark, store.root, max_folders=1)
     assert_same_rows(monitors.track_advert_state(spark, store.root, output_dir), expected)
-    with pytest.raises(ValueError, match="after each load"):
-        monitors.track_advert_state(spark, store.root, output_dir, Pace(interval="1 minute"))
+
+
+@pytest.mark.parametrize("name", ["sector_demand", "advert_state"])
+def test_a_running_monitor_sees_later_commits(spark, awkward_dir, tmp_path, name):
+    table, job = schemas.CLASSIFIED_SNAPSHOTS, getattr(monitors, f"track_{name}")
+    rows, store = read_rows(awkward_dir, table.name), Store(spark, awkward_dir).clone(f"{tmp_path}/store")
+    store.replace(table, frame(spark, table, rows[:100]))
+    store.commit()
+
+    def load_the_rest_and_then_stop(seconds):
+        assert seconds == 90
+        if len(store.folders(table)) > 1:
+            raise Stop
+        store.append(table, frame(spark, table, rows[100:]))
+        store.commit()
+
+    with mock.patch("jobpanel.streaming.streams.sleep", load_the_rest_and_then_stop), pytest.raises(Stop):
+        job(spark, store.root, f"{tmp_path}/out", Pace(interval="90 seconds"))
+    editions = list(Output(spark, f"{tmp_path}/out/{name}").editions())
+    expected = run_duckdb(awkward_dir, duckdb_statements()[f"stream_{name}"]).to_pylist()
+    assert_same_rows(job(spark, store.root, f"{tmp_path}/out"), expected)
+    assert len(editions) == 2 and list(Output(spark, f"{tmp_path}/out/{name}").editions()) == editions
+
+
+def test_a_batch_that_was_published_just_before_a_stop_is_not_added_again(spark, awkward_dir, tmp_path):
+    add = monitors._add_to_sector_demand
+
+    def add_and_stop(*arguments):
+        add(*arguments)
+        raise Stop("stopped on purpose")
+
+    with mock.patch.object(monitors, "_add_to_sector_demand", add_and_stop), pytest.raises(Exception, match="purpose"):
+        monitors.track_sector_demand(spark, awkward_dir, str(tmp_path))
+    expected = run_duckdb(awkward_dir, duckdb_statements()["stream_sector_demand"]).to_pylist()
+    assert_same_rows(monitors.track_sector_demand(spark, awkward_dir, str(tmp_path)), expected)
 
 
 def test_a_monitor_of_an_empty_folder_has_no_rows(spark, tmp_path):
