@@ -1,23 +1,37 @@
 """Keeping shuffles balanced when a few keys hold most of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from math import ceil
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpanel.execution import shuffle_partitions
+from jobpanel.execution import shuffle_partitions, small_frame
+from jobpanel.schemas import BIGINT, INT, schema_of
 
 # Hashing puts some pieces into the same partition, so each is cut to a fraction of an average partition.
 _PIECES_PER_PARTITION = 4
 _SMALLEST_PIECE = 500
-# The most values that Spark's frequent-items sketch can track.
-_LARGEST_SKETCH = 1_000_000
+# How many values a frequent-items sketch tracks. Spark allows no more than the larger number.
+_SMALLEST_SKETCH, _LARGEST_SKETCH = 10_000, 1_000_000
+_MERGERS = 200
+# Spark searches a map constant entry by entry, so more hot keys than this are looked up by a join.
+_MOST_INLINED = 100
 
 Salts = dict[int, int]
 
 
+def _in_two_steps(rows: DataFrame, sketches: Sequence[Column]) -> list:
+    """The number of rows and each sketch's (value, count) pairs, without one task merging the sketches of all."""
+    size = F.array(F.struct(F.lit(0).cast("long").alias("item"), F.count("*").alias("count")))
+    groups = rows.groupBy(F.spark_partition_id() % _MERGERS).agg(F.array(size, *sketches).alias("lists"))
+    pairs = groups.select(F.posexplode("lists")).select("pos", F.inline("col"))
+    totals = pairs.groupBy("pos", "item").agg(F.sum("count").alias("n")).where(f"pos = 0 OR n > {_SMALLEST_PIECE}")
+    found = totals.collect()
+    sizes, *commonest = ([(row.item, row.n) for row in found if row.pos == pos] for pos in range(len(sketches) + 1))
+    return [sum(n for _, n in sizes), *commonest]
+
+
 def salts_for_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Salts]:
     """For each key, the hashes of its commonest values and the number of pieces that each must be cut into.
 
@@ -25,13 +39,24 @@ def salts_for_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Salts]:
     """
     # No more values can outgrow a piece than there are pieces.
     n_pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _LARGEST_SKETCH)
-    tracked = min(max(10 * n_pieces, 10_000), _LARGEST_SKETCH)
-    sketches = (f"approx_top_k(xxhash64({', '.join(key)}), {n_pieces}, {tracked})" for key in keys)
-    n_rows, *commonest = rows.selectExpr("count(*)", *sketches).first()
+    tracked = min(max(10 * n_pieces, _SMALLEST_SKETCH), _LARGEST_SKETCH)
+    sketches = [F.expr(f"approx_top_k(xxhash64({', '.join(key)}), {n_pieces}, {tracked})") for key in keys]
+    is_small_job = tracked == _SMALLEST_SKETCH
+    n_rows, *commonest = rows.agg(F.count("*"), *sketches).first() if is_small_job else _in_two_steps(rows, sketches)
     piece = max(n_rows / n_pieces, _SMALLEST_PIECE)
     return [{value: ceil(count / piece) for value, count in values if count > piece} for values in commonest]
 
 
+def _with_pieces(rows: DataFrame, key: Sequence[str], salts: Salts) -> DataFrame:
+    """Put into ``_salt`` the number of pieces of each row's key. The sketch bounds the size of ``salts``."""
+    hashed = f"xxhash64({', '.join(key)})"
+    if len(salts) <= _MOST_INLINED:
+        hot = ", ".join(f"{value}L, {count}" for value, count in salts.items())
+        return rows.withColumn("_salt", F.expr(f"coalesce(map({hot})[{hashed}], 1)"))
+    hot = F.broadcast(small_frame(rows.sparkSession, salts.items(), schema_of(_hash=BIGINT, _salt=INT)))
+    return rows.join(hot, F.expr(f"{hashed} = _hash"), "left").drop("_hash").fillna(1, "_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -50,21 +75,7 @@ def lookup_join(
         (salts,) = salts_for_hot_keys(facts, key)
     if not salts:
         return facts.join(lookup, list(key), how)
-    hot = ", ".join(f"{value}L, {count}" for value, count in salts.items())
-    pieces = F.expr(f"coalesce(map({hot})[xxhash64({', '.join(key)})], 1)")
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    pieces = F.col("_salt")
+    salted = _with_pieces(facts, key, salts).withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
+    repeated = _with_pieces(lookup, key, salts).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
-
-
-def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
-def without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Thin out equal rows within each task, without a shuffle; some copies remain.
-
-    On a stream, ``dropDuplicates`` shuffles every row as it is, so all copies of one row would meet in one task.
-    """
-    return rows.mapInArrow(_distinct_in_batch, rows.schema.toNullable())
