@@ -10,7 +10,7 @@ from jobpanel.functions.terms import adjacent_pairs, most_frequent, pair_has_wor
 from jobpanel.operators.board_features import with_content_columns
 from jobpanel.operators.categories import ROLE_SLOTS
 from jobpanel.operators.ranking import top_per_key
-from jobpanel.operators.word_lists import WordLists
+from jobpanel.operators.word_lists import TermSet, WordLists
 
 MIN_WORD_LENGTH = 4
 KEYWORD_CANDIDATES = 30
@@ -121,25 +121,26 @@ def term_counts(observations: DataFrame, word_lists: WordLists) -> DataFrame:
     )
 
 
-def role_corpus(adverts: DataFrame, *columns: Column | str) -> DataFrame:
-    """An advert's ``columns`` once for the ``role`` in each of its slots; twice for a role in two slots."""
-    return adverts.select(F.explode(F.array(*ROLE_SLOTS)).alias("role"), *columns).where("role IS NOT NULL")
+def role_corpus(adverts: DataFrame, leading_roles: TermSet, *columns: Column | str) -> DataFrame:
+    """An advert's ``columns`` once for each slot that has a leading ``role``; twice for a role in two slots."""
+    known = leading_roles.keep(adverts.select(F.array(*ROLE_SLOTS).alias("roles"), *columns), "roles", into="roles")
+    return known.select(F.explode_outer("roles").alias("role"), *columns).where("role IS NOT NULL")
 
 
 def _top_role_terms(adverts: DataFrame, term_lists: DataFrame, order: str, limit: int) -> DataFrame:
     """Per role and kind, the most frequent terms with ``n`` and ``rank``; ties go to the earliest use.
 
-    Only roles that come first in some advert are kept. Terms are counted before they are ranked, so a role's
+    Only roles that come first in some advert are counted. Terms are counted before they are ranked, so a role's
     texts are never put together.
     """
-    mentions = role_corpus(term_lists, order, "kind", "terms").select(
+    leading_roles = TermSet(adverts.select(F.col(ROLE_SLOTS[0]).alias("term")).distinct().dropna())
+    mentions = role_corpus(term_lists, leading_roles, order, "kind", "terms").select(
         "role", order, "kind", F.posexplode("terms").alias("pos", "term")
     )
     # One number for (advert, position) keeps the aggregation hash-based, where a struct would make it sort.
     place = F.expr(f"CAST({order} AS DECIMAL(19, 0)) * {2**31} + pos")
     counts = mentions.groupBy("role", "kind", "term").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    top = top_per_key(counts, ["role", "kind"], [F.desc("n"), "first"], limit).drop("first")
-    return top.join(adverts.select(F.col(ROLE_SLOTS[0]).alias("role")).distinct(), "role", "left_semi")
+    return top_per_key(counts, ["role", "kind"], [F.desc("n"), "first"], limit).drop("first")
 
 
 def role_keywords(

@@ -1,7 +1,7 @@
 """The hand-kept lists, and the ways in which they are applied to adverts.
 
-The length of each list is checked when it is first used. A short list is copied to every task, and then no advert
-is shuffled to meet it. A long one is applied by joins, with the same results.
+The length of each list is checked when it is first used. A short list becomes a constant of the plan, and then no
+advert is shuffled to meet it. A longer one is broadcast, and a very long one is joined, all with the same results.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,8 @@ CATEGORY_KINDS = ("role", "industry")
 SMALL_ENOUGH_TO_COPY = 100_000
 # Spark searches a map constant entry by entry, so a longer one is slower than a broadcast join.
 _SMALL_ENOUGH_TO_SEARCH = 300
+# Planning a set constant takes time for each of its items.
+_SMALL_ENOUGH_TO_PLAN = 3000
 
 
 def next_entry_id(entries: DataFrame) -> int:
@@ -50,12 +52,16 @@ def _with_row_ids(rows: DataFrame) -> DataFrame:
 class TermSet:
     """The ``term`` column of a DataFrame, as a set that lists of words are filtered by."""
 
-    def __init__(self, entries: DataFrame, copy_limit: int):
+    def __init__(self, entries: DataFrame, copy_limit: int = SMALL_ENOUGH_TO_COPY):
         self._terms, self._copy_limit = entries.select("term"), copy_limit
 
     @cached_property
     def _copied(self) -> list[Row] | None:
-        return _all_rows_if_few(self._terms, self._copy_limit)
+        return _all_rows_if_few(self._terms, min(self._copy_limit, _SMALL_ENOUGH_TO_PLAN))
+
+    @cached_property
+    def _can_be_broadcast(self) -> bool:
+        return self._terms.count() <= self._copy_limit
 
     def keep(self, rows: DataFrame, words: str, into: str) -> DataFrame:
         """Add the column ``into``: those items of the list ``words`` that are in the set."""
@@ -77,7 +83,10 @@ class TermSet:
     def _with_listed_words(self, rows: DataFrame, words: str) -> DataFrame:
         numbered = _with_row_ids(rows)
         used = numbered.select("_row", F.explode(F.array_distinct(words)).alias("term"))
-        listed = lookup_join(used, self._terms.distinct(), ["term"], spread_by=["_row"], how="left_semi")
+        if self._can_be_broadcast:
+            listed = used.join(F.broadcast(self._terms), "term", "left_semi")
+        else:
+            listed = lookup_join(used, self._terms.distinct(), ["term"], spread_by=["_row"], how="left_semi")
         per_row = listed.groupBy("_row").agg(F.collect_list("term").alias("_listed"))
         return numbered.join(per_row, "_row", "left").drop("_row")
 
