@@ -111,7 +111,8 @@ class Page:
         for name in tag.names.split():
             starts = self._starts[name]
             for element in starts[bisect_right(starts, scope) : bisect_left(starts, end)]:
-                if not clue or (clue in self._tails[element] and tag.accepts(self.attributes(element))):
+                tail = self._tails[element]
+                if not clue or ((clue in tail or "&" in tail) and tag.accepts(self.attributes(element))):
                     found.append(element)
                     if not tag.each:
                         break

@@ -119,3 +119,7 @@ def test_a_long_run_of_broken_markup_takes_linear_time(fragment):
     started = time.process_time()
     Field(Tag("div", "a")).read(Page("<p>" * 1000 + fragment * 100_000))
     assert time.process_time() - started < 2
+
+
+def test_a_class_may_be_written_with_entities():
+    assert Field(Tag("p", "a-b")).read(Page('<p class="a&#45;b">found</p>')) == "found"
