@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from jobpanel.execution import materialize, scratch_path
 from jobpanel.operators.ranking import slice_rows, with_position
-from jobpanel.operators.skew import lookup_join
+from jobpanel.operators.skew import lookup_join, salts_for_hot_keys
+from jobpanel.operators.word_lists import TermSet
 from jobpanel.plans.administration import set_up_store
 from jobpanel.queries.catalog import all_queries
+from jobpanel.schemas import BOARD_TABLES, CAPTURES
+from jobpanel.sources.store import Store
+from jobpanel.streaming.ingest import ingest_board_adverts
+from tests.support.plans import executed_plans, scans_of, writes_to
+from tests.support.tables import read_rows, write_file
 
 QUERIES = all_queries()
 
@@ -99,6 +105,67 @@ def test_pages_are_filtered_in_the_scan_and_parsed_once(large, awkward_dir):
     assert plan.count("MapInArrow") == 1
 
 
+def test_the_classifieds_outputs_share_one_pass_over_the_observations(large, awkward_dir):
+    with executed_plans(large) as plans:
+        QUERIES["classifieds_daily_run"](large, awkward_dir)
+    scans = scans_of(plans, "classified_snapshots.parquet")
+    assert sorted("In(downloaddate" in scan for scan in scans) == [False, True]
+    assert all("LessThanOrEqual(capture_id" in scan for scan in scans_of(plans, "captures.parquet") if "html" in scan)
+
+
+def test_the_board_run_writes_each_table_once(large, awkward_dir):
+    with executed_plans(large) as plans:
+        QUERIES["board_daily_run"](large, awkward_dir)
+    assert [len(writes_to(plans, f"/{table.name}/batch=")) for table in BOARD_TABLES] == [1, 1, 1]
+
+
+def test_the_board_summary_scans_each_table_once(large, awkward_dir):
+    with executed_plans(large) as plans:
+        QUERIES["board_daily_summary"](large, awkward_dir)
+    assert [len(scans_of(plans, f"{name}.parquet")) for name in ("board_snapshots", "board_archive")] == [1, 1]
+
+
+@pytest.mark.parametrize("name", ["classified_revisits", "listing_cutoff"])
+def test_work_lists_narrow_the_adverts_instead_of_aggregating_them_all(large, awkward_dir, name):
+    plan = plan_of(QUERIES[name](large, awkward_dir))
+    assert "LeftSemi" in plan and "Aggregate(keys=[uniqueadid" not in plan
+
+
+def test_a_stream_batch_reads_only_nearby_keys_and_rejects(large, awkward_dir, tmp_path):
+    store_dir, inbox = Store(large, awkward_dir).clone(f"{tmp_path}/store").root, f"{tmp_path}/inbox"
+    for number in range(2):
+        write_file(f"{inbox}/{number}.parquet", CAPTURES, read_rows(awkward_dir, "captures"))
+        with executed_plans(large) as plans:
+            ingest_board_adverts(large, store_dir, inbox)
+    keys, rejects = scans_of(plans, "/board_snapshots"), scans_of(plans, "/rejected_captures/")
+    assert keys and all("In(downloaddate" in scan for scan in keys)
+    assert rejects and all("GreaterThanOrEqual(capture_id" in scan for scan in rejects)
+
+
+def test_a_batch_of_observations_reads_only_its_own_days_of_the_index(large, store_dir):
+    with executed_plans(large) as plans:
+        QUERIES["stream_sector_demand"](large, store_dir)
+    (scan,) = scans_of(plans, "/classified_index/")
+    assert re.search(r"PartitionFilters: \[[^]]*postdate#\d+ IN", scan)
+
+
+def test_a_long_word_list_is_broadcast_and_stays_out_of_the_plan(large):
+    terms = TermSet(large.range(50_000).selectExpr("concat('w', id) AS term"))
+    kept = terms.keep(large.sql("SELECT array('w7', 'x', 'w7') AS words"), "words", into="words")
+    assert "BroadcastHashJoin" in plan_of(kept) and len(plan_of(kept)) < 5000
+    assert kept.first().words == ["w7", "w7"]
+
+
+def test_every_hot_key_is_salted_however_many_partitions_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    facts = session.range(300_000).selectExpr("id", "IF(id < 1000, id, id % 300) AS key")
+    assert [len(salts) for salts in salts_for_hot_keys(facts, ["key"], ["id"])] == [300, 0]
+    assert salts_for_hot_keys(facts.where("id < 0"), ["key"]) == [{}]
+    lookup = session.range(500).selectExpr("id AS key", "id AS value")
+    assert lookup_join(facts, lookup, ["key"], ["id"], "inner").where("key = value").count() == 299_500
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
