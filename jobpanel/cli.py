@@ -9,7 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jobpanel.operators.word_lists import CATEGORY_KINDS
-from jobpanel.plans import administration, analyses, board_run, classifieds_run, exports, imports, language, retirement
+from jobpanel.plans import (
+    administration,
+    analyses,
+    board_run,
+    classifieds_run,
+    daily_run,
+    exports,
+    imports,
+    language,
+    retirement,
+    storage,
+)
 from jobpanel.queries.catalog import all_queries
 from jobpanel.session import build_session
 from jobpanel.sources.outputs import Output
@@ -27,16 +38,21 @@ COMMANDS: dict[str, Callable] = {
     "setup": administration.set_up_store,
     "census": administration.store_census,
     "compact": administration.compact_store,
+    "unused-files": storage.unused_files,
     "import-region-counts": imports.import_region_counts,
     "import-legacy": imports.import_legacy_jobs,
     "import-mapping": imports.import_mapping,
     "triage": administration.triage_captures,
+    "daily-run": daily_run.run_day,
     "classifieds-run": classifieds_run.run_classifieds_day,
     "board-run": board_run.run_board_day,
     "board-backfill": board_run.backfill_board,
     "board-catch-up": retirement.run_catch_up,
     "board-rollover": retirement.run_rollover,
+    "board-reclaim": storage.retire_and_reclaim,
     "sector-summary": analyses.publish_sector_summary,
+    "classified-history": analyses.publish_classified_history,
+    "occupation-guide": analyses.publish_occupation_guide,
     "board-features": analyses.publish_board_features,
     "board-summary": analyses.publish_board_summary,
     "category-dummies": analyses.publish_category_dummies,
@@ -64,6 +80,7 @@ _OPTIONS = {
     "captures_dir": {"help": "a folder of Parquet files with captured pages"},
     "output_dir": {"help": "where results are published"},
     "archives_dir": {"help": "also read the monthly archive exports in this output folder"},
+    "archives": {"nargs": "+", "metavar": "PATH", "help": "CSV files of archived observations, or folders of them"},
     "files": {"help": "a CSV file, a folder of them, or a pattern"},
     "kind": {"choices": CATEGORY_KINDS},
     "run_date": {**_DAY, "help": "the local date of the run"},
