@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobpanel.llm import bpe
 from jobpanel.llm.decontamination import find_contamination
-from jobpanel.llm.frames import stored
+from jobpanel.llm.frames import stored, text_bytes
 from jobpanel.llm.jaccard_join import drop_near_duplicates
 from jobpanel.llm.language_id import fit_languages, identify_languages
 from jobpanel.llm.pii import find_personal_data
@@ -60,9 +60,16 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row as (doc_id, n_tokens, token_ids). A null or empty text has no tokens."""
-    encoded = bpe.encode(docs, multilingual_vocabulary())
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Give every row as (doc_id, n_tokens, token_ids, lossless), the last saying that the tokens decode to the text.
+
+    A null or empty text has no tokens.
+    """
+    return bpe.encode_and_decode(docs, multilingual_vocabulary()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == text_bytes()).alias("lossless"),
+    )
 
 
 STAGES = [

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
 
-_MOST_REMEMBERED = 400_000
+_MOST_REMEMBERED = 250_000
 _ROWS_PER_DECODING = 256
 
 
@@ -112,24 +113,12 @@ class _PackedIds(dict):
         return packed
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, the encoding of the whole ``text`` at any length. Repeated rows agree.
-
-    A null or empty text has no tokens. There are no special tokens: their spellings are ordinary text. Of two
-    merges with the same rank the left one goes first. Bytes that are not valid UTF-8 are read as U+FFFD.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.model, vocabulary.token_ids))
-    pattern = vocabulary.pattern
-
-    @F.arrow_udf("ARRAY<INT>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of, pre_tokens = _PackedIds(*shared.value).__getitem__, regex.compile(pattern).findall
-        for texts in in_slices(batches):
-            packed = [b"".join(map(ids_of, pre_tokens(text or "", concurrent=False))) for text in texts.to_pylist()]
-            offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
-
-    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
+def _encoded(batches: Iterator[pa.Array], model: bytes, token_ids: list[int], pattern: str) -> Iterator[pa.Array]:
+    ids_of, pre_tokens = _PackedIds(model, token_ids).__getitem__, regex.compile(pattern).findall
+    for texts in in_slices(batches):
+        packed = [b"".join(map(ids_of, pre_tokens(text or "", concurrent=False))) for text in texts.to_pylist()]
+        offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
+        yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
 
 
 def _token_bytes(model: bytes, token_ids: list[int]) -> pa.Array:
@@ -147,9 +136,28 @@ def _decoded(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
     return binary_array(data, bounds[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())])
 
 
+def _shared(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast((vocabulary.model, vocabulary.token_ids))
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids``, the encoding of the whole ``text`` at any length. Repeated rows agree.
+
+    A null or empty text has no tokens. There are no special tokens: their spellings are ordinary text. Of two
+    merges with the same rank the left one goes first. Bytes that are not valid UTF-8 are read as U+FFFD.
+    """
+    shared, pattern = _shared(docs, vocabulary), vocabulary.pattern
+
+    @F.arrow_udf("ARRAY<INT>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encoded(batches, *shared.value, pattern)
+
+    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` spell. A null list, a null id and an unknown id spell nothing."""
-    shared = encoded.sparkSession.sparkContext.broadcast((vocabulary.model, vocabulary.token_ids))
+    shared = _shared(encoded, vocabulary)
 
     @F.arrow_udf("BINARY")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -159,3 +167,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield _decoded(id_lists.slice(start, _ROWS_PER_DECODING), tokens)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` followed by ``decode``, with one Python process per task where those would take two."""
+    shared, pattern = _shared(docs, vocabulary), vocabulary.pattern
+
+    @F.arrow_udf("STRUCT<ids: ARRAY<INT>, bytes: BINARY>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _token_bytes(*shared.value)
+        for id_lists in _encoded(batches, *shared.value, pattern):
+            yield pa.StructArray.from_arrays([id_lists, _decoded(id_lists, tokens)], ["ids", "bytes"])
+
+    coded = docs.withColumn("decoded", both_ways(F.make_valid_utf8("text")))
+    return coded.withColumn("token_ids", F.col("decoded.ids")).withColumn("decoded", F.col("decoded.bytes"))

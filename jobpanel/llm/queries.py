@@ -50,7 +50,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which."""
     checked = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return checked.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), "leaks")
+    return checked.select(
+        *("doc_id", "contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("ARRAY<STRING>"), ",").alias("items"),
+        F.zeroifnull(F.array_max("leaks.matched_words")).alias("most_matched_words"),
+        F.array_contains("leaks.reparameterised", True).alias("reparameterised"),
+    )
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +83,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded into tokens and decoded again."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("ARRAY<STRING>"), ","), 256).alias("ids_sha256"),

@@ -63,7 +63,7 @@ def test_personal_data_is_masked_and_clean_texts_stay(steps):
 
 
 def test_the_tokens_spell_the_masked_texts(steps):
-    decoded = bpe.decode(steps[5], queries.multilingual_vocabulary())
+    decoded = bpe.decode(steps[5].where("lossless"), queries.multilingual_vocabulary())
     assert_same_rows(decoded.selectExpr("doc_id", "string(decoded) AS text"), steps[4].select("doc_id", "text"))
 
 
@@ -71,7 +71,7 @@ def test_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(pq.read_table(f"{sample_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert tokens.columns == ["doc_id", "n_tokens", "token_ids"] and tokens.isEmpty()
+    assert tokens.columns == ["doc_id", "n_tokens", "token_ids", "lossless"] and tokens.isEmpty()
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_benchmark_leaks, corpus_pipeline.mask_personal_data])

@@ -32,12 +32,13 @@ def leaks_in(spark, texts):
 def test_sample_against_a_substring_search(spark, sample_dir, sample_texts):
     items = read_rows(sample_dir, "benchmark")
     expected = {
-        doc_id: [item["item_id"] for item in items if item["text"].upper() in text.upper()]
+        doc_id: ",".join(str(item["item_id"]) for item in items if item["text"].upper() in text.upper())
         for doc_id, text in sample_texts
     }
     found = rows_of(queries.benchmark_leaks(spark, sample_dir))
     assert any(expected.values())
-    assert {row["doc_id"]: [leak["item_id"] for leak in row["leaks"]] for row in found} == expected
+    assert {row["doc_id"]: row["items"] for row in found} == expected
+    assert all(row["contaminated"] == (row["most_matched_words"] > 0) == bool(row["items"]) for row in found)
 
 
 @pytest.mark.parametrize("most_broadcast", [decontamination.MOST_BROADCAST_WINDOWS, 0])
