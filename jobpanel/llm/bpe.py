@@ -143,8 +143,9 @@ def _shared(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` at any length. Repeated rows agree.
 
-    A null or empty text has no tokens. There are no special tokens: their spellings are ordinary text. Of two
-    merges with the same rank the left one goes first. Bytes that are not valid UTF-8 are read as U+FFFD.
+    A null or empty text has no tokens. There are no special tokens: their spellings are ordinary text. Of two merges
+    with the same rank the left one goes first. Bytes that are not valid UTF-8 are read as U+FFFD. An empty table
+    stays empty. An input column named like an added one is replaced, and all others pass through.
     """
     shared, pattern = _shared(docs, vocabulary), vocabulary.pattern
 

@@ -136,7 +136,8 @@ def find_contamination(
     with equal text count once, under their smallest id.
 
     The result depends on ``text`` alone, which is read whole at any length, so repeated rows agree. A null or empty
-    text is clean, and so is every text if the benchmark is empty.
+    text is clean, and so is every text if the benchmark is empty. An empty table stays empty. An input column named
+    like an added one is replaced, and all others pass through.
     """
     aligned = _aligned_words(docs, stored(_item_windows(benchmark, window, min_item_words)))
     enough = F.least(F.lit(min_matched_words), min_coverage * F.col("item_words"))

@@ -165,9 +165,10 @@ def embedding_components(
     group; and ``kept``, true for the row with that id. Cosines are doubles, and no pair below the threshold links.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
-    different lengths never link. Equal vectors always link, and are searched only once. Every row counts, also if
-    its id is repeated; rows that tie for the smallest id are all kept. A null id takes that of its group, if any.
-    Distinct near copies cost time by the square of their number, spread over tiles of bounded size.
+    different lengths never link. Equal vectors always link, and are searched only once. Every row counts, also if its
+    id is repeated; rows that tie for the smallest id are all kept. A null id takes that of its group, if any.
+    Distinct near copies cost time by the square of their number, spread over tiles of bounded size. An empty table
+    stays empty. An input column named like an added one is replaced, and all others pass through.
     """
     distinct = stored(
         vectors.select(_vector_key().alias("key"), "vec_id", "embedding")

@@ -270,7 +270,8 @@ def jaccard_components(
     of their shingle sets is at least ``threshold``; exactly reaching it counts. Texts are read whole at any length.
     One with too few words is a single shingle, and one that is null or has no word links with nothing. Every row
     counts by its text, also if its id is repeated. A null id takes that of its component, if that has any.
-    ``block_shingles`` bounds the memory of a task and has no effect on the result.
+    ``block_shingles`` bounds the memory of a task and has no effect on the result. An empty table stays empty. An
+    input column named like an added one is replaced, and all others pass through.
     """
     groups = _grouped_texts(docs, shingle_words, threshold, block_shingles)
     results = groups.select("key", F.col("size").alias("n_shingles"), "component_id")

@@ -164,9 +164,10 @@ def _verdicts(letters: pa.Array, parsers: list[CrossParser], languages: list[str
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its confidence ``lang_score`` from 0 to 1, and its ``lang_entropy`` in bits per byte.
 
-    The result depends on ``text`` alone, which is read whole at any length, so repeated rows agree. A tie goes to
-    the alphabetically first language with a score of 0.5 at most, as does a script that no reference has. A text
-    that is null or has no letter is ``und`` with score 0 and no entropy, as is every text if nothing was learnt.
+    The result depends on ``text`` alone, which is read whole at any length, so repeated rows agree. A tie goes to the
+    alphabetically first language with a score of 0.5 at most, as does a script that no reference has. A text that is
+    null or has no letter is ``und`` with score 0 and no entropy, as is every text if nothing was learnt. An empty
+    table stays empty. An input column named like an added one is replaced, and all others pass through.
     """
     transitions = docs.sparkSession.sparkContext.broadcast(model.transitions)
     judge = partial(_verdicts, languages=model.languages, sizes=model.reference_bytes)

@@ -148,8 +148,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     international phone numbers; they always stay, even where they overlap. The others are the classifier's, which
     is fitted on ``docs`` unless a ``model`` is given. Overlapping spans share one placeholder.
 
-    Texts are read whole at any length. Equal texts get equal results and count once in the fit. A null or empty
-    text has no spans and stays as it is.
+    Texts are read whole at any length. Equal texts get equal results and count once in the fit. A null or empty text
+    has no spans and stays as it is. An empty table stays empty. An input column named like an added one is replaced,
+    and all others pass through.
     """
     candidates = stored(candidate_spans(docs))
     spans = _accepted(candidates, model or fit_span_model(candidates))

@@ -138,7 +138,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add ``quality_score``, the model's probability that the text is good.
 
     It depends on ``text`` alone, which is read whole at any length, so repeated rows agree. A text that is null or
-    has no word gets the score of the bias.
+    has no word gets the score of the bias. An empty table stays empty. An input column named like an added one is
+    replaced, and all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 

@@ -179,7 +179,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_windows: i
 
     Texts are read whole at any length, and a null text has no words. Rows that tie on ``doc_id`` take nothing from
     each other, and a row with a null id is neither earlier nor later than any. ``block_windows`` changes how spans
-    are divided, but not the words that they cover.
+    are divided, but not the words that they cover. An empty table stays empty. An input column named like an added
+    one is replaced, and all others pass through.
     """
 
     @F.arrow_udf(from_arrow_type(_REMAINDER))

@@ -167,9 +167,10 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 200, shard_bytes:
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (the maximal runs, as start and excluded end) and
     ``kept_bytes``. A span can cut through a character, so what is kept is binary.
 
-    No occurrence is preferred: all of them go, those that overlap or share a document too, and a repeated row
-    repeats its text. Strings never cross documents, and ids play no part. Texts are read whole at any length, and
-    a null text is empty. ``shard_bytes`` bounds the memory of a task and has no effect on the result.
+    No occurrence is preferred: all of them go, those that overlap or share a document too, and a repeated row repeats
+    its text. Strings never cross documents, and ids play no part. Texts are read whole at any length, and a null text
+    is empty. ``shard_bytes`` bounds the memory of a task and has no effect on the result. An empty table stays empty.
+    An input column named like an added one is replaced, and all others pass through.
     """
     if min_length < 1:
         raise ValueError(f"A repeat has at least one byte, not {min_length}.")
