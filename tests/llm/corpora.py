@@ -4,6 +4,7 @@ import random
 import string
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 
@@ -66,10 +67,9 @@ def tangled_corpus(seed):
 
 
 def assert_passes_columns_through(operator, rows):
-    """Extra columns come back untouched and change no result, whatever they are called."""
-    schema = pa.schema([*rows.toArrow().schema, *((name, pa.string()) for name in CLASHING_NAMES)])
-    extras = {name: f"my {name}" for name in CLASHING_NAMES}
-    wide = rows.sparkSession.createDataFrame(pa.Table.from_pylist([row | extras for row in rows_of(rows)], schema))
-    expected = [row | extras for row in rows_of(operator(rows))]
-    found = rows_of(operator(wide))
+    """Extra columns change no result. Those named like an output are replaced, and the others come back untouched."""
+    plain = operator(rows)
+    extras = {name: f"my {name}" for name in (*CLASHING_NAMES, *plain.columns) if name not in rows.columns}
+    expected = [extras | row for row in rows_of(plain)]
+    found = rows_of(operator(rows.withColumns({name: F.lit(value) for name, value in extras.items()})))
     assert len(found) == len(expected) and all(row in expected for row in found)
