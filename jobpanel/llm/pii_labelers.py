@@ -29,9 +29,11 @@ FINDERS = (
     Finder("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", True),
     Finder("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", True),
     Finder("email", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++", r"[\[(]"),
-    Finder("phone", r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", "[0-9]"),
+    Finder("card", r"(?<![0-9-])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", "[0-9]"),
+    Finder("phone", r"(?<![0-9+])(?:\+1 ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", "[0-9]"),
     Finder("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]"),
     Finder("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+", "[0-9]"),
+    Finder("secret", r"""(?<== ?["']?)[^\s"'=]{6,}+""", "="),
     Finder("name", r"\p{Lu}(?<!\p{L}.)\p{Ll}++ \p{Lu}\p{Ll}++(?!\p{L}| \p{Lu}\p{Ll})", " "),
 )
 

@@ -71,6 +71,8 @@ def test_votes_add_spans_and_leave_lookalikes(spark):
         "Ask Mary Quillon or Dr. Xanthe Orlo": "Ask [NAME] or Dr. [NAME]",
         "card 4111 1111 1111 1112 from 192.0.2.1": "card [CARD] from [IP]",
         "+30569309025904 twice": "[PHONE] twice",
+        "+1 (212) 555-0100 4111111111111111 run together": "[PHONE] [CARD] run together",
+        "password=hunter-two colour=crimson": "password=[SECRET] colour=crimson",
     }
     harmless = [f"commit {KEY}", "ISBN 978-3-16-148410-0", "the General Public License", "999.1.1.1", *ODD_TEXTS]
     found = found_in(spark, [*masked, *masked, *harmless])
