@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobpanel.llm import bpe
 from jobpanel.llm.decontamination import find_contamination
-from jobpanel.llm.frames import stored, text_bytes
+from jobpanel.llm.frames import scratch_tables, stored, text_bytes
 from jobpanel.llm.jaccard_join import drop_near_duplicates
 from jobpanel.llm.language_id import fit_languages, identify_languages
 from jobpanel.llm.pii import find_personal_data
@@ -85,5 +85,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with scratch_tables():
+            docs = stored(stage(spark, docs, sf_dir), keep=True)
     return docs

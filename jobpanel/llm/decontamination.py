@@ -10,7 +10,7 @@ Everything here is a Spark SQL expression.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpanel.llm.frames import attach, stored, text_key
+from jobpanel.llm.frames import attach, scratch_tables, stored, text_key
 
 # Units of money, length, mass, volume, time and speed, as they are written in word problems.
 UNITS = """
@@ -119,6 +119,7 @@ def _matched_items(aligned: DataFrame, min_consistency: float) -> DataFrame:
     )
 
 
+@scratch_tables()
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -148,6 +149,6 @@ def find_contamination(
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     )
-    return attach(docs, text_key(), stored(leaks)).withColumns(
+    return attach(docs, text_key(), stored(leaks, keep=True)).withColumns(
         {"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())}
     )

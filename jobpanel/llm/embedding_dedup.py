@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.llm.arrays import combined
-from jobpanel.llm.frames import attach, stored, with_component_ids
+from jobpanel.llm.frames import attach, scratch_tables, stored, with_component_ids
 from jobpanel.operators.graphs import least_connected
 from jobpanel.operators.skew import lookup_join
 
@@ -156,6 +156,7 @@ def _vector_key() -> Column:
     return F.when(usable, F.struct(*(F.xxhash64(F.lit(n), "embedding").alias(f"half{n}") for n in range(2))))
 
 
+@scratch_tables()
 def embedding_components(
     vectors: DataFrame, threshold: float = 0.95, recall: float = 0.99, tile_vectors: int = TILE_VECTORS
 ) -> DataFrame:
@@ -194,7 +195,7 @@ def embedding_components(
     nodes = with_component_ids(distinct.drop("embedding").join(degrees, "node", "left"), links)
     results = nodes.selectExpr("key", "coalesce(degree, 0) + copies - 1 AS n_links", "component_id")
     component_id = F.coalesce("component_id", "vec_id")
-    return attach(vectors, _vector_key(), results, "vec_id").withColumns(
+    return attach(vectors, _vector_key(), stored(results, keep=True), "vec_id").withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)),
             "component_id": component_id,

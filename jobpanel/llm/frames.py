@@ -1,16 +1,21 @@
 """DataFrame steps that the operators share: keys, scratch tables, samples, and joining results back to rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpanel.execution import materialize
+from jobpanel.execution import scratch_path, write_and_read
 from jobpanel.operators.graphs import connected_components
 from jobpanel.operators.skew import lookup_join
+from jobpanel.sources.folders import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_open_blocks: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_tables", default=())
+
 
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8, with null as the empty text."""
@@ -27,15 +32,34 @@ def row_key(of_text: Column, doc_id: Column) -> Column:
     return F.concat(of_text, F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a shared scratch table, and let Spark free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables that are ``stored`` inside this block or decorated function once it ends."""
+    made = []
+    outer = _open_blocks.set((*_open_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def stored(rows: DataFrame, keep: bool = False) -> DataFrame:
+    """Compute ``rows`` into a shared scratch table, and let Spark free the shuffle files that led to it.
+
+    With ``keep``, the table is a result that outlasts the innermost ``scratch_tables`` block.
+    """
+    spark = rows.sparkSession
+    folder, owners = Folder(spark, scratch_path(spark, "table")), _open_blocks.get()[: -1 if keep else None]
+    if owners:
+        owners[-1].append(folder)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return write_and_read(rows, folder.path)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def total(rows: DataFrame, amount: Column) -> int:

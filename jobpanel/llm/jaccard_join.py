@@ -27,6 +27,7 @@ from jobpanel.llm.frames import (
     attach,
     one_row_per_key,
     row_key,
+    scratch_tables,
     stored,
     text_bytes,
     text_key,
@@ -253,12 +254,13 @@ def _links(nodes: DataFrame, threshold: Fraction, block_shingles: int) -> DataFr
     return nearby.union(_join_blocks(hosts, guests, threshold, among_hosts=False))
 
 
+@scratch_tables()
 def _grouped_texts(docs: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError(f"Shingles need a word and a threshold in (0, 1], not {width} and {threshold}.")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     nodes = stored(_distinct_texts(docs, width, exact))
-    return with_component_ids(nodes.drop("shingles"), _links(nodes, exact, block_shingles))
+    return stored(with_component_ids(nodes.drop("shingles"), _links(nodes, exact, block_shingles)), keep=True)
 
 
 def jaccard_components(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpanel.llm.arrays import flat_bytes, in_slices, ranges
-from jobpanel.llm.frames import bounded_sample, stored
+from jobpanel.llm.frames import bounded_sample, scratch_tables, stored
 
 UNDETERMINED = "und"
 
@@ -76,6 +76,7 @@ def _automaton_row(passages: pa.Table, most_bytes: int) -> pa.Table:
     return pa.table({"lang": passages["lang"][:1], "n_bytes": [len(reference)], "transitions": [transitions]})
 
 
+@scratch_tables()
 def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, model_bytes: int = 256_000) -> LanguageModel:
     """Learn from the rows of ``labelled`` (text, lang) that have a language and a letter.
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpanel.llm.frames import attach, stored, text_key
+from jobpanel.llm.frames import attach, scratch_tables, stored, text_key
 from jobpanel.llm.pii_labelers import FINDERS, KINDS, is_valid, votes
 from jobpanel.llm.weak_supervision import estimate_accuracies, fit_logistic, posterior
 
@@ -140,6 +140,7 @@ def _masked(text: Column, cuts: Column) -> Column:
     return F.when(cuts.isNull(), text).otherwise(F.transform(F.array(F.split(text, "")), rebuilt)[0])
 
 
+@scratch_tables()
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add ``pii_spans`` and ``masked_text``, in which ``[EMAIL]``, ``[CARD]`` and so on stand for the spans.
 
@@ -162,6 +163,6 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
             F.sort_array(F.collect_list(F.struct("start", "reach", "end", "kind"))).alias("cuts"),
         ).alias("pii_spans")
     )
-    marked = attach(docs, text_key(), stored(per_text))
+    marked = attach(docs, text_key(), stored(per_text, keep=True))
     masked = marked.withColumn("masked_text", _masked(F.col("text"), F.col("pii_spans.cuts")))
     return masked.withColumn("pii_spans", F.coalesce("pii_spans.spans", F.array()))

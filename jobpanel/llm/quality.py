@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.llm.arrays import Words, find_words, in_slices, mixed, ngram_hashes, offsets_of, run_starts
-from jobpanel.llm.frames import bounded_sample, stored
+from jobpanel.llm.frames import bounded_sample, scratch_tables, stored
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
@@ -107,6 +107,7 @@ def _epoch(examples: DataFrame, n_shards: int, number: int, state: np.ndarray, l
     return averaged
 
 
+@scratch_tables()
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,

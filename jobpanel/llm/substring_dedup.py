@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from jobpanel.llm.arrays import combined, find_words, in_slices, ngram_hashes, run_starts
 from jobpanel.llm.exchange import Exchange, buckets_for
-from jobpanel.llm.frames import attach, row_key, stored, text_bytes, text_key
+from jobpanel.llm.frames import attach, row_key, scratch_tables, stored, text_bytes, text_key
 from jobpanel.llm.spans import merged, outside
 from jobpanel.operators.skew import lookup_join
 
@@ -171,6 +171,7 @@ def _remainder(text: bytes, spans: list[dict] | None) -> dict:
     return {"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept)}
 
 
+@scratch_tables()
 def remove_repeated_passages(docs: DataFrame, window: int = 13, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """Remove each word that lies in ``window`` consecutive words which a document with a smaller id also has.
 
@@ -192,7 +193,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_windows: i
     texts = docs.select(key.alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
     spans = _duplicate_spans(texts, window, block_windows).groupBy("key")
     listed = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("duplicate_spans"))
-    marked = attach(docs, key, stored(listed))
+    marked = attach(docs, key, stored(listed, keep=True))
     return marked.withColumn("kept_text", remainders(text_bytes(), "duplicate_spans")).withColumns(
         {
             "duplicate_spans": F.coalesce("duplicate_spans", F.array()),

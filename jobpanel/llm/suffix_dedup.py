@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from jobpanel.llm.arrays import flat_bytes, in_slices, mixed, offsets_of, ranges, span_hashes
 from jobpanel.llm.bwt import bounded_lcp, suffix_order
-from jobpanel.llm.frames import attach, stored, text_bytes, text_key, total
+from jobpanel.llm.frames import attach, scratch_tables, stored, text_bytes, text_key, total
 from jobpanel.llm.spans import merged, outside
 from jobpanel.operators.skew import lookup_join
 
@@ -161,6 +161,7 @@ def _remainder(text: bytes, spans: list[dict] | None) -> dict:
     return {"spans": runs, "kept": b"".join(outside(text, runs))}
 
 
+@scratch_tables()
 def remove_repeated_strings(docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
 
@@ -184,7 +185,7 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 200, shard_bytes:
     seed_lengths = [ceil(min_length * share) for share in (1 / 5, 3 / 5, 1)]
     spans = _repeated_spans(texts.where(F.length("text") >= min_length), min_length, seed_lengths, shard_bytes)
     listed = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
-    marked = attach(docs, text_key(), stored(listed))
+    marked = attach(docs, text_key(), stored(listed, keep=True))
     return marked.withColumn("kept_bytes", remainders(text_bytes(), "removed_spans")).withColumns(
         {
             "removed_spans": F.col("kept_bytes.spans"),

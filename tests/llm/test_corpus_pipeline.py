@@ -1,11 +1,15 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from jobpanel.execution import materialize, write_and_read
 from jobpanel.llm import bpe, frames, queries
-from jobpanel.llm.frames import stored
+from jobpanel.llm.frames import scratch_tables, stored
 from tests.llm import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import read_rows
@@ -76,11 +80,26 @@ def test_empty_tables(spark, sample_dir, tmp_path):
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_benchmark_leaks, corpus_pipeline.mask_personal_data])
 def test_sql_only_stages_run_no_python_and_pass_odd_rows(spark, sample_dir, monkeypatch, stage):
-    executed, materialize = [], frames.materialize
-    monkeypatch.setattr(frames, "materialize", lambda rows: executed.append(rows) or materialize(rows))
+    executed = []
+
+    def noting(rows, path):
+        executed.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_and_read(rows, path)
+
+    monkeypatch.setattr(frames, "write_and_read", noting)
     rows = [(None, None, None), (1, "", 5), (1, "", 5)]
     docs = materialize(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, n_chars BIGINT"))
-    executed.append(stage(spark, docs, sample_dir))
-    assert_same_rows(executed[-1], docs)
-    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in executed)
-    assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "RDD", "Cartesian"))
+    assert_same_rows(stored(stage(spark, docs, sample_dir)), docs)
+    assert not any(node in "".join(executed) for node in ("Python", "Arrow", "Pandas", "RDD", "Cartesian"))
+
+
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def exists(table):
+        return Path(urlsplit(table.inputFiles()[0]).path).exists()
+
+    earlier = stored(spark.range(1))
+    with scratch_tables():
+        with scratch_tables():
+            step, result = stored(earlier), stored(earlier, keep=True)
+        assert [exists(step), exists(result)] == [False, True]
+    assert [exists(earlier), exists(result)] == [True, False]
