@@ -15,7 +15,7 @@ from jobpanel.llm.frames import scratch_tables, stored, text_bytes
 from jobpanel.llm.jaccard_join import drop_near_duplicates
 from jobpanel.llm.language_id import fit_languages, identify_languages
 from jobpanel.llm.pii import find_personal_data
-from jobpanel.llm.queries import multilingual_vocabulary, read_table
+from jobpanel.llm.queries import multilingual_vocabulary, read_documents, read_table
 
 # A document stays if one language is likelier than all others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -83,7 +83,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         with scratch_tables():
             docs = stored(stage(spark, docs, sf_dir), keep=True)

@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents. If their files have too few row groups to occupy the cores, the rows are dealt out."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_lumpy = len(docs.inputFiles()) < cores and 2 * docs.select(F.spark_partition_id()).distinct().count() <= cores
+    return docs.repartition(cores) if is_lumpy else docs
+
+
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The vocabulary in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names."""
     return bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
@@ -35,7 +42,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, 4)
     return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_entropy"
     )
@@ -43,13 +50,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under a Jaccard index of 0.85 on four-word shingles."""
-    grouped = jaccard_components(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    grouped = jaccard_components(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which."""
-    checked = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    checked = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return checked.select(
         *("doc_id", "contaminated"),
         F.size("leaks").alias("n_items"),
@@ -67,13 +74,13 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the runs of 13 words that an earlier one has."""
-    trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13)
+    trimmed = remove_repeated_passages(read_documents(spark, data_dir), window=13)
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learnt from four fifths of the labels. From a score of 0.3 it counts as good."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
     weights = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     score = F.col("quality_score")
     return score_quality(docs, weights).select(
@@ -83,7 +90,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded into tokens and decoded again."""
-    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), multilingual_vocabulary()).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("ARRAY<STRING>"), ","), 256).alias("ids_sha256"),
@@ -93,7 +100,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur twice anywhere."""
-    return remove_repeated_strings(read_table(spark, data_dir, "documents"), min_length=200).select(
+    return remove_repeated_strings(read_documents(spark, data_dir), min_length=200).select(
         *("doc_id", "n_bytes", "n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
@@ -118,7 +125,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("pii_spans", lambda span: span.is_base)
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *map(count_of, ("email", "ip", "card", "phone")),
         F.sha2(listing(base), 256).alias("base_sha256"),
