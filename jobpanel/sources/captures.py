@@ -11,6 +11,8 @@ from jobpanel.operators.validation import require_schema
 from jobpanel.schemas import CAPTURES
 from jobpanel.sources.store import Store
 
+_NOTE = "captures for "
+
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     captures = spark.read.parquet(path)
@@ -40,10 +42,13 @@ class Inbox:
 
     def __init__(self, store: Store, path: str):
         self._store, self._captures = store, _scan(store.spark, path)
-        self._last_id = self._captures.agg(F.max("capture_id")).first()[0]
+        reached = [mark[0] for note, marks in store.finished.items() if note.startswith(_NOTE) for mark in marks]
+        newer = self._captures.where(F.col("capture_id") > max(reached)) if reached else self._captures
+        (newest,) = newer.agg(F.max("capture_id")).first()
+        self._last_id = max(reached, default=None) if newest is None else newest
 
     def _marks(self, reader: str) -> list[list]:
-        return self._store.finished.get(f"captures for {reader}", [])
+        return self._store.finished.get(_NOTE + reader, [])
 
     def handled(self, reader: str) -> Column:
         """Whether a capture was given to ``reader`` before."""
@@ -59,5 +64,5 @@ class Inbox:
         mark = [self._last_id, fetched_before and fetched_before.isoformat()]
         new = self._captures.where(_covered(*mark) & ~self.handled(reader))
         still_needed = [old for old in self._marks(reader) if fetched_before or old[0] > self._last_id]
-        self._store.finished[f"captures for {reader}"] = [*still_needed, mark]
+        self._store.finished[_NOTE + reader] = [*still_needed, mark]
         return new
