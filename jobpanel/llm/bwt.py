@@ -46,11 +46,13 @@ def bounded_lcp(transform: np.ndarray, bound: int) -> np.ndarray:
     for level in range(bound):
         widths = ends - starts
         rows = ranges(starts, widths)
-        firsts, lasts = rows[above[rows] < np.repeat(starts, widths)], rows[below[rows] >= np.repeat(ends, widths)]
+        landing = extended.take(rows)
+        firsts = landing.compress(above.take(rows) < np.repeat(starts, widths))
+        lasts = landing.compress(below.take(rows) >= np.repeat(ends, widths))
         # The intervals of a level are disjoint, so sorting their two ends apart keeps them paired.
-        starts, ends = np.sort(extended[firsts]), np.sort(extended[lasts]) + 1
-        new = lcp[ends] == bound
-        starts, ends = starts[new], ends[new]
+        starts, ends = np.sort(firsts), np.sort(lasts) + 1
+        new = lcp.take(ends) == bound
+        starts, ends = starts.compress(new), ends.compress(new)
         if not len(ends):
             break
         lcp[ends] = level

@@ -1,20 +1,37 @@
-"""Cutting spans out of a sequence."""
+"""Cutting spans out of texts."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 
-def merged(spans: Iterable[dict] | None) -> list[tuple[int, int]]:
-    """The maximal runs that ``spans`` cover, which have a ``start`` and an ``end`` and are ordered by start."""
-    runs = []
-    for span in spans or ():
-        if runs and span["start"] <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(runs[-1][1], span["end"]))
-        else:
-            runs.append((span["start"], span["end"]))
-    return runs
+from jobpanel.llm.arrays import in_slices
 
+Runs = list[tuple[int, int]]
 
-def outside[Items: Sequence](items: Items, runs: list[tuple[int, int]]) -> list[Items]:
+
+def _merged(span_lists: pa.Array) -> list[Runs]:
+    """The maximal runs that each list covers. Its spans have a ``start`` and an ``end``, and are ordered by start."""
+    spans = span_lists.flatten()
+    # Each list gets a stretch of one number line to itself, so that all are merged in one sweep.
+    origins = np.arange(len(span_lists) + 1) << 32
+    shifts = np.repeat(origins[:-1], span_lists.value_lengths().fill_null(0).to_numpy())
+    starts, ends = (spans.field(name).to_numpy() + shifts for name in ("start", "end"))
+    reach = np.maximum.accumulate(np.append(-1, ends))
+    bounds = np.flatnonzero(np.append(starts, origins[-1]) > reach)
+    firsts = bounds[:-1]
+    runs = list(zip((starts[firsts] - shifts[firsts]).tolist(), (reach[bounds[1:]] - shifts[firsts]).tolist()))
+    return [runs[first:end] for first, end in pairwise(np.searchsorted(starts[firsts], origins))]
+
+
+def texts_with_runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[Iterator[tuple[bytes, Runs]]]:
+    """From batches of texts and their lists of spans, slices of texts with the runs that those cover."""
+    for batch in in_slices(pa.record_batch(list(pair), ["text", "spans"]) for pair in batches):
+        yield zip(batch["text"].to_pylist(), _merged(batch["spans"]))
+
+
+def outside[Items: Sequence](items: Items, runs: Runs) -> list[Items]:
     """The stretches of ``items`` before, between and after ``runs``."""
     bounds = [0, *(bound for run in runs for bound in run), len(items)]
     return [items[start:end] for start, end in zip(bounds[::2], bounds[1::2])]

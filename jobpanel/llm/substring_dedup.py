@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from jobpanel.llm.arrays import combined, find_words, in_slices, ngram_hashes, run_starts
 from jobpanel.llm.exchange import Exchange, buckets_for
 from jobpanel.llm.frames import attach, row_key, scratch_tables, stored, text_bytes, text_key
-from jobpanel.llm.spans import merged, outside
+from jobpanel.llm.spans import Runs, outside, texts_with_runs
 from jobpanel.operators.skew import lookup_join
 
 BLOCK_WINDOWS = 512
@@ -165,9 +165,9 @@ def _duplicate_spans(texts: DataFrame, window: int, block_windows: int) -> DataF
     return paired.mapInArrow(partial(_factor_blocks, window=window), from_arrow_schema(_FACTORS))
 
 
-def _remainder(text: bytes, spans: list[dict] | None) -> dict:
+def _remainder(text: bytes, runs: Runs) -> dict:
     words = text.split()
-    kept = list(chain.from_iterable(outside(words, merged(spans)))) if spans else words
+    kept = list(chain.from_iterable(outside(words, runs))) if runs else words
     return {"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept)}
 
 
@@ -186,8 +186,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_windows: i
 
     @F.arrow_udf(from_arrow_type(_REMAINDER))
     def remainders(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in in_slices(pa.record_batch(list(pair), ["text", "spans"]) for pair in batches):
-            yield pa.array([_remainder(**row) for row in batch.to_pylist()], _REMAINDER)
+        for texts in texts_with_runs(batches):
+            yield pa.array([_remainder(text, runs) for text, runs in texts], _REMAINDER)
 
     key = row_key(text_key(), F.col("doc_id"))
     texts = docs.select(key.alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from jobpanel.llm.arrays import flat_bytes, in_slices, mixed, offsets_of, ranges, span_hashes
 from jobpanel.llm.bwt import bounded_lcp, suffix_order
 from jobpanel.llm.frames import attach, scratch_tables, stored, text_bytes, text_key, total
-from jobpanel.llm.spans import merged, outside
+from jobpanel.llm.spans import Runs, outside, texts_with_runs
 from jobpanel.operators.skew import lookup_join
 
 SHARD_BYTES = 1 << 18
@@ -156,8 +156,7 @@ def _repeated_spans(texts: DataFrame, window: int, seed_lengths: Sequence[int],
     )
 
 
-def _remainder(text: bytes, spans: list[dict] | None) -> dict:
-    runs = merged(spans)
+def _remainder(text: bytes, runs: Runs) -> dict:
     return {"spans": runs, "kept": b"".join(outside(text, runs))}
 
 
@@ -178,8 +177,8 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 200, shard_bytes:
 
     @F.arrow_udf(from_arrow_type(_REMAINDER))
     def remainders(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in in_slices(pa.record_batch(list(pair), ["text", "spans"]) for pair in batches):
-            yield pa.array([_remainder(**row) for row in batch.to_pylist()], _REMAINDER)
+        for texts in texts_with_runs(batches):
+            yield pa.array([_remainder(text, runs) for text, runs in texts], _REMAINDER)
 
     texts = docs.select(text_key().alias("key"), F.lit(1).cast("long").alias("copies"), text_bytes().alias("text"))
     seed_lengths = [ceil(min_length * share) for share in (1 / 5, 3 / 5, 1)]
