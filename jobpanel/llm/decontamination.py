@@ -33,22 +33,25 @@ SENTENCE_OPENERS = """
 MOST_BROADCAST_WINDOWS = 300_000
 
 _WORD = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%$€£]"
-_PLACEHOLDERS = ("<number>", "<unit>", "<name>")
+
+# A template holds the hash of each ordinary word, and one of these codes for each slot.
+_NUMBER, _UNIT, _NAME = 0, 1, 2
 
 
 def _canonical(word: Column, folded: Column) -> Column:
-    number, unit, name = _PLACEHOLDERS
+    """This runs for every word of the corpus, so a pattern is tried only on those without a lower-case letter."""
+    is_capitalised = folded.startswith(F.substring(word, 1, 1))
     opens_sentence = folded.isin([opener.upper() for opener in SENTENCE_OPENERS])
-    return (
-        F.when(folded.isin([known.upper() for known in UNITS]), unit)
-        .when(~word.rlike(r"^(?:\p{N}|\p{Lu}\p{Ll})") | opens_sentence, folded)
-        .when(word.rlike(r"^\p{N}"), number)
-        .otherwise(name)
+    slot = (
+        F.when(folded.isin([known.upper() for known in UNITS]), _UNIT)
+        .when(word == folded, F.when(word.rlike(r"^\p{N}"), _NUMBER))
+        .when(is_capitalised & ~opens_sentence, _NAME)
     )
+    return F.coalesce(slot, F.xxhash64(folded))
 
 
 def _is_slot(token: Column) -> Column:
-    return token.isin(*_PLACEHOLDERS)
+    return token.isin(_NUMBER, _UNIT, _NAME)
 
 
 def _templates(texts: DataFrame) -> DataFrame:
