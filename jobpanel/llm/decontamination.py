@@ -2,7 +2,8 @@
 
 Both sides become templates: words without case or punctuation, with a typed placeholder for every number, name and
 unit. Windows of the templates are joined by hash. Matching windows that line up form an alignment, which counts if
-it fills the item's slots consistently, that is, if one name or number is replaced by one other throughout.
+it fills the item's slots consistently, that is, if one name or number is replaced by one other throughout. Of any
+other alignment, only the windows that were copied word for word count.
 
 Everything here is a Spark SQL expression.
 """
@@ -22,9 +23,18 @@ UNITS = """
     seconds minute minutes hour hours day days week weeks month months year years mph degree degrees
 """.split()
 
+# Numbers that are spelt out. "One" is left out, as it is more often a pronoun.
+NUMBER_WORDS = """
+    zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
+""".split()
+
+# Pronouns that change along with a name.
+PRONOUNS = "he him his himself she her hers herself".split()
+
 # Words that are capitalised because they open a sentence, and so are not taken for names.
 SENTENCE_OPENERS = """
-    the an this that these those there it its he she they we you his her their each every all some
+    the an this that these those there it its they we you their each every all some
     what which who whom whose when where why how if then and but or so after before while
     in on at by for from of to with is are was were do does did can will find calculate suppose
 """.split()
@@ -36,18 +46,24 @@ _WORD = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%$€£]"
 
 # A template holds the hash of each ordinary word, and one of these codes for each slot.
 _NUMBER, _UNIT, _NAME = 0, 1, 2
+# Pronouns share a code too, but are no slots: "her" rightly becomes both "him" and "his".
+_PRONOUN = 3
+
+
+def _is_among(folded: Column, known: list[str]) -> Column:
+    return folded.isin([word.upper() for word in known])
 
 
 def _canonical(word: Column, folded: Column) -> Column:
     """This runs for every word of the corpus, so a pattern is tried only on those without a lower-case letter."""
     is_capitalised = folded.startswith(F.substring(word, 1, 1))
-    opens_sentence = folded.isin([opener.upper() for opener in SENTENCE_OPENERS])
-    slot = (
-        F.when(folded.isin([known.upper() for known in UNITS]), _UNIT)
+    listed = F.when(_is_among(folded, UNITS), _UNIT).when(_is_among(folded, PRONOUNS), _PRONOUN).otherwise(_NUMBER)
+    code = (
+        F.when(_is_among(folded, UNITS + PRONOUNS + NUMBER_WORDS), listed)
         .when(word == folded, F.when(word.rlike(r"^\p{N}"), _NUMBER))
-        .when(is_capitalised & ~opens_sentence, _NAME)
+        .when(is_capitalised & ~_is_among(folded, SENTENCE_OPENERS), _NAME)
     )
-    return F.coalesce(slot, F.xxhash64(folded))
+    return F.coalesce(code, F.xxhash64(folded))
 
 
 def _is_slot(token: Column) -> Column:
@@ -94,11 +110,12 @@ def _aligned_words(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     # A window that is mostly placeholders fits any table of figures or list of names, so it must match word for word.
     distinctive = 2 * F.size(F.filter("template", _is_slot)) <= F.col("width")
     matches = text_windows.join(item_windows.withColumn("distinctive", distinctive), "hash")
-    paired = matches.where("distinctive OR found = words").select(
-        "*", F.posexplode(F.arrays_zip("template", "words", "found")).alias("step", "pair")
+    verbatim = F.col("found") == F.col("words")
+    paired = matches.where(F.col("distinctive") | verbatim).select(
+        "*", verbatim.alias("verbatim"), F.posexplode(F.arrays_zip("template", "words", "found")).alias("step", "pair")
     )
     return paired.select(
-        *("key", "item", "item_id", "item_words", "spelling"),
+        *("key", "item", "item_id", "item_words", "spelling", "verbatim"),
         (F.col("found_at") - F.col("place")).alias("shift"),
         (F.col("place") + F.col("step")).alias("place"),
         F.when(_is_slot(F.col("pair.template")), F.struct("pair.words", "pair.found")).alias("filling"),
@@ -106,17 +123,20 @@ def _aligned_words(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
 
 
 def _matched_items(aligned: DataFrame, min_consistency: float) -> DataFrame:
-    """Per text and item: how many of the item's words lie in consistent alignments, and whether a slot changed."""
+    """Per text and item: how many of the item's words lie in windows that count, and whether a slot changed."""
     pair = ["key", "item", "item_id", "item_words"]
     alignments = aligned.groupBy(*pair, "spelling", "shift").agg(
-        F.collect_set("place").alias("places"), F.collect_set("filling").alias("fillings")
+        F.collect_set("place").alias("places"),
+        F.collect_set(F.when(F.col("verbatim"), F.col("place"))).alias("copied"),
+        F.collect_set("filling").alias("fillings"),
     )
     # In a one-to-one replacement each side has as many distinct values as there are distinct fillings.
     n_values = F.least(*(F.size(F.array_distinct(f"fillings.{side}")) for side in ("words", "found")))
-    changed = F.exists("fillings", lambda filling: filling["words"] != filling["found"])
+    consistent = n_values >= min_consistency * F.size("fillings")
+    changed = consistent & F.exists("fillings", lambda filling: filling["words"] != filling["found"])
+    counted = F.when(consistent, F.col("places")).otherwise(F.col("copied"))
     return (
-        alignments.where(n_values >= min_consistency * F.size("fillings"))
-        .select(*pair, changed.alias("changed"), F.explode("places").alias("place"))
+        alignments.select(*pair, changed.alias("changed"), F.explode(counted).alias("place"))
         .groupBy(*pair)
         .agg(F.size(F.collect_set("place")).alias("matched_words"), F.bool_or("changed").alias("reparameterised"))
     )

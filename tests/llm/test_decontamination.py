@@ -22,8 +22,8 @@ FIGURES = "1 1 2 3 5 8 13 21 34 55"
 BENCHMARK = [(7, ORIGINAL), (9, ORIGINAL), (7, ORIGINAL), (None, SHORT), (2, FIGURES), (3, "too short"), (4, None)]
 
 
-def leaks_in(spark, texts):
-    found = find_contamination(table(spark, numbered(texts)), table(spark, BENCHMARK, ITEMS))
+def leaks_in(spark, texts, benchmark=BENCHMARK):
+    found = find_contamination(table(spark, numbered(texts)), table(spark, benchmark, ITEMS))
     rows = rows_of(found.orderBy("doc_id"))
     assert all(row["contaminated"] == bool(row["leaks"]) for row in rows)
     return [[(leak["item_id"], leak["reparameterised"]) for leak in row["leaks"]] for row in rows]
@@ -52,6 +52,21 @@ def test_slots_must_be_refilled_consistently(spark, monkeypatch, most_broadcast)
     assert leaks_in(spark, texts) == [[(7, False)], [(7, True)], []]
 
 
+def test_one_stray_slot_does_not_hide_a_copied_passage(spark):
+    slipped = QUESTION.format("Tomas", 3, "miles", "Ida", "Tomas", 4, "miles", "Ida")
+    assert leaks_in(spark, [slipped]) == [[(7, False)]]
+
+
+def test_spelt_numbers_and_pronouns_change_with_the_question(spark):
+    question = "{0} gives {1} friend {2} pears, so {3} has {4} left with {5}. How many did {3} have at first?"
+    original = question.format("Ida", "her", "three", "she", "twelve", "her")
+    texts = [
+        question.format("Pavel", "his", 7, "he", "forty", "him"),
+        question.format("Pavel", "a", "some", "nobody", "any", "us"),
+    ]
+    assert leaks_in(spark, texts, [(1, original)]) == [[(1, True)], []]
+
+
 def test_case_punctuation_and_position_do_not_hide_an_item(spark):
     filler = " ".join(words(random.Random(1), 100_000))
     half = " ".join(ORIGINAL.split()[10:25])
