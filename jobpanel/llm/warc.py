@@ -4,9 +4,10 @@ An archive that was gzipped as one stream can only be read from its start. ``nor
 rewrites each record as a gzip member of its own, and lists the members' offsets in a sidecar index. After that any
 task can read any record.
 
-Tasks stream the files through PyArrow's file systems, so folders must be shared by all executors. Every attempt of a
-task writes under new names, and a step returns a stored table of the files that its successful attempts wrote. Only
-those count; what a lost executor left behind is never listed.
+Tasks stream the files through PyArrow's file systems, so folders must be shared by all executors. As elsewhere in
+Spark, a path without a scheme lies on the session's default file system. Every attempt of a task writes under new
+names, and a step returns a stored table of the files that its successful attempts wrote. Only those count; what a
+lost executor left behind is never listed.
 """
 
 import base64
@@ -15,6 +16,7 @@ import hashlib
 import io
 import itertools
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -24,11 +26,12 @@ from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobpanel.llm.frames import attach, stored, text_bytes
+from jobpanel.sources.folders import Folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -57,8 +60,18 @@ class MalformedArchive(ValueError):
     """A file is not a sequence of whole WARC records, or a payload does not have its stated digest."""
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The place that Spark takes ``path`` for, spelt so that a task's own disk and working folder play no part."""
+    return Folder(spark, path).path.removeprefix("file:")
+
+
+def arrow_uri(path: str) -> str:
+    """A Hadoop path with a scheme, as PyArrow wants it: escaped, and with ``s3`` for Hadoop's names of that store."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe="%/:@?&=")
+
+
 def _located(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if urlsplit(path).scheme else (fs.LocalFileSystem(), path)
+    return fs.FileSystem.from_uri(arrow_uri(path)) if urlsplit(path).scheme else (fs.LocalFileSystem(), path)
 
 
 def _create(path: str) -> pa.NativeFile:
@@ -154,7 +167,7 @@ def write_archives(
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
     records = attach(hashed, F.col("sha1"), originals, "page_id").withColumn("refers_to", refers_to)
     stamp = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_files, folder=folder, captured_at=stamp, file_bytes=file_bytes)
+    write = partial(_write_files, folder=qualified(pages.sparkSession, folder), captured_at=stamp, file_bytes=file_bytes)
     return stored(records.drop("original").mapInArrow(write, from_arrow_schema(_FILES)))
 
 
@@ -215,13 +228,15 @@ def normalise(files: DataFrame, folder: str, level: int = 4) -> DataFrame:
     so neither a file nor a record has to fit in memory. A source may have any number of members. Null paths are
     ignored, a repeated path is read once, and a damaged file raises ``MalformedArchive`` or gzip's own error.
     """
+    target, root = (qualified(files.sparkSession, path) for path in (folder, "/"))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            written = [_normalise_file(path, folder, level) for path in batch["path"].to_pylist()]
+            written = [_normalise_file(path, target, level) for path in batch["path"].to_pylist()]
             yield pa.RecordBatch.from_pylist(written, _SEEKABLE_FILES)
 
-    sources = _one_per_task(files.select("path").dropna().distinct())
+    prefix = F.when(F.col("path").startswith("/"), root.rstrip("/")).otherwise("")
+    sources = _one_per_task(files.select(F.concat(prefix, "path").alias("path")).dropna().distinct())
     return stored(sources.mapInArrow(rewrite, from_arrow_schema(_SEEKABLE_FILES)))
 
 

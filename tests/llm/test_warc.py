@@ -100,5 +100,22 @@ def test_a_damaged_archive_is_refused(spark, tmp_path, damaged):
         warc.normalise(table(spark, [(str(source),)], PATHS), str(tmp_path / "out"))
 
 
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    assert Path(warc.qualified(spark, "archives")).is_absolute()
+    hadoop = spark._jsc.hadoopConfiguration()
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./archives", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert warc.qualified(spark, "/archives/new") == "viewfs://cluster/archives/new"
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+
+
+def test_hadoop_spellings_of_paths(spark, tmp_path):
+    assert warc.arrow_uri("s3a://crawl/day=1/a b.warc.gz") == "s3://crawl/day=1/a%20b.warc.gz"
+    assert round_trip(table(spark, [(1, "u", "a")], PAGES), tmp_path / "été #1").count() == 1
+
+
 def test_empty_table(spark, tmp_path):
     assert rows_of(round_trip(table(spark, [], PAGES), tmp_path)) == []
