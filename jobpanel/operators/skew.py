@@ -1,13 +1,13 @@
 """Keeping shuffles balanced when a few keys hold most of the rows."""
 
+import json
 from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpanel.execution import shuffle_partitions, small_frame
-from jobpanel.schemas import BIGINT, INT, schema_of
+from jobpanel.execution import shuffle_partitions
 
 # Hashing puts some pieces into the same partition, so each is cut to a fraction of an average partition.
 _PIECES_PER_PARTITION = 4
@@ -53,8 +53,9 @@ def _with_pieces(rows: DataFrame, key: Sequence[str], salts: Salts) -> DataFrame
     if len(salts) <= _MOST_INLINED:
         hot = ", ".join(f"{value}L, {count}" for value, count in salts.items())
         return rows.withColumn("_salt", F.expr(f"coalesce(map({hot})[{hashed}], 1)"))
-    hot = F.broadcast(small_frame(rows.sparkSession, salts.items(), schema_of(_hash=BIGINT, _salt=INT)))
-    return rows.join(hot, F.expr(f"{hashed} = _hash"), "left").drop("_hash").fillna(1, "_salt")
+    listed = F.explode(F.from_json(F.lit(json.dumps(salts)), "MAP<STRING, INT>"))
+    hot = rows.sparkSession.range(1, numPartitions=1).select(listed).selectExpr("bigint(key) _hash", "value _salt")
+    return rows.join(F.broadcast(hot), F.expr(f"{hashed} = _hash"), "left").drop("_hash").fillna(1, "_salt")
 
 
 def lookup_join(
