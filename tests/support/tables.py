@@ -44,6 +44,6 @@ def entries(*triples):
 
 def run_duckdb(folder, statement):
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
+        for table in filter(Path.is_file, Path(folder).glob("*.parquet")):
+            connection.execute(f"""CREATE VIEW "{table.stem}" AS FROM '{table}'""")
         return connection.sql(statement).to_arrow_table()
