@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -13,8 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobpanel.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each open ``scratch_tables`` block, from the outermost in, the tables that it will remove.
+_open_blocks: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_tables", default=())
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names.
@@ -49,13 +56,31 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables that are materialized inside this block or decorated job, once it ends or fails."""
+    made = []
+    outer = _open_blocks.set((*_open_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table and return that table.
 
     Like a checkpoint it survives the loss of any executor. Unlike one, its columns can be read singly, and Spark
-    knows its true size when it plans joins.
+    knows its true size when it plans joins. It lasts as long as the innermost ``scratch_tables`` block. With
+    ``keep`` it is that block's result, and passes to the block around it, if there is one.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    path, owners = scratch_path(spark, "table"), _open_blocks.get()[: -1 if keep else None]
+    if owners:
+        owners[-1].append(Folder(spark, path))
+    return write_and_read(rows, path)
 
 
 def in_waves(rows: DataFrame, key: str, waves: int) -> list[DataFrame]:
@@ -83,7 +108,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent steps at the same time, so that one step's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
