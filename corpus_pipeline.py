@@ -9,9 +9,10 @@ length, and turns an empty table into an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobpanel.execution import scratch_tables
 from jobpanel.llm import bpe
 from jobpanel.llm.decontamination import find_contamination
-from jobpanel.llm.frames import scratch_tables, stored, text_bytes
+from jobpanel.llm.frames import stored, text_bytes
 from jobpanel.llm.jaccard_join import drop_near_duplicates
 from jobpanel.llm.language_id import fit_languages, identify_languages
 from jobpanel.llm.pii import find_personal_data
