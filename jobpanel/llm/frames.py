@@ -1,20 +1,22 @@
 """DataFrame steps that the operators share: keys, scratch tables, samples, and joining results back to rows."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobpanel.execution import scratch_path, write_and_read
+from jobpanel.execution import materialize
 from jobpanel.operators.graphs import connected_components
 from jobpanel.operators.skew import lookup_join
-from jobpanel.sources.folders import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_open_blocks: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_tables", default=())
+_setting_lock = Lock()
+_n_releasing: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -33,33 +35,27 @@ def row_key(of_text: Column, doc_id: Column) -> Column:
 
 
 @contextmanager
-def scratch_tables() -> Iterator[None]:
-    """Remove the tables that are ``stored`` inside this block or decorated function once it ends."""
-    made = []
-    outer = _open_blocks.set((*_open_blocks.get(), made))
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting holds for the whole session, so the first of concurrent callers sets it and the last restores it."""
+    with _setting_lock:
+        if not _n_releasing[spark]:
+            _setting_before[spark] = spark.conf.get(_RELEASE_SHUFFLES)
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _n_releasing[spark] += 1
     try:
         yield
     finally:
-        _open_blocks.reset(outer)
-        for folder in made:
-            folder.remove()
+        with _setting_lock:
+            _n_releasing[spark] -= 1
+            if not _n_releasing[spark]:
+                del _n_releasing[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _setting_before.pop(spark))
 
 
 def stored(rows: DataFrame, keep: bool = False) -> DataFrame:
-    """Compute ``rows`` into a shared scratch table, and let Spark free the shuffle files that led to it.
-
-    With ``keep``, the table is a result that outlasts the innermost ``scratch_tables`` block.
-    """
-    spark = rows.sparkSession
-    folder, owners = Folder(spark, scratch_path(spark, "table")), _open_blocks.get()[: -1 if keep else None]
-    if owners:
-        owners[-1].append(folder)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return write_and_read(rows, folder.path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    """``materialize`` the rows, and let Spark free the shuffle files that led to them."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, keep)
 
 
 def total(rows: DataFrame, amount: Column) -> int:

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from jobpanel.execution import materialize, write_and_read
-from jobpanel.llm import bpe, frames, queries
-from jobpanel.llm.frames import scratch_tables, stored
+from jobpanel import execution
+from jobpanel.execution import materialize, scratch_tables, write_and_read
+from jobpanel.llm import bpe, queries
+from jobpanel.llm.frames import stored
 from tests.llm import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import read_rows
@@ -86,9 +87,9 @@ def test_sql_only_stages_run_no_python_and_pass_odd_rows(spark, sample_dir, monk
         executed.append(rows._jdf.queryExecution().executedPlan().toString())
         return write_and_read(rows, path)
 
-    monkeypatch.setattr(frames, "write_and_read", noting)
     rows = [(None, None, None), (1, "", 5), (1, "", 5)]
     docs = materialize(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, n_chars BIGINT"))
+    monkeypatch.setattr(execution, "write_and_read", noting)
     assert_same_rows(stored(stage(spark, docs, sample_dir)), docs)
     assert not any(node in "".join(executed) for node in ("Python", "Arrow", "Pandas", "RDD", "Cartesian"))
 
