@@ -1,4 +1,4 @@
-"""What four of the corpus queries return, stated by brute force in DuckDB's SQL over views named after the tables.
+"""What five of the corpus queries return, stated by brute force in DuckDB's SQL over views named after the tables.
 
 The statements share no step with the operators, and suit small tables with unique ids only.
 """
@@ -86,3 +86,43 @@ SELECT page_id, payload_bytes,
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM digits
 """
+
+COLLOCATIONS = r"""
+WITH folded AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, row_number() OVER () AS piece, regexp_extract_all(text, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')) AS text FROM folded)
+), words AS MATERIALIZED (
+    SELECT lang, piece, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM pieces
+), windows AS (
+    SELECT lang, list(word) OVER (PARTITION BY piece ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
+    FROM words
+), frequent AS MATERIALIZED (
+    SELECT lang, ahead[:size] AS words, count(*) AS f
+    FROM windows JOIN range(1, 6) AS sizes(size) ON size <= len(ahead)
+    GROUP BY ALL HAVING f >= 100
+), subsumed AS (
+    SELECT lang, words[first : last] AS words, max(f) AS longer
+    FROM frequent, range(1, 6) AS firsts(first), range(1, 6) AS lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words)
+    GROUP BY ALL
+), weakest AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM frequent AS whole
+    LEFT JOIN subsumed USING (lang, words)
+    JOIN (SELECT lang, count(*) AS n FROM words GROUP BY lang) USING (lang)
+    JOIN range(1, 5) AS cuts(k) ON k < len(whole.words)
+    JOIN frequent AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN frequent AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    WHERE coalesce(longer, 0) < whole.f
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest
+QUALIFY rank <= 2000
+"""
