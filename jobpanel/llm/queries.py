@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 
 from jobpanel.execution import scratch_path
 from jobpanel.llm import bpe, warc
+from jobpanel.llm.collocations import mine_collocations
 from jobpanel.llm.decontamination import find_contamination
 from jobpanel.llm.embedding_dedup import embedding_components
+from jobpanel.llm.encoders import TokenizerFile
 from jobpanel.llm.jaccard_join import jaccard_components
 from jobpanel.llm.language_id import fit_languages, identify_languages
 from jobpanel.llm.pii import find_personal_data
 from jobpanel.llm.quality import fit_quality, score_quality
 from jobpanel.llm.substring_dedup import remove_repeated_passages
 from jobpanel.llm.suffix_dedup import remove_repeated_strings
+from jobpanel.llm.token_alignment import align_tokens
+from jobpanel.llm.token_counts import count_tokens
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,9 +37,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores) if is_lumpy else docs
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
-    """The vocabulary in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names."""
-    return bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return bpe.Vocabulary.read(tokenizer_path(RANK_FILE, tokenizer_dir))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -131,3 +141,28 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listing(base), 256).alias("base_sha256"),
         listing(F.col("pii_spans")).alias("spans"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for a context of 1,024 tokens."""
+    counted = count_tokens(read_documents(spark, data_dir), TokenizerFile.read(tokenizer_path(BYTE_LEVEL_FILE)))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language, among those of 2 to 5 words that occur 100 times."""
+    phrases = mine_collocations(read_documents(spark, data_dir), min_count=100, max_words=5, top=2000)
+    counts = ("phrase_count AS a", "left_count AS l", "right_count AS r", "n_words AS n")
+    return phrases.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer line up in every document."""
+    tokenizers = (TokenizerFile.read(tokenizer_path(name)) for name in (BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    return align_tokens(read_documents(spark, data_dir), *tokenizers).select(
+        "doc_id",
+        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
+        *("n_links", "n_best", "count_sum"),
+        F.when(F.col("n_links") > 0, F.sha2("listing", 256)).otherwise("").alias("groups_sha256"),
+    )

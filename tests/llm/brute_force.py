@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -116,3 +116,54 @@ def base_spans(text):
         if well_formed(kind, match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def collocations(rows, min_count, max_words, subsumed_percent, top):
+    """From rows of (doc_id, text, lang)."""
+    counts = Counter()
+    for _, text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            words = re.findall(r"[^ \t]+", piece)
+            for start, length in product(range(len(words)), range(max_words + 1)):
+                counts["und" if lang is None else lang, *words[start : start + length]] += start + length <= len(words)
+    candidates = {key: n for key, n in counts.items() if len(key) > 2 and n >= min_count}
+    subsumed = {
+        (lang, *words[start:end])
+        for (lang, *words), n in candidates.items()
+        for start, end in combinations(range(len(words) + 1), 2)
+        if end - start < len(words) and 100 * n >= subsumed_percent * counts[lang, *words[start:end]]
+    }
+    scored = []
+    for lang, *words in candidates.keys() - subsumed:
+        n, n_words = counts[lang, *words], counts[(lang,)]
+        cuts = [(k, counts[lang, *words[:k]], counts[lang, *words[k:]]) for k in range(1, len(words))]
+        score, *cut = min((1000 * n * n_words // (left * right), k, left, right) for k, left, right in cuts)
+        scored.append((lang, " ".join(words), n, *cut, n_words, score))
+    names, ranks = ("lang", "phrase", "phrase_count", "cut", "left_count", "right_count", "n_words", "score"), Counter()
+    for row in sorted(scored, key=lambda row: (-row[-1], -row[2], row[1].encode())):
+        ranks[row[0]] += 1
+        if ranks[row[0]] <= top:
+            yield dict(zip(names, row), rank=ranks[row[0]])
+
+
+def token_alignments(encodings):
+    """From the two lists of (id, bytes) of each text, by asking of every byte which tokens hold it."""
+    rows, links_of = [], []
+    for sides in encodings:
+        owners = [[place for place, (_, spelt) in enumerate(side) for _ in spelt] for side in sides]
+        a_ids, b_ids = ([token_id for token_id, _ in side] for side in sides)
+        links, groups = sorted(set(zip(*owners))), []
+        for a, b in links:
+            if not groups or (a not in groups[-1][0] and b not in groups[-1][1]):
+                groups.append(({}, {}))
+            groups[-1][0][a], groups[-1][1][b] = str(a_ids[a]), str(b_ids[b])
+        links_of.append([(a_ids[a], b_ids[b]) for a, b in links])
+        sizes = {"a_sizes": [len(a) for a, _ in groups], "b_sizes": [len(b) for _, b in groups]}
+        listing = ";".join("|".join(",".join(side.values()) for side in group) for group in groups)
+        rows.append({"a_ids": a_ids, "b_ids": b_ids, **sizes, "listing": listing, "n_links": len(links)})
+    counts, highest = Counter(pair for links in links_of for pair in links), Counter()
+    for (_, b_id), n in counts.items():
+        highest[b_id] = max(highest[b_id], n)
+    for row, links in zip(rows, links_of):
+        n_best = sum(counts[pair] == highest[pair[1]] for pair in links)
+        yield row | {"n_best": n_best, "count_sum": sum(counts[pair] for pair in links)}

@@ -73,3 +73,15 @@ def assert_passes_columns_through(operator, rows):
     expected = [extras | row for row in rows_of(plain)]
     found = rows_of(operator(rows.withColumns({name: F.lit(value) for name, value in extras.items()})))
     assert len(found) == len(expected) and all(row in expected for row in found)
+
+
+def tokenizer_trials(seed, count=60):
+    """Texts of the fragments that tokenizers treat in special ways, in random order, and two very long ones."""
+    rng = random.Random(seed)
+    fragments = [
+        *(" ", " ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\x00"),
+        *("the", "Tokenization", "it", "'s", "'ll", "1234567", "3.14", "...", "?!", "=" * 40, "É", "\u0301", "ΟΔΟΣ"),
+        *("漢字", "😀", "ﬁ", "<|endoftext|>", "<|startoftext|>", "<s>", "</s>", "<unk>", "<0x41>"),
+    ]
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(1, 60))) for _ in range(count)]
+    return [*texts, *ODD_TEXTS, " ", "a ", "a\u2581 b \u2581", " ".join(words(rng, 40_000)), "ab=" * 9000]
