@@ -1,8 +1,8 @@
 """Counting the phrases of a corpus as stripes (Lin and Dyer, 2010).
 
 A stripe belongs to a prefix of some words, and counts the words that follow it. Tasks build the stripes of their
-own texts, and Spark adds them up entry by entry. One merged stripe then gives the counts of the prefix's extensions,
-their maximum, and the count of the prefix itself.
+own texts and send them, compressed, to a bucket by prefix, where they are added up entry by entry. One merged stripe
+then gives the counts of the prefix's extensions, their maximum, and the count of the prefix itself.
 
 Most long phrases occur once, and sending them all would shuffle many times the corpus. But a phrase is never more
 frequent than its parts, so prefixes grow by a word per pass, and a Bloom filter of the last pass's frequent phrases
@@ -19,8 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpanel.execution import shuffle_partitions
-from jobpanel.llm.arrays import binary_array, find_words, flat_bytes, in_slices, mixed, offsets_of, span_hashes
+from jobpanel.llm.arrays import (
+    binary_array,
+    find_words,
+    flat_bytes,
+    in_slices,
+    mixed,
+    offsets_of,
+    run_starts,
+    span_hashes,
+)
+from jobpanel.llm.exchange import buckets_for
 from jobpanel.llm.frames import stored
 from jobpanel.operators.profiles import stacked
 
@@ -28,8 +37,9 @@ from jobpanel.operators.profiles import stacked
 MOST_FILTER_CELLS = 1 << 22
 
 _PHRASES_PER_CELL = 4
-_SHARDS_PER_PARTITION = 4
-_SLICE_BYTES = 6 << 20
+_OCCURRENCES_PER_BUCKET, _SHARDS_PER_BUCKET = 2_000_000, 8
+_MOST_BALANCED_BUCKETS = 50_000
+_SLICE_BYTES = 4 << 20
 
 # No phrase reaches across these bytes.
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -38,7 +48,9 @@ _FOLDED = np.frombuffer(bytes.maketrans(_BREAKS, b"\n" * len(_BREAKS)).lower(),
 # The entry of a stripe for all occurrences of its prefix that no word of interest follows.
 _REST = ""
 
-_STRIPE = "lang STRING, prefix STRING, shard BIGINT, counter MAP<STRING, BIGINT>"
+# A stripe travels as text, "lang,prefix,shard;word:count:word:count;", since no word holds any of these marks.
+_PACKET = "bucket INT, n_bytes BIGINT, stripes BINARY"
+_MERGED = "lang STRING, prefix STRING, total BIGINT, peak BIGINT, extensions MAP<STRING, BIGINT>"
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
@@ -83,10 +95,11 @@ def _filter_bits(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class _Prefixes:
-    """What tasks know of the frequent phrases of one ``length``: a filter, and the shards of the hot ones."""
+    """What tasks know of the frequent phrases of one ``length``: a filter, and how to deal out their stripes."""
 
     length: int
     cells: np.ndarray
+    buckets: int
     usual_shards: int = 1
     hot_shards: dict[int, int] = field(default_factory=dict)
 
@@ -99,7 +112,13 @@ class _Prefixes:
         return np.array([*self.hot_shards.values(), self.usual_shards], np.uint64)[places]
 
 
-def _local_stripes(batch: pa.RecordBatch, prefixes: _Prefixes) -> pa.RecordBatch:
+def _as_text(*parts: pa.Array | pa.ChunkedArray, mark: str) -> pa.Array:
+    joined = pc.binary_join_element_wise(*(part.cast(pa.string()) for part in parts), mark)
+    return joined.combine_chunks() if isinstance(joined, pa.ChunkedArray) else joined
+
+
+def _local_stripes(batch: pa.RecordBatch, prefixes: _Prefixes) -> tuple[pa.Array, np.ndarray]:
+    """The stripes of a batch of texts, and the bucket of each."""
     words = _Words(batch)
     starts, hashes = words.phrases(prefixes.length)
     is_frequent = prefixes.may_hold(hashes)
@@ -111,38 +130,69 @@ def _local_stripes(batch: pa.RecordBatch, prefixes: _Prefixes) -> pa.RecordBatch
         following[~overlaps_next] = len(words.vocabulary) - 1
 
     spelling = {f"word{step}": words.ids[starts + step] for step in range(prefixes.length)}
-    prefix = {"lang": words.lang_ids[starts], **spelling}
-    occurrences = pa.table({**prefix, "next": following, "hash": hashes})
-    entries = occurrences.group_by([*prefix, "next"], use_threads=False).aggregate([([], "count_all"), ("hash", "one")])
-    shards = words.word_hashes[entries["next"].to_numpy()] % prefixes.n_shards(entries["hash_one"])
-    by_prefix = entries.append_column("shard", [shards.view(np.int64)]).group_by([*prefix, "shard"], use_threads=False)
-    grouped = by_prefix.aggregate([("next", "list"), ("count_all", "list")])
-    stripes = {name: grouped[name].combine_chunks() for name in grouped.column_names}
-
-    spelt = [words.vocabulary.take(stripes[name]) for name in spelling] or [pa.repeat("", len(grouped))]
-    next_words, counts = stripes["next_list"], stripes["count_all_list"]
-    counters = pa.MapArray.from_arrays(next_words.offsets, words.vocabulary.take(next_words.values), counts.values)
-    columns = words.languages.take(stripes["lang"]), pc.binary_join_element_wise(*spelt, " "), stripes["shard"]
-    return pa.record_batch([*columns, counters], ["lang", "prefix", "shard", "counter"])
+    prefix = {"lang": words.lang_ids[starts], **spelling, "hash": hashes}
+    by_entry = pa.table({**prefix, "next": following}).group_by([*prefix, "next"], use_threads=False)
+    entries = by_entry.aggregate([([], "count_all")])
+    shards = words.word_hashes[entries["next"].to_numpy()] % prefixes.n_shards(entries["hash"])
+    by_stripe = entries.append_column("shard", [shards]).group_by([*prefix, "shard"], use_threads=False)
+    stripes = by_stripe.aggregate([("next", "list"), ("count_all", "list")])
+
+    next_words, counts = (stripes[name].combine_chunks() for name in ("next_list", "count_all_list"))
+    counted = _as_text(words.vocabulary.take(next_words.values), counts.values, mark=":")
+    counters, blank = pc.binary_join(pa.ListArray.from_arrays(counts.offsets, counted), ":"), pa.repeat("", len(stripes))
+    spelt = _as_text(*([words.vocabulary.take(stripes[name]) for name in spelling] or [blank]), mark=" ")
+    keys = _as_text(words.languages.take(stripes["lang"]), spelt, stripes["shard"], mark=",")
+    buckets = (stripes["hash"].to_numpy() % prefixes.buckets + stripes["shard"].to_numpy()) % prefixes.buckets
+    return _as_text(keys, counters, blank, mark=";"), buckets.astype(np.int32)
+
+
+def _packets(stripes: pa.Array, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket. As rows and maps of their own, stripes would take four times the space."""
+    order, codec = np.argsort(buckets, kind="stable"), pa.Codec("zstd")
+    (data, offsets), firsts = flat_bytes(stripes.take(order)), run_starts(buckets[order])
+    texts = np.split(data, offsets[firsts])[1:]
+    sizes, packed = [len(text) for text in texts], [codec.compress(text, asbytes=True) for text in texts]
+    columns = buckets[order[firsts]], pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())
+    return pa.record_batch(list(columns), ["bucket", "n_bytes", "stripes"])
+
+
+def _alternating(parts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    return parts.take(np.arange(0, len(parts) - 1, 2)), parts.take(np.arange(1, len(parts), 2))
+
+
+def _merge_bucket(packets: pa.Table, min_count: int) -> pa.Table:
+    codec, sizes = pa.Codec("zstd"), packets["n_bytes"].to_pylist()
+    text = b"".join(map(codec.decompress, packets["stripes"].to_pylist(), sizes))
+    keys, counters = _alternating(pc.split_pattern(pa.array([text]).view(pa.string()), ";").values)
+    counters, keys = pc.split_pattern(counters, ":"), keys.dictionary_encode()
+    words, counts = _alternating(counters.values)
+    words, owners = words.dictionary_encode(), np.repeat(keys.indices, counters.value_lengths().to_numpy() // 2)
+    entries = pa.table({"stripe": owners, "word": words.indices, "n": counts.cast(pa.int64())})
+    summed = entries.group_by(["stripe", "word"], use_threads=False).aggregate([("n", "sum")]).sort_by("stripe")
+
+    stripe, word, n = (summed[name].to_numpy() for name in ("stripe", "word", "n_sum"))
+    firsts, extends = run_starts(stripe), (n >= min_count) & (word != words.dictionary.index(_REST).as_py())
+    bounds, peaks = offsets_of(extends)[np.append(firsts, len(n))], np.maximum.reduceat(n * extends, firsts)
+    key_parts = pc.split_pattern(keys.dictionary, ",")
+    return pa.table(
+        {
+            "lang": pc.list_element(key_parts, 0),
+            "prefix": pc.list_element(key_parts, 1),
+            "total": np.add.reduceat(n, firsts),
+            "peak": pa.array(peaks, mask=peaks == 0),
+            "extensions": pa.MapArray.from_arrays(bounds, words.dictionary.take(word[extends]), n[extends]),
+        }
+    )
 
 
 def _merged_stripes(texts: DataFrame, prefixes: _Prefixes, min_count: int) -> DataFrame:
-    """Stripes travel whole, in the only shuffle, and are added up by an aggregation that can spill."""
     shared = texts.sparkSession.sparkContext.broadcast(prefixes)
 
-    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_local_stripes(batch, shared.value) for batch in in_slices(batches, _SLICE_BYTES))
-
-    stripe = ["lang", "prefix", "shard"]
-    entries = texts.mapInArrow(stripes, _STRIPE).repartition(*stripe).select(*stripe, F.explode("counter"))
-    summed = entries.groupBy(*stripe, "key").agg(F.sum("value").alias("n"))
-    is_extension = (F.col("n") >= min_count) & (F.col("key") != _REST)
-    merged = summed.groupBy(*stripe).agg(
-        F.sum("n").alias("total"),
-        F.max(F.when(is_extension, F.col("n"))).alias("peak"),
-        F.map_from_entries(F.collect_list(F.when(is_extension, F.struct("key", "n")))).alias("extensions"),
-    )
-    return stored(merged.drop("shard"))
+    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packets(*_local_stripes(batch, shared.value)) for batch in in_slices(batches, _SLICE_BYTES))
+
+    by_bucket = texts.mapInArrow(packets, _PACKET).repartitionById(prefixes.buckets, "bucket").groupBy("bucket")
+    return stored(by_bucket.applyInArrow(lambda bucket: _merge_bucket(bucket, min_count), _MERGED))
 
 
 def extended_phrases(stripes: DataFrame) -> DataFrame:
@@ -168,13 +218,14 @@ def _next_prefixes(stripes: DataFrame, length: int, most_cells: int) -> _Prefixe
     cells[filled[0].to_numpy()] = filled[1].to_numpy()
 
     # No more prefixes can outgrow a shard than there are shards, which bounds what is collected.
-    shard_size = n_occurrences / (_SHARDS_PER_PARTITION * shuffle_partitions(stripes.sparkSession))
+    buckets = max(ceil(n_occurrences / _OCCURRENCES_PER_BUCKET), stripes.sparkSession.sparkContext.defaultParallelism)
+    shard_size = n_occurrences / (_SHARDS_PER_BUCKET * min(buckets, _MOST_BALANCED_BUCKETS))
     hot_shards = {
         prefix: ceil(n / shard_size)
         for batch in in_slices(phrases.where(F.col("n") > shard_size).toArrow().to_batches())
         for prefix, n in zip(_Words(batch).phrases(length)[1].tolist(), batch["n"].to_pylist())
     }
-    return _Prefixes(length, cells, hot_shards=hot_shards)
+    return _Prefixes(length, cells, buckets, hot_shards=hot_shards)
 
 
 def frequent_stripes(
@@ -187,8 +238,9 @@ def frequent_stripes(
     of a hot prefix comes in several shards, each with its own words and its part of the total. A few rare prefixes
     have a stripe too.
     """
-    every_word = _Prefixes(0, np.array([-1]), usual_shards=shuffle_partitions(texts.sparkSession))
-    passes = [_merged_stripes(texts, every_word, min_count)]
+    # A language's name may hold any mark, so it travels in hexadecimal.
+    texts, buckets = texts.select(F.hex("lang").alias("lang"), "text"), buckets_for(texts)
+    passes = [_merged_stripes(texts, _Prefixes(0, np.array([-1]), buckets, usual_shards=buckets), min_count)]
     while len(passes) < max_words and (prefixes := _next_prefixes(passes[-1], len(passes), most_filter_cells)):
         passes.append(_merged_stripes(texts, prefixes, min_count))
-    return stacked(passes)
+    return stacked(passes).withColumn("lang", F.unhex("lang").cast("string"))
