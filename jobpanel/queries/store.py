@@ -35,6 +35,7 @@ RENAMED_BOARD_INDEX = replace(
     schema=schema_of(advert_id=BIGINT, advert_url=TEXT, posted_text=TEXT, posted_on=DATE),
     key=("advert_id", "posted_on"),
     date_column="posted_on",
+    cohort_column="posted_on",
 )
 
 

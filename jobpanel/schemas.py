@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -37,7 +38,8 @@ class Table:
     """A table's name and shape.
 
     ``key`` columns are never null and identify a row. ``date_column`` is the day that a row belongs to in
-    reports; with ``day_folders``, the table is also partitioned by it on disk.
+    reports; with ``day_folders``, the table is also partitioned by it on disk. A table that loses rows again is
+    partitioned by its ``cohort_column`` instead, and each of those folders can be replaced by itself.
     """
 
     name: str
@@ -45,6 +47,7 @@ class Table:
     key: tuple[str, ...] = ()
     date_column: str | None = None
     day_folders: bool = False
+    cohort_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -121,15 +124,13 @@ CLASSIFIED_SNAPSHOTS = Table(
     day_folders=True,
 )
 
-# The three board tables hold about two months of rows, and the runs read and rewrite them whole. Day
-# folders would only multiply their files.
-
 # A board advert that is still tracked.
 BOARD_INDEX = Table(
     "board_index",
     schema_of(uniqueid=BIGINT, urls=TEXT, urlpostdatetime=TEXT, postdate=DATE),
     key=("uniqueid", "postdate"),
     date_column="postdate",
+    cohort_column="postdate",
 )
 
 BOARD_COUNTERS = ("num_applicants", "num_vacancies", "num_seen", "num_shortlisted", "num_rejected")
@@ -164,15 +165,52 @@ BOARD_SNAPSHOTS = Table(
     ),
     key=("uniqueid", "postdate", "downloaddate"),
     date_column="downloaddate",
+    cohort_column="postdate",
 )
 
 # The observations of retired board adverts, until the monthly export takes them.
-BOARD_ARCHIVE = replace(BOARD_SNAPSHOTS, name="board_archive")
+BOARD_ARCHIVE = replace(BOARD_SNAPSHOTS, name="board_archive", cohort_column=None)
 
 CLASSIFIED_TABLES = (REGION_COUNTS, SECTOR_COUNTS, CLASSIFIED_INDEX, CLASSIFIED_SNAPSHOTS)
-BOARD_TABLES = (BOARD_INDEX, BOARD_SNAPSHOTS, BOARD_ARCHIVE)
+LIVE_BOARD_TABLES = (BOARD_INDEX, BOARD_SNAPSHOTS)
+BOARD_TABLES = (*LIVE_BOARD_TABLES, BOARD_ARCHIVE)
 STORED_TABLES = CLASSIFIED_TABLES + BOARD_TABLES
 
+# A segment, under the names that the classified index has for it.
+INDEX_SEGMENT = dict(region=TEXT, subregion=TEXT, jobsector=TEXT)
+
+# A classified advert id: the first post date and the last day under which it was observed, whether it was ever seen
+# closed, and the segments that listed it. An id may also have outdated rows, which merge into its newest.
+ADVERT_DIGEST = Table(
+    "advert_digest",
+    schema_of(
+        uniqueadid=BIGINT,
+        first_posted=DATE,
+        last_seen=DATE,
+        closed=BooleanType(),
+        segments=ArrayType(schema_of(**INDEX_SEGMENT)),
+    ),
+)
+
+# A segment of the classified index: its index rows, and the last day on which any of its adverts was observed.
+SEGMENT_DIGEST = Table("segment_digest", schema_of(**INDEX_SEGMENT, n_adverts=BIGINT, last_seen=DATE))
+
+# A segment with slugs and URL that a sector menu has shown.
+COUNTED_SEGMENTS = Table("counted_segments", schema_of(**_PLACE, sector=TEXT, urlregsector=TEXT))
+
+# The rows that a classifieds table has for a day.
+DAY_COUNTS = Table("day_counts", schema_of(table_name=TEXT, day=DATE, n_rows=BIGINT))
+
+DIGEST_TABLES = (ADVERT_DIGEST, SEGMENT_DIGEST, COUNTED_SEGMENTS, DAY_COUNTS)
+
+# The index rows that one daily run added to a segment.
+SEGMENT_ADDITIONS = Table(
+    "segment_additions",
+    schema_of(run_date=DATE, **INDEX_SEGMENT, n_added=BIGINT),
+    date_column="run_date",
+    day_folders=True,
+)
+
 # A fetched page, followed by what the requester knew about it. Rows with one capture_id are copies.
 CAPTURES = Table(
     "captures",
@@ -244,4 +282,8 @@ WORD_LISTS = Table(
 # A dictionary of words and their classes, from which the tagger learns what endings mean.
 TAGGED_WORDS = Table("tagged_words", schema_of(entry_id=BIGINT, term=TEXT, label=TEXT), key=("entry_id",))
 
-SIDE_TABLES = (CSV_RECORDS, LEGACY_JOBS, TRANSLATIONS, GLOSSARY_TRANSLATIONS, WORD_LISTS, TAGGED_WORDS)
+# Those of the word classes in the word lists that the tagger predicted, from which it must not learn.
+PREDICTED_CLASSES = Table("predicted_classes", schema_of(term=TEXT, label=TEXT))
+
+GIVEN_SIDE_TABLES = (CSV_RECORDS, LEGACY_JOBS, TRANSLATIONS, WORD_LISTS, TAGGED_WORDS)
+SIDE_TABLES = (*GIVEN_SIDE_TABLES, GLOSSARY_TRANSLATIONS, PREDICTED_CLASSES)

@@ -1,5 +1,5 @@
 """Reading and writing: the table store, published outputs, and CSV imports.
 
-Nothing here overwrites or deletes a file. New content goes to a new folder and counts from the moment a small
-record names it, so a job that is stopped at any point leaves the old content whole.
+Nothing here overwrites a file, or deletes one that another job wrote. New content goes to a new folder and counts
+from the moment a small record names it, so a job that is stopped at any point leaves the old content whole.
 """

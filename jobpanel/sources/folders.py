@@ -44,6 +44,10 @@ class Folder:
             else:
                 yield status.getPath().toString(), status.getLen()
 
+    def n_bytes(self) -> int:
+        """The size of all files inside, at any depth."""
+        return self._files.getContentSummary(self._here).getLength()
+
     def remove(self) -> None:
         self._files.delete(self._here, True)
 

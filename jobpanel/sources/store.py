@@ -8,33 +8,46 @@ table::
     store/classified_snapshots/batch=<id>/downloaddate=2018-01-01/part-*.parquet
 
 Writing the next record publishes all of a run's changes at once. A table that no record mentions is read
-from ``<name>.parquet``, so a plain folder of Parquet tables is a store as it stands.
+from ``<name>.parquet``, so a plain folder of Parquet tables is a store as it stands. For a table with cohorts,
+the record lists the cohorts' folders inside each batch, so that one can leave the table without the others.
 """
 
+import re
 import uuid
 from collections import defaultdict
+from collections.abc import Collection
 from copy import copy
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobpanel.execution import small_frame
 from jobpanel.operators.validation import require_schema, require_types
 from jobpanel.schemas import Table
 from jobpanel.sources.folders import Folder
 
+# The end of the path of a batch, or of a cohort inside one.
+_BATCH_NAME = r"/(batch=[^/]+(?:/[^/]+=[^/]+)?)"
+
 
 def _is_plain(folder: str) -> bool:
     return folder.endswith(".parquet")
 
 
-def scan_groups(folders: list[str]) -> dict[str | None, list[str]]:
-    """Folders that one file scan can read: batches by their table folder, and a plain table under None."""
+def _folder_name(folder: str) -> str:
+    """What tells a folder from the others of its table wherever the store lies; empty for a plain table."""
+    return "" if _is_plain(folder) else re.search(f"{_BATCH_NAME}$", folder)[1]
+
+
+def scan_groups(folders: list[str]) -> list[tuple[str | None, list[str]]]:
+    """Folders that one file scan can read, with their table folder: batches, cohorts, or a plain table with None."""
     groups = defaultdict(list)
     for folder in folders:
-        groups[None if _is_plain(folder) else folder.rpartition("/")[0]].append(folder)
-    return groups
+        name = _folder_name(folder)
+        groups[folder.removesuffix(f"/{name}") if name else None, "/" in name].append(folder)
+    return [(base, paths) for (base, _), paths in groups.items()]
 
 
 class Store:
@@ -55,7 +68,7 @@ class Store:
         self._types: dict[str, dict[str, str]] = record.get("types", {})
         self.finished: dict[str, Any] = record.get("finished", {})
         self._scans: dict[tuple, DataFrame] = {}
-        self._written: dict[str, str] = {}
+        self._written: set[str] = set()
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's rows. Other folders of the table are left over and unused."""
@@ -65,14 +78,42 @@ class Store:
         plain_tables = Folder(self.spark, self._plain_tables)
         return table.name in self._folders or f"{table.name}.parquet" in plain_tables
 
+    def folders_named(self, table: Table, names: Collection[str]) -> list[str]:
+        """The table's folders that ``read_with_folder`` calls by these ``names``."""
+        return [folder for folder in self.folders(table) if _folder_name(folder) in names]
+
     def read(self, table: Table) -> DataFrame:
         """The table with its declared columns and types."""
-        return self._scan(table, self.folders(table))
+        return self.read_folders(table, self.folders(table))
+
+    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        scans = self._file_scans(table, folders)
+        return reduce(DataFrame.union, scans) if scans else small_frame(self.spark, [], table.schema)
+
+    def read_with_folder(self, table: Table) -> DataFrame:
+        """The table, with the name of the ``folder`` that each row lies in."""
+        name = F.regexp_extract("_metadata.file_path", f"{_BATCH_NAME}/[^/]+$", 1)
+        scans = [scan.withColumn("folder", name) for scan in self._file_scans(table, self.folders(table))]
+        return reduce(DataFrame.union, scans) if scans else self.read(table).withColumn("folder", F.lit(""))
 
     def read_added(self, table: Table, since: "Store") -> DataFrame:
         """The rows that were written after an earlier ``snapshot``, or after a ``clone`` was made."""
         known = set(since.folders(table))
-        return self._scan(table, [folder for folder in self.folders(table) if folder not in known])
+        return self.read_folders(table, [folder for folder in self.folders(table) if folder not in known])
+
+    def position(self, table: Table) -> list:
+        """Where the table ends now, in a form that a note can hold: its number of folders and the last one's name."""
+        folders = self.folders(table)
+        return [len(folders), *map(_folder_name, folders[-1:])]
+
+    def has_grown_from(self, table: Table, position: list) -> bool:
+        """Whether the table was only appended to since it ended at ``position``."""
+        size, *last_name = position
+        return list(map(_folder_name, self.folders(table)[:size][size - 1 :])) == last_name
+
+    def read_beyond(self, table: Table, position: list) -> DataFrame:
+        return self.read_folders(table, self.folders(table)[position[0] :])
 
     def check(self, *tables: Table) -> None:
         """Refuse tables whose files have other columns or types than they declare.
@@ -88,11 +129,16 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. Only they are written, however large the table is."""
-        self._folders[table.name] = [*self.folders(table), self._write(table, rows)]
+        self._folders[table.name] = [*self.folders(table), *self._write(table, rows)]
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._folders[table.name] = [self._write(table, rows)]
+        self._folders[table.name] = self._write(table, rows)
+
+    def drop_folders(self, table: Table, folders: Collection[str]) -> None:
+        """Take the rows of whole folders out of a table. No file is opened or removed."""
+        dropped = set(folders)
+        self._folders[table.name] = [folder for folder in self.folders(table) if folder not in dropped]
 
     def clear(self, table: Table) -> None:
         """Make a table empty, or create it so."""
@@ -122,22 +168,20 @@ class Store:
 
     def read_all_batches(self, table: Table) -> DataFrame:
         """The rows in all of the store's own folders for a table, whether they are in use or not."""
-        return self._scan(table, self._batches(table.name))
+        batches = self._batches(table.name)
+        return self.read_folders(table, [path for batch in batches for path in self._cohorts(table, batch) or [batch]])
 
     def unused_folders(self, table_name: str) -> list[Folder]:
         """The store's own folders for a table that are superseded, or that were never committed."""
-        in_use = self._folders.get(table_name, [])
-        return [Folder(self.spark, path) for path in self._batches(table_name) if path not in in_use]
+        return self._unused(self._batches(table_name), set(self._folders.get(table_name, [])))
 
     def discard_own_unused(self, table: Table) -> int:
         """Remove the folders that this very object wrote and that nothing uses any more. Returns their bytes."""
-        in_use = {*self.folders(table), *Store(self.spark, self.root).folders(table)}
+        own = [batch for batch in self._batches(table.name) if batch in self._written]
         freed = 0
-        for path in [path for path, name in list(self._written.items()) if name == table.name and path not in in_use]:
-            folder = Folder(self.spark, path)
-            freed += sum(n_bytes for _, n_bytes in folder.file_sizes())
+        for folder in self._unused(own, {*self.folders(table), *Store(self.spark, self.root).folders(table)}):
+            freed += folder.n_bytes()
             folder.remove()
-            del self._written[path]
         return freed
 
     def snapshot(self) -> "Store":
@@ -157,6 +201,18 @@ class Store:
         names = Folder(self.spark, f"{self.root}/{table_name}").names()
         return [f"{self.root}/{table_name}/{name}" for name in names if name.startswith("batch=")]
 
+    def _cohorts(self, table: Table, batch: str) -> list[str]:
+        names = Folder(self.spark, batch).names() if table.cohort_column else []
+        return [f"{batch}/{name}" for name in names if "=" in name]
+
+    def _unused(self, batches: list[str], in_use: set[str]) -> list[Folder]:
+        """Those of ``batches`` of which nothing is in use, and the unused cohorts of the others."""
+        partly_used, unused = {path.rpartition("/")[0] for path in in_use}, []
+        for batch in batches:
+            names = Folder(self.spark, batch).names() if batch in partly_used else []
+            unused += [f"{batch}/{name}" for name in names if "=" in name] or [batch]
+        return [Folder(self.spark, path) for path in unused if path not in in_use]
+
     def _relative(self, path: str) -> str:
         """The record names the store's own folders from its root, so that a store can be moved or backed up."""
         return "." + path.removeprefix(self.root) if f"{path}/".startswith(f"{self.root}/") else path
@@ -168,21 +224,21 @@ class Store:
         self._plain_tables = other._plain_tables
         self._folders, self._types, self.finished = dict(other._folders), dict(other._types), dict(other.finished)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         require_schema(rows, table)
         rows = rows.select(*table.columns)
-        folder = f"{self.root}/{table.name}/batch=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
-        if table.day_folders:
+        batch = f"{self.root}/{table.name}/batch=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
+        if day := table.date_column if table.day_folders else table.cohort_column:
             # Rebalancing gathers a small day into one file and splits a busy day over many tasks.
-            rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column).parquet(folder)
+            rows.hint("rebalance", day).write.partitionBy(day).parquet(batch)
         else:
-            rows.write.parquet(folder)
-        self._types[table.name], self._written[folder] = dict(rows.dtypes), table.name
-        return folder
+            rows.write.parquet(batch)
+        self._types[table.name] = dict(rows.dtypes)
+        self._written.add(batch)
+        return self._cohorts(table, batch) if table.cohort_column else [batch]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        scans = [self._file_scan(table, base, paths) for base, paths in scan_groups(folders).items()]
-        return reduce(DataFrame.union, scans) if scans else small_frame(self.spark, [], table.schema)
+    def _file_scans(self, table: Table, folders: list[str]) -> list[DataFrame]:
+        return [self._file_scan(table, base, paths) for base, paths in scan_groups(folders)]
 
     def _file_scan(self, table: Table, base: str | None, paths: list[str]) -> DataFrame:
         """Folders never change, so their files are listed only once."""

@@ -56,9 +56,9 @@ def _committed_rows(store: Store, table: Table, pace: Pace) -> tuple[DataFrame,
         read_stream(store.spark, _pattern(paths), table, pace, basePath=base)
         if base
         else read_stream(store.spark, paths[0], table, pace)
-        for base, paths in groups.items()
+        for base, paths in groups
     ]
-    origin = uuid.uuid5(uuid.NAMESPACE_URL, " ".join(paths[0] for paths in groups.values()))
+    origin = uuid.uuid5(uuid.NAMESPACE_URL, " ".join(paths[0] for _, paths in groups))
     return reduce(DataFrame.union, streams), f"_checkpoint-{origin}"
 
 

@@ -9,8 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobpanel import schemas
 
-GIVEN_SIDE_TABLES = [table for table in schemas.SIDE_TABLES if table != schemas.GLOSSARY_TRANSLATIONS]
-INPUT_TABLES = (*schemas.STORED_TABLES, *GIVEN_SIDE_TABLES, schemas.CAPTURES)
+INPUT_TABLES = (*schemas.STORED_TABLES, *schemas.GIVEN_SIDE_TABLES, schemas.CAPTURES)
 
 
 def arrow_table(table, rows):
@@ -33,6 +32,14 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def spoil_files(paths):
+    """Fill data files with made-up bytes, so that any job which opens one fails."""
+    paths = list(paths)
+    assert paths
+    for path in paths:
+        path.write_bytes(b"spoilt for the test")
+
+
 def read_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
