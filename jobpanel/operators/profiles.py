@@ -11,6 +11,12 @@ from jobpanel.functions.text import sql_literal
 from jobpanel.operators.ranking import with_position
 from jobpanel.schemas import CLASSIFIED_SNAPSHOTS, REGION_COUNTS, SECTOR_COUNTS, Table
 
+SEGMENT_MEASURES = {
+    "sector": ["sector"],
+    "fsubreg": ["fsubreg"],
+    "segment": ["region", "freg", "subregion", "fsubreg", "sector", "urlregsector"],
+}
+
 
 def stacked(reports: Sequence[DataFrame]) -> DataFrame:
     """The rows of several reports of one shape."""
@@ -73,16 +79,10 @@ def classifieds_census(region_counts: DataFrame, sector_counts: DataFrame, adver
 
     ``adverts`` has one row for each advert id that was observed.
     """
-    segment_measures = {
-        "downloaddate": ["downloaddate"],
-        "sector": ["sector"],
-        "fsubreg": ["fsubreg"],
-        "segment": ["region", "freg", "subregion", "fsubreg", "sector", "urlregsector"],
-    }
     return stacked(
         [
             distinct_counts(region_counts, REGION_COUNTS, {"downloaddate": ["downloaddate"]}),
-            distinct_counts(sector_counts, SECTOR_COUNTS, segment_measures),
+            distinct_counts(sector_counts, SECTOR_COUNTS, {"downloaddate": ["downloaddate"], **SEGMENT_MEASURES}),
             adverts.selectExpr(
                 f"'{CLASSIFIED_SNAPSHOTS.name}' AS table_name", "'uniqueadid' AS measure", "count(*) AS n_distinct"
             ),

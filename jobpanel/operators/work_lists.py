@@ -11,6 +11,7 @@ from jobpanel.operators.advert_life import first_closed_on
 from jobpanel.operators.ranking import last_per_key, slice_rows
 
 SEGMENT = ["region", "subregion", "sector"]
+CLASSIFIED_VISITS = 15
 
 
 def recent_subregions(region_counts: DataFrame, run_date: date, days: int = 2) -> DataFrame:
@@ -20,13 +21,17 @@ def recent_subregions(region_counts: DataFrame, run_date: date, days: int = 2) -
     return subregions.withColumn("menu_url", menu_url("fsubreg"))
 
 
-def changed_segments(sector_counts: DataFrame, gap_days: int = 2, lookback_days: int = 5) -> DataFrame:
+def changed_segments(
+    sector_counts: DataFrame, gap_days: int = 2, lookback_days: int = 5, latest_date: date | None = None
+) -> DataFrame:
     """The segments whose listings are worth fetching, because their advert count moved lately.
 
     A count has moved if it differs from the count of exactly ``gap_days`` earlier; no other day stands in for
-    a missing one. Counts up to ``lookback_days`` before the table's latest date are looked at.
+    a missing one. Counts up to ``lookback_days`` before the table's ``latest_date`` are looked at, which is
+    searched for unless it is given.
     """
-    first_needed = sector_counts.agg(F.date_sub(F.max("downloaddate"), lookback_days + gap_days)).scalar()
+    latest = F.lit(latest_date) if latest_date else sector_counts.agg(F.max("downloaddate")).scalar()
+    first_needed = F.date_sub(latest, lookback_days + gap_days)
     gap_ago = Window.partitionBy(*SEGMENT).orderBy(F.unix_date("downloaddate")).rangeBetween(-gap_days, -gap_days)
     return (
         sector_counts.where(F.col("downloaddate") >= first_needed)
@@ -42,17 +47,6 @@ def remaining_segments(segments: DataFrame, offset: int, limit: int | None = Non
     return slice_rows(segments, [*SEGMENT, "freg", "fsubreg", "urlregsector"], offset, limit)
 
 
-def advert_digest(snapshots: DataFrame, *measures: Column) -> DataFrame:
-    """One row per advert that stands in for all its observations in ``with_high_water`` and ``classified_revisits``."""
-    closed = F.when(F.bool_or(F.col("adstatus") == "CLOSED"), "CLOSED")
-    return snapshots.groupBy("uniqueadid").agg(
-        F.max("downloaddate").alias("downloaddate"),
-        F.min("postdate").alias("postdate"),
-        closed.alias("adstatus"),
-        *measures,
-    )
-
-
 def with_high_water(
     segments: DataFrame, index: DataFrame, snapshots: DataFrame, run_date: date, default_days: int = 30
 ) -> DataFrame:
@@ -64,6 +58,14 @@ def with_high_water(
     listed = index.withColumnRenamed("jobsector", "sector").join(segments.select(*SEGMENT), SEGMENT, "left_semi")
     seen = listed.join(snapshots.select("uniqueadid", "downloaddate"), "uniqueadid")
     latest = seen.groupBy(*SEGMENT).agg(F.max("downloaddate").alias("last_seen"))
+    return with_last_seen_as_high_water(segments, latest, run_date, default_days)
+
+
+def with_last_seen_as_high_water(
+    segments: DataFrame, observed: DataFrame, run_date: date, default_days: int = 30
+) -> DataFrame:
+    """``with_high_water``, from a row per ``observed`` segment with the day on which it was ``last_seen``."""
+    latest = observed.withColumnRenamed("jobsector", "sector").select(*SEGMENT, "last_seen")
     default = F.lit(run_date - timedelta(days=default_days))
     return (
         segments.join(latest, SEGMENT, "left")
@@ -89,15 +91,20 @@ def board_revisits(index: DataFrame, run_date: date, visits: int = 8) -> DataFra
     return due.select("uniqueid", "postdate", age_in_days("postdate", run_date).alias("age_days"), "urls")
 
 
+def scheduled_visits(index: DataFrame, run_date: date, visits: int = CLASSIFIED_VISITS) -> DataFrame:
+    """The rows of the classified index for which one of their weekly ``visits`` falls on ``run_date``."""
+    return index.where(_posted_whole_weeks_ago(run_date, visits))
+
+
 def classified_revisits(
-    index: DataFrame, snapshots: DataFrame, run_date: date, visits: int = 15, lifetime_days: int = 93
+    index: DataFrame, snapshots: DataFrame, run_date: date, visits: int = CLASSIFIED_VISITS, lifetime_days: int = 93
 ) -> DataFrame:
     """The classified adverts that are due for a weekly visit and have not ended.
 
     An id has ended once it was observed closed, or observed under a post date ``lifetime_days`` or more ago.
     """
     expired = F.col("postdate") <= run_date - timedelta(days=lifetime_days)
-    due = index.where(_posted_whole_weeks_ago(run_date, visits))
+    due = scheduled_visits(index, run_date, visits)
     ended = snapshots.where((F.col("adstatus") == "CLOSED") | expired).join(due, "uniqueadid", "left_semi")
     return due.join(ended.select("uniqueadid"), "uniqueadid", "left_anti").select(
         "uniqueadid",

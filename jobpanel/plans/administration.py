@@ -11,8 +11,9 @@ from jobpanel.operators.captures import misaddressed_captures, triage
 from jobpanel.operators.profiles import column_profile, stacked, table_census
 from jobpanel.operators.upkeep import carry_by_name, carry_by_position
 from jobpanel.operators.validation import require_keys, require_same_count
+from jobpanel.plans.digests import keeping_digests
 from jobpanel.plans.loading import PAGE_KINDS
-from jobpanel.schemas import REJECTED_CAPTURES, SIDE_TABLES, STORED_TABLES, WORD_LISTS, Table
+from jobpanel.schemas import REJECTED_CAPTURES, SEGMENT_ADDITIONS, SIDE_TABLES, STORED_TABLES, WORD_LISTS, Table
 from jobpanel.sources.captures import read_captures
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
@@ -57,6 +58,7 @@ def set_up_store(
                 store.append(table, starter_word_lists(spark))
 
     concurrently(spark, [partial(create, table) for table in (*STORED_TABLES, *side_tables)])
+    store.clear(SEGMENT_ADDITIONS)
     store.finished.clear()
     store.commit()
     return store_census(spark, store_dir)
@@ -65,10 +67,11 @@ def set_up_store(
 def compact_store(spark: SparkSession, store_dir: str, max_folders: int = 500) -> None:
     """Rewrite each table that many small loads have scattered over more than ``max_folders`` folders."""
     store = Store(spark, store_dir)
-    for table in (*STORED_TABLES, *SIDE_TABLES, REJECTED_CAPTURES):
-        if len(store.folders(table)) > max(max_folders, 1):
-            store.check(table)
-            store.replace(table, store.read(table))
+    with keeping_digests(store):
+        for table in (*STORED_TABLES, *SIDE_TABLES, REJECTED_CAPTURES, SEGMENT_ADDITIONS):
+            if len(store.folders(table)) > max(max_folders, 1):
+                store.check(table)
+                store.replace(table, store.read(table))
     store.commit()
 
 

@@ -1,4 +1,8 @@
-"""The daily classifieds run."""
+"""The daily classifieds run.
+
+Its cost follows the day and not the history. New rows are compared with the keys of their own days, the work lists
+open only the days that they are about, and all that depends on the whole past is read from the stored digests.
+"""
 
 from datetime import date
 from functools import partial
@@ -6,18 +10,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import concurrently, materialize
+from jobpanel.execution import concurrently, scratch_tables, small_frame
 from jobpanel.operators import work_lists
-from jobpanel.operators.profiles import classifieds_census, stacked
-from jobpanel.operators.upkeep import segment_growth
-from jobpanel.plans import loading
+from jobpanel.operators.digests import as_observations, growth_of_segments
+from jobpanel.operators.profiles import SEGMENT_MEASURES, distinct_counts
+from jobpanel.plans import digests, loading
 from jobpanel.schemas import (
+    BIGINT,
     CLASSIFIED_INDEX,
     CLASSIFIED_SNAPSHOTS,
     CLASSIFIED_TABLES,
+    COUNTED_SEGMENTS,
+    DATE,
+    INDEX_SEGMENT,
     REGION_COUNTS,
     SECTOR_COUNTS,
+    SEGMENT_ADDITIONS,
+    SEGMENT_DIGEST,
+    TEXT,
     Table,
+    schema_of,
 )
 from jobpanel.sources.captures import Inbox
 from jobpanel.sources.outputs import Output, publish_tables
@@ -25,35 +37,43 @@ from jobpanel.sources.store import Store
 
 FEEDS = (loading.REGION_FEED, loading.SECTOR_FEED, loading.CLASSIFIED_INDEX_FEED, loading.CLASSIFIED_ADVERT_FEED)
 
+REPORT_SCHEMA = schema_of(table_name=TEXT, rows_before=BIGINT, rows_added=BIGINT, rows_after=BIGINT, latest_date=DATE)
+
+
+def _record_additions(store: Store, added: DataFrame, run_date: date) -> None:
+    """Additions are committed with the index, so that every run of a day counts once in that day's growth."""
+    counts = added.groupBy(F.lit(run_date).alias("run_date"), *INDEX_SEGMENT).agg(F.count("*").alias("n_added"))
+    store.ensure(SEGMENT_ADDITIONS)
+    store.append(SEGMENT_ADDITIONS, counts)
 
-def _rows_by_age(table: Table, before: Store, after: Store) -> DataFrame:
-    """The table's rows, each with a 1 in either ``rows_before`` or ``rows_added``."""
-    old, new = before.read(table), after.read_added(table, since=before)
-    return old.selectExpr("*", "1L AS rows_before", "0L AS rows_added").union(new.selectExpr("*", "0L", "1L"))
 
+def _adverts_due(store: Store, run_date: date) -> DataFrame:
+    scheduled = work_lists.scheduled_visits(store.read(CLASSIFIED_INDEX), run_date)
+    return work_lists.classified_revisits(scheduled, as_observations(digests.adverts_among(store, scheduled)), run_date)
 
-def _table_report(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        "zeroifnull(sum(rows_before)) AS rows_before",
-        "zeroifnull(sum(rows_added)) AS rows_added",
-        "zeroifnull(sum(rows_before + rows_added)) AS rows_after",
-        f"max({table.date_column}) AS latest_date",
-    )
 
+def _census(store: Store, totals: dict[Table, digests.TableTotals]) -> DataFrame:
+    of_segments = distinct_counts(store.read(COUNTED_SEGMENTS), SECTOR_COUNTS, SEGMENT_MEASURES)
+    known = [(table.name, table.date_column, totals[table].n_days) for table in (REGION_COUNTS, SECTOR_COUNTS)]
+    known.append((CLASSIFIED_SNAPSHOTS.name, "uniqueadid", digests.advert_counts(store).n_observed))
+    return small_frame(store.spark, known, of_segments.schema).union(of_segments)
 
-def _outputs_of_observations(tables: dict[Table, DataFrame], run_date: date) -> dict[str, DataFrame]:
-    """The outputs that depend on the observations, the largest table, which is read once for them all."""
-    counts = (F.sum(name).alias(name) for name in ("rows_before", "rows_added"))
-    snapshots, index = tables[CLASSIFIED_SNAPSHOTS], tables[CLASSIFIED_INDEX]
-    steps = [work_lists.advert_digest(snapshots, *counts), work_lists.changed_segments(tables[SECTOR_COUNTS])]
-    adverts, changed = concurrently(index.sparkSession, [partial(materialize, rows) for rows in steps])
-    counted = tables | {CLASSIFIED_SNAPSHOTS: adverts}
+
+def _outputs_of_digests(store: Store, run_date: date, n_added: list[int]) -> dict[str, DataFrame]:
+    steps = [partial(digests.table_totals, store), partial(_adverts_due, store, run_date)]
+    (totals, due), segments = concurrently(store.spark, steps), store.read(SEGMENT_DIGEST)
+    changed = work_lists.changed_segments(store.read(SECTOR_COUNTS), latest_date=totals[SECTOR_COUNTS].latest_date)
+    additions = store.read(SEGMENT_ADDITIONS).where(F.col("run_date") == run_date)
+    report = [
+        (table.name, totals[table].n_rows - added, added, totals[table].n_rows, totals[table].latest_date)
+        for table, added in zip(CLASSIFIED_TABLES, n_added)
+    ]
     return {
-        "changed_segments": work_lists.with_high_water(changed, index, adverts, run_date),
-        "adverts_due": work_lists.classified_revisits(index, adverts, run_date),
-        "distinct_counts": classifieds_census(tables[REGION_COUNTS], tables[SECTOR_COUNTS], adverts),
-        "report": stacked([_table_report(table, rows) for table, rows in counted.items()]),
+        "changed_segments": work_lists.with_last_seen_as_high_water(changed, segments, run_date),
+        "adverts_due": due,
+        "segment_growth": growth_of_segments(segments, additions),
+        "distinct_counts": _census(store, totals),
+        "report": small_frame(store.spark, report, REPORT_SCHEMA),
     }
 
 
@@ -64,17 +84,19 @@ def fold_classifieds_day(store: Store, inbox: Inbox, run_date: date, output_dir:
     rejects = loading.load_captures(store, inbox.take("classifieds"), FEEDS).union(loading.unknown_captures(inbox))
     if earlier.exists():
         rejects = rejects.union(earlier.read_table().where(handled))
-    tables = {table: _rows_by_age(table, before, store) for table in CLASSIFIED_TABLES}
-    others = {
-        "recent_subregions": work_lists.recent_subregions(tables[REGION_COUNTS], run_date),
-        "segment_growth": segment_growth(before.read(CLASSIFIED_INDEX), store.read_added(CLASSIFIED_INDEX, before)),
-        "rejects": rejects,
-    }
+    added = {table: store.read_added(table, since=before) for table in CLASSIFIED_TABLES}
+    subregions = work_lists.recent_subregions(store.read(REGION_COUNTS), run_date)
     publish = partial(publish_tables, store.spark, folder)
-    steps = [lambda: publish(_outputs_of_observations(tables, run_date)), lambda: publish(others)]
-    return concurrently(store.spark, steps)[0]["report"]
+    steps = [
+        partial(digests.update_digests, store),
+        partial(_record_additions, store, added[CLASSIFIED_INDEX], run_date),
+        partial(publish, {"recent_subregions": subregions, "rejects": rejects}),
+    ]
+    n_added = concurrently(store.spark, [*steps, *(rows.count for rows in added.values())])[len(steps) :]
+    return publish(_outputs_of_digests(store, run_date, n_added))["report"]
 
 
+@scratch_tables()
 def run_classifieds_day(
     spark: SparkSession, run_date: date, store_dir: str, captures_dir: str, output_dir: str
 ) -> DataFrame:
@@ -83,6 +105,7 @@ def run_classifieds_day(
     The next work lists, the rejects and the closing counts are published under
     ``<output_dir>/classifieds/<run_date>``. The tables change together and last, and stored rows never change.
     A run takes only the captures that no earlier one took, so a second run over the same folder parses nothing.
+    The rejects and the growth of the segments cover all runs of the day. Only a store's first run reads its history.
     """
     store = Store(spark, store_dir)
     store.check(*CLASSIFIED_TABLES)
