@@ -13,6 +13,9 @@ from jobpanel.schemas import BOARD_ARCHIVE
 
 RETIREMENT_AGE_DAYS = 57
 
+# What a purge does with a folder.
+KEEP, DROP, REWRITE = "keep", "drop", "rewrite"
+
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Insert-or-ignore: for each key that ``stored`` lacks, the batch's first row in ``order``.
@@ -67,6 +70,22 @@ def without_adverts(rows: DataFrame, retired: DataFrame) -> DataFrame:
     return rows.join(retired.select("uniqueid").distinct(), "uniqueid", "left_anti")
 
 
+def purge_actions(rows: DataFrame, retired: DataFrame) -> DataFrame:
+    """Per ``folder`` of a board table's rows: how many it has, how many are of ``retired`` ids, and what follows.
+
+    ``retired`` has each id once.
+    """
+    marked = rows.join(retired.selectExpr("uniqueid", "true AS is_retired"), "uniqueid", "left")
+    n_rows, n_retired = F.count("*"), F.count("is_retired")
+    return marked.groupBy("folder").agg(
+        F.min("postdate").alias("first_posted"),
+        F.max("postdate").alias("last_posted"),
+        n_rows.alias("n_rows"),
+        n_retired.alias("n_retired"),
+        F.when(n_retired == 0, KEEP).when(n_retired == n_rows, DROP).otherwise(REWRITE).alias("action"),
+    )
+
+
 def retirement_report(
     index: DataFrame, live: DataFrame, archived: DataFrame, run_date: date, age_days: int = RETIREMENT_AGE_DAYS
 ) -> DataFrame:

@@ -4,11 +4,13 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobpanel.execution import concurrently, materialize, small_frame
-from jobpanel.operators.upkeep import retiring_ids, rows_to_archive, without_adverts
+from jobpanel.execution import concurrently, materialize, scratch_tables, small_frame
+from jobpanel.operators.upkeep import retiring_ids, rows_to_archive
 from jobpanel.operators.work_lists import board_high_water, board_revisits
 from jobpanel.plans import loading
+from jobpanel.plans.purging import Purge, plan_purges
 from jobpanel.plans.retirement import roll_over_archive
 from jobpanel.schemas import (
     BIGINT,
@@ -18,7 +20,6 @@ from jobpanel.schemas import (
     BOARD_TABLES,
     DATE,
     TEXT,
-    Table,
     schema_of,
 )
 from jobpanel.sources.captures import Inbox
@@ -36,43 +37,61 @@ def _figures(before: int, added: int, after: int) -> list[int]:
     return [before, added, before + added - after, after]
 
 
+def _retired_ids(store: Store, new_observations: DataFrame, run_date: date) -> DataFrame:
+    """The ids that must leave the live tables, each once: those in the archive, and those that ``retire_today``."""
+    live = store.read(BOARD_SNAPSHOTS).union(new_observations)
+    retiring = retiring_ids(live, run_date).withColumn("retire_today", F.lit(True))
+    ids = retiring.union(store.read(BOARD_ARCHIVE).select("uniqueid", F.lit(False)))
+    return materialize(ids.groupBy("uniqueid").agg(F.bool_or("retire_today").alias("retire_today")))
+
+
+def _load_and_purge(purge: Purge, new_rows: DataFrame) -> list[int]:
+    n_new = new_rows.count()
+    purge.apply(new_rows if n_new else None)
+    return _figures(purge.n_rows, n_new, purge.store.read(purge.table).count())
+
+
+def _archive(store: Store, live: DataFrame, retiring: DataFrame, run_date: date, output_dir: str) -> list[int]:
+    before, archive = store.snapshot(), store.read(BOARD_ARCHIVE)
+    if not retiring.isEmpty():
+        store.append(BOARD_ARCHIVE, rows_to_archive(live, archive, retiring))
+    added = store.read_added(BOARD_ARCHIVE, since=before)
+    roll_over_archive(store, run_date, output_dir)
+    return _figures(*concurrently(store.spark, [rows.count for rows in (archive, added, store.read(BOARD_ARCHIVE))]))
+
+
+@scratch_tables()
 def fold_board_day(
     store: Store, inbox: Inbox, run_date: date, output_dir: str, fetched_before: date | None = None
 ) -> dict[str, list[int]]:
-    """Make a day's changes without committing them, unless the day is finished. Each table is written once.
+    """Make a day's changes without committing them, unless the day is finished.
 
-    Returns, per table, its rows before, those added, those removed, and its rows after.
+    Each table is written at most once: a live table gets its new rows together with the survivors of the folders that
+    lose an advert, and only those folders are read in full. A day on which nothing arrives and nothing retires writes
+    no row. Returns, per table, its rows before, those added, those removed, and its rows after.
     """
     step = f"board run {run_date}"
     if step in store.finished:
         return store.finished[step]
-    stored, loaded = {table: store.read(table) for table in BOARD_TABLES}, {}
-    captures = inbox.take("board", fetched_before)
+    captures, loaded = inbox.take("board", fetched_before), {}
     rejects = loading.load_captures(store, captures, FEEDS, lambda table, new: loaded.update({table: materialize(new)}))
-    rejects = rejects.union(loading.unknown_captures(inbox))
-    live = stored[BOARD_SNAPSHOTS].union(loaded[BOARD_SNAPSHOTS])
-    retiring = retiring_ids(live, run_date)
-    retired = stored[BOARD_ARCHIVE].select("uniqueid").union(retiring)
+    retired = _retired_ids(store, loaded[BOARD_SNAPSHOTS], run_date)
+    purges = plan_purges(store, retired)
+    at_stake = purges[BOARD_SNAPSHOTS].rows_at_stake().union(loaded[BOARD_SNAPSHOTS])
     publish = partial(publish_tables, store.spark, f"{output_dir}/board/{run_date}")
 
-    def purge(table: Table) -> list[int]:
-        store.replace(table, without_adverts(stored[table].union(loaded[table]), retired))
-        if table == BOARD_INDEX:
-            index = store.read(table)
-            publish({"high_water": board_high_water(index, run_date), "adverts_due": board_revisits(index, run_date)})
-        return _figures(stored[table].count(), loaded[table].count(), store.read(table).count())
-
-    def archive() -> list[int]:
-        before = store.snapshot()
-        store.append(BOARD_ARCHIVE, rows_to_archive(live, stored[BOARD_ARCHIVE], retiring))
-        added = store.read_added(BOARD_ARCHIVE, since=before)
-        roll_over_archive(store, run_date, output_dir)
-        sizes = [rows.count for rows in (stored[BOARD_ARCHIVE], added, store.read(BOARD_ARCHIVE))]
-        return _figures(*concurrently(store.spark, sizes))
-
-    changes = [partial(purge, BOARD_INDEX), partial(purge, BOARD_SNAPSHOTS), archive]
-    *figures, _ = concurrently(store.spark, [*changes, partial(publish, {"rejects": rejects})])
-    store.finished[step] = {table.name: line for table, line in zip(BOARD_TABLES, figures)}
+    def update_index() -> list[int]:
+        figures, index = _load_and_purge(purges[BOARD_INDEX], loaded[BOARD_INDEX]), store.read(BOARD_INDEX)
+        publish({"high_water": board_high_water(index, run_date), "adverts_due": board_revisits(index, run_date)})
+        return figures
+
+    steps = [
+        update_index,
+        partial(_load_and_purge, purges[BOARD_SNAPSHOTS], loaded[BOARD_SNAPSHOTS]),
+        partial(_archive, store, at_stake, retired.where("retire_today"), run_date, output_dir),
+        partial(publish, {"rejects": rejects.union(loading.unknown_captures(inbox))}),
+    ]
+    store.finished[step] = {table.name: line for table, line in zip(BOARD_TABLES, concurrently(store.spark, steps))}
     return store.finished[step]
 
 
@@ -92,7 +111,7 @@ def backfill_board(
     """Replay the board run for each day of a range, resuming at the first day that is not finished.
 
     Each day loads the captures fetched on it. Earlier captures go with the first day, and later ones with the
-    last.
+    last. Folders that one day of this job wrote and a later one superseded are removed at the end.
     """
     if last_date < first_date:
         raise ValueError(f"The range of run dates ends on {last_date}, before it begins on {first_date}.")
@@ -105,4 +124,6 @@ def backfill_board(
         figures = fold_board_day(store, inbox, run_date, output_dir, fetched_before=next_day)
         store.commit()
         report += [(run_date, table.name, *figures[table.name]) for table in BOARD_TABLES]
+    if first_date < last_date:
+        concurrently(spark, [partial(store.discard_own_unused, table) for table in BOARD_TABLES])
     return small_frame(spark, report, REPORT_SCHEMA)

@@ -4,14 +4,13 @@ The steps change a ``Store`` without committing, so that a run can publish sever
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpanel.execution import concurrently
-from jobpanel.operators.upkeep import retirement_report, retiring_ids, rows_to_archive, without_adverts
+from jobpanel.operators.upkeep import retirement_report, retiring_ids, rows_to_archive
 from jobpanel.operators.validation import require_same_count
-from jobpanel.schemas import BOARD_ARCHIVE, BOARD_INDEX, BOARD_SNAPSHOTS, Table
+from jobpanel.plans.purging import purge_adverts
+from jobpanel.schemas import BOARD_ARCHIVE, BOARD_INDEX, BOARD_SNAPSHOTS
 from jobpanel.sources.csv_files import read_csv, stamped, with_joined_lists, write_csv
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
@@ -25,15 +24,6 @@ def archive_adverts(store: Store, run_date: date, catch_up: bool = False) -> Dat
     return retiring
 
 
-def purge_adverts(store: Store, retired: DataFrame) -> None:
-    """Remove the advert ids of ``retired`` from the index and the live observations."""
-
-    def purge(table: Table) -> None:
-        store.replace(table, without_adverts(store.read(table), retired))
-
-    concurrently(store.spark, [partial(purge, table) for table in (BOARD_INDEX, BOARD_SNAPSHOTS)])
-
-
 def archive_export(spark: SparkSession, run_date: date, output_dir: str) -> Output:
     """Where the archive goes on ``run_date``."""
     return Output(spark, f"{output_dir}/{stamped(BOARD_ARCHIVE.name, run_date)}")

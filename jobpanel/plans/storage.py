@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from jobpanel.execution import concurrently, small_frame
-from jobpanel.plans.retirement import archive_adverts, purge_adverts, roll_over_archive
+from jobpanel.plans.purging import purge_adverts
+from jobpanel.plans.retirement import archive_adverts, roll_over_archive
 from jobpanel.schemas import BIGINT, BOARD_ARCHIVE, BOARD_TABLES, TEXT, Table, schema_of
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store

@@ -1,18 +1,19 @@
 """The daily runs, and their single steps on their own."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import scratch_path
+from jobpanel.execution import concurrently, scratch_path
 from jobpanel.operators import upkeep
 from jobpanel.operators.classified_pages import CLASSIFIED_LISTING, listed_adverts
-from jobpanel.plans import loading, retirement, storage
+from jobpanel.plans import digests, loading, purging, retirement, storage
 from jobpanel.plans.board_run import backfill_board, run_board_day
 from jobpanel.plans.classifieds_run import run_classifieds_day
-from jobpanel.queries.defaults import RUN_DATE, captured_pages, captures_in, output_folder, working_copy
-from jobpanel.schemas import BOARD_ARCHIVE, BOARD_INDEX, BOARD_SNAPSHOTS, CLASSIFIED_INDEX, Table
+from jobpanel.queries.defaults import RUN_DATE, captured_pages, captures_in, output_folder, read_tables, working_copy
+from jobpanel.schemas import BOARD_ARCHIVE, BOARD_INDEX, BOARD_SNAPSHOTS, CLASSIFIED_INDEX, LIVE_BOARD_TABLES, Table
 from jobpanel.sources.captures import Inbox
 from jobpanel.sources.csv_files import with_joined_lists
 from jobpanel.sources.outputs import Output
@@ -64,6 +65,18 @@ def segment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.segment_growth(index, upkeep.new_rows(listed, index, CLASSIFIED_INDEX.key, ["capture_id", "pos"]))
 
 
+def advert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily runs remember of each classified advert, as read back from the stored digest."""
+    root = working_copy(spark, data_dir).root
+    digests.refresh_digests(spark, root)
+    return digests.read_adverts(Store(spark, root)).withColumn("n_segments", F.size("segments")).drop("segments")
+
+
+def segment_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment of the classified index, its adverts and the last day on which one was observed, as read back."""
+    return digests.refresh_digests(spark, working_copy(spark, data_dir).root)
+
+
 def archive_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board archive after the closed and the 57-day-old adverts were copied into it."""
     store = working_copy(spark, data_dir)
@@ -75,10 +88,18 @@ def archive_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_archived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverts left in the board's index and live table after the archived ones were removed."""
+    root = working_copy(spark, data_dir).root
+    purging.run_purge(spark, root)
+    return upkeep.tracked_adverts(*read_tables(spark, root, BOARD_INDEX, BOARD_SNAPSHOTS))
+
+
+def purged_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What purging the archived adverts does to each day's folder of the board's live tables, in a new store."""
     store = working_copy(spark, data_dir)
-    retirement.purge_adverts(store, store.read(BOARD_ARCHIVE))
+    concurrently(spark, [partial(store.replace, table, store.read(table)) for table in LIVE_BOARD_TABLES])
     store.commit()
-    return upkeep.tracked_adverts(store.read(BOARD_INDEX), store.read(BOARD_SNAPSHOTS))
+    report = purging.run_purge(spark, store.root)
+    return report.selectExpr("table_name", "first_posted AS postdate", "n_rows", "n_retired", "action")
 
 
 def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
