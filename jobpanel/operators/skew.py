@@ -49,6 +49,8 @@ def salts_for_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Salts]:
 
 def _with_pieces(rows: DataFrame, key: Sequence[str], salts: Salts) -> DataFrame:
     """Put into ``_salt`` the number of pieces of each row's key. The sketch bounds the size of ``salts``."""
+    if not salts:
+        return rows.withColumn("_salt", F.lit(1))
     hashed = f"xxhash64({', '.join(key)})"
     if len(salts) <= _MOST_INLINED:
         hot = ", ".join(f"{value}L, {count}" for value, count in salts.items())
@@ -58,6 +60,11 @@ def _with_pieces(rows: DataFrame, key: Sequence[str], salts: Salts) -> DataFrame
     return rows.join(F.broadcast(hot), F.expr(f"{hashed} = _hash"), "left").drop("_hash").fillna(1, "_salt")
 
 
+def with_salt(rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], salts: Salts) -> DataFrame:
+    """Put into ``_salt`` the piece of its key that each row belongs to, which is 0 unless the key is hot."""
+    return _with_pieces(rows, key, salts).withColumn("_salt", F.pmod(F.hash(*spread_by), F.col("_salt")))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -66,9 +73,9 @@ def lookup_join(
     how: str = "left",
     salts: Salts | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` of any size that has one row per key. ``how`` is an inner or left join.
+    """Join ``facts`` to a ``lookup`` of any size that has few rows per key. ``how`` is an inner or left join.
 
-    The facts of a hot key, null included, are cut into pieces by the columns ``spread_by``, and its lookup row is
+    The facts of a hot key, null included, are cut into pieces by the columns ``spread_by``, and its lookup rows are
     repeated once per piece. That adds only a few rows per shuffle partition. Smaller heaps are left to Spark's
     adaptive skew join. Unless ``salts`` is given, ``facts`` is computed twice, so it should be cheap to scan.
     """
@@ -76,7 +83,6 @@ def lookup_join(
         (salts,) = salts_for_hot_keys(facts, key)
     if not salts:
         return facts.join(lookup, list(key), how)
-    pieces = F.col("_salt")
-    salted = _with_pieces(facts, key, salts).withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
+    salted, pieces = with_salt(facts, key, spread_by, salts), F.col("_salt")
     repeated = _with_pieces(lookup, key, salts).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import in_waves, shuffle_partitions
+from jobpanel.execution import shuffle_partitions
 from jobpanel.functions.page_values import advert_url
 from jobpanel.operators.classifieds import with_listing
 from jobpanel.operators.profiles import stacked
-from jobpanel.operators.skew import lookup_join
+from jobpanel.operators.skew import Salts, salts_for_hot_keys, with_salt
 from jobpanel.schemas import BIGINT, CLASSIFIED_INDEX, CLASSIFIED_SNAPSHOTS, DATE, TEXT, schema_of
 from jobpanel.sites import SEEKER_SECTOR
-from jobpanel.sources.csv_files import read_csv, write_csv
+from jobpanel.sources.csv_files import read_csv, write_csv, write_csv_task_by_task
+from jobpanel.sources.folders import Folder
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
 
@@ -38,6 +39,10 @@ DETAIL_SCHEMA = schema_of(
 # The subregions' folders lie in this many parent folders, which Spark lists in parallel.
 _SHELVES = 40
 
+# Observations without a subregion may be any share of the extract, and are dealt into this many parts.
+_UNPLACED_PARTS = 4096
+_CUTS, _ATTEMPT = "_cuts.json", "attempt-"
+
 # The extract's headings for the stored columns.
 _DETAIL_HEADINGS = {
     "uniqueadid": "id",
@@ -108,33 +113,53 @@ def advert_details(snapshots: DataFrame, index: DataFrame) -> DataFrame:
     return named.select(*DETAIL_SCHEMA.names)
 
 
-def _with_place(details: DataFrame) -> DataFrame:
+def _with_place(rows: DataFrame, advert_id: str) -> DataFrame:
     """Add a key for the subregion that is never null, and the same before and after a trip through CSV."""
-    return details.withColumn("place", F.expr("array(coalesce(region, ''), coalesce(subregion, ''))"))
+    names = F.concat_ws("/", *(F.coalesce(name, F.lit("")) for name in ("region", "subregion")))
+    unplaced = F.pmod(F.hash(advert_id), F.lit(_UNPLACED_PARTS)).cast("string")
+    return rows.withColumn("place", F.when(names == "/", unplaced).otherwise(names))
+
+
+def _cuts_of_places(extract: Folder, index: DataFrame) -> Salts:
+    """How the largest subregions are cut. That goes on record, since a resumed run must cut them in the same way."""
+    if _CUTS not in extract:
+        extract.create_record(_CUTS, *salts_for_hot_keys(_with_place(index, "uniqueadid"), ["place"]))
+    return {int(place): n_pieces for place, n_pieces in extract.read_record(_CUTS).items()}
+
+
+def _with_part(details: DataFrame, cuts: Salts) -> DataFrame:
+    """Add each row's ``part``, which is written whole or not at all: its subregion, or its piece of a large one."""
+    salted = with_salt(_with_place(details, "id"), ["place"], ["id"], cuts)
+    return salted.select(*details.columns, F.xxhash64("place", "_salt").alias("part"))
+
 
+def _attempts(extract: Folder) -> list[str]:
+    """The folders of the run that began an extract and of those that resumed it."""
+    return [f"{extract.path}/{name}" for name in extract.names() if name.startswith(_ATTEMPT)]
 
-def _read_parts(parts: Output) -> DataFrame:
-    return read_csv(parts.spark, [f"{part}/csv" for part in parts.editions()], DETAIL_SCHEMA)
 
+def export_advert_details(spark: SparkSession, store_dir: str, output_dir: str, resume: bool = False) -> None:
+    """Write the 14-column extract of all observations, in files of whole subregions.
 
-def export_advert_details(
-    spark: SparkSession, store_dir: str, output_dir: str, resume: bool = False, waves: int = 3
-) -> None:
-    """Write the 14-column extract of all observations, in ``waves`` parts of whole subregions.
+    The observations are read once and written once. Every file counts from the moment its task ends, so a stop costs
+    only the tasks that were running. A subregion that would outgrow a task is cut into pieces, which count alike.
 
-    A fresh run replaces the earlier extract once all its parts are written. With ``resume``, the extract that
-    was begun last gets the subregions that it still lacks.
+    A fresh run replaces the earlier extract once it is complete. With ``resume``, the extract that was begun last gets
+    the subregions that it still lacks.
     """
     with Output(spark, f"{output_dir}/advert_details").resumable_edition(resume) as edition:
-        store, parts = Store(spark, store_dir), Output(spark, edition)
-        pending = _with_place(advert_details(store.read(CLASSIFIED_SNAPSHOTS), store.read(CLASSIFIED_INDEX)))
-        if parts.exists():
-            written = _with_place(_read_parts(parts)).select("place").distinct()
-            pending = lookup_join(pending, written, ["place"], spread_by=["id"], how="left_anti")
-        for wave in [pending] if waves == 1 else in_waves(pending, "place", waves):
-            parts.write_csv(wave.select(*DETAIL_SCHEMA.names))
+        store, extract = Store(spark, store_dir), Folder(spark, edition)
+        index, attempts = store.read(CLASSIFIED_INDEX), _attempts(extract)
+        cuts = _cuts_of_places(extract, index)
+        pending = _with_part(advert_details(store.read(CLASSIFIED_SNAPSHOTS), index), cuts)
+        if attempts:
+            written = _with_part(read_csv(spark, attempts, DETAIL_SCHEMA), cuts).select("part").distinct()
+            pending = pending.join(written, "part", "left_anti")
+        by_part = pending.repartition("part").select(*DETAIL_SCHEMA.names)
+        write_csv_task_by_task(by_part, f"{edition}/{_ATTEMPT}{len(attempts) + 1}")
 
 
 def read_advert_details(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest finished extract."""
-    return _read_parts(Output(spark, Output(spark, f"{output_dir}/advert_details").latest()))
+    extract = Folder(spark, Output(spark, f"{output_dir}/advert_details").latest())
+    return read_csv(spark, _attempts(extract), DETAIL_SCHEMA)

@@ -49,6 +49,12 @@ def write_csv(rows: DataFrame, path: str, folder_columns: Sequence[str] = ()) ->
     with_joined_lists(rows).write.options(**_OWN_FILES).partitionBy(*folder_columns).csv(path)
 
 
+def write_csv_task_by_task(rows: DataFrame, path: str) -> None:
+    """Like ``write_csv``, but each task's one file appears whole when that task ends, and stays if the job fails."""
+    by_task = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "maxRecordsPerFile": "0"}
+    with_joined_lists(rows).write.options(**_OWN_FILES, **by_task).csv(path)
+
+
 def write_wide_csv(
     rows: DataFrame, path: str, columns: Sequence[str], headings: Sequence[str], numbers: Column
 ) -> None:

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -17,7 +18,7 @@ from jobpanel.operators.word_lists import category_mappings
 from jobpanel.plans import analyses, exports, imports
 from jobpanel.queries.classifieds import classifieds_sector_summary, enrich_snapshots
 from jobpanel.queries.files import csv_file_audit, export_ad_details
-from jobpanel.sources.csv_files import LINE_ORDER, read_csv, write_csv, write_wide_csv
+from jobpanel.sources.csv_files import LINE_ORDER, read_csv, write_csv, write_csv_task_by_task, write_wide_csv
 from jobpanel.sources.csv_imports import BOARD_ARCHIVE_FILES, REGION_SNAPSHOT_FILES, CsvImport
 from jobpanel.sources.legacy import typed_legacy_jobs
 from jobpanel.sources.outputs import Output
@@ -170,11 +171,47 @@ def test_one_subregion_is_exported_again_without_touching_the_others(spark, tmp_
     assert east_file.read_text().startswith("fsubreg,sector,region,subregion,jobpageurl\n")
 
 
+@contextmanager
+def stopped_in_the_last_task(spark, n_tasks):
+    """Give a session in which an extract is written by ``n_tasks`` tasks, and expect the last of them to fail."""
+
+    def write_and_fail(rows, path):
+        failing = f"IF(spark_partition_id() < {n_tasks - 1}, true, raise_error('on purpose'))"
+        write_csv_task_by_task(rows.where(failing), path)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(n_tasks))
+    with mock.patch.object(exports, "write_csv_task_by_task", write_and_fail):
+        with pytest.raises(Exception, match="on purpose"):
+            yield session
+
+
+def test_a_resumed_extract_writes_only_the_missing_subregions_and_pieces_of_a_hot_one(spark, tmp_path):
+    def place(advert_id):
+        return {"region": "North", "subregion": "Capital" if advert_id % 3 == 0 else f"Town {advert_id % 100}"}
+
+    adverts = [{"uniqueadid": advert_id, "postdate": DAY, "downloaddate": DAY} for advert_id in range(18_000)]
+    listed = [advert | place(advert["uniqueadid"]) for advert in adverts[:15_000]]
+    store_dir = write_tables(tmp_path / "store", classified_index=listed, classified_snapshots=adverts)
+    with stopped_in_the_last_task(spark, n_tasks=12) as session:
+        exports.export_advert_details(session, store_dir, f"{tmp_path}/out")
+    exports.export_advert_details(spark, store_dir, f"{tmp_path}/out", resume=True)
+
+    files = {path: list(csv.DictReader(path.open())) for path in tmp_path.glob("out/*/*/attempt-*/*.csv")}
+    assert {path.parent.name for path, rows in files.items() if rows} == {"attempt-1", "attempt-2"}
+    assert sorted(int(row["id"]) for rows in files.values() for row in rows) == list(range(18_000))
+    n_files = Counter(subregion for rows in files.values() for subregion in {row["subregion"] for row in rows})
+    assert n_files.pop("Capital") > 2 and n_files.pop("") > 2 and set(n_files.values()) == {1}
+
+
 def test_a_stopped_extract_is_resumed_to_the_same_rows(spark, awkward_dir, empty_dir, tmp_path):
     output_dir = str(tmp_path)
     exports.export_advert_details(spark, empty_dir, output_dir)
-    with stopped_before_record("advert_details", skip=2):
-        exports.export_advert_details(spark, awkward_dir, output_dir, waves=4)
+    with stopped_in_the_last_task(spark, n_tasks=9) as session:
+        exports.export_advert_details(session, awkward_dir, output_dir)
+    with stopped_before_record("advert_details"):
+        exports.export_advert_details(spark, awkward_dir, output_dir, resume=True)
     assert exports.read_advert_details(spark, output_dir).isEmpty()
 
     unbroken = rows_of(export_ad_details(spark, awkward_dir))
@@ -190,7 +227,7 @@ def test_a_fresh_extract_that_stops_before_its_first_file_is_the_one_resumed(spa
     tables = {name: read_rows(awkward_dir, name) for name in ("classified_index", "classified_snapshots")}
     fewer = write_tables(tmp_path / "fewer", **tables | {"classified_snapshots": tables["classified_snapshots"][:20]})
     exports.export_advert_details(spark, fewer, str(tmp_path))
-    with mock.patch.object(exports, "in_waves", side_effect=Stop), pytest.raises(Stop):
+    with mock.patch.object(exports, "salts_for_hot_keys", side_effect=Stop), pytest.raises(Stop):
         exports.export_advert_details(spark, awkward_dir, str(tmp_path))
     exports.export_advert_details(spark, awkward_dir, str(tmp_path), resume=True)
     assert_same_rows(exports.read_advert_details(spark, str(tmp_path)), export_ad_details(spark, awkward_dir))
