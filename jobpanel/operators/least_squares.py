@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import concurrently, materialize, small_frame
+from jobpanel.execution import concurrently, materialize, scratch_tables, small_frame
 from jobpanel.functions.statistics import two_sided_p_value
 from jobpanel.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
@@ -25,9 +25,9 @@ CONSTANT = "const"
 # At most this many triangles are collected, however many tasks have read rows.
 _REDUCERS = 32
 # A column counts as explained when what is left of it is this small against its own length.
-_TOLERANCE = 1e-10
+TOLERANCE = 1e-10
 # The same for squared lengths that come from subtracting cross-products, which costs half of the digits.
-_SQUARED_TOLERANCE = 1e-11
+SQUARED_TOLERANCE = 1e-11
 _PANEL_COLUMNS = 128
 _SMALLEST_P_VALUE = 1e-6
 
@@ -96,7 +96,7 @@ def _cross_products(design: DataFrame, dummies: Sequence[str], width: int) -> tu
     return shared, totals
 
 
-def _cholesky_in_order(products: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cholesky_in_order(products: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The columns whose pivots exceed their ``floors``, and the upper Cholesky factor of just those."""
     factor = np.zeros_like(products)
     for start in range(0, len(products), _PANEL_COLUMNS):
@@ -116,7 +116,7 @@ def _independent_columns(matrix: np.ndarray) -> list[int]:
     for index, column in enumerate(matrix.T):
         rest = column - basis @ (basis.T @ column)
         rest -= basis @ (basis.T @ rest)
-        if np.linalg.norm(rest) > _TOLERANCE * np.linalg.norm(column):
+        if np.linalg.norm(rest) > TOLERANCE * np.linalg.norm(column):
             kept.append(index)
             basis = np.column_stack([basis, rest / np.linalg.norm(rest)])
     return kept
@@ -128,6 +128,7 @@ def _estimate(term: str, coefficient: float, std_error: float, degrees_of_freedo
     return Estimate(term, coefficient, std_error, t_value, p_value if p_value >= _SMALLEST_P_VALUE else 0.0)
 
 
+@scratch_tables()
 def fit_least_squares(
     rows: DataFrame,
     label: str,
@@ -159,7 +160,7 @@ def fit_least_squares(
     left_by_dense = np.sum((target - rotation @ dense_target) ** 2)
 
     overlap = np.linalg.solve(dense_triangle.T, totals[:, dense].T)
-    sparse, triangle = _cholesky_in_order(shared - overlap.T @ overlap, _SQUARED_TOLERANCE * shared.diagonal())
+    sparse, triangle = cholesky_in_order(shared - overlap.T @ overlap, SQUARED_TOLERANCE * shared.diagonal())
     below = np.zeros((len(sparse), len(dense)))
     inverse = np.linalg.inv(np.block([[dense_triangle, overlap[:, sparse]], [below, triangle]]))
     sparse_target = (totals[:, -1] - overlap.T @ dense_target)[sparse] @ inverse[len(dense) :, len(dense) :]
@@ -167,8 +168,8 @@ def fit_least_squares(
 
     names = [*([CONSTANT, *terms][index] for index in dense), *(dummies[index] for index in sparse)]
     coefficients = (inverse @ np.concatenate([dense_target, sparse_target])).tolist()
-    noise = _TOLERANCE * np.linalg.norm(target)
-    unexplained = np.sqrt(left_by_all) if left_by_all > _SQUARED_TOLERANCE * left_by_dense else 0.0
+    noise = TOLERANCE * np.linalg.norm(target)
+    unexplained = np.sqrt(left_by_all) if left_by_all > SQUARED_TOLERANCE * left_by_dense else 0.0
     # The first row of the factor is the constant's share, so the others are the label less its mean.
     variation = np.linalg.norm(target[1:])
     r_squared = float(1 - (unexplained / variation) ** 2) if variation > noise else None

@@ -28,14 +28,23 @@ def _skill_shares(adverts: DataFrame, word_lists: WordLists, group: str, total:
     )
 
 
+def _terms_by_role(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
+    keywords = with_skill_keywords(adverts, word_lists).withColumnRenamed("skill_keywords", "terms")
+    roles = F.array_compact(F.array_distinct(F.array(*ROLE_SLOTS)))
+    return keywords.select(F.explode(roles).alias("role"), "terms")
+
+
+def skills_by_role(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
+    """A row per board advert and distinct role, with the ``skills`` among the advert's keywords."""
+    return word_lists.skills().keep(_terms_by_role(adverts, word_lists), "terms", into="skills").drop("terms")
+
+
 def skill_demand_by_role(adverts: DataFrame, word_lists: WordLists) -> DataFrame:
     """Per role and skill, the board adverts with that skill among their keywords.
 
     ``adverts`` has one row per advert, with its role slots. An advert counts once for each distinct role.
     """
-    keywords = with_skill_keywords(adverts, word_lists).withColumnRenamed("skill_keywords", "terms")
-    roles = F.array_compact(F.array_distinct(F.array(*ROLE_SLOTS)))
-    by_role = keywords.select(F.explode(roles).alias("role"), "terms", F.lit(1).alias("n_adverts"))
+    by_role = _terms_by_role(adverts, word_lists).withColumn("n_adverts", F.lit(1))
     return _skill_shares(by_role, word_lists, "role", "role_adverts")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobpanel.execution import concurrently, materialize, spread, write_and_read
+from jobpanel.execution import concurrently, materialize, scratch_tables, spread, write_and_read
 from jobpanel.operators import applicants
 from jobpanel.operators.board_history import HISTORY_KEY, combine_history, distinct_observations, latest_adverts
 from jobpanel.operators.categories import CATEGORY_COLUMNS, FLAG_LISTS, Vocabulary, with_categories
@@ -28,6 +28,9 @@ from jobpanel.operators.feature_table import (
 )
 from jobpanel.operators.keywords import once_per_version, with_skill_scores
 from jobpanel.operators.occupation_guide import occupation_guide
+from jobpanel.operators.pay_premiums import paid_vacancies, pay_premiums
+from jobpanel.operators.skill_bundles import skill_bundles
+from jobpanel.operators.skill_demand import skills_by_role
 from jobpanel.operators.word_lists import WordLists
 from jobpanel.plans.imports import read_archive_exports
 from jobpanel.schemas import (
@@ -90,6 +93,7 @@ def publish_classified_history(
     return history
 
 
+@scratch_tables()
 def publish_occupation_guide(spark: SparkSession, store_dir: str, output_dir: str) -> DataFrame:
     """Per occupation and place on the board: demand, competition, entry requirements, pay and leading skills."""
     store = Store(spark, store_dir)
@@ -98,6 +102,22 @@ def publish_occupation_guide(spark: SparkSession, store_dir: str, output_dir: st
     return Output(spark, f"{output_dir}/occupation_guide").write_table(guide, csv=True)
 
 
+def publish_pay_premiums(spark: SparkSession, store_dir: str, output_dir: str) -> DataFrame:
+    """What a degree, seniority and full-time work add to the classifieds' offered pay, within region and sector."""
+    store = Store(spark, store_dir)
+    premiums = pay_premiums(paid_vacancies(store.read(CLASSIFIED_SNAPSHOTS), store.read(CLASSIFIED_INDEX)))
+    return Output(spark, f"{output_dir}/pay_premiums").write_table(premiums, csv=True)
+
+
+@scratch_tables()
+def publish_skill_bundles(spark: SparkSession, store_dir: str, output_dir: str) -> DataFrame:
+    """Per occupation on the board: the sets of skills that are asked for together, and how far that exceeds chance."""
+    store = Store(spark, store_dir)
+    adverts, word_lists = latest_adverts(store.read(BOARD_SNAPSHOTS), store.read(BOARD_ARCHIVE)), word_lists_of(store)
+    bundles = skill_bundles(skills_by_role(with_categories(adverts, word_lists, ["role"]), word_lists))
+    return Output(spark, f"{output_dir}/skill_bundles").write_table(bundles, csv=True)
+
+
 def _publish_features(features: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
     """Publish ``columns`` as Parquet, and from there as CSV with one 0/1 column per category. Return the former."""
     spark, table = features.sparkSession, features.selectExpr(*columns, "jobtitle")
@@ -119,6 +139,7 @@ def _board_features(store: Store, archives_dir: str | None) -> DataFrame:
     return once_per_version(attributes, with_skill_scores, word_lists)
 
 
+@scratch_tables()
 def publish_board_features(
     spark: SparkSession, run_date: date, store_dir: str, output_dir: str, archives_dir: str | None = None
 ) -> DataFrame:
@@ -131,6 +152,7 @@ def publish_board_features(
     return _publish_features(features, [*HISTORY_KEY, *BOARD_VARIABLES], path)
 
 
+@scratch_tables()
 def publish_legacy_features(spark: SparkSession, seen_on: date, store_dir: str, output_dir: str) -> DataFrame:
     """The same feature table from the older layout, whose adverts were all observed on ``seen_on``."""
     store = Store(spark, store_dir)
@@ -140,6 +162,7 @@ def publish_legacy_features(spark: SparkSession, seen_on: date, store_dir: str,
     return _publish_features(features, columns, f"{output_dir}/legacy_features")
 
 
+@scratch_tables()
 def publish_board_summary(
     spark: SparkSession, store_dir: str, output_dir: str, archives_dir: str | None = None
 ) -> DataFrame:
@@ -173,6 +196,7 @@ def publish_category_dummies(
     return vocabulary.with_flag_lists(adverts).select(*HISTORY_KEY, *FLAG_LISTS.values())
 
 
+@scratch_tables()
 def publish_applicant_forecast(spark: SparkSession, first_new_date: date, store_dir: str, output_dir: str) -> DataFrame:
     """Learn applicant numbers from adverts posted before ``first_new_date``, and predict them for the others.
 

@@ -87,6 +87,11 @@ def market_tightness(spark: SparkSession, data_dir: str) -> DataFrame:
     return advert_life.market_tightness(*_snapshots_and_index(spark, data_dir))
 
 
+def pay_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a degree, seniority and full-time work add to offered pay within the same region and sector."""
+    return analyses.publish_pay_premiums(spark, data_dir, output_folder(spark))
+
+
 def job_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and day, the share of all adverts that are job adverts."""
     return regions.job_share_by_region(*read_tables(spark, data_dir, REGION_COUNTS, SECTOR_COUNTS))

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from jobpanel.operators import keywords, skill_demand
 from jobpanel.operators.board_history import HISTORY_KEY, latest_adverts
 from jobpanel.operators.categories import with_categories
-from jobpanel.plans.analyses import board_rows, word_lists_of
+from jobpanel.plans.analyses import board_rows, publish_skill_bundles, word_lists_of
 from jobpanel.plans.language import extend_lexicon
-from jobpanel.queries.defaults import working_copy
+from jobpanel.queries.defaults import output_folder, working_copy
 from jobpanel.schemas import BOARD_ARCHIVE, BOARD_SNAPSHOTS
 from jobpanel.sources.store import Store
 
@@ -60,3 +60,8 @@ def skill_demand_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     word_lists = word_lists_of(store)
     adverts = latest_adverts(store.read(BOARD_SNAPSHOTS), store.read(BOARD_ARCHIVE))
     return skill_demand.skill_demand_by_role(with_categories(adverts, word_lists, ["role"]), word_lists)
+
+
+def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each occupation, the sets of skills that employers ask for together, with their share and lift."""
+    return publish_skill_bundles(spark, data_dir, output_folder(spark))

@@ -3,12 +3,16 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from jobpanel.execution import materialize, scratch_path
+from jobpanel import execution
+from jobpanel.execution import concurrently, materialize, scratch_path, scratch_tables
 from jobpanel.operators.ranking import slice_rows, with_position
 from jobpanel.operators.skew import lookup_join, salts_for_hot_keys
 from jobpanel.operators.word_lists import TermSet
@@ -119,6 +123,31 @@ def test_the_board_run_writes_each_table_once(large, awkward_dir):
     assert [len(writes_to(plans, f"/{table.name}/batch=")) for table in BOARD_TABLES] == [1, 1, 1]
 
 
+def test_the_extract_reads_the_observations_once_and_writes_them_once(large, awkward_dir):
+    with executed_plans(large) as plans:
+        QUERIES["export_ad_details"](large, awkward_dir)
+    (write,) = writes_to(plans, "/")
+    assert len(scans_of(plans, "classified_snapshots.parquet")) == 1 and "CSV" in write
+
+
+@pytest.mark.parametrize(
+    "name", ["export_ad_details", "board_daily_run", "board_daily_summary", "occupation_guide", "skill_bundles"]
+)
+def test_a_job_leaves_no_scratch_table(spark, awkward_dir, tmp_path, name):
+    with mock.patch.object(execution, "_checkpoint_root", return_value=str(tmp_path)):
+        QUERIES[name](spark, awkward_dir).collect()
+    assert list(tmp_path.glob("output-*")) and not list(tmp_path.glob("table-*"))
+
+
+def test_a_failing_job_removes_the_scratch_tables_of_all_its_threads(spark):
+    with pytest.raises(ZeroDivisionError), scratch_tables():
+        tables = concurrently(spark, [lambda: materialize(spark.range(1))] * 2)
+        paths = [Path(urlsplit(table.inputFiles()[0]).path) for table in tables]
+        assert all(path.exists() for path in paths)
+        raise ZeroDivisionError
+    assert not any(path.exists() for path in paths)
+
+
 def test_the_board_summary_scans_each_table_once(large, awkward_dir):
     with executed_plans(large) as plans:
         QUERIES["board_daily_summary"](large, awkward_dir)
