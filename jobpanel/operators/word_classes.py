@@ -1,15 +1,13 @@
 """Word classes for requirement words that the lexicon lacks, so that new nouns can become keywords.
 
-A word is tagged alone, without its sentence. Unknown words are tagged by their endings, as in the TnT tagger
-(Brants, 2000), and the endings are learned from words whose classes are known.
+A word is tagged alone, without its sentence. As in the TnT tagger (Brants, 2000), every ending of an unknown word
+votes with the classes of the known words that share it. Longer endings weigh more, and so do words that are alike in
+beginning with a capital or not.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpanel.execution import materialize
 from jobpanel.operators.keywords import text_versions, with_tokens
 from jobpanel.operators.ranking import first_per_key, with_position
 from jobpanel.operators.skew import lookup_join
@@ -17,24 +15,15 @@ from jobpanel.operators.word_lists import NOUN_CLASSES, WordLists, next_entry_id
 from jobpanel.schemas import WORD_LISTS
 
 LONGEST_ENDING = 4
-MIN_EXAMPLES = 3
 DEFAULT_CLASS = "NN"
-SYMBOL_CLASS = "SYM"
-
-# The kind of word-list entry that marks a ``pos`` entry with the same term and label as added by the tagger.
-DERIVED = "derived"
-
 
-class Score(NamedTuple):
-    """The share of held-out words that their endings tag right, and that the commonest class does."""
+# Where a word's class comes from.
+LISTED, PREDICTED, HELD_OUT = "listed", "predicted", "held_out"
 
-    model_accuracy: float | None
-    baseline_accuracy: float | None
-
-    @property
-    def trusted_evidence(self) -> list[str]:
-        guesses_help = (self.model_accuracy or 0) > (self.baseline_accuracy or 0)
-        return ["lexicon", "form", *(["ending", "default"] if guesses_help else [])]
+# An ending votes as if this many more words had it without any class, which quietens the rare ones.
+_DOUBT = 3
+# The weight of a vote that ignores the capital.
+_ANY_CASE = 0.1
 
 
 def requirement_words(observations: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -44,88 +33,82 @@ def requirement_words(observations: DataFrame, word_lists: WordLists) -> DataFra
     return words.groupBy("term").agg(F.sum("visits").alias("n")).dropna()
 
 
-def _bare(term: str) -> Column:
-    """A word in lower case without the marks that cling to it: ``Excel,`` is ``excel``."""
-    return F.lower(F.regexp_extract(term, r"(?s)\p{L}(?:.*\p{L})?", 0))
-
+def labelled_terms(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The (term, label, rank) of the word lists' lexicon, which has rank 0, and of the dictionary."""
+    lexicon = entries.where("kind = 'pos'").selectExpr("term", "label", "0 AS rank")
+    return lexicon.union(dictionary.selectExpr("term", "label", "1")).where("label IS NOT NULL")
 
-def _endings(word: str) -> Column:
-    lengths = range(1, LONGEST_ENDING + 1)
-    return F.explode(F.array_distinct(F.array(*(F.right(word, F.lit(length)) for length in lengths))))
 
+def _is_held_out() -> Column:
+    """An eighth of all terms, the same in every run and in every table."""
+    return F.sha2("term", 256) < "2"
 
-def _class_per_word(lexicon: DataFrame, word: str, into: str, *precedence: str) -> DataFrame:
-    """A word that is a noun in any entry is a noun for the keywords, so that class wins; then the last entry."""
-    preferred = first_per_key(lexicon, [word], [*precedence, ~F.col("label").isin(*NOUN_CLASSES), F.desc("entry_id")])
-    return preferred.select(word, F.col("label").alias(into))
 
+def _shape() -> Column:
+    """All that the model sees of ``term``: its case, and the end of what is left without the marks that cling to it."""
+    bare = F.regexp_extract("term", r"(?s)\p{L}(?:.*\p{L})?", 0)
+    return F.concat(F.when(bare.rlike(r"^\p{Lu}"), "A").otherwise("a"), F.lower(F.right(bare, F.lit(LONGEST_ENDING))))
 
-def hand_kept_lexicon(entries: DataFrame) -> DataFrame:
-    """The word classes in ``word_lists`` without those that the tagger added, which are no evidence."""
-    classes = entries.where("kind = 'pos' AND label IS NOT NULL").select("entry_id", "term", "label")
-    return classes.join(entries.where(F.col("kind") == DERIVED), ["term", "label"], "left_anti")
 
+def _with_clues(shapes: DataFrame) -> DataFrame:
+    """A row for each ``clue`` of a shape with its ``weight``: every ending, even the empty, cased and not."""
+    endings = shapes.withColumn("length", F.explode(F.expr("sequence(0, length(shape) - 1)")))
+    cased = endings.withColumn("initial", F.explode(F.expr("array(left(shape, 1), '*')")))
+    weight = F.expr(f"pow(2, length) * IF(initial = '*', {_ANY_CASE}, 1)")
+    return cased.select(*shapes.columns, F.expr("initial || right(shape, length) AS clue"), weight.alias("weight"))
 
-def known_forms(lexicon: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The class ``by_form`` of each ``bare`` word in either table of (entry_id, term, label); the lexicon wins."""
-    entries = lexicon.withColumn("rank", F.lit(0)).unionByName(dictionary.withColumn("rank", F.lit(1)))
-    usable = entries.withColumn("bare", _bare("term")).where("bare != '' AND label IS NOT NULL")
-    return _class_per_word(usable, "bare", "by_form", "rank")
 
+def predict_classes(words: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add to rows with a ``term`` the class that ``examples`` (term, label) make likeliest, as ``guess``.
 
-def _class_per_ending(known: DataFrame) -> DataFrame:
-    """The commonest class of the known words with each ending, where there are enough of them."""
-    examples = known.select(_endings("bare").alias("ending"), F.col("by_form").alias("by_ending"))
-    counts = examples.groupBy("ending", "by_ending").count()
-    supported = counts.withColumn("examples", F.sum("count").over(Window.partitionBy("ending")))
-    best = first_per_key(supported, ["ending"], [F.desc("count"), "by_ending"])
-    return best.where(F.col("examples") >= MIN_EXAMPLES).select("ending", "by_ending")
-
+    Ties go to the first class in the alphabet. Without examples, every word is a noun. ``words`` is read three times.
+    """
+    shapes = examples.select("term", "label").distinct().select(_shape().alias("shape"), "label")
+    counts = _with_clues(shapes).groupBy("clue", "label").count()
+    votes = counts.withColumn("vote", F.col("count") / (F.sum("count").over(Window.partitionBy("clue")) + _DOUBT))
+    by_clue = votes.groupBy("clue").agg(F.collect_list(F.struct("label", "vote")).alias("votes"))
 
-def _with_class_by_ending(words: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``by_ending``: the class for the longest ending of ``bare`` that the ``examples`` know."""
-    shaped = materialize(words.withColumn("tail", F.right("bare", F.lit(LONGEST_ENDING))))
-    candidates = shaped.select("tail").distinct().withColumn("ending", _endings("tail"))
-    matches = candidates.join(_class_per_ending(examples), "ending")
-    by_tail = first_per_key(matches, ["tail"], [F.length("ending").desc()]).drop("ending")
-    return lookup_join(shaped, by_tail, ["tail"], spread_by=words.columns)
+    shaped = words.withColumn("shape", _shape())
+    clues = lookup_join(_with_clues(shaped.select("shape").distinct()), by_clue, ["clue"], ["shape"], how="inner")
+    tallies = clues.select("shape", "weight", F.inline("votes")).groupBy("shape", "label")
+    scores = tallies.agg(F.round(F.sum(F.col("weight") * F.col("vote")), 9).alias("score"))
+    best = first_per_key(scores, ["shape"], [F.desc("score"), "label"]).selectExpr("shape", "label AS guess")
+    guessed = lookup_join(shaped, best, ["shape"], spread_by=["term"])
+    return guessed.select(*words.columns, F.coalesce("guess", F.lit(DEFAULT_CLASS)).alias("guess"))
 
 
-def held_out_score(examples: DataFrame) -> Score:
-    """Learn the endings from four fifths of ``known_forms``, and try them on the rest."""
-    is_held_out = F.pmod(F.xxhash64("bare"), F.lit(5)) == 0
-    training = examples.where(~is_held_out)
-    commonest = training.agg(F.mode("by_form", deterministic=True)).first()[0]
-    guesses = (F.coalesce("by_ending", F.lit(DEFAULT_CLASS)), F.lit(commonest or DEFAULT_CLASS))
-    tried = _with_class_by_ending(examples.where(is_held_out), training)
-    return Score(*tried.agg(*(F.avg((guess == F.col("by_form")).cast("int")) for guess in guesses)).first())
+def held_out_words(dictionary: DataFrame) -> DataFrame:
+    """The dictionary's terms that no model learns from, each with all its ``labels`` and with 0 occurrences."""
+    held_out = dictionary.where(_is_held_out() & F.isnotnull("label"))
+    return held_out.groupBy("term").agg(F.lit(0).cast("long").alias("n"), F.collect_set("label").alias("labels"))
 
 
-def tag_words(words: DataFrame, lexicon: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add to distinct ``term`` rows a ``word_class``, ``is_noun``, and the ``evidence`` that decided.
+def tag_words(words: DataFrame, labelled: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add to ``words`` (term, labels) a ``word_class``, ``is_noun``, and the ``evidence`` that decided.
 
-    The evidence is the first of: the ``lexicon``'s entry for the word, that it is a ``symbol`` without a letter,
-    the class of its bare ``form`` among the ``examples``, the longest known ``ending``, and the ``default``, a noun.
+    A word that is ``labelled`` keeps a class of its best rank, a noun if it can, since that makes it a keyword. All
+    others are predicted from the ``examples`` that are not held out. So are the held-out words, which come with
+    ``labels``.
     """
-    looked_up = (
-        _with_class_by_ending(words.withColumn("bare", _bare("term")), examples)
-        .withColumn("by_symbol", F.when(F.col("bare") == "", SYMBOL_CLASS))
-        .join(examples, "bare", "left")
-        .join(_class_per_word(lexicon, "term", "by_lexicon"), "term", "left")
-    )
-    sources = ("lexicon", "symbol", "form", "ending")
-    word_class = F.coalesce(*(f"by_{source}" for source in sources), F.lit(DEFAULT_CLASS))
-    evidence = F.coalesce(*(F.when(F.isnotnull(f"by_{source}"), source) for source in sources), F.lit("default"))
-    return looked_up.select(
-        *words.columns,
-        word_class.alias("word_class"),
-        word_class.isin(*NOUN_CLASSES).alias("is_noun"),
-        evidence.alias("evidence"),
+    listed = first_per_key(labelled, ["term"], ["rank", ~F.col("label").isin(*NOUN_CLASSES), "label"])
+    evidence = F.when(F.isnotnull("labels"), HELD_OUT).when(F.isnotnull("label"), LISTED).otherwise(PREDICTED)
+    word_class = F.when(evidence == LISTED, F.col("label")).otherwise(F.col("guess"))
+    return (
+        predict_classes(words, examples.where(~_is_held_out()))
+        .join(listed, "term", "left")
+        .withColumns({"word_class": word_class, "is_noun": word_class.isin(*NOUN_CLASSES), "evidence": evidence})
+        .drop("guess", "label", "rank")
     )
 
 
-def new_lexicon_entries(tagged: DataFrame, entries: DataFrame) -> DataFrame:
-    """A ``pos`` entry and its ``derived`` mark for each tagged word that has no class yet, numbered on."""
-    unlisted = tagged.join(entries.where("kind = 'pos' AND label IS NOT NULL"), "term", "left_anti")
-    both = unlisted.selectExpr(f"explode(array('pos', '{DERIVED}')) AS kind", "term", "word_class AS label")
-    return with_position(both, ["term", F.desc("kind")], "entry_id", next_entry_id(entries)).select(*WORD_LISTS.columns)
+def with_accuracies(tagged: DataFrame) -> DataFrame:
+    """Replace ``labels`` by the share of held-out words that the model tags right, and that always a noun would."""
+    answers = {"model_accuracy": F.col("word_class"), "baseline_accuracy": F.lit(DEFAULT_CLASS)}
+    shares = tagged.agg(*(F.avg(F.array_contains("labels", answer).cast("int")) for answer in answers.values())).first()
+    return tagged.drop("labels").withColumns({name: F.lit(n).cast("double") for name, n in zip(answers, shares)})
+
+
+def new_lexicon_entries(predicted: DataFrame, entries: DataFrame) -> DataFrame:
+    """A ``pos`` entry for each of ``predicted`` (term, label), numbered on from ``entries``."""
+    numbered = with_position(predicted.withColumn("kind", F.lit("pos")), ["term"], "entry_id", next_entry_id(entries))
+    return numbered.select(*WORD_LISTS.columns)

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import in_waves, materialize, spread
+from jobpanel.execution import in_waves, materialize, scratch_tables, spread
 from jobpanel.operators import word_classes
 from jobpanel.operators.profiles import stacked
 from jobpanel.operators.translations import translation_backlog
 from jobpanel.operators.translators import TRANSLATED, Translator, glossary_translator, with_completeness
 from jobpanel.plans.analyses import board_rows, word_lists_of
-from jobpanel.schemas import CLASSIFIED_SNAPSHOTS, GLOSSARY_TRANSLATIONS, TAGGED_WORDS, TRANSLATIONS, WORD_LISTS
+from jobpanel.schemas import (
+    CLASSIFIED_SNAPSHOTS,
+    GLOSSARY_TRANSLATIONS,
+    PREDICTED_CLASSES,
+    TAGGED_WORDS,
+    TRANSLATIONS,
+    WORD_LISTS,
+)
 from jobpanel.sources.store import Store
 
 
+@scratch_tables()
 def translate_backlog(
     spark: SparkSession, store_dir: str, waves: int = 1, translator: Translator | None = None
 ) -> DataFrame:
@@ -32,29 +40,35 @@ def translate_backlog(
     backlog = translation_backlog(store.read(CLASSIFIED_SNAPSHOTS), translations).select("text")
     attempts = []
     for texts in in_waves(backlog, "text", waves):
-        attempts.append(materialize(with_completeness(translator(spread(texts)))))
+        attempts.append(materialize(with_completeness(translator(spread(texts))), keep=True))
         for table in targets:
             store.append(table, attempts[-1].where(F.col("status") == TRANSLATED))
         store.commit()
     return stacked(attempts)
 
 
-def extend_lexicon(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Tag every distinct requirement word, add the trustworthy tags to the word lists, and return all tags.
+@scratch_tables()
+def extend_lexicon(spark: SparkSession, store_dir: str, only_if_better: bool = False) -> DataFrame:
+    """Tag every distinct requirement word, add the predicted classes to the word lists, and return all tags.
 
-    The tagger learns from ``tagged_words`` and the hand-kept lexicon, and is first scored on a held-out fifth of
-    them. Its guesses are ``trusted`` only if that ``model_accuracy`` beats ``baseline_accuracy``, which is what
-    always naming the commonest class would score.
+    The tagger learns from ``tagged_words`` and the lexicon, leaving out its own earlier predictions. An eighth of the
+    dictionary is held out, and its words are returned too. ``model_accuracy`` is the share of them that are tagged
+    right, and ``baseline_accuracy`` what calling each a noun would score. With ``only_if_better``, nothing is stored
+    unless the first beats the second.
     """
     store = Store(spark, store_dir)
-    store.ensure(TAGGED_WORDS)
-    word_lists = word_lists_of(store)
-    lexicon = word_classes.hand_kept_lexicon(word_lists.entries)
-    examples = materialize(word_classes.known_forms(lexicon, store.read(TAGGED_WORDS)))
-    score = word_classes.held_out_score(examples)
-    tagged = word_classes.tag_words(word_classes.requirement_words(board_rows(store), word_lists), lexicon, examples)
-    figures = {name: F.lit(figure).cast("double") for name, figure in score._asdict().items()}
-    tagged = materialize(tagged.withColumns({"trusted": F.col("evidence").isin(score.trusted_evidence), **figures}))
-    store.append(WORD_LISTS, word_classes.new_lexicon_entries(tagged.where("trusted"), word_lists.entries))
+    for table in (TAGGED_WORDS, PREDICTED_CLASSES):
+        store.ensure(table)
+    word_lists, dictionary = word_lists_of(store), store.read(TAGGED_WORDS)
+    labelled = word_classes.labelled_terms(word_lists.entries, dictionary)
+    examples = labelled.join(store.read(PREDICTED_CLASSES), PREDICTED_CLASSES.columns, "left_anti")
+    words = word_classes.requirement_words(board_rows(store), word_lists)
+    words = materialize(words.unionByName(word_classes.held_out_words(dictionary), allowMissingColumns=True))
+    tagged = word_classes.with_accuracies(materialize(word_classes.tag_words(words, labelled, examples), keep=True))
+
+    trusted = tagged.where("model_accuracy > baseline_accuracy") if only_if_better else tagged
+    predicted = trusted.where(F.col("evidence") == word_classes.PREDICTED).selectExpr("term", "word_class AS label")
+    store.append(WORD_LISTS, word_classes.new_lexicon_entries(predicted, word_lists.entries))
+    store.append(PREDICTED_CLASSES, predicted)
     store.commit()
     return tagged

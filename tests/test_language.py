@@ -1,5 +1,6 @@
 """Translating the backlog and tagging words, by held-out accuracy and on made-up words."""
 
+import hashlib
 import re
 from datetime import date
 from itertools import product
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 
 from jobpanel.operators.translations import translation_backlog
 from jobpanel.operators.translators import glossary_translator, service_translator
-from jobpanel.operators.word_classes import hand_kept_lexicon, known_forms, tag_words
+from jobpanel.operators.word_classes import labelled_terms, tag_words
 from jobpanel.plans.language import extend_lexicon, translate_backlog
 from jobpanel.queries import classifieds, requirements
 from jobpanel.queries.sql import duckdb_statements
 from jobpanel.schemas import CLASSIFIED_SNAPSHOTS, TAGGED_WORDS, TRANSLATIONS, WORD_LISTS
 from jobpanel.sources.store import Store
 from tests.support.stops import stopped_before_record
-from tests.support.tables import entries, frame, run_duckdb, write_tables
+from tests.support.tables import entries, frame, read_rows, run_duckdb, write_tables
 
 DAY = date(2017, 12, 1)
 ARABIC_LETTER = re.compile("[ء-ي]")
@@ -26,10 +27,10 @@ def adverts_saying(*bodies):
     return [key | {"uniqueadid": hash(body), "description": body} for body in bodies]
 
 
-def tags_by(spark, lexicon, words):
-    kept = hand_kept_lexicon(frame(spark, WORD_LISTS, lexicon))
-    terms = spark.createDataFrame([(word,) for word in words], "term STRING")
-    return tag_words(terms, kept, known_forms(kept, frame(spark, TAGGED_WORDS, []))).collect()
+def tags_by(spark, lexicon, words, dictionary=()):
+    labelled = labelled_terms(frame(spark, WORD_LISTS, lexicon), frame(spark, TAGGED_WORDS, dictionary))
+    terms = spark.createDataFrame([(word, None) for word in words], "term STRING, labels ARRAY<STRING>")
+    return tag_words(terms, labelled, labelled).drop("labels").collect()
 
 
 def backlog_of(data_dir):
@@ -107,7 +108,7 @@ def test_every_requirement_word_is_tagged_once(spark, data_dir):
     counts = run_duckdb(data_dir, duckdb_statements()["term_counts"]).to_pylist()
     tagged = requirements.tag_vocabulary(spark, data_dir).collect()
     words = [(row["term"], row["n"]) for row in counts if row["kind"] == "word"]
-    assert sorted((row.term, row.n) for row in tagged) == sorted(words)
+    assert sorted((row.term, row.n) for row in tagged if row.evidence != "held_out") == sorted(words)
     assert all(row.word_class for row in tagged)
 
 
@@ -126,20 +127,29 @@ def test_held_out_words_are_tagged_by_their_endings(spark):
     assert sum(row.word_class == held_out[row.term] for row in tagged) >= 0.9 * len(held_out)
 
 
-def test_the_strongest_evidence_decides(spark):
-    lexicon = entries(("pos", "plan", "NN"), ("pos", "plan", "VB"), *(("pos", f"{stem}ly", "RB") for stem in "abc"))
-    assert sorted(tags_by(spark, lexicon, ["plan", "Plan,", "newly!", "zinc", "😀😀😀😀"])) == [
-        ("Plan,", "NN", True, "form"),
-        ("newly!", "RB", False, "ending"),
-        ("plan", "NN", True, "lexicon"),
-        ("zinc", "NN", True, "default"),
-        ("😀😀😀😀", "SYM", False, "symbol"),
+def test_the_lexicon_goes_before_the_dictionary_and_both_before_the_model(spark):
+    lexicon = entries(("pos", "plan", "VB"), ("pos", "plan", "NN"), ("pos", "fast", "JJ"), ("pos", "newly!", None))
+    dictionary = [{"term": "fast", "label": "NN"}, *({"term": f"{stem}ly", "label": "RB"} for stem in "abc")]
+    assert sorted(tags_by(spark, lexicon, ["plan", "Plan,", "newly!", "fast", "bly"], dictionary)) == [
+        ("Plan,", "NN", True, "predicted"),
+        ("bly", "RB", False, "listed"),
+        ("fast", "JJ", False, "listed"),
+        ("newly!", "RB", False, "predicted"),
+        ("plan", "NN", True, "listed"),
     ]
+    assert tags_by(spark, [], ["😀😀😀😀"]) == [("😀😀😀😀", "NN", True, "predicted")]
 
 
-def test_the_tagger_reports_a_held_out_score_well_above_the_commonest_class(spark, sample_dir):
-    row = requirements.tag_vocabulary(spark, sample_dir).first()
-    assert row.model_accuracy > row.baseline_accuracy + 0.2
+def test_the_tagger_is_right_on_nine_in_ten_held_out_words(spark, sample_dir):
+    labels = {}
+    for row in read_rows(sample_dir, "tagged_words"):
+        if row["label"] and hashlib.sha256(row["term"].encode()).hexdigest()[0] in "01":
+            labels.setdefault(row["term"], set()).add(row["label"])
+    held_out = requirements.tag_vocabulary(spark, sample_dir).where("evidence = 'held_out'").collect()
+    assert sorted((row.term, row.n) for row in held_out) == sorted((term, 0) for term in labels)
+    n_right = sum(row.word_class in labels[row.term] for row in held_out)
+    assert held_out[0].model_accuracy == n_right / len(labels) > 0.9
+    assert held_out[0].baseline_accuracy == sum("NN" in classes for classes in labels.values()) / len(labels)
 
 
 def kitchen(folder, class_of):
@@ -154,18 +164,15 @@ def kitchen(folder, class_of):
 def test_an_extended_lexicon_gives_new_keywords_and_is_not_extended_twice(spark, tmp_path):
     folder = kitchen(tmp_path, lambda stem, ending: "NN" if ending == "try" else "RB")
     assert requirements.advert_keywords(spark, folder).first().nouns == ["team"]
-    for _ in range(2):
-        assert extend_lexicon(spark, folder).where("term = 'pastry'").first().evidence == "ending"
+    for evidence in ("predicted", "listed"):
+        assert extend_lexicon(spark, folder).where("term = 'pastry'").first().evidence == evidence
     assert requirements.advert_keywords(spark, folder).first().nouns == ["team", "pastry"]
-    assert sorted(Store(spark, folder).read(WORD_LISTS).collect()) == [
-        (0, "pos", "team", "NN"),
-        (1, "pos", "pastry", "NN"),
-        (2, "derived", "pastry", "NN"),
-    ]
+    stored = Store(spark, folder).read(WORD_LISTS).collect()
+    assert sorted(stored) == [(0, "pos", "team", "NN"), (1, "pos", "pastry", "NN")]
 
 
-def test_guesses_are_not_stored_unless_they_beat_the_commonest_class(spark, tmp_path):
+def test_guesses_can_be_held_back_unless_they_beat_the_baseline(spark, tmp_path):
     folder = kitchen(tmp_path, lambda stem, ending: "JJ" if stem[0] == "b" else "NN")
-    guess = extend_lexicon(spark, folder).where("term = 'pastry'").first()
-    assert not guess.trusted and guess.model_accuracy <= guess.baseline_accuracy
+    guess = extend_lexicon(spark, folder, only_if_better=True).where("term = 'pastry'").first()
+    assert guess.model_accuracy <= guess.baseline_accuracy
     assert Store(spark, folder).read(WORD_LISTS).count() == 1
