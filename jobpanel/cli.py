@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobpanel.execution import scratch_tables
 from jobpanel.operators.word_lists import CATEGORY_KINDS
 from jobpanel.plans import (
     administration,
@@ -15,9 +16,11 @@ from jobpanel.plans import (
     board_run,
     classifieds_run,
     daily_run,
+    digests,
     exports,
     imports,
     language,
+    purging,
     retirement,
     storage,
 )
@@ -45,14 +48,18 @@ COMMANDS: dict[str, Callable] = {
     "triage": administration.triage_captures,
     "daily-run": daily_run.run_day,
     "classifieds-run": classifieds_run.run_classifieds_day,
+    "classifieds-digests": digests.refresh_digests,
     "board-run": board_run.run_board_day,
     "board-backfill": board_run.backfill_board,
     "board-catch-up": retirement.run_catch_up,
+    "board-purge": purging.run_purge,
     "board-rollover": retirement.run_rollover,
     "board-reclaim": storage.retire_and_reclaim,
     "sector-summary": analyses.publish_sector_summary,
     "classified-history": analyses.publish_classified_history,
     "occupation-guide": analyses.publish_occupation_guide,
+    "pay-premiums": analyses.publish_pay_premiums,
+    "skill-bundles": analyses.publish_skill_bundles,
     "board-features": analyses.publish_board_features,
     "board-summary": analyses.publish_board_summary,
     "category-dummies": analyses.publish_category_dummies,
@@ -92,6 +99,9 @@ _OPTIONS = {
     "waves": {"type": int, "help": "the number of parts that are finished one by one"},
     "max_folders": {"type": int, "help": "tables in more folders than this are rewritten"},
     "resume": {"action": "store_true", "help": "go on with the run that was begun last"},
+    "rebuild": {"action": "store_true", "help": "start again from the whole tables"},
+    "dry_run": {"action": "store_true", "help": "only report what would be done"},
+    "only_if_better": {"action": "store_true", "help": "store nothing unless the model beats its baseline"},
 }
 
 
@@ -112,8 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch_tables()
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, and show the first rows of its result."""
+    """Run one command, show the first rows of its result, and leave no scratch table behind."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("jobpanel").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
