@@ -3,11 +3,13 @@
 A text is cut greedily into the longest phrases that occur in a language's reference text. The number of phrases,
 times the bits that it takes to name one, estimates the text's cross-entropy under that language. A suffix automaton
 of the reference finds the phrases in one step per byte.
+
+The least of several entropies may still be high. So each language also learns what its own unseen text costs, and a
+text that costs much more under its best language is in none that is known.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +23,27 @@ from jobpanel.llm.frames import bounded_sample, stored
 UNDETERMINED = "und"
 
 _PASSAGE_CHARACTERS = 128
-_SEGMENT_BYTES = 1024
+_SEGMENT_BYTES = 2048
 _RAW_BITS_PER_BYTE = 8
 # Phrases are far from independent, so a language must save this many bits to double its odds.
 _BITS_PER_DOUBLING = 8
+# Beyond what is usual in its language, a text may cost this share of the way to raw bytes for its topic, this many
+# standard errors, and this many bits in all for a foreign name or an address.
+_TOPIC_MARGIN, _MOST_DEVIATIONS, _SPARE_BITS = 0.2, 3, 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, in alphabetical order: its reference's length, and its automaton as (state, byte, next) rows."""
+    """Per language, in alphabetical order: its reference's length, and its automaton as (state, byte, next) rows.
+
+    A text of n bytes in that language costs ``usual_entropies`` bits per byte, give or take ``spreads`` / sqrt(n).
+    """
 
     languages: list[str]
     reference_bytes: list[int]
     transitions: list[np.ndarray]
+    usual_entropies: list[float]
+    spreads: list[float]
 
 
 def _letters() -> Column:
@@ -71,10 +81,26 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
     return np.array([(state, *move) for state, known in enumerate(moves) for move in known.items()], np.int32)
 
 
+def _phrase_bits(reference_bytes: int | list[int]) -> np.ndarray:
+    """A phrase is a place in the reference, or one of 256 bytes."""
+    return np.log2(np.add(reference_bytes, 256))
+
+
+def _usual_entropy(passages: list[str]) -> tuple[float, float]:
+    """The bits per byte of every fourth passage under the others, and their spread. Medians ignore wrong labels."""
+    tried, reference = passages[3::4], " ".join(text for n, text in enumerate(passages) if n % 4 != 3).encode()
+    if not tried:
+        return _RAW_BITS_PER_BYTE, 0
+    sizes, parser = np.array([len(text.encode()) for text in tried]), CrossParser(suffix_automaton(reference))
+    rates = phrase_counts(pa.array(tried), [parser])[:, 0] * _phrase_bits(len(reference)) / sizes
+    return np.median(rates), 1.4826 * np.median(np.abs(rates - np.median(rates)) * np.sqrt(sizes))
+
+
 def _automaton_row(passages: pa.Table, most_bytes: int) -> pa.Table:
-    reference = " ".join(passages.sort_by("place")["passage"].to_pylist()).encode()[:most_bytes]
-    transitions = suffix_automaton(reference).tobytes()
-    return pa.table({"lang": passages["lang"][:1], "n_bytes": [len(reference)], "transitions": [transitions]})
+    texts = passages.sort_by("place")["passage"].to_pylist()
+    reference, (usual, spread) = " ".join(texts).encode()[:most_bytes], map(float, _usual_entropy(texts))
+    row = {"n_bytes": len(reference), "transitions": suffix_automaton(reference).tobytes()}
+    return pa.Table.from_pylist([{"lang": passages["lang"][0].as_py(), **row, "usual": usual, "spread": spread}])
 
 
 @scratch_tables()
@@ -100,12 +126,14 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, model_byte
         .where(F.col("place") < share)
         .groupBy("lang")
         .applyInArrow(
-            lambda passages: _automaton_row(passages, share), "lang STRING, n_bytes BIGINT, transitions BINARY"
+            lambda passages: _automaton_row(passages, share),
+            "lang STRING, n_bytes BIGINT, transitions BINARY, usual DOUBLE, spread DOUBLE",
         )
     )
     rows = sorted(automata.collect())
-    transitions = [np.frombuffer(row.transitions, np.int32).reshape(-1, 3) for row in rows]
-    return LanguageModel([row.lang for row in rows], [row.n_bytes for row in rows], transitions)
+    languages, sizes, packed, usual, spreads = ([row[name] for row in rows] for name in automata.columns)
+    transitions = [np.frombuffer(moves, np.int32).reshape(-1, 3) for moves in packed]
+    return LanguageModel(languages, sizes, transitions, usual, spreads)
 
 
 class CrossParser:
@@ -127,59 +155,86 @@ class CrossParser:
         table[state[~opens], self._column[byte[~opens]]] = 2 * width * reached[~opens]
         self._table = table.ravel()
 
-    def count_phrases(self, columns: list[np.ndarray], n_segments: int) -> np.ndarray:
-        """Parse all segments side by side. ``columns[i]`` holds byte i of those that are long enough, which lead."""
-        entries, phrases = np.zeros(n_segments, np.int32), np.zeros(n_segments, np.int32)
+    def parse_afresh(self, columns: list[np.ndarray], n_segments: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each segment's phrases and last entry. ``columns[i]`` has byte i of the long enough ones, which lead."""
+        entries, phrases = np.zeros((2, n_segments), np.int32)
         for column in columns:
-            entries = self._table.take((entries[: len(column)] >> 1) + self._column.take(column))
-            phrases[: len(column)] += entries & 1
-        return phrases
-
-
-def phrase_counts(texts: pa.Array, parsers: list[CrossParser]) -> np.ndarray:
-    """The phrases of each whole text under each parser. No phrase crosses a multiple of 1,024 bytes."""
+            reached = self._table.take((entries[: len(column)] >> 1) + self._column.take(column))
+            entries[: len(column)] = reached
+            phrases[: len(column)] += reached & 1
+        return phrases, entries
+
+    def resume(self, segment: np.ndarray, entry: int, last_entry_afresh: int) -> tuple[int, int]:
+        """How many more phrases a segment has if it goes on from ``entry`` than afresh, and its last entry then.
+
+        Two parses that reach one state agree from there on, which mostly happens within a few words.
+        """
+        table, columns, fresh, more = self._table.data, self._column.data, 0, 0
+        for byte in segment.data:
+            entry, fresh = table[(entry >> 1) + columns[byte]], table[(fresh >> 1) + columns[byte]]
+            more += (entry & 1) - (fresh & 1)
+            if entry >> 1 == fresh >> 1:
+                return more, last_entry_afresh
+        return more, entry
+
+
+def phrase_counts(texts: pa.Array, parsers: list[CrossParser], segment_bytes: int = _SEGMENT_BYTES) -> np.ndarray:
+    """The phrases in the greedy parse of each whole text, under each parser.
+
+    All segments are parsed side by side as if each began a text, and are then corrected in order by the state that
+    the one before them ended in. So ``segment_bytes`` has no effect on the result.
+    """
     data, offsets = flat_bytes(texts)
-    per_text = -(-np.diff(offsets) // _SEGMENT_BYTES)
+    per_text = -(-np.diff(offsets) // segment_bytes)
     owners = np.repeat(np.arange(len(texts)), per_text)
-    starts = offsets[owners] + _SEGMENT_BYTES * ranges(np.zeros_like(per_text), per_text)
-    lengths = np.minimum(offsets[owners + 1] - starts, _SEGMENT_BYTES)
+    starts = offsets[owners] + segment_bytes * ranges(np.zeros_like(per_text), per_text)
+    lengths = np.minimum(offsets[owners + 1] - starts, segment_bytes)
     longest_first = np.argsort(-lengths)
-    owners, starts, lengths = owners[longest_first], starts[longest_first], lengths[longest_first]
-    n_longer = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-    columns = [data[starts[:n] + place] for place, n in enumerate(n_longer)]
-    return np.column_stack(
-        [np.bincount(owners, parser.count_phrases(columns, len(owners)), len(texts)) for parser in parsers]
-    )
-
-
-def _verdicts(letters: pa.Array, parsers: list[CrossParser], languages: list[str], sizes: list[int]) -> pa.Array:
+    leading, in_text_order = starts[longest_first], np.argsort(longest_first)
+    n_longer = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
+    columns, counts = [data[leading[:n] + place] for place, n in enumerate(n_longer)], []
+    for parser in parsers:
+        phrases, ends = (values[in_text_order].tolist() for values in parser.parse_afresh(columns, len(owners)))
+        for n in np.flatnonzero(starts > offsets[owners]).tolist():
+            more, ends[n] = parser.resume(data[starts[n] : starts[n] + lengths[n]], ends[n - 1], ends[n])
+            phrases[n] += more
+        counts.append(np.bincount(owners, phrases, len(texts)))
+    return np.column_stack(counts)
+
+
+def _verdicts(letters: pa.Array, parsers: list[CrossParser], model: LanguageModel) -> pa.Array:
     n_bytes = np.maximum(np.diff(flat_bytes(letters)[1]), 1)
-    # A phrase is a place in the reference or one of 256 bytes, and no text costs more than spelling it out.
-    bits = phrase_counts(letters, parsers) * np.log2(np.add(sizes, 256))
+    bits = phrase_counts(letters, parsers) * _phrase_bits(model.reference_bytes)
+    # No text costs more than spelling it out.
     bits = np.minimum(bits, _RAW_BITS_PER_BYTE * n_bytes[:, None])
-    least = bits.min(axis=1)
+    best, least = bits.argmin(axis=1), bits.min(axis=1)
     score = 1 / np.exp2((least[:, None] - bits) / _BITS_PER_DOUBLING).sum(axis=1)
-    fields = [pa.array(languages).take(bits.argmin(axis=1)), score, least / n_bytes]
-    return pa.StructArray.from_arrays(fields, ["lang", "score", "entropy"], mask=letters.is_null())
+    usual, error = np.take(model.usual_entropies, best), np.take(model.spreads, best) / np.sqrt(n_bytes)
+    allowance = _TOPIC_MARGIN * (_RAW_BITS_PER_BYTE - usual) + _MOST_DEVIATIONS * error + _SPARE_BITS / n_bytes
+    limit = np.minimum(usual + allowance, _RAW_BITS_PER_BYTE)
+    fields = [pa.array(model.languages).take(best), score, least / n_bytes, least / n_bytes < limit]
+    return pa.StructArray.from_arrays(fields, ["lang", "score", "entropy", "known"], mask=letters.is_null())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, its confidence ``lang_score`` from 0 to 1, and its ``lang_entropy`` in bits per byte.
+    """Add ``lang_pred``, its ``lang_score`` from 0 to 1, its ``lang_entropy`` in bits per byte, and ``lang_known``.
+
+    The score compares the learnt languages with each other. ``lang_known`` says whether the entropy is one that the
+    predicted language's own texts of that length reach, and so is false for a language that was not learnt.
 
     The result depends on ``text`` alone, which is read whole at any length, so repeated rows agree. A tie goes to the
     alphabetically first language with a score of 0.5 at most, as does a script that no reference has. A text that is
-    null or has no letter is ``und`` with score 0 and no entropy, as is every text if nothing was learnt. An empty
-    table stays empty. An input column named like an added one is replaced, and all others pass through.
+    null or has no letter is an unknown ``und`` with score 0 and no entropy, as is every text if nothing was learnt. An
+    empty table stays empty. An input column named like an added one is replaced, and all others pass through.
     """
-    transitions = docs.sparkSession.sparkContext.broadcast(model.transitions)
-    judge = partial(_verdicts, languages=model.languages, sizes=model.reference_bytes)
-    verdict_type = "STRUCT<lang: STRING, score: DOUBLE, entropy: DOUBLE>"
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    verdict_type = "STRUCT<lang: STRING, score: DOUBLE, entropy: DOUBLE, known: BOOLEAN>"
 
     @F.arrow_udf(verdict_type)
     def cross_parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parsers = [CrossParser(rows) for rows in transitions.value]
+        parsers = [CrossParser(rows) for rows in shared.value.transitions]
         for letters in in_slices(batches, 8 << 20):
-            yield judge(letters, parsers)
+            yield _verdicts(letters, parsers, shared.value)
 
     verdict = cross_parse(F.when(_has_letter(), _letters())) if model.languages else F.lit(None).cast(verdict_type)
     return docs.withColumn("lang_pred", verdict).withColumns(
@@ -187,5 +242,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "lang_pred": F.coalesce("lang_pred.lang", F.lit(UNDETERMINED)),
             "lang_score": F.coalesce("lang_pred.score", F.lit(0.0)),
             "lang_entropy": F.col("lang_pred.entropy"),
+            "lang_known": F.coalesce("lang_pred.known", F.lit(False)),
         }
     )

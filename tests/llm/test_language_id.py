@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from jobpanel.llm import queries
 from jobpanel.llm.language_id import CrossParser, fit_languages, identify_languages, phrase_counts, suffix_automaton
 from tests.llm.corpora import DOCUMENTS, assert_passes_columns_through, numbered, table
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import read_rows
 
 LABELLED = DOCUMENTS.append(pa.field("lang", pa.string()))
@@ -45,6 +46,33 @@ def test_automaton_parses_like_a_substring_search(reference, texts):
     assert phrase_counts(pa.array(texts), [parser])[:, 0].tolist() == [greedy_phrases(t, reference) for t in texts]
 
 
+@pytest.mark.parametrize("segment_bytes", [1, 7, 2048])
+def test_phrases_run_across_segments(segment_bytes):
+    reference = f"{prose('ka', 900)} {'ab' * 50}"
+    texts = [reference, reference[3:] * 3, "ab" * 4000, "", prose("ka", 2000, seed=5), prose("ka", 1)]
+    assert len(reference) > 5000
+    counts = phrase_counts(pa.array(texts), [CrossParser(suffix_automaton(reference.encode()))], segment_bytes)
+    assert counts[:, 0].tolist() == [greedy_phrases(text, reference) for text in texts]
+
+
+def test_the_whole_query_against_substring_searches(spark, tmp_path):
+    # A language with one short labelled text has exactly that text as its reference.
+    references = {lang: prose(lang, 14).encode() for lang in SYLLABLES}
+    learnt_ids = (n for n in range(100) if zlib.crc32(str(n).encode()) % 4 != 2)
+    rows = [(next(learnt_ids), reference.decode(), lang) for lang, reference in references.items()]
+    rows += [(100 + n, f"{prose(lang, 3**n, n)} {prose('lu', 2)}", None) for n, lang in enumerate([*SYLLABLES] * 3)]
+    table(spark, rows, LABELLED).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, text, _ in rows:
+        data = text.encode()
+        costs = {lang: greedy_phrases(data, known) * math.log2(len(known) + 256) for lang, known in references.items()}
+        bits = {lang: min(cost, 8 * len(data)) for lang, cost in costs.items()}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** ((bits[best] - other) / 8) for other in bits.values())
+        expected.append({"doc_id": doc_id, "lang_pred": best, "score": score, "lang_entropy": bits[best] / len(data)})
+    assert_same_rows(queries.language_predictions(spark, str(tmp_path)).drop("held_out"), expected)
+
+
 def test_held_out_accuracy(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
     rows = rows_of(queries.language_predictions(spark, sample_dir))
@@ -61,6 +89,7 @@ def test_odd_and_long_texts(spark, model):
     assert model.languages == ["ka", "lu", "ru"]
     assert [row["lang_pred"] for row in rows] == ["und", "und", "und", "ru", "lu", "ka", "ka", "ka"]
     assert [round(row["lang_score"], 2) for row in rows] == [0, 0, 0, 1, 1, 0.33, 1, 1]
+    assert [row["lang_known"] for row in rows] == [False, False, False, True, True, False, True, True]
 
 
 def test_a_tie_goes_to_the_first_language(spark):
