@@ -1,146 +1,180 @@
 """Finding benchmark items in documents, also where their numbers, names and units were changed.
 
-Both sides become templates: words without case or punctuation, with a typed placeholder for every number, name and
-unit. Windows of the templates are joined by hash. Matching windows that line up form an alignment, which counts if
-it fills the item's slots consistently, that is, if one name or number is replaced by one other throughout. Of any
-other alignment, only the windows that were copied word for word count.
+Both sides are put into the forms of ``templates``, and their windows are joined by hash. Windows that line up form an
+alignment, which counts if it refills the item's slots consistently: numbers are free, while names and units must be
+replaced one for one.
+
+Many items may share an instruction or a passage. A text meets such a window once, however many items have it, and is
+aligned with an item only if it has some of that item's own words, or else the whole item.
 
 Everything here is a Spark SQL expression.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.execution import scratch_tables
 from jobpanel.llm.frames import attach, stored, text_key
+from jobpanel.llm.templates import canonical_forms, is_slot, slot_value
+from jobpanel.operators.skew import lookup_join
 
-# Units of money, length, mass, volume, time and speed, as they are written in word problems.
-UNITS = """
-    % $ € £ percent dollar dollars cent cents euro euros pound pounds yen
-    mm cm km meter meters metre metres centimeter centimeters kilometer kilometers kilometre kilometres
-    inch inches foot feet yard yards mile miles
-    mg kg lb lbs oz gram grams kilogram kilograms ounce ounces ton tons
-    ml liter liters litre litres gallon gallons cup cups
-    seconds minute minutes hour hours day days week weeks month months year years mph degree degrees
-""".split()
-
-# Numbers that are spelt out. "One" is left out, as it is more often a pronoun.
-NUMBER_WORDS = """
-    zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-
-# Pronouns that change along with a name.
-PRONOUNS = "he him his himself she her hers herself".split()
-
-# Words that are capitalised because they open a sentence, and so are not taken for names.
-SENTENCE_OPENERS = """
-    the an this that these those there it its they we you their each every all some
-    what which who whom whose when where why how if then and but or so after before while
-    in on at by for from of to with is are was were do does did can will find calculate suppose
-""".split()
-
-# A benchmark with more windows than this is joined by a shuffle. A window takes about 300 bytes.
-MOST_BROADCAST_WINDOWS = 300_000
-
-_WORD = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%$€£]"
-
-# A template holds the hash of each ordinary word, and one of these codes for each slot.
-_NUMBER, _UNIT, _NAME = 0, 1, 2
-# Pronouns share a code too, but are no slots: "her" rightly becomes both "him" and "his".
-_PRONOUN = 3
-
-
-def _is_among(folded: Column, known: list[str]) -> Column:
-    return folded.isin([word.upper() for word in known])
-
-
-def _canonical(word: Column, folded: Column) -> Column:
-    """This runs for every word of the corpus, so a pattern is tried only on those without a lower-case letter."""
-    is_capitalised = folded.startswith(F.substring(word, 1, 1))
-    listed = F.when(_is_among(folded, UNITS), _UNIT).when(_is_among(folded, PRONOUNS), _PRONOUN).otherwise(_NUMBER)
-    code = (
-        F.when(_is_among(folded, UNITS + PRONOUNS + NUMBER_WORDS), listed)
-        .when(word == folded, F.when(word.rlike(r"^\p{N}"), _NUMBER))
-        .when(is_capitalised & ~_is_among(folded, SENTENCE_OPENERS), _NAME)
-    )
-    return F.coalesce(code, F.xxhash64(folded))
+# A benchmark with more windows than this is joined by a shuffle. A window takes under 200 bytes.
+MOST_BROADCAST_WINDOWS = 500_000
 
+# Slots alone fit any table of figures or list of names. A window and a match need this many other words.
+_PLAIN_PER_WINDOW, _PLAIN_PER_MATCH = 2, 4
 
-def _is_slot(token: Column) -> Column:
-    return token.isin(_NUMBER, _UNIT, _NAME)
 
+def _has_plain_words(tokens: Column | str, wanted: int) -> Column:
+    return F.size(F.filter(tokens, lambda token: ~is_slot(token))) >= F.least(F.size(tokens), F.lit(wanted))
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words`` in upper case, which also equates ß with SS, and their ``template``."""
-    written = texts.withColumn("written", F.regexp_extract_all("text", F.lit(_WORD), 0))
-    folded = written.withColumn("words", F.transform("written", lambda word: F.upper(word)))
-    return folded.withColumn("template", F.zip_with("written", "words", _canonical)).drop("text", "written")
 
+def _windows(forms: DataFrame) -> DataFrame:
+    """Add a row for every ``width`` consecutive tokens, with their ``place``, the ``window`` and its ``hash``."""
+    n_windows = F.greatest(F.size("tokens") - F.col("width") + 1, F.lit(0))
+    placed = forms.select("*", F.posexplode_outer(F.array_repeat(F.lit(True), n_windows)).alias("place", "present"))
+    window = F.slice("tokens", F.col("place") + 1, F.col("width"))
+    return placed.where("present").withColumns({"window": window, "hash": F.xxhash64(window)})
+
+
+def _covered(places: Column) -> Column:
+    """The places of the words in the windows that begin at ``places``."""
+    return F.array_distinct(F.flatten(F.transform(places, lambda n: F.sequence(n, n + F.col("width") - 1))))
 
-def _windows(templates: DataFrame, *carried: str) -> DataFrame:
-    """A row for every ``width`` consecutive words: their place, their template, its hash, and the words."""
-    n_windows = F.greatest(F.size("words") - F.col("width") + 1, F.lit(0))
-    placed = templates.select("*", F.posexplode(F.array_repeat(F.lit(True), n_windows)).alias("place", "present"))
-    template, words = (F.slice(name, F.col("place") + 1, F.col("width")) for name in ("template", "words"))
-    return placed.select(
-        *carried, "place", template.alias("template"), F.xxhash64(template).alias("hash"), words.alias("words")
-    )
 
+def _fingerprint() -> Column:
+    """The aggregate that stands for a set of windows at their places."""
+    return F.bit_xor(F.xxhash64("place", "hash")).alias("fingerprint")
 
-def _item_windows(benchmark: DataFrame, window: int, min_item_words: int) -> DataFrame:
-    """The windows of each distinct item. Case shows what is a name, so items are also read in the other cases."""
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    spellings = F.array_distinct(F.array("text", F.lower("text"), F.initcap(F.regexp_replace("text", r"\s", " "))))
-    spelt = items.select(text_key().alias("item"), "item_id", F.posexplode(spellings).alias("spelling", "text"))
-    sized = _templates(spelt).withColumn("item_words", F.size("words")).where(F.col("item_words") >= min_item_words)
-    widths = sized.withColumn("width", F.least("item_words", F.lit(window)))
-    return _windows(widths, "item", "item_id", "item_words", "spelling", "width")
-
-
-def _aligned_words(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """A row for each word of an item that a matching window pairs with a word of a text."""
-    widths = item_windows.groupBy("width").count().collect()
-    if sum(row["count"] for row in widths) <= MOST_BROADCAST_WINDOWS:
-        item_windows = F.broadcast(item_windows)
-    templates = _templates(docs.select(text_key().alias("key"), "text"))
-    each_width = F.explode(F.lit([row["width"] for row in widths]).cast("ARRAY<INT>"))
-    text_windows = _windows(templates.withColumn("width", each_width), "key").select(
-        "key", "hash", F.col("place").alias("found_at"), F.col("words").alias("found")
+
+def _distinct_items(benchmark: DataFrame, window: int) -> DataFrame:
+    """A row per distinct form of an item, with its ``windows`` and the places of the words that are its ``own``."""
+    source = F.xxhash64(F.regexp_replace(F.upper("text"), r"[^\p{L}\p{M}\p{N}]++", ""))
+    forms = canonical_forms(benchmark.select("item_id", "text", source.alias("source")))
+    usable = forms.where((F.size("tokens") > 0) & _has_plain_words("tokens", _PLAIN_PER_MATCH))
+    recurrences = F.transform("values", lambda value: F.zeroifnull(F.array_position("values", value)))
+    items = stored(
+        usable.withColumn("values", F.zip_with("tokens", "words", slot_value))
+        .groupBy("is_template", "tokens", F.xxhash64("tokens", recurrences).alias("item"))
+        .agg(
+            F.min(F.struct(F.isnull("item_id"), "item_id", "words")).alias("first"),
+            F.min("source").alias("least_source"),
+            F.max("source").alias("greatest_source"),
+        )
+        .withColumn("width", F.least(F.size("tokens"), F.lit(window)))
     )
-    # A window that is mostly placeholders fits any table of figures or list of names, so it must match word for word.
-    distinctive = 2 * F.size(F.filter("template", _is_slot)) <= F.col("width")
-    matches = text_windows.join(item_windows.withColumn("distinctive", distinctive), "hash")
-    verbatim = F.col("found") == F.col("words")
-    paired = matches.where(F.col("distinctive") | verbatim).select(
-        "*", verbatim.alias("verbatim"), F.posexplode(F.arrays_zip("template", "words", "found")).alias("step", "pair")
+    windows = _windows(items).where(_has_plain_words("window", _PLAIN_PER_WINDOW))
+    sharing = windows.groupBy("hash").agg((F.min("least_source") != F.max("greatest_source")).alias("is_shared"))
+    listed = (
+        lookup_join(windows, sharing, ["hash"], spread_by=["item"], how="inner")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "hash", "is_shared"))).alias("windows"), _fingerprint())
     )
-    return paired.select(
-        *("key", "item", "item_id", "item_words", "spelling", "verbatim"),
-        (F.col("found_at") - F.col("place")).alias("shift"),
-        (F.col("place") + F.col("step")).alias("place"),
-        F.when(_is_slot(F.col("pair.template")), F.struct("pair.words", "pair.found")).alias("filling"),
+    shared = F.filter("windows", lambda each: each["is_shared"])
+    return items.join(listed, "item").select(
+        *("item", "is_template", "width", "tokens", "first.item_id", "first.words", "windows", "fingerprint"),
+        F.array_except(_covered(F.col("windows.place")), _covered(shared["place"])).alias("own"),
     )
 
 
-def _matched_items(aligned: DataFrame, min_consistency: float) -> DataFrame:
-    """Per text and item: how many of the item's words lie in windows that count, and whether a slot changed."""
-    pair = ["key", "item", "item_id", "item_words"]
-    alignments = aligned.groupBy(*pair, "spelling", "shift").agg(
-        F.collect_set("place").alias("places"),
-        F.collect_set(F.when(F.col("verbatim"), F.col("place"))).alias("copied"),
-        F.collect_set("filling").alias("fillings"),
+class _Benchmark:
+    """The distinct items, and joins with what is derived from them: by broadcast if their size allows, else salted."""
+
+    def __init__(self, benchmark: DataFrame, window: int):
+        self.items = stored(_distinct_items(benchmark, window))
+        sizes = self.items.groupBy("is_template", "width").agg(F.sum(F.size("tokens")).alias("n")).collect()
+        self._is_small = sum(row.n for row in sizes) <= MOST_BROADCAST_WINDOWS
+        of_templates, of_folded = ([row.width for row in sizes if row.is_template == form] for form in (True, False))
+        self.widths = F.when(F.col("is_template"), F.lit(of_templates)).otherwise(F.lit(of_folded)).cast("ARRAY<INT>")
+
+    def join(self, rows: DataFrame, derived: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(derived), list(key), how)
+        return lookup_join(rows, derived, key, spread_by=["key"], how=how)
+
+
+def _matching_windows(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The windows of each distinct text that any item has, as (key, form, found_at, hash, found)."""
+    forms = canonical_forms(docs.select(text_key().alias("key"), "text"))
+    found = F.when(F.col("is_template"), F.slice("words", F.col("place") + 1, F.col("width"))).otherwise(F.array())
+    windows = _windows(forms.withColumn("width", F.explode(benchmark.widths)))
+    form = F.when(F.col("is_template"), F.col("width")).otherwise(-F.col("width")).alias("form")
+    windows = windows.select("key", form, F.col("place").alias("found_at"), "hash", found.alias("found"))
+    hashes = benchmark.items.select(F.explode("windows.hash").alias("hash")).distinct()
+    return benchmark.join(windows, hashes, ["hash"], "left_semi").distinct()
+
+
+def _seeds(matches: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The (key, item, shift) that are worth aligning. A window that holds a word of an item's own names one item."""
+    windows = benchmark.items.select("item", "own", "width", F.inline("windows"))
+    telling = windows.where(F.arrays_overlap("own", _covered(F.array("place")))).select("item", "place", "hash")
+    shift = (F.col("found_at") - F.col("place")).alias("shift")
+    by_own_words = benchmark.join(matches, telling, ["hash"]).select("key", "item", shift)
+
+    # Items without a word of their own are looked up by the fingerprint of all their windows, once per layout.
+    common = benchmark.items.where("size(own) = 0")
+    layouts = common.selectExpr("windows[0].hash", "windows[0].place", "windows.place").toDF("hash", "place", "places")
+    expected = benchmark.join(matches, layouts.distinct(), ["hash"]).select(
+        "key", shift, F.xxhash64("hash", "places").alias("layout"), F.explode("places").alias("place")
     )
-    # In a one-to-one replacement each side has as many distinct values as there are distinct fillings.
-    n_values = F.least(*(F.size(F.array_distinct(f"fillings.{side}")) for side in ("words", "found")))
-    consistent = n_values >= min_consistency * F.size("fillings")
-    changed = consistent & F.exists("fillings", lambda filling: filling["words"] != filling["found"])
-    counted = F.when(consistent, F.col("places")).otherwise(F.col("copied"))
+    present = expected.withColumn("found_at", F.col("shift") + F.col("place")).join(matches, ["key", "found_at"])
+    stretches = present.groupBy("key", "shift", "layout", "form").agg(_fingerprint())
+    as_wholes = benchmark.join(stretches, common.select("fingerprint", "item"), ["fingerprint"])
+    return by_own_words.union(as_wholes.select("key", "item", "shift")).distinct()
+
+
+def _clash(one: Column, other: Column) -> Column:
+    """Whether two fillings map one value to two, or two to one. "Mary" and "Mary Ann" may stand for each other."""
+
+    def diverge(same: str, different: str) -> Column:
+        parts = (F.split(filling[different], r"[\s-]") for filling in (one, other))
+        return (one[same] == other[same]) & ~F.arrays_overlap(*parts)
+
+    return diverge("was", "now") | diverge("now", "was")
+
+
+def _matched_places(matches: DataFrame, benchmark: _Benchmark, min_consistency: float) -> DataFrame:
+    """Per text and item: the ``places`` of the item that consistent alignments cover, and whether a slot changed."""
+    windows = _windows(benchmark.items).select(
+        "item", "place", "hash", "window", F.slice("words", F.col("place") + 1, F.col("width")).alias("words")
+    )
+    expected = benchmark.join(_seeds(matches, benchmark), windows, ["item"])
+    met = expected.withColumn("found_at", F.col("shift") + F.col("place")).join(matches, ["key", "found_at", "hash"])
+    words = met.select("key", "item", "shift", "place", F.posexplode(F.arrays_zip("window", "words", "found")))
+    token, was, now = (F.col(f"col.{name}") for name in ("window", "words", "found"))
+    filling = F.struct(slot_value(token, was).alias("was"), slot_value(token, now).alias("now"))
+    alignments = words.groupBy("key", "item", "shift").agg(
+        F.collect_set(F.col("place") + F.col("pos")).alias("places"),
+        F.collect_set(F.when(filling["was"].isNotNull(), filling)).alias("fillings"),
+        F.bool_or(is_slot(token) & (was != now)).alias("changed"),
+    )
+    agreeing = F.filter("fillings", lambda one: ~F.exists("fillings", lambda other: _clash(one, other)))
     return (
-        alignments.select(*pair, changed.alias("changed"), F.explode(counted).alias("place"))
-        .groupBy(*pair)
-        .agg(F.size(F.collect_set("place")).alias("matched_words"), F.bool_or("changed").alias("reparameterised"))
+        alignments.where(F.size(agreeing) >= min_consistency * F.size("fillings"))
+        .select("key", "item", "changed", F.explode("places").alias("place"))
+        .groupBy("key", "item")
+        .agg(F.collect_set("place").alias("places"), F.bool_or("changed").alias("reparameterised"))
+    )
+
+
+def _leaks(matched: DataFrame, min_matched_words: int, min_coverage: float) -> DataFrame:
+    """Per text, the items with enough evidence. Of an item's two forms, that which matches more of it is reported."""
+
+    def is_enough_of(whole: Column | str, part: Column | str) -> Column:
+        return F.size(part) >= F.least(F.lit(min_matched_words), min_coverage * F.size(whole))
+
+    proven = matched.where(
+        is_enough_of("tokens", "places")
+        & is_enough_of("own", F.array_intersect("own", "places"))
+        & _has_plain_words(F.transform("places", lambda place: F.col("tokens")[place]), _PLAIN_PER_MATCH)
     )
+    matched_words, item_words = F.size("places").alias("matched_words"), F.size("tokens").alias("item_words")
+    leak = F.struct("item_id", matched_words, item_words, "reparameterised")
+    ranked = F.struct(F.size("places") / F.size("tokens"), ~F.col("is_template"), leak.alias("leak"))
+    best = proven.groupBy("key", "item_id").agg(F.max(ranked)["leak"].alias("leak"))
+    return best.groupBy("key").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
 
 @scratch_tables()
@@ -151,28 +185,23 @@ def find_contamination(
     min_matched_words: int = 13,
     min_coverage: float = 0.8,
     min_consistency: float = 0.9,
-    min_item_words: int = 5,
 ) -> DataFrame:
     """Add ``leaks``, the items of ``benchmark`` (item_id, text) that a text holds, and ``contaminated``.
 
     A leak is (item_id, matched_words, item_words, reparameterised), in that order. An item has leaked if windows of
-    ``window`` words match ``min_matched_words`` of its words, or ``min_coverage`` of them. A shorter item must match
-    whole, and one of under ``min_item_words`` words, a null one included, is too common a phrase to look for. Items
-    with equal text count once, under their smallest id.
+    ``window`` words match ``min_matched_words`` of its words or ``min_coverage`` of them, and likewise of its own
+    words: those outside the windows that another item has too. An item that is shorter than a window, however short,
+    or that has no own words, must match whole. One with under four words besides its slots cannot be refilled. Items
+    that are copies or refillings of each other count once, under their smallest id. One without a word never leaks.
 
     The result depends on ``text`` alone, which is read whole at any length, so repeated rows agree. A null or empty
     text is clean, and so is every text if the benchmark is empty. An empty table stays empty. An input column named
     like an added one is replaced, and all others pass through.
     """
-    aligned = _aligned_words(docs, stored(_item_windows(benchmark, window, min_item_words)))
-    enough = F.least(F.lit(min_matched_words), min_coverage * F.col("item_words"))
-    leak = F.struct("item_id", "matched_words", "item_words", "reparameterised")
-    leaks = (
-        _matched_items(aligned, min_consistency)
-        .where(F.col("matched_words") >= enough)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    )
-    return attach(docs, text_key(), stored(leaks, keep=True)).withColumns(
+    items = _Benchmark(benchmark, window)
+    places = _matched_places(stored(_matching_windows(docs, items)), items, min_consistency)
+    matched = items.join(places, items.items.select("item", "item_id", "is_template", "tokens", "own"), ["item"])
+    leaks = stored(_leaks(matched, min_matched_words, min_coverage), keep=True)
+    return attach(docs, text_key(), leaks).withColumns(
         {"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())}
     )

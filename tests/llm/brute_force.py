@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 
 import numpy as np
 
+from jobpanel.llm.templates import NUMBER_WORDS, UNIT_OF
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 BASE_PATTERNS = {
@@ -167,3 +169,33 @@ def token_alignments(encodings):
     for row, links in zip(rows, links_of):
         n_best = sum(counts[pair] == highest[pair[1]] for pair in links)
         yield row | {"n_best": n_best, "count_sum": sum(counts[pair] for pair in links)}
+
+
+def holds_item(text, item, window=8):
+    """Whether a text of plain words holds an item that shares nothing with others, by trying every shift."""
+
+    def kind_of(word):
+        if word[0].isdigit() or word in NUMBER_WORDS:
+            return "#number"
+        return "#unit" if word in UNIT_OF else "#name" if word[0].isupper() else word
+
+    def template(words):
+        return [(kind, " ".join(UNIT_OF.get(word, word) for word in run)) for kind, run in groupby(words, kind_of)]
+
+    def folded(words):
+        return [(word.lower(), None) for word in words]
+
+    for form in (template, folded):
+        found, wanted, covered = form(text.split()), form(item.split()), set()
+        width, plain = min(window, len(wanted)), {n for n, (kind, _) in enumerate(wanted) if kind[0] != "#"}
+        for shift in range(-len(wanted), len(found)):
+            facing = range(max(-shift, 0), min(len(wanted), len(found) - shift))
+            equal = {n for n in facing if wanted[n][0] == found[n + shift][0]}
+            windows = (set(range(start, start + width)) for start in equal)
+            places = {n for each in windows if each <= equal and len(each & plain) >= 2 for n in each}
+            pairs = {(wanted[n][1], found[n + shift][1]) for n in places if wanted[n][0] in ("#name", "#unit")}
+            if len(pairs) == len({was for was, _ in pairs}) == len({now for _, now in pairs}):
+                covered |= places
+        if len(covered) >= min(13, 0.8 * len(wanted)) and len(covered & plain) >= 4:
+            return True
+    return False

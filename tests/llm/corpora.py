@@ -66,6 +66,19 @@ def tangled_corpus(seed):
     return [*rows, *rows[:6], *((rows[n][0], rows[n + 50][1]) for n in range(6, 12)), (None, spelt[3]), (None, None)]
 
 
+def row_counts_of(monkeypatch, module, step):
+    """A list that gets the number of rows that a ``step`` of ``module`` returns, each time it is called."""
+    counts, original = [], getattr(module, step)
+
+    def counting(*arguments):
+        rows = original(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, step, counting)
+    return counts
+
+
 def assert_passes_columns_through(operator, rows):
     """Extra columns change no result. Those named like an output are replaced, and the others come back untouched."""
     plain = operator(rows)

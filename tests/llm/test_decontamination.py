@@ -5,7 +5,8 @@ import pytest
 
 from jobpanel.llm import decontamination, queries
 from jobpanel.llm.decontamination import find_contamination
-from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_through, numbered, table, words
+from tests.llm import brute_force
+from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_through, numbered, row_counts_of, table, words
 from tests.support.compare import rows_of
 from tests.support.tables import read_rows
 
@@ -76,7 +77,67 @@ def test_case_punctuation_and_position_do_not_hide_an_item(spark):
 
 def test_short_items_and_bare_figures(spark):
     texts = [f"So {SHORT.upper()}?", "why is the große sky", "too short", FIGURES, "9 8 7 6 5 4 3 2 1 0", ORIGINAL[:48]]
-    assert leaks_in(spark, texts) == [[(None, False)], [], [], [(2, False)], [], []]
+    assert leaks_in(spark, texts) == [[(None, False)], [], [(3, False)], [(2, False)], [], []]
+
+
+def test_numbers_are_free_and_plurals_and_longer_names_hide_nothing(spark):
+    pens = "{0} buys {1} red pens and {2} blue {3} at the shop. How many pens does {4} have now?"
+    trip = "{0} km in {1} and then {2} km in {3}"
+    benchmark = [(1, pens.format("Anna", 3, 3, "pens", "Anna")), (2, trip.format(120, "2 hours", 80, "1 hour"))]
+    texts = [
+        pens.format("Maya", 4, 7, "pens", "Maya"),
+        pens.format("Mary Ann", "twenty-five", "one", "pen", "Mary Ann"),
+        pens.format("Question Jean-Luc Picard", "3 hundred", 2.5, "pens", "Picard"),
+        trip.format(90, "3 hours", 90, "2 hours"),
+    ]
+    assert leaks_in(spark, texts, benchmark) == [[(1, True)]] * 3 + [[(2, True)]]
+
+
+def test_items_of_any_size_and_script(spark):
+    apples = "小明有{}个苹果，他给了小红{}个，请问他还剩下多少个苹果？"
+    benchmark = [(1, "Who wrote Paradise Lost?"), (2, apples.format("十二", 3)), (3, "Photosynthesis"), (4, "?!")]
+    texts = [
+        *("Quiz Who wrote Paradise Lost Answer Milton", "Who wrote Hamlet?"),
+        *(f"练习{apples.format('十二', 3)}答案", apples.format(25, "七"), "小明有十二个问题"),
+        *("On PHOTOSYNTHESIS.", "?!"),
+    ]
+    assert leaks_in(spark, texts, benchmark) == [[(1, False)], [], [(2, False)], [(2, True)], [], [(3, False)], []]
+
+
+def test_randomly_refilled_questions_against_a_plain_matcher(spark):
+    rng = random.Random(7)
+    values = {
+        "name": ["Ida", "Omar", "Mary Ann", "Wei", "Noor El Din", "Pavel"],
+        "unit": ["mile", "km", "hours", "kg", "dollars", "weeks"],
+        "number": ["3", "3", "12.5", "seven", "forty two", "1,000"],
+    }
+
+    def filled(question, slip=0.0):
+        chosen = {(kind, n): value for kind, pool in values.items() for n, value in enumerate(rng.sample(pool, 3))}
+        slipped = (rng.choice(values[part[0]]) if part in chosen and rng.random() < slip else part for part in question)
+        return " ".join(chosen.get(part, part) for part in slipped)
+
+    def clause():
+        return [*(f"x{word}x" for word in words(rng, rng.randrange(1, 5))), (rng.choice([*values]), rng.randrange(3))]
+
+    questions = [[part for _ in range(rng.randrange(3, 10)) for part in clause()] for _ in range(25)]
+    benchmark = numbered(map(filled, questions))
+    parts = (question[rng.choice([0, 0, 3, 9]) :] for question in rng.choices(questions, k=300))
+    texts = [f"xbefore {filled(part, rng.choice([0, 0.4]))} xafter" for part in parts] + [text for _, text in benchmark]
+    expected = [[item_id for item_id, item in benchmark if brute_force.holds_item(text, item)] for text in texts]
+    assert 100 < sum(map(bool, expected)) < 280
+    assert [[item_id for item_id, _ in leaks] for leaks in leaks_in(spark, texts, benchmark)] == expected
+
+
+@pytest.mark.parametrize("alike", [False, True], ids=["own questions", "one template"])
+def test_a_shared_instruction_is_no_leak_and_multiplies_no_rows(spark, monkeypatch, alike):
+    rng, n_seeds = random.Random(8), row_counts_of(monkeypatch, decontamination, "_seeds")
+    opening = "Read the next question with care and then write down only the final answer without any more text:"
+    questions = [f"what is {n} plus {n % 7}" if alike else " ".join(words(rng, 12, 3000)) for n in range(2000)]
+    texts = [f"{opening} {' '.join(words(rng, 12, 3000))}" for _ in range(2000)]
+    texts[5] = f"Some words first. {opening} {questions[0]}"
+    leaks = leaks_in(spark, texts, numbered(f"{opening} {question}" for question in questions))
+    assert {n: found for n, found in enumerate(leaks) if found} == {5: [(0, False)]} and n_seeds[0] < 2000
 
 
 def test_odd_and_repeated_rows(spark):
