@@ -1,18 +1,11 @@
-"""Near-duplicate embeddings by collision counting over sorted projections (QALSH; Huang et al., 2015).
+"""Grouping near-duplicate embeddings, by the collision counting of ``collisions``.
 
-Unit vectors are projected onto many random lines, and each line is sorted. Two vectors collide on a line if one
-lies in the window centred on the other. Near vectors collide on most lines and others on few, so only pairs with
-enough collisions have their cosine computed.
-
-Even far pairs collide on some lines, so counting over a whole table would be quadratic. The counting therefore runs
-inside cells: several independent partitions of the sphere, each into cells of a few hundred vectors. The number of
-partitions and the collision count are both calibrated so that a pair right at the threshold is found with the
-stated recall; closer pairs are found more surely still.
+Vectors are dealt into cells several times over, since a near pair may be parted once. Each cell is one task, in which
+the sorted windows name the pairs to verify. Pairs never leave that task: it reports a degree and a group per vector.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil, comb, erf, log, sqrt
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,120 +13,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.execution import scratch_tables
-from jobpanel.llm.arrays import combined
+from jobpanel.llm.arrays import combined, offsets_of, run_starts
+from jobpanel.llm.collisions import SearchPlan, Windows, calibrate
 from jobpanel.llm.frames import attach, stored, with_component_ids
 from jobpanel.operators.graphs import least_connected
 from jobpanel.operators.skew import lookup_join
 
-CELL_VECTORS = 256
-TILE_VECTORS = 1024
-PROJECTIONS = 32
-
-# Half a window, in units of the distance between two vectors at the threshold.
-_WINDOW_RADIUS = 1.5
-_MOST_AXES = 128
-_CALIBRATION_PAIRS = 20_000
-
-
-@dataclass(frozen=True)
-class SearchPlan:
-    """A cell is the signed axis, out of ``axes`` random ones, that is nearest to a vector in each of ``levels``."""
-
-    threshold: float
-    partitions: int
-    levels: int
-    axes: int
-    radius: float
-    min_collisions: int
-
+TILE_VECTORS = 8192
+SAMPLE_VECTORS = 512
 
-def _chance_of_same_axis(cosine: float, axes: int) -> float:
-    """Estimated by simulation; Gaussian projections of two vectors depend only on their angle."""
-    first, noise = np.random.default_rng(0).standard_normal((2, _CALIBRATION_PAIRS, axes), np.float32)
-    second = cosine * first + sqrt(1 - cosine**2) * noise
-    return (np.count_nonzero(_nearest_axis(first) == _nearest_axis(second)) + 1) / (_CALIBRATION_PAIRS + 2)
+# How many collisions, or numbers of vectors to verify, a task holds at a time.
+_STEP = 1 << 20
+_CROWD = 2048
 
 
-def calibrate(n_vectors: int, threshold: float, recall: float) -> SearchPlan:
-    """The cheapest plan that misses a pair at ``threshold`` with a chance of ``1 - recall``, half in each step."""
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError(f"The threshold must be in (0, 1] and the recall in (0, 1), not {threshold} and {recall}.")
-    miss, n_cells = (1 - recall) / 2, max(n_vectors / CELL_VECTORS, 2)
-    levels = ceil(log(n_cells, 2 * _MOST_AXES))
-    axes = ceil(n_cells ** (1 / levels) / 2)
-    partitions = ceil(log(miss, 1 - _chance_of_same_axis(threshold, axes) ** levels))
-
-    hit = erf(_WINDOW_RADIUS / sqrt(2))
-    chances = [comb(PROJECTIONS, n) * hit**n * (1 - hit) ** (PROJECTIONS - n) for n in range(PROJECTIONS + 1)]
-    min_collisions = int(np.searchsorted(np.cumsum(chances), miss, side="right"))
-    radius = _WINDOW_RADIUS * sqrt(2 - 2 * threshold) + 1e-9
-    return SearchPlan(threshold, partitions, levels, axes, radius, min_collisions)
-
-
-def _nearest_axis(projected: np.ndarray) -> np.ndarray:
-    axis = np.abs(projected).argmax(axis=-1, keepdims=True)
-    return (2 * axis + (np.take_along_axis(projected, axis, -1) > 0))[..., 0]
+def _units(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length as unit rows of doubles. A power of two is taken out first, so that no square overflows."""
+    rows = embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows of doubles, each scaled by a power of two so that no square overflows."""
-    rows = embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector, the rows that have it and their unit vectors."""
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _units(embeddings.take(rows))
 
 
 def _cells(embeddings: pa.Array, plan: SearchPlan) -> pa.Array:
     """Each vector's cell in every partition. Vectors of different lengths never share one."""
-    lengths = embeddings.value_lengths().to_numpy()
     cells = np.empty((len(embeddings), plan.partitions), np.uint64)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        vectors = _matrix(embeddings.take(rows))
-        for partition in range(plan.partitions):
-            axes = np.random.default_rng([1, partition]).standard_normal((plan.levels, length, plan.axes))
-            nearest = _nearest_axis(vectors @ axes)
-            cells[rows, partition] = combined(lengths[rows], np.full(len(rows), partition), *nearest)
+    for rows, units in _by_length(embeddings):
+        cells[rows] = combined(plan.cells(units), np.arange(plan.partitions), np.array([units.shape[1]]))
     return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * plan.partitions, cells.ravel().view(np.int64))
 
 
-def collision_counts(queries: np.ndarray, others: np.ndarray, radius: float) -> np.ndarray:
-    """For all pairs of rows, on how many projections (columns) the other lies in the query's window."""
-    place_type = np.min_scalar_type(len(others))
-    counts, places = np.zeros((len(queries), len(others)), np.uint8), np.empty(len(others), place_type)
-    for centres, line in zip(queries.T, others.T):
-        order = np.argsort(line)
-        places[order] = np.arange(len(others))
-        first, end = np.searchsorted(line[order], [centres - radius, centres + radius]).astype(place_type)
-        counts += (first[:, None] <= places) & (places < end[:, None])
-    return counts
+def _in_steps(items: np.ndarray, weights: np.ndarray | int) -> list[np.ndarray]:
+    return np.split(items, run_starts(offsets_of(np.broadcast_to(weights, len(items)))[:-1] // _STEP)[1:])
+
+
+def near_pairs(units: np.ndarray, left: np.ndarray, right: np.ndarray, plan: SearchPlan) -> Iterator[np.ndarray]:
+    """Batches of the pairs of a ``left`` and a ``right`` row that collide often enough and reach the threshold.
+
+    Inside a crowd of near copies, a query's windows list each of them many times over. If they hold more entries than
+    there are vectors, that query is verified against all without counting.
+    """
+    positions = plan.positions(units)
+    windows = Windows.around(positions[left], positions[right], plan.radius)
+    n_entries = windows.sizes.sum(axis=1)
+    is_crowded = n_entries > max(len(right), _CROWD)
+    for queries in _in_steps(np.flatnonzero(~is_crowded), n_entries[~is_crowded]):
+        first, second, counts = windows.collisions(queries)
+        candidates = np.column_stack([left[first], right[second]])[counts >= plan.min_collisions]
+        for pairs in _in_steps(candidates[candidates[:, 0] < candidates[:, 1]], units.shape[1]):
+            yield pairs[np.vecdot(units[pairs[:, 0]], units[pairs[:, 1]]) >= plan.threshold]
+    for queries in _in_steps(left[is_crowded], len(right)):
+        first, second = np.nonzero((units[queries] @ units[right].T >= plan.threshold) & (queries[:, None] < right))
+        yield np.column_stack([queries[first], right[second]])
 
 
 def _search_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
     """Link one block of a cell with another, or with itself. Returns each linked node's degree and a ``root``."""
-    partition, block = tile["partition"][0].as_py(), tile["block"].to_numpy()
+    tile = tile.sort_by("block")
+    block, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    vectors = _matrix(tile["embedding"].combine_chunks())
-    norms = np.linalg.norm(vectors, axis=1)
-    projected = vectors / norms[:, None] @ np.random.default_rng(2).standard_normal((vectors.shape[1], PROJECTIONS))
-    candidates = collision_counts(projected[left], projected[right], plan.radius) >= plan.min_collisions
-    rows, columns = np.nonzero(np.triu(candidates, 1) if tile["low"][0] == tile["high"][0] else candidates)
-
-    # A pair belongs to the first partition in which it shares a cell, so that no link is counted twice.
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in cells.T[:partition]:
-        apart = earlier[left[rows]] != earlier[right[columns]]
-        rows, columns = rows[apart], columns[apart]
+    degree, roots = np.zeros(len(tile)), np.arange(len(tile))
+    for pairs in near_pairs(_units(tile["embedding"].combine_chunks()), left, right, plan):
+        # A pair belongs to the first partition in which it shares a cell, so that no link is counted twice.
+        for earlier in cells.T[: tile["partition"][0].as_py()]:
+            pairs = pairs[earlier[pairs[:, 0]] != earlier[pairs[:, 1]]]
+        degree += np.bincount(pairs.ravel(), copies[pairs[:, ::-1]].ravel(), len(tile))
+        roots = least_connected(*roots[pairs].T, len(tile))[roots]
+    return pa.table({"node": nodes, "degree": degree.astype(np.int64), "root": nodes[roots]}).filter(degree > 0)
+
+
+def cell_size(n_vectors: int, tile_vectors: int = TILE_VECTORS) -> int:
+    """Larger cells need fewer partitions, and smaller ones give more tasks. So both grow with the table."""
+    return max(min(int(5 * sqrt(n_vectors)), tile_vectors // 3), 1)
 
-    has_row, has_column = np.bincount(rows, minlength=len(left)) > 0, np.bincount(columns, minlength=len(right)) > 0
-    products = vectors[left[has_row]] @ vectors[right[has_column]].T
-    first, second = left[rows], right[columns]
-    dots = products[np.cumsum(has_row)[rows] - 1, np.cumsum(has_column)[columns] - 1]
-    cosines = dots / (norms[first] * norms[second])
-    first, second = first[cosines >= plan.threshold], second[cosines >= plan.threshold]
 
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    degree = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
-    roots = nodes[least_connected(first, second, len(tile))]
-    return pa.table({"node": nodes, "degree": degree.astype(np.int64), "root": roots}).filter(degree > 0)
+def _sample(distinct: DataFrame, n_vectors: int, most: int) -> list[np.ndarray]:
+    drawn = distinct.withColumn("draw", F.col("key.half0") / 2.0**64 + 0.5)
+    lowest = drawn.where(F.col("draw") * n_vectors <= 2 * most + 50).orderBy("draw").limit(most)
+    return [units for _, units in _by_length(lowest.select("embedding").toArrow()["embedding"].combine_chunks())]
 
 
 def _tiles(nodes: DataFrame, tile_vectors: int) -> DataFrame:
@@ -159,12 +124,18 @@ def _vector_key() -> Column:
 
 @scratch_tables()
 def embedding_components(
-    vectors: DataFrame, threshold: float = 0.95, recall: float = 0.99, tile_vectors: int = TILE_VECTORS
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    recall: float = 0.99,
+    tile_vectors: int = TILE_VECTORS,
+    sample_vectors: int = SAMPLE_VECTORS,
 ) -> DataFrame:
     """Group ``vectors`` (vec_id, embedding) that chains of cosines of at least ``threshold`` connect.
 
     Adds ``n_links``, the other rows that are linked directly; ``component_id``, the smallest ``vec_id`` of the
     group; and ``kept``, true for the row with that id. Cosines are doubles, and no pair below the threshold links.
+    The search is calibrated on up to ``sample_vectors`` so that a pair right at the threshold is found with the chance
+    ``recall``. It covers all rows.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Equal vectors always link, and are searched only once. Every row counts, also if its
@@ -179,13 +150,15 @@ def embedding_components(
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    plan = calibrate(distinct.count(), threshold, recall)
+    n_vectors = distinct.count()
+    cell_vectors = cell_size(n_vectors, tile_vectors)
+    plan = calibrate(_sample(distinct, n_vectors, sample_vectors), n_vectors, cell_vectors, threshold, recall)
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_cells(embeddings, plan) for embeddings in batches)
 
-    tiles = _tiles(stored(distinct.withColumn("cells", cells("embedding"))), tile_vectors)
+    tiles = _tiles(stored(distinct.withColumn("cells", cells("embedding"))), 3 * cell_vectors)
     found = stored(
         tiles.groupBy("cell", "low", "high").applyInArrow(
             lambda tile: _search_tile(tile, plan), "node BIGINT, degree BIGINT, root BIGINT"
