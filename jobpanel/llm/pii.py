@@ -1,32 +1,44 @@
 """Finding and masking personal data by weak supervision.
 
 Patterns propose candidate spans, and the labelers of ``pii_labelers`` vote on them. Expectation-maximisation over
-the votes of the whole corpus estimates how reliable each labeler is, which turns votes into probabilities. A
-logistic classifier is trained on those, and has the last word on every span that is not beyond doubt.
+the votes of the whole corpus estimates how reliable each labeler is for each kind, which turns votes into verdicts.
+A logistic classifier learns those verdicts from what the labelers ignore: the hashed words around a span, and the
+shape of its characters. Its evidence is added to that of the votes. So it finds names that no list holds where listed
+ones tend to stand, and overrules a lone vote where they never do.
 
-All work on texts and spans is done by Spark SQL expressions. The fits see only counts of feature patterns.
+All work on texts and spans is done by Spark SQL expressions. The fits see counts of vote patterns, and a bounded
+sample of hashed features.
 """
 
+import json
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpanel.execution import scratch_tables
-from jobpanel.llm.frames import attach, stored, text_key
-from jobpanel.llm.pii_labelers import FINDERS, KINDS, is_valid, votes
-from jobpanel.llm.weak_supervision import estimate_accuracies, fit_logistic, posterior
+from jobpanel.llm.frames import attach, bounded_sample, stored, text_key
+from jobpanel.llm.pii_labelers import FINDERS, KINDS, PRIOR_ACCURACIES, is_plausible, is_valid, votes
+from jobpanel.llm.weak_supervision import PRIOR_ACCURACY, estimate_accuracies, fit_evidence
+
+N_FEATURES = 1 << 14
+SPANS_PER_CLASS = 4000
 
 _CONTEXT_CHARACTERS = 48
+# Most candidates are harmless, so the log odds of a span's evidence must exceed this.
+_LEAST_EVIDENCE = 1.0
+
+Accuracies = dict[str, dict[str, float]]
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The estimated accuracy of each labeler, and the classifier's weight for each feature."""
+    """The estimated accuracy of each labeler by kind, and the classifier's weight for each hashed feature."""
 
-    accuracies: dict[str, float]
-    weights: dict[str, float]
+    accuracies: Accuracies
+    weights: list[float]
 
 
 def _matches(docs: DataFrame) -> DataFrame:
@@ -58,25 +70,27 @@ def _matches(docs: DataFrame) -> DataFrame:
             F.col("match.values").alias("value"),
             F.length("match.gaps").alias("distance"),
             F.right("match.gaps", F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-            F.left("match.following", F.lit(1)).alias("after"),
+            F.left("match.following", F.lit(_CONTEXT_CHARACTERS)).alias("after"),
         )
         .distinct()
     )
 
 
 def _features() -> Column:
-    """What the classifier sees of a candidate: per kind, the votes, its length class and the sign that precedes it.
-
-    Each of these has a few fixed values, which bounds the number of distinct patterns at any size of corpus.
-    """
-    lead = F.regexp_extract("before", r"""([:=#"]) ?\z""", 1)
+    """The hashes of what the classifier sees of a candidate. The first word of a name is left to the gazetteer."""
+    before, after, value = F.lower("before"), F.lower("after"), F.col("value")
+    shape = F.left(value, F.lit(_CONTEXT_CHARACTERS))
+    for pattern, mark in ((r"\p{Lu}", "A"), (r"\p{Ll}", "a"), (r"\p{N}", "0")):
+        shape = F.regexp_replace(shape, pattern, mark)
     traits = [
-        F.lit("any"),
-        F.concat(F.lit("length "), F.least(F.floor(F.log2(F.length("value"))), F.lit(6))),
-        F.concat(F.lit("after "), lead),
-        *(F.concat(F.lit(f"{name} "), F.col(f"votes.{name}")) for name in votes()),
+        *(F.regexp_extract(before, r"(?U)(?:(\w++)\W++)?(\w*+)(\W*+)\z", group) for group in (1, 2, 3)),
+        *(F.regexp_extract(after, r"(?U)^(\W*+)(\w*+)\W*+(\w*+)", group) for group in (1, 2, 3)),
+        F.regexp_replace(shape, r"(.)\1++", "$1"),
+        F.regexp_replace(shape, "a++", "a"),
+        F.floor(F.log2(F.length(value))),
+        F.when(F.col("kind") == "name", F.substring_index(value, " ", -1)).otherwise(F.left(value, F.lit(3))),
     ]
-    return F.array(*(F.concat_ws(": ", "kind", trait) for trait in traits))
+    return F.array(*(F.hash("kind", F.lit(number), trait) for number, trait in enumerate(traits)))
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
@@ -88,40 +102,67 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
             "end": F.sum(F.col("distance") + F.length("value")).over(in_order).cast("int"),
         }
     )
-    voted = placed.withColumn("votes", F.struct(*(vote.alias(name) for name, vote in votes().items())))
-    return voted.select(
+    return placed.where(is_plausible()).select(
         *("key", "kind"),
         (F.col("end") - F.length("value")).alias("start"),
         "end",
         (F.lit([finder.is_base for finder in FINDERS])[F.col("finder")] & is_valid()).alias("is_base"),
-        "votes",
+        F.struct(*(vote.alias(name) for name, vote in votes().items())).alias("votes"),
         _features().alias("features"),
     )
 
 
-def fit_span_model(candidates: DataFrame) -> SpanModel:
-    """Estimate the labelers' accuracies from all ``candidates``, and train the classifier on the outcome."""
-    patterns = candidates.groupBy("votes", "features").count().collect()
+def _estimated_accuracies(candidates: DataFrame) -> Accuracies:
+    """A vote has three values, which bounds the number of patterns at any size of corpus."""
     labelers = candidates.schema["votes"].dataType.names
-    names = sorted({name for pattern in patterns for name in pattern["features"]})
-    counts = np.array([pattern["count"] for pattern in patterns], float)
-    cast = np.array([pattern["votes"] for pattern in patterns]).reshape(len(patterns), len(labelers))
-    present = np.array([np.isin(names, pattern["features"]) for pattern in patterns], float)
-    accuracies = estimate_accuracies(cast, counts)
-    weights = fit_logistic(present.reshape(len(patterns), len(names)), posterior(cast, accuracies), counts)
-    return SpanModel(dict(zip(labelers, accuracies.tolist())), dict(zip(names, weights.tolist())))
+    patterns = candidates.groupBy("kind", "votes").count().collect()
+    prior, accuracies = np.array([PRIOR_ACCURACIES.get(name, PRIOR_ACCURACY) for name in labelers]), {}
+    for kind in KINDS:
+        rows = np.reshape(sorted((*cast, n) for of, cast, n in patterns if of == kind), (-1, len(labelers) + 1))
+        accuracies[kind] = dict(zip(labelers, estimate_accuracies(rows[:, :-1], rows[:, -1], prior).tolist()))
+    return accuracies
+
+
+def _constant(values: list | dict, data_type: str) -> Column:
+    """Spark folds this into one literal, which would take a call per item to build."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def _vote_evidence(accuracies: Accuracies) -> Column:
+    """The log odds that a candidate's votes give. Votes on a kind without accuracies say nothing."""
+    evidence = F.lit(0.0)
+    for labeler in next(iter(accuracies.values()), ()):
+        log_odds = {kind: log(of_kind[labeler] / (1 - of_kind[labeler])) for kind, of_kind in accuracies.items()}
+        evidence += F.col(f"votes.{labeler}") * F.zeroifnull(_constant(log_odds, "MAP<STRING, DOUBLE>")[F.col("kind")])
+    return evidence
+
+
+@scratch_tables()
+def fit_span_model(candidates: DataFrame, spans_per_class: int = SPANS_PER_CLASS) -> SpanModel:
+    """Estimate the labelers' accuracies from all ``candidates``, and train the classifier on their verdicts.
+
+    It sees at most ``spans_per_class`` distinct candidates for each kind and verdict: for, against, and none.
+    """
+    accuracies = _estimated_accuracies(candidates)
+    judged = candidates.select("kind", F.signum(F.round(_vote_evidence(accuracies), 6)).alias("verdict"), "features")
+    sample = sorted(bounded_sample(judged, spans_per_class, ["features"], F.struct("kind", "verdict")).collect())
+    if not sample:
+        return SpanModel(accuracies, [0.0])
+    kinds, verdicts, features = map(np.array, zip(*sample))
+    weights = fit_evidence(features % N_FEATURES, verdicts, np.unique(kinds, return_inverse=True)[1], N_FEATURES)
+    return SpanModel(accuracies, weights.round(2).tolist())
 
 
 def _accepted(candidates: DataFrame, model: SpanModel) -> DataFrame:
     """The base spans, and those others that the classifier accepts and that no earlier span already covers."""
-    weights = F.map_from_arrays(
-        F.lit(list(model.weights)).cast("ARRAY<STRING>"), F.lit(list(model.weights.values())).cast("ARRAY<DOUBLE>")
+    weights, n_weights = _constant(model.weights, "ARRAY<DOUBLE>"), F.lit(len(model.weights))
+    evidence = F.aggregate(
+        "features", _vote_evidence(model.accuracies), lambda total, feature: total + weights[F.pmod(feature, n_weights)]
     )
-    margin = F.aggregate("features", F.lit(0.0), lambda total, name: total + F.coalesce(weights[name], F.lit(0.0)))
     widest_first = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("is_base"), "kind")
     reach = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    chosen = candidates.where(F.col("is_base") | (margin > 0)).withColumn("reach", F.coalesce(reach, F.lit(0)))
-    return chosen.where("is_base OR end > reach")
+    chosen = candidates.where(F.col("is_base") | (evidence > _LEAST_EVIDENCE))
+    return chosen.withColumn("reach", F.zeroifnull(reach)).where("is_base OR end > reach")
 
 
 def _masked(text: Column, cuts: Column) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "secret", "name")
 
+# The labelers whose accuracy is known beforehand: a check digit catches nine in ten numbers that are no card's.
+PRIOR_ACCURACIES = {"checksum": 0.9}
+
 
 class Finder(NamedTuple):
     """A pattern for candidates of one kind. ``clue`` is a cheaper one that every text with a match also matches."""
@@ -22,6 +25,11 @@ class Finder(NamedTuple):
     is_base: bool = False
 
 
+# The first and the last of a run of capitalised words, and what every text with such a run has.
+_FIRST_WORD = r"\p{Lu}(?<!\p{L}.)\p{Ll}++"
+_LAST_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?+(?!\p{L}| \p{Lu}\p{Ll})"
+_TWO_CAPITALS = r"\p{Lu}\p{Ll}++\.? (?:[bdv]..? )?\p{Lu}"
+
 # Possessive repeats and the look-behinds keep matching linear in time and flat in stack on runs of any length.
 FINDERS = (
     Finder("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", True),
@@ -31,10 +39,13 @@ FINDERS = (
     Finder("email", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++", r"[\[(]"),
     Finder("card", r"(?<![0-9-])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", "[0-9]"),
     Finder("phone", r"(?<![0-9+])(?:\+1 ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", "[0-9]"),
+    Finder("phone", r"(?<![\w+.-]|[0-9)] )\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){5,10}+(?![ -]?[0-9]|\w)", "[0-9]"),
     Finder("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]"),
     Finder("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+", "[0-9]"),
-    Finder("secret", r"""(?<== ?["']?)[^\s"'=]{6,}+""", "="),
-    Finder("name", r"\p{Lu}(?<!\p{L}.)\p{Ll}++ \p{Lu}\p{Ll}++(?!\p{L}| \p{Lu}\p{Ll})", " "),
+    Finder("secret", r"""(?<=[=:] ?["']?)[^\s"'=:]{5,}[^\s"'=:.,;]""", "[=:]"),
+    Finder("name", rf"{_FIRST_WORD} {_LAST_WORD}", _TWO_CAPITALS),
+    Finder("name", rf"{_FIRST_WORD} (?:\p{{Lu}}(?:\p{{Ll}}++|\.)|van|von|de|da|bin) {_LAST_WORD}", _TWO_CAPITALS),
+    Finder("name", rf"(?=\p{{Lu}})(?<=\b(?:Mr|Mrs|Ms|Miss|Dr|Prof)\.? ){_LAST_WORD}", _TWO_CAPITALS),
 )
 
 # Common given names in English, Spanish, French, German and Arabic.
@@ -47,7 +58,8 @@ GIVEN_NAMES = """
 
 # Last words of the names of places, bodies and documents.
 IMPERSONAL_HEADS = """
-    Street Avenue Road Square Park River Bay City County University College School Hospital Airport Museum
+    Street Avenue Road Square Park River Lake Bay Island Valley Town City County Bridge Tower Station Hall Church
+    University College School Institute Hospital Airport Museum Library Hotel
     Company Corporation Inc Ltd Group Bank Foundation License Commons Prize Act
 """.split()
 
@@ -60,34 +72,59 @@ _LISTED = {
     "secret": r"^(?:AKIA|AIza|ghp_|glpat-|sk-|sk_live_|xox[bp]-)",
 }
 
-# And those that it lists as harmless: institutions, robots' mailboxes, reserved addresses and free-phone numbers.
+# Words that stand before a person's name.
+_TITLES = "mr|mrs|ms|miss|dr|prof|dear|name|signed|regards|sincerely|patient|customer|applicant|author|attn"
+
+# And those that it lists as harmless: institutions, titles, robots' mailboxes, numbers of no card network, reserved
+# addresses, free-phone numbers, and what stands in for a password.
 _EXEMPT = {
-    "name": f" (?:{'|'.join(IMPERSONAL_HEADS)})$",
+    "name": f" (?:{'|'.join(IMPERSONAL_HEADS)})$|^(?i:the|{_TITLES}) ",
     "email": r"^(?:no-?reply|postmaster|webmaster)\b",
+    "card": r"^[01789]",
     "ip": r"^(?:0|127|255)\.",
     "phone": r"^(?:\+1 ?)?\(?8(?:00|88|77)\b",
+    "secret": r"(?i)^(?:required|optional|string|hidden|redacted|example|x++|\*++)$",
 }
 
-# The customary way to write each kind.
+# The customary ways to write each kind.
 _LAYOUTS = {
     "email": r"[A-Za-z]{2}$",
     "ip": r"^(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$",
-    "card": r"^(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})$",
-    "phone": r"^(?:\+(?:[ ().-]{0,2}[0-9]){10,15}|\([2-9].{11,12}|[2-9]..([.-])...\1....)$",
+    "card": r"^(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})$",
+    "phone": (
+        r"^(?:\+(?:[ ().-]{0,2}[0-9]){10,15}|\([2-9].{11,12}|[2-9]..([.-])...\1...."
+        r"|(?=(?:\D*+\d){10,11}$)\(?0[1-9][0-9]{0,3}\)?[ -][0-9 -]++)$"
+    ),
     "national_id": r"^(?!000|666|9)...-(?!00)..-(?!0000)",
 }
 
-# Words that announce each kind, and words that announce a number or code that belongs to nobody.
+# And the ways in which it is never written: dates, ranges of years and decimals; calls, variables and addresses.
+_MISFITS = {
+    "email": "^",
+    "ip": "^",
+    "national_id": "^",
+    "phone": r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]?\d\d?\b|\d\d[./-]\d\d[./-](?:19|20)\d\d\b|\d++\.\d++$)",
+    "secret": r"^(?:[A-Za-z_][\w.]*+[(\[]|[a-z]++(?:[_.][a-z]++)++\W*+$|[$<{%/\[])",
+}
+
+# Words that announce each kind.
 _CUES = {
     "email": "e-?mail|mail|contact|write to",
     "ip": "ip|ip address|host|client|logged in from",
     "card": "card|visa|mastercard|amex|credit|debit",
-    "phone": "phone|telephone|tel|mobile|cell|fax|call",
+    "phone": "phone|telephone|tel|mobile|cell|fax|call|dial",
     "national_id": "ssn|social security|national id",
-    "secret": "token|secret|password|passwd|key|apikey|bearer",
-    "name": "mr|mrs|ms|miss|dr|prof|dear|name|signed|regards",
+    "secret": "token|secret|password|passphrase|passwd|pwd|bearer|(?:api|access|auth|secret|private)[ _-]?key",
+    "name": _TITLES,
 }
-_COUNTER_CUES = "version|release|isbn|order|invoice|serial|part|tracking|commit|checksum|hash|md5|sha-?1|sha-?256"
+
+# Words that announce a number or code that belongs to nobody, and those that stand before places and things.
+_IMPERSONAL_CUES = "version|release|isbn|order|invoice|serial|part|tracking|commit|checksum|hash|md5|sha-?1|sha-?256"
+_THING_CUES = "the|an?|in|at|near|into|across"
+
+# What follows a person's name, and what follows an amount.
+_AFTER_PERSONS = r"^(?:,? (?:said|says|told|wrote|aged|born|was born|Jr|PhD|MD)\b| <\S+@)"
+_AFTER_AMOUNTS = r"^ ?(?:[%$€£](?![%$€£])|(?:dollars|euros|people|bytes|km|kg)\b)"
 
 
 def _by_kind(patterns: dict[str, str], column: str) -> Column:
@@ -123,16 +160,22 @@ def is_valid() -> Column:
     )
 
 
+def is_plausible() -> Column:
+    """The base pattern of cards matches every number, and nearly all are far too short or too long for one."""
+    return (F.col("kind") != "card") | F.length(_digits()).between(13, 19)
+
+
 def votes() -> dict[str, Column]:
-    """Each labeler's vote: two on the value's pattern, one from gazetteers, and three on its context."""
-    has_layout = F.col("kind").isin(*_LAYOUTS)
-    inside_word = F.col("before").rlike(r"[\p{L}\p{N}]\z") | F.col("after").rlike(r"^[\p{L}\p{N}]")
+    """Each labeler's vote: two on the value's pattern, one from gazetteers, and four on its context."""
+    kind, before, after = F.col("kind"), F.col("before"), F.col("after")
+    is_impersonal = F.when(kind == "name", before.rlike(rf"(?i)\b(?:{_THING_CUES}) \z"))
     rules = {
-        "layout": F.when(_by_kind(_LAYOUTS, "value"), 1).when(has_layout & (F.col("kind") != "phone"), -1),
-        "checksum": F.when((F.col("kind") == "card") & _is_card_number(), 1),
+        "layout": F.when(_by_kind(_LAYOUTS, "value"), 1).when(_by_kind(_MISFITS, "value"), -1),
+        "checksum": F.when(kind != "card", 0).when(_is_card_number(), 1).when(kind == "card", -1),
         "gazetteer": F.when(_by_kind(_EXEMPT, "value"), -1).when(_by_kind(_LISTED, "value"), 1),
         "cue": F.when(_by_kind({kind: _announced_by(words) for kind, words in _CUES.items()}, "before"), 1),
-        "counter_cue": F.when(F.col("before").rlike(_announced_by(_COUNTER_CUES)), -1),
-        "inside_word": F.when(inside_word, -1),
+        "counter_cue": F.when(is_impersonal.otherwise(before.rlike(_announced_by(_IMPERSONAL_CUES))), -1),
+        "sequel": F.when((kind == "name") & after.rlike(_AFTER_PERSONS), 1).when(after.rlike(_AFTER_AMOUNTS), -1),
+        "inside_word": F.when(before.rlike(r"[\p{L}\p{N}]\z") | after.rlike(r"^[\p{L}\p{N}]"), -1),
     }
     return {name: rule.otherwise(0) for name, rule in rules.items()}

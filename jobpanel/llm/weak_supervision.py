@@ -1,19 +1,24 @@
 """Learning from noisy votes instead of labels.
 
-Both fits work on a table of distinct patterns with their counts, which Spark aggregates from any amount of data.
+Votes are weighed on a table of their distinct patterns with counts, which Spark aggregates from any amount of data.
+A classifier then learns the outcome from features that the labelers do not have, and so reaches beyond them.
 """
 
 import numpy as np
 
-# Before any evidence a labeler is trusted as if it had been right in 16 of 20 votes.
-_PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
+# Before any evidence a labeler is trusted as if it had cast this many votes, with its prior accuracy.
+PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 # Labelers are taken to be better than chance, which settles which of the two classes is which.
 _ACCURACY_RANGE = (0.55, 0.99)
 # The chance that something is positive although no labeler has an opinion on it.
 _UNCLAIMED = 0.05
+# A row without votes stays a negative unless a fit's evidence for it reaches this, which noise does not.
+_SURELY_NEGATIVE = 0.3
+_FITS = 3
 
 _TOLERANCE = 1e-7
 _MOST_STEPS = 500
+_DESCENT_STEPS = 120
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -25,33 +30,57 @@ def posterior(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
     return np.where(votes.any(axis=1), _sigmoid(votes @ np.log(accuracies / (1 - accuracies))), _UNCLAIMED)
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_accuracies(
+    votes: np.ndarray, counts: np.ndarray, prior: np.ndarray | float = PRIOR_ACCURACY
+) -> np.ndarray:
     """How often each labeler is right, by expectation-maximisation (Dawid and Skene, 1979).
 
     Only agreement and disagreement tell anything about that, so rows with a single vote are left out.
     """
     weights = counts * (np.count_nonzero(votes, axis=1) > 1)
-    accuracies = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
+    accuracies = np.full(votes.shape[1], prior)
     for _ in range(_MOST_STEPS):
         positive = posterior(votes, accuracies)[:, None]
         right = weights @ ((votes > 0) * positive + (votes < 0) * (1 - positive))
-        updated = np.clip((right + _PRIOR_RIGHT) / (weights @ (votes != 0) + _PRIOR_VOTES), *_ACCURACY_RANGE)
+        updated = np.clip((right + prior * _PRIOR_VOTES) / (weights @ (votes != 0) + _PRIOR_VOTES), *_ACCURACY_RANGE)
         accuracies, change = updated, np.abs(updated - accuracies).max()
         if change < _TOLERANCE:
             break
     return accuracies
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """The weights of a ridge-penalised logistic regression on probabilities, by Newton's method."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(_MOST_STEPS):
-        fitted = _sigmoid(features @ weights)
-        gradient = features.T @ (counts * (fitted - targets)) + penalty * weights
-        curvature = (features.T * (counts * fitted * (1 - fitted))) @ features + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        longest = np.abs(step).max(initial=0)
-        weights -= step / max(longest, 1)
-        if longest < _TOLERANCE:
-            break
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, n_features: int, penalty: float = 8.0
+) -> np.ndarray:
+    """The weights of a ridge-penalised logistic regression, in which each row of ``features`` lists those it has.
+
+    Accelerated gradient descent (Nesterov, 1983), with each weight's step set by a bound on its curvature.
+    """
+
+    def per_feature(per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(features.ravel(), np.repeat(per_row, features.shape[1]), n_features)
+
+    curvature = per_feature(counts) * features.shape[1] / 4 + penalty
+    weights = ahead = np.zeros(n_features)
+    for step in range(_DESCENT_STEPS):
+        gradient = per_feature(counts * (_sigmoid(ahead[features].sum(axis=1)) - targets)) + penalty * ahead
+        weights, earlier = ahead - gradient / curvature, weights
+        ahead = weights + step / (step + 3) * (weights - earlier)
+    return weights
+
+
+def fit_evidence(features: np.ndarray, verdicts: np.ndarray, groups: np.ndarray, n_features: int) -> np.ndarray:
+    """Weights that sum, over a row's ``features``, to the log of how much likelier those are in a positive.
+
+    ``verdicts`` are 1, -1, or 0 where no vote was cast. Such rows first count as negatives. Those of them that look
+    positive even so are left out of the next fit (Liu et al., 2003). In each of the ``groups`` the larger class is
+    weighed down to the smaller, so a few examples of a class never give strong evidence.
+    """
+    is_positive, counted = verdicts > 0, np.ones(len(verdicts), bool)
+    classes = 2 * groups + is_positive
+    for _ in range(_FITS):
+        sizes = np.bincount(classes, counted, classes.max(initial=0) + 2)
+        counts = counted * np.minimum(sizes[classes ^ 1] / np.maximum(sizes[classes], 1), 1)
+        weights = fit_logistic(features, is_positive, counts, n_features)
+        counted = (verdicts != 0) | (weights[features].sum(axis=1) < _SURELY_NEGATIVE)
     return weights

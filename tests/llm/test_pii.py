@@ -6,11 +6,13 @@ import random
 import numpy as np
 import pytest
 
+from jobpanel.execution import materialize
 from jobpanel.llm import queries
-from jobpanel.llm.pii import SpanModel, find_personal_data
-from jobpanel.llm.weak_supervision import estimate_accuracies, fit_logistic, posterior
+from jobpanel.llm.pii import SpanModel, candidate_spans, find_personal_data, fit_span_model
+from jobpanel.llm.pii_labelers import GIVEN_NAMES
+from jobpanel.llm.weak_supervision import estimate_accuracies, fit_evidence, fit_logistic, posterior
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_through, numbered, table
+from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_through, numbered, table, words
 from tests.support.compare import rows_of
 
 KEY = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"
@@ -40,10 +42,18 @@ def test_a_split_vote_goes_to_the_more_reliable_labeler():
 
 
 def test_the_classifier_fits_probabilities():
-    weights = fit_logistic(np.eye(2), np.array([0.9, 0.2]), np.array([1e9, 1e6]))
+    weights = fit_logistic(np.array([[0], [1]]), np.array([0.9, 0.2]), np.array([1e9, 1e6]), n_features=2)
     assert 1 / (1 + np.exp(-weights)) == pytest.approx([0.9, 0.2], abs=1e-4)
 
 
+@pytest.mark.parametrize("share_of_positives", [0.001, 0.02, 0.3])
+def test_features_that_say_nothing_give_no_evidence(share_of_positives):
+    rng = np.random.default_rng(0)
+    features, verdicts = rng.zipf(1.3, (8000, 6)) % 2000 + 2000 * np.arange(6), rng.random(4000) < share_of_positives
+    weights = fit_evidence(features[:4000], verdicts.astype(int), np.zeros(4000, int), 12_000)
+    assert np.mean(weights[features[4000:]].sum(axis=1) > 1) < 0.05
+
+
 def test_sample_against_plain_patterns(spark, sample_dir, sample_texts):
     found = {row["doc_id"]: row for row in rows_of(queries.personal_data(spark, sample_dir))}
     assert len(found) == len(sample_texts)
@@ -73,15 +83,44 @@ def test_votes_add_spans_and_leave_lookalikes(spark):
         "+30569309025904 twice": "[PHONE] twice",
         "+1 (212) 555-0100 4111111111111111 run together": "[PHONE] [CARD] run together",
         "password=hunter-two colour=crimson": "password=[SECRET] colour=crimson",
+        "Patient Priya Sharma. Signed, John Fitzgerald Kennedy": "Patient [NAME]. Signed, [NAME]",
+        "Mrs Okafor will call 020 7946 0958 with the password: hunter2xyz.": (
+            "Mrs [NAME] will call [PHONE] with the password: [SECRET]."
+        ),
     }
     harmless = [f"commit {KEY}", "ISBN 978-3-16-148410-0", "the General Public License", "999.1.1.1", *ODD_TEXTS]
+    harmless += ["key = sorted(items)", "primary key=customer_id", "token = next(tokens)", "call on 2017-12-31"]
+    harmless += ["George Town", "Charles Bridge", "Paradise Lost", "4111111111111112", "9807915762804490"]
     found = found_in(spark, [*masked, *masked, *harmless])
     assert [row["masked_text"] for row in found] == [*masked.values(), *masked.values(), *harmless]
     assert base_of(found[5]) == [("phone", 0, 15), ("card", 1, 15)]
 
 
+def labelled_sentences(seed, count):
+    """Sentences with one capitalised pair each, and whether it is a person. No labeler knows any of these contexts."""
+    rng = random.Random(seed)
+    of_persons = ["we interviewed {} yesterday", "our nurse {} smiled", "ask {} whether it hurts", "hired {} as cook"]
+    of_things = ["they drove through {} slowly", "read {} twice", "installed {} again", "shares of {} fell"]
+    for _ in range(count):
+        is_person, (first, last, *filler) = rng.random() < 0.5, (f"q{word}" for word in words(rng, 4, 10**6))
+        first = rng.choice(GIVEN_NAMES) if rng.random() < (0.35 if is_person else 0.04) else first.title()
+        sentence = rng.choice(of_persons if is_person else of_things).format(f"{first} {last.title()}")
+        yield f" {sentence} ".join(filler), is_person
+
+
+def test_on_held_out_sentences_the_classifier_beats_the_majority_and_finds_unlisted_names(spark):
+    training = table(spark, numbered(text for text, _ in labelled_sentences(seed=1, count=3000)))
+    texts, truth = zip(*labelled_sentences(seed=2, count=600))
+    found = found_in(spark, texts, fit_span_model(materialize(candidate_spans(training))))
+    by_model = np.array(["[NAME]" in row["masked_text"] for row in found])
+    cast = {row["key"]: row["votes"] for row in rows_of(candidate_spans(table(spark, numbered(texts))))}
+    by_majority = np.array([sum(cast[hashlib.sha256(text.encode()).digest()[:16]].values()) > 0 for text in texts])
+    assert np.mean(by_majority == truth) < 0.7 and np.mean(by_model == truth) > 0.97
+    assert by_model[np.array(truth) & ~by_majority].mean() > 0.95
+
+
 def test_base_spans_outlast_any_model(spark):
-    (row,) = found_in(spark, ["version 192.0.2.1 by Mary Quillon"], SpanModel({}, {"ip: any": -9.0, "name: any": -9.0}))
+    (row,) = found_in(spark, ["version 192.0.2.1 by Mary Quillon"], SpanModel({}, [-9.0]))
     assert row["masked_text"] == "version [IP] by Mary Quillon"
 
 
