@@ -2,12 +2,14 @@
 
 Shingles are ordered from rare to frequent. Two similar sets then share a shingle in their short prefixes, and they
 share k of them if both prefixes are made k - 1 longer. Each text picks the k for which reading longer lists and
-verifying fewer candidates is estimated to cost least. The join has four steps:
+verifying fewer candidates is estimated to cost least. The join has five steps:
 
 1. Count every shingle of the corpus, and set aside the texts whose prefix would hold only shingles of their own.
 2. Order the others' shingles, choose their prefixes, and deal them into bounded blocks of likely neighbours.
 3. Join each block with itself, which already connects the bulk of any group of near copies.
-4. Send a text to every other block in which its prefix meets a different component, and join it there.
+4. Find the other blocks in which a text's prefix meets a different component, early enough and at a fitting length.
+   Send them a bitmap of a few bits per shingle, which bounds its overlap with their texts (Sandes et al., 2017).
+5. Send whole sets only where that bound reaches the threshold, and join them there.
 
 Pairs never leave a task, and those that are connected already are not verified, so the components are exact without
 a group of copies costing its square. Shingles are compared by 64-bit hashes.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from jobpanel.execution import scratch_tables
 from jobpanel.llm.arrays import find_words, in_slices, ngram_hashes, offsets_of, ranges, run_starts
+from jobpanel.llm.bitmaps import least_differences, parity_bitmaps
 from jobpanel.llm.exchange import Exchange, buckets_for
 from jobpanel.llm.frames import (
     attach,
@@ -34,7 +37,7 @@ from jobpanel.llm.frames import (
     with_component_ids,
     with_components,
 )
-from jobpanel.operators.skew import lookup_join
+from jobpanel.operators.skew import lookup_join, salts_for_hot_keys
 
 MOST_MATCHES = 8
 BLOCK_SHINGLES = 600_000
@@ -211,21 +214,26 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The (node, block) pairs that could still join two components. The smaller component does the travelling."""
     sizes = members.groupBy("component").agg(F.struct(F.count("*"), "component").alias("standing"))
     postings = lookup_join(members, sizes, ["component"], spread_by=["node"], how="inner").select(
-        *("node", "size", "matches", "standing"),
+        *("node", "size", "n_shared", "matches", "standing"),
         F.col("block").alias("home"),
-        F.size("shingles").cast("long").alias("n_shared"),
-        F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"),
+        F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("place", "shingle"),
     )
-    postings = stored(postings)
+    # If a shingle is among the first `matches` that two sets share, the later it comes, the less they can overlap.
+    overlap = "least(n_shared, n_shared - place + matches - 1)"
+    largest_partner = f"{overlap} * {threshold.denominator + threshold.numerator} div {threshold.numerator} - size"
+    postings = stored(postings.withColumn("largest_partner", F.expr(largest_partner)).drop("n_shared", "place"))
     lists = postings.groupBy("shingle", F.col("home").alias("block")).agg(
-        F.max("standing").alias("highest"), F.min("size").alias("least_size"), F.min("matches").alias("least_matches")
+        F.max("standing").alias("highest"),
+        F.min("size").alias("least_size"),
+        F.max("largest_partner").alias("largest_guest"),
+        F.min("matches").alias("least_matches"),
     )
     tops = lists.groupBy("shingle").agg(F.max("highest").alias("top"), F.count("*").alias("blocks")).where("blocks > 1")
-    outranked = lookup_join(postings, tops, ["shingle"], spread_by=["node"], how="inner").where("standing < top")
+    (salts,) = salts_for_hot_keys(postings, ["shingle"])
+    outranked = lookup_join(postings, tops, ["shingle"], ["node"], "inner", salts).where("standing < top")
     return (
-        outranked.join(lists, "shingle")
-        .where("block != home AND standing < highest")
-        .where(_reaches(F.col("n_shared"), F.col("size"), F.col("least_size"), threshold))
+        lookup_join(outranked, lists, ["shingle"], ["node"], "inner", salts)
+        .where("block != home AND standing < highest AND least_size <= largest_partner AND size <= largest_guest")
         .groupBy("node", "block")
         .agg((F.count("*") >= F.min(F.least("matches", "least_matches"))).alias("enough"))
         .where("enough")
@@ -233,6 +241,38 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _in_pieces(hosts: DataFrame, guests: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Cut each block's guests into bounded pieces, and repeat its hosts for each. Blocks without guests drop out."""
+    crowds = guests.groupBy("block").agg(_n_pieces(block_shingles))
+    dealt = lookup_join(guests, crowds, ["block"], spread_by=["node"]).withColumn("block", _own_piece("block"))
+    return hosts.join(crowds, "block").withColumn("block", _every_piece("block")), dealt
+
+
+def _screen_block(block: pa.Table, threshold: Fraction) -> pa.Table:
+    """The guests and hosts whose bitmaps leave room for a link with someone of the other kind and another component."""
+    size, n_shared, component = (block[name].to_numpy() for name in ("size", "n_shared", "component"))
+    is_close = np.zeros(len(block), bool)
+    for guests, hosts, differences in least_differences(block["bitmap"].combine_chunks(), block["is_guest"].to_numpy()):
+        most_overlap = (n_shared[guests, None] + n_shared[hosts] - differences) // 2
+        may_link = _reaches(most_overlap, size[guests, None], size[hosts], threshold)
+        may_link &= component[guests, None] != component[hosts]
+        is_close[guests[may_link.any(axis=1)]] = is_close[hosts[may_link.any(axis=0)]] = True
+    return block.select(["node", "home", "is_guest"]).filter(is_close)
+
+
+def _travelling_sets(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """The ``members`` whose sets must meet across blocks, once for each ``block`` that they are a guest or host of."""
+    sketches = members.select("node", "block", "component", "size", "n_shared", "weight", "bitmap")
+    visitors = stored(sketches.drop("block").join(_visits(members, threshold), "node"))
+    hosts = sketches.selectExpr("*", "block AS home", "false AS is_guest")
+    guests = visitors.selectExpr("*", "block AS home", "true AS is_guest")
+    hosts, guests = _in_pieces(hosts, guests, block_shingles)
+    close = hosts.unionByName(guests).groupBy("block").applyInArrow(
+        lambda block: _screen_block(block, threshold), "node BIGINT, home BIGINT, is_guest BOOLEAN"
+    )
+    return stored(members.drop("block", "bitmap").join(close.distinct().withColumnRenamed("home", "block"), "node"))
+
+
 def _links(nodes: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """Links (left, right) that connect exactly the nodes that chains of similar pairs connect."""
     sets = stored(with_adaptive_prefixes(nodes, threshold))
@@ -246,11 +286,10 @@ def _links(nodes: DataFrame, threshold: Fraction, block_shingles: int) -> DataFr
     hubs = singles.where("node = hub AND pieces > 1").withColumn("block", _every_piece("family"))
     nearby = _join_blocks(singles, hubs, threshold, among_hosts=True)
 
-    members = stored(with_components(members, nearby).drop("pieces"))
-    guests = stored(members.drop("block").join(_visits(members, threshold), "node"))
-    crowds = guests.groupBy("block").agg(_n_pieces(block_shingles))
-    hosts = members.join(crowds, "block").withColumn("block", _every_piece("block"))
-    guests = lookup_join(guests, crowds, ["block"], spread_by=["node"]).withColumn("block", _own_piece("block"))
+    bitmap = F.arrow_udf(parity_bitmaps, "BINARY")("shingles")
+    sketched = members.drop("pieces").withColumns({"n_shared": F.size("shingles").cast("long"), "bitmap": bitmap})
+    meeting = _travelling_sets(stored(with_components(sketched, nearby)), threshold, block_shingles)
+    hosts, guests = _in_pieces(meeting.where("NOT is_guest"), meeting.where("is_guest"), block_shingles)
     return nearby.union(_join_blocks(hosts, guests, threshold, among_hosts=False))
 
 
@@ -284,7 +323,8 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each component of ``jaccard_components``: that with the smallest ``doc_id``, nulls last.
 
-    Of rows that tie, any one stays. Texts without words are nobody's duplicates and all stay. No column is added.
+    Of rows that tie, any one stays. Texts without words are nobody's duplicates and all stay. Texts are read whole
+    at any length, and an empty table stays empty. No column is added, and all pass through whatever their names.
     """
     groups = _grouped_texts(docs, shingle_words, threshold, BLOCK_SHINGLES)
     leaders = groups.where("size > 0 AND least_id <=> component_id").groupBy("component")

@@ -1,12 +1,23 @@
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from jobpanel.llm import queries
+from jobpanel.llm import jaccard_join, queries
+from jobpanel.llm.bitmaps import least_differences, parity_bitmaps
 from jobpanel.llm.jaccard_join import drop_near_duplicates, jaccard_components, with_adaptive_prefixes
 from tests.llm import brute_force
-from tests.llm.corpora import assert_passes_columns_through, edited, numbered, table, tangled_corpus, words
+from tests.llm.corpora import (
+    assert_passes_columns_through,
+    edited,
+    numbered,
+    row_counts_of,
+    table,
+    tangled_corpus,
+    words,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -36,6 +47,29 @@ def test_a_large_loose_group_and_a_chain_across_blocks(spark):
     assert_exact(spark, numbered(texts), 4, 85, block_shingles=15_000)
 
 
+def test_bitmaps_never_overstate_a_difference():
+    rng = random.Random(5)
+    sets = [rng.sample(range(-500, 500), rng.choice([1, 20, 300, 700, 990])) for _ in range(60)]
+    (bitmaps,) = parity_bitmaps([pa.array(sets)])
+    bounds = [
+        (least, len(set(sets[one]) ^ set(sets[other])))
+        for left, right, differences in least_differences(bitmaps, np.arange(60) < 25)
+        for one, row in zip(left, differences)
+        for other, least in zip(right, row)
+    ]
+    assert len(bounds) == 25 * 35 and all(least <= actual for least, actual in bounds)
+    assert all(least > 0.5 * actual for least, actual in bounds if 10 < actual < 19)
+
+
+def test_texts_of_shared_paragraphs_send_sets_only_where_they_link(spark, monkeypatch):
+    rng, n_sent = random.Random(6), row_counts_of(monkeypatch, jaccard_join, "_travelling_sets")
+    paragraphs = [" ".join(words(rng, 40)) for _ in range(30)]
+    picks = [rng.sample(paragraphs, 8) for _ in range(1000)]
+    rows = numbered(" ".join(pick) for pick in [*picks, *(pick[::-1] for pick in picks[:20])])
+    assert_exact(spark, rows, 5, 80, block_shingles=20_000)
+    assert 0 < n_sent[0] < len(rows) / 10
+
+
 def test_the_threshold_itself_links(spark):
     letters = "abcdefghijklmnopqrst"
     texts = [letters, letters[:17], letters[4:]]
@@ -60,6 +94,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert_exact(spark, [], 5, 80)
+    assert rows_of(drop_near_duplicates(table(spark, []))) == []
 
 
 @pytest.mark.parametrize("operator", [jaccard_components, drop_near_duplicates])
