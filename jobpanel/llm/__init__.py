@@ -2,7 +2,8 @@
 
 An operator takes a DataFrame of ``doc_id`` and ``text`` with any other columns, and returns each of its rows with
 the operator's columns added. An input column that has the name of an added one is replaced by it; all others pass
-through untouched, whatever they are called. An empty table gives an empty result with the same columns.
+through untouched, whatever they are called. An empty table gives an empty result with the same columns. The few
+operators that return something else say so.
 
 ``README.md`` in this folder describes the operators, and ``queries`` applies each to a folder of tables.
 """

@@ -157,7 +157,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` spell. A null list, a null id and an unknown id spell nothing."""
+    """Add ``decoded``, the bytes that ``token_ids`` spell. A null list, a null id and an unknown id spell nothing.
+
+    Lists are read whole at any length, and repeated rows agree. An empty table stays empty. An input column named
+    ``decoded`` is replaced, and all others pass through.
+    """
     shared = _shared(encoded, vocabulary)
 
     @F.arrow_udf("BINARY")
@@ -171,7 +175,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encode`` followed by ``decode``, with one Python process per task where those would take two."""
+    """``encode`` followed by ``decode``, with one Python process per task where those would take two.
+
+    A null or empty text has no tokens and decodes to no bytes. An empty table stays empty. An input column named like
+    an added one is replaced, and all others pass through.
+    """
     shared, pattern = _shared(docs, vocabulary), vocabulary.pattern
 
     @F.arrow_udf("STRUCT<ids: ARRAY<INT>, bytes: BINARY>")

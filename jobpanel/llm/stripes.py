@@ -139,7 +139,8 @@ def _local_stripes(batch: pa.RecordBatch, prefixes: _Prefixes) -> tuple[pa.Array
 
     next_words, counts = (stripes[name].combine_chunks() for name in ("next_list", "count_all_list"))
     counted = _as_text(words.vocabulary.take(next_words.values), counts.values, mark=":")
-    counters, blank = pc.binary_join(pa.ListArray.from_arrays(counts.offsets, counted), ":"), pa.repeat("", len(stripes))
+    counters = pc.binary_join(pa.ListArray.from_arrays(counts.offsets, counted), ":")
+    blank = pa.repeat("", len(stripes))
     spelt = _as_text(*([words.vocabulary.take(stripes[name]) for name in spelling] or [blank]), mark=" ")
     keys = _as_text(words.languages.take(stripes["lang"]), spelt, stripes["shard"], mark=",")
     buckets = (stripes["hash"].to_numpy() % prefixes.buckets + stripes["shard"].to_numpy()) % prefixes.buckets

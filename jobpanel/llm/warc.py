@@ -248,8 +248,12 @@ def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def read_index(seekable_files: DataFrame) -> DataFrame:
-    """The sidecar indexes of normalised files, as (path, offset, length, record_id, record_type, url)."""
-    files = _one_per_task(seekable_files.select("path", "index_path"))
+    """The sidecar indexes of normalised files, as (path, offset, length, record_id, record_type, url).
+
+    A row without a ``path`` or an ``index_path`` is ignored, as are all other columns. A repeated file is read once,
+    and an empty table gives an empty index.
+    """
+    files = _one_per_task(seekable_files.select("path", "index_path").dropna().distinct())
     return files.mapInArrow(_index_entries, from_arrow_schema(_INDEX))
 
 
@@ -299,5 +303,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Returns record_id, record_type, url, page_id, refers_to, payload_bytes, payload_digest (SHA-1 in base 32) and
     payload. A revisit has no payload, and reports the size and digest of the one that it refers to.
+
+    A row with a null in one of the three columns is ignored, as are all other columns. A repeated row gives its record
+    again, and an empty index gives none.
     """
-    return index.select("path", "offset", "length").mapInArrow(_fetch, from_arrow_schema(_RECORDS))
+    return index.select("path", "offset", "length").dropna().mapInArrow(_fetch, from_arrow_schema(_RECORDS))

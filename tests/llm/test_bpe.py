@@ -81,3 +81,10 @@ def test_empty_table(spark, vocabulary):
 def test_extra_columns(spark, vocabulary):
     docs = table(spark, numbered(["a b", None]))
     assert_passes_columns_through(lambda rows: bpe.decode(bpe.encode(rows, vocabulary), vocabulary), docs)
+
+
+def test_both_ways_at_once_on_odd_rows_extra_columns_and_an_empty_table(spark, vocabulary):
+    docs = table(spark, [(None, text) for text in ODD_TEXTS * 2])
+    assert_same_rows(bpe.encode_and_decode(docs, vocabulary), bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
+    assert_passes_columns_through(lambda rows: bpe.encode_and_decode(rows, vocabulary), docs)
+    assert rows_of(bpe.encode_and_decode(table(spark, []), vocabulary)) == []

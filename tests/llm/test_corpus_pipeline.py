@@ -47,6 +47,22 @@ def test_only_texts_in_no_known_language_go(steps):
     assert {-1, -2, -3} <= gone and None not in gone and len(gone) < 10
 
 
+def test_languages_that_are_not_labelled_go(spark, sample_dir):
+    docs = queries.read_documents(spark, sample_dir).withColumn("truth", F.col("lang"))
+    docs = docs.withColumn("lang", F.when(F.col("lang") == "en", "en"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
+    sizes, kept_sizes = (dict(rows.groupBy("truth").count().collect()) for rows in (docs, kept))
+    assert len(sizes) == 4 and kept_sizes.pop("en") > 0.99 * sizes["en"]
+    assert all(n < 0.05 * sizes[lang] for lang, n in kept_sizes.items())
+
+
+def test_a_tie_between_two_languages_goes_and_a_null_text_has_no_tokens(spark, sample_dir):
+    rows = [(1, "the same words", "a"), (2, "the same words", "b"), (3, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    assert corpus_pipeline.keep_known_languages(spark, docs, sample_dir).isEmpty()
+    assert corpus_pipeline.tokenise(spark, docs, sample_dir).where("doc_id = 3").collect() == [(3, 0, [], True)]
+
+
 def test_one_document_of_each_group_stays(steps):
     groups = brute_force.jaccard_components(texts_of(steps[1]), 5, 80)
     assert_same_rows(steps[2].select("doc_id"), [{"doc_id": n} for n in {row["component_id"] for row in groups}])

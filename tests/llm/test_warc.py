@@ -119,3 +119,12 @@ def test_hadoop_spellings_of_paths(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert rows_of(round_trip(table(spark, [], PAGES), tmp_path)) == []
+
+
+def test_null_and_repeated_rows_among_files_and_index_entries(spark, tmp_path):
+    streamed = warc.write_archives(table(spark, [(1, "u", "page")], PAGES), f"{tmp_path}/streamed", NOON)
+    files, missing = warc.normalise(streamed, f"{tmp_path}/seekable"), F.lit(None)
+    index = warc.read_index(files.union(files).union(files.withColumn("index_path", missing)))
+    entries = index.union(index).union(index.withColumn("path", missing)).union(index.withColumn("offset", missing))
+    assert [row["payload"] for row in rows_of(warc.read_records(entries))] == [b"page"] * 2
+    assert rows_of(warc.read_records(warc.read_index(files.limit(0)))) == []
