@@ -15,7 +15,8 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` end to end, and the offsets of their bounds. A null text is empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.cast(pa.large_binary())
+    texts = texts.fill_null(b"") if texts.null_count else texts
     _, bounds, data = texts.buffers()
     offsets = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -28,15 +29,24 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def in_slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], size: int = SLICE_BYTES) -> Iterator[Rows]:
-    """Cut arrays of texts, or batches with a column ``text``, into runs of whole rows of about ``size`` bytes."""
+def in_slices[Rows: (pa.Array, pa.RecordBatch)](
+    batches: Iterable[Rows], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[Rows]:
+    """Cut arrays of texts, or batches with a ``column`` of them, into runs of whole rows of about ``size`` bytes."""
     for batch in filter(len, batches):
-        _, offsets = flat_bytes(batch["text"] if isinstance(batch, pa.RecordBatch) else batch)
+        _, offsets = flat_bytes(batch[column] if isinstance(batch, pa.RecordBatch) else batch)
         starts = run_starts(offsets[:-1] // size)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def then_releasing_memory[Item](results: Iterable[Item]) -> Iterator[Item]:
+    """A Python worker outlives its task, and would sit on its largest heap while those of other stages work."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

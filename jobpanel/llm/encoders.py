@@ -29,7 +29,7 @@ _BYTE_OF = {chr(byte): bytes([byte]) for byte in _VISIBLE} | {
 _BLANKS = [letter.encode() for letter in map(chr, range(0x3001)) if letter.isspace() or letter == _SPACE_MARK]
 
 # Fragments that tokenizers treat in special ways. They are joined in pairs to try a way of cutting.
-_FRAGMENTS = ["a", "Word", "it's", "'s", "12", "3.", "(x)", "É", "é", "́", "漢字", "😀", " b", "\tc\n", "\n"]
+_FRAGMENTS = ["a", "Word", "it's", "'s", "12", "3.", "(x)", "É", "é", "\u0301", "漢字", "😀", " b", "\tc\n", "\n"]
 
 
 class JsonEncoder:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpanel.execution import scratch_tables
-from jobpanel.llm.arrays import binary_array, flat_bytes, in_slices, offsets_of, ranges, run_starts
+from jobpanel.llm.arrays import binary_array, flat_bytes, in_slices, offsets_of, ranges, then_releasing_memory
 from jobpanel.llm.encoders import TokenizerFile, as_input, cut_texts
 from jobpanel.llm.frames import attach, stored
 
@@ -30,12 +30,14 @@ MOST_COPIED_PAIRS = 2_000_000
 
 _LANE_TOKENS = 32
 _LONGEST_PROBE = 256
-_TEXT_SLICE_BYTES, _ENCODING_BYTES, _SLICE_TOKENS = 8 << 20, 8 << 10, 400_000
+_MEMORY_BYTES, _ENCODING_BYTES, _ID_SLICE_BYTES = 7 << 20, 8 << 10, 512 << 10
 
 # What follows an id in a listing: inside a side of a group, after its A side, after the group, and after the text.
 _MARKS = [",", "|", ";", ""]
 
 _ALIGNMENT = {
+    "a_ids": "ARRAY<INT>",
+    "b_ids": "ARRAY<INT>",
     "a_sizes": "ARRAY<INT>",
     "b_sizes": "ARRAY<INT>",
     "listing": "STRING",
@@ -45,6 +47,11 @@ _ALIGNMENT = {
 }
 
 
+def _id_type(n_tokens: int) -> np.dtype:
+    """Between the passes, ids are packed as the smallest integers that hold them."""
+    return np.min_scalar_type(n_tokens - 1).newbyteorder("<")
+
+
 class _Side:
     """One tokenizer, loaded in a task."""
 
@@ -52,56 +59,80 @@ class _Side:
         self._encoder = file.load(special_strings=False)
         self._tokens = pa.array(self._encoder.token_bytes())
 
-    def encode(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of ``words``, which all begin with a space, and whether they spell each word exactly."""
+    def encode(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The packed ids of ``words``, which all begin with a space, and whether they spell each word exactly."""
         lengths, ids = [], []
         for batch in in_slices([as_input(words, np.ones(len(words), bool), self._encoder)], _ENCODING_BYTES):
-            encoded = self._encoder.ids(batch.to_pylist())
+            encoded = self._encoder.ids(batch.to_numpy(zero_copy_only=False).tolist())
             lengths += map(len, encoded)
             ids += chain.from_iterable(encoded)
-        ids, bounds = np.array(ids, np.int32), offsets_of(np.array(lengths, np.int64))
+        ids, bounds = np.array(ids, _id_type(len(self._tokens))), offsets_of(np.array(lengths, np.int64))
         data, ends = flat_bytes(self._tokens.take(ids))
-        is_exact = pc.equal(binary_array(data, ends[bounds]), words).to_numpy(zero_copy_only=False)
-        return pa.ListArray.from_arrays(bounds, ids), is_exact
+        return binary_array(ids, bounds), pc.equal(binary_array(data, ends[bounds]), words).to_numpy(False)
+
+
+class _WordMemory:
+    """Both sides' ids for the words that a task has met, so that each is encoded once. It forgets all when full."""
+
+    def __init__(self, files: tuple[TokenizerFile, TokenizerFile]):
+        self._sides = [_Side(file) for file in files]
+        self._separators = b" " if all(b" " in file.separators for file in files) else b""
+        self._forget()
 
+    def _forget(self) -> None:
+        self._words, self._is_exact = pa.array([], pa.binary()), np.zeros(0, bool)
+        self._id_lists = [self._words] * 2
 
-def _both_encodings(texts: pa.Array, sides: list[_Side], separators: bytes) -> list[pa.ListArray]:
-    """Each side's ids for each text, or none if either side misspells it. A recurring word is encoded once."""
-    pieces, bounds = cut_texts(texts, separators)
-    words = pieces.dictionary_encode()
-    used = words.indices.to_numpy()
-    id_lists, is_exact = zip(*(side.encode(words.dictionary) for side in sides))
-    is_sound = np.diff(offsets_of(~np.logical_and(*is_exact)[used])[bounds]) == 0
-    used, bounds = used[np.repeat(is_sound, np.diff(bounds))], offsets_of(np.diff(bounds) * is_sound)
-    by_word = [lists.take(used) for lists in id_lists]
-    return [pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values) for lists in by_word]
+    def _numbered(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the memory, after the new ones were encoded and added."""
+        n_known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = numbered.dictionary
+        id_lists, is_exact = zip(*(side.encode(self._words[n_known:]) for side in self._sides))
+        self._id_lists = [pa.concat_arrays(lists) for lists in zip(self._id_lists, id_lists)]
+        self._is_exact = np.append(self._is_exact, np.logical_and(*is_exact))
+        return numbered.indices[n_known:].to_numpy()
+
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """Each side's packed ids for each text, or none if either side misspells it."""
+        if self._words.nbytes > _MEMORY_BYTES:
+            self._forget()
+        words, bounds = cut_texts(texts, self._separators)
+        used = self._numbered(words)
+        is_sound = np.diff(offsets_of(~self._is_exact[used])[bounds]) == 0
+        used, bounds = used[np.repeat(is_sound, np.diff(bounds))], offsets_of(np.diff(bounds) * is_sound)
+        by_word = (flat_bytes(lists.take(used)) for lists in self._id_lists)
+        return [binary_array(data, ends[bounds]) for data, ends in by_word]
+
+
+def _encoded(batches: Iterator[pa.Array], files: tuple[TokenizerFile, TokenizerFile]) -> Iterator[pa.Array]:
+    memory = _WordMemory(files)
+    for texts in in_slices(batches):
+        yield pa.StructArray.from_arrays(memory.encode(texts), ["a", "b"])
 
 
 def encode_both(docs: DataFrame, first: TokenizerFile, second: TokenizerFile) -> DataFrame:
-    """Replace ``text`` by ``a_ids`` and ``b_ids``, under the rules of ``align_tokens``."""
+    """Replace ``text`` by ``a_ids`` and ``b_ids`` as packed bytes, under the rules of ``align_tokens``."""
     files = docs.sparkSession.sparkContext.broadcast((first, second))
-    separators = b" " if b" " in first.separators and b" " in second.separators else b""
 
-    @F.arrow_udf("STRUCT<a: ARRAY<INT>, b: ARRAY<INT>>")
+    @F.arrow_udf("STRUCT<a: BINARY, b: BINARY>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sides = [_Side(file) for file in files.value]
-        for texts in in_slices(batches, _TEXT_SLICE_BYTES):
-            yield pa.StructArray.from_arrays(_both_encodings(texts, sides, separators), ["a", "b"])
+        return then_releasing_memory(_encoded(batches, files.value))
 
     spaced = F.when(F.is_valid_utf8("text") & (F.col("text") != ""), F.concat(F.lit(" "), "text"))
     encoded = docs.withColumn("text", token_ids(spaced))
     return encoded.withColumns({"a_ids": F.col("text.a"), "b_ids": F.col("text.b")}).drop("text")
 
 
-def diagonal_runs(a_ends: np.ndarray, b_ends: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+def diagonal_runs(
+    a_ahead: np.ndarray, b_ahead: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray
+) -> np.ndarray:
     """From each pair of indices ``a`` and ``b`` on, how many ends in a row are equal, up to ``most``.
 
-    Both arrays must be followed by ``_LONGEST_PROBE`` numbers of padding.
+    Row i of ``a_ahead`` and of ``b_ahead`` has the ``_LONGEST_PROBE`` ends from index i on.
     """
     runs, probing, width = np.zeros_like(a), np.flatnonzero(most), 1
     while len(probing):
-        a_windows, b_windows = sliding_window_view(a_ends, width), sliding_window_view(b_ends, width)
-        equal = a_windows[a[probing] + runs[probing]] == b_windows[b[probing] + runs[probing]]
+        equal = a_ahead[a[probing] + runs[probing], :width] == b_ahead[b[probing] + runs[probing], :width]
         throughout = equal.all(axis=1)
         runs[probing] += np.where(throughout, width, equal.argmin(axis=1))
         probing, width = probing[throughout & (runs[probing] < most[probing])], min(2 * width, _LONGEST_PROBE)
@@ -119,9 +150,9 @@ def last_partners(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     is_common = b_ends[found] == a_ends[tried - 1]
     a, b = np.append(0, tried[is_common]), np.append(0, found[is_common] + 1)
     stops, shift_changes = np.append(a[1:], len(a_ends)), np.zeros(len(a_ends), np.int32)
-    a_ends, b_ends = (np.pad(ends, (0, _LONGEST_PROBE)) for ends in (a_ends, b_ends))
+    ahead = [sliding_window_view(np.pad(ends, (0, _LONGEST_PROBE)), _LONGEST_PROBE) for ends in (a_ends, b_ends)]
     while len(a):
-        runs = diagonal_runs(a_ends, b_ends, a, b, stops - a)
+        runs = diagonal_runs(*ahead, a, b, stops - a)
         unfinished = a + runs < stops
         a, b, stops = (a + runs)[unfinished], (b + runs)[unfinished], stops[unfinished]
         irregular = np.arange(len(a))
@@ -139,13 +170,18 @@ class Alignment:
     """The groups and links of a batch of texts, which are aligned end to end as if they were one."""
 
     def __init__(self, rows: pa.RecordBatch, token_sizes: tuple[np.ndarray, np.ndarray]):
-        lists = rows["a_ids"], rows["b_ids"]
-        self._ids = [side.flatten().to_numpy() for side in lists]
-        self._text_bounds = [offsets_of(side.value_lengths().to_numpy()) for side in lists]
+        self._ids, self._text_bounds = [], []
+        for name, sizes in zip(("a_ids", "b_ids"), token_sizes):
+            (data, offsets), id_type = flat_bytes(rows[name]), _id_type(len(sizes))
+            self._ids.append(data.view(id_type).astype(np.int32))
+            self._text_bounds.append(offsets // id_type.itemsize)
         a_ends, b_ends = (np.cumsum(sizes[ids], dtype=np.int64) for sizes, ids in zip(token_sizes, self._ids))
         self._partners = last_partners(a_ends, b_ends)
         self._closes_group = b_ends[self._partners] == a_ends
 
+    def id_lists(self) -> list[pa.Array]:
+        return list(map(pa.ListArray.from_arrays, self._text_bounds, self._ids))
+
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Each link as a pair of ids with that of A in the upper 32 bits, and the bounds of each text's links."""
         first = np.append(0, self._partners + self._closes_group)[:-1]
@@ -173,10 +209,7 @@ class Alignment:
 
 
 def _in_token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        starts = run_starts(offsets_of(batch["a_ids"].value_lengths().to_numpy())[:-1] // _SLICE_TOKENS)
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
+    return then_releasing_memory(in_slices(batches, _ID_SLICE_BYTES, "a_ids"))
 
 
 def _token_sizes(rows: DataFrame, *files: TokenizerFile) -> Broadcast:
@@ -297,7 +330,8 @@ def align_tokens(
             pairs, bounds = alignment.links()
             places = common.value.places(pairs)
             scores = (np.diff(offsets_of(of[places])[bounds]) for of in (common.value.is_best, common.value.n_links))
-            yield pa.StructArray.from_arrays([*alignment.groups(spellings), np.diff(bounds), *scores], [*_ALIGNMENT])
+            columns = [*alignment.id_lists(), *alignment.groups(spellings), np.diff(bounds), *scores]
+            yield pa.StructArray.from_arrays(columns, list(_ALIGNMENT))
 
     fields = {name: F.col(f"listing.{name}") for name in _ALIGNMENT}
     totals = {name: fields[name] + F.zeroifnull(name) for name in ("n_best", "count_sum")}

@@ -2,11 +2,13 @@ import base64
 import hashlib
 import re
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -72,12 +74,12 @@ def test_the_walk_finds_what_a_binary_search_finds(runs):
     assert last_partners(a_ends, b_ends).tolist() == np.searchsorted(b_ends, a_ends).tolist()
 
 
-def test_a_stretch_of_agreement_takes_few_probes(monkeypatch):
-    widths, windows = [], token_alignment.sliding_window_view
-    monkeypatch.setattr(token_alignment, "sliding_window_view", lambda ends, n: widths.append(n) or windows(ends, n))
+def test_a_stretch_of_agreement_takes_few_probes():
     a_ends, b_ends, start = np.arange(1000), np.delete(np.arange(-3, 1000), 403), np.zeros(1, int)
-    assert token_alignment.diagonal_runs(a_ends, b_ends, start, start + 3, start + 700).tolist() == [400]
-    assert widths[::2] == [1, 2, 4, 8, 16, 32, 64, 128, 256]
+    a_ahead, b_ahead = mock.MagicMock(), sliding_window_view(b_ends, 256)
+    a_ahead.__getitem__.side_effect = sliding_window_view(a_ends, 256).__getitem__
+    assert token_alignment.diagonal_runs(a_ahead, b_ahead, start, start + 3, start + 700).tolist() == [400]
+    assert [call.args[0][1].stop for call in a_ahead.__getitem__.call_args_list] == [1, 2, 4, 8, 16, 32, 64, 128, 256]
 
 
 def test_the_table_of_links_keeps_ties(spark, files):
