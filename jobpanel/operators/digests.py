@@ -6,7 +6,7 @@ merged with the later ones, however the rows were split and in whatever order th
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.operators.profiles import stacked
@@ -16,15 +16,17 @@ from jobpanel.schemas import COUNTED_SEGMENTS, INDEX_SEGMENT, Table
 def advert_facts(index: DataFrame, snapshots: DataFrame) -> DataFrame:
     """What each index row and each observation says of its advert, as a row of the advert digest."""
     observed = snapshots.selectExpr(
-        "uniqueadid", "postdate AS first_posted", "downloaddate AS last_seen", "adstatus <=> 'CLOSED' AS closed"
+        *("uniqueadid", "1 AS n_observations", "postdate AS first_posted", "downloaddate AS last_seen"),
+        "adstatus <=> 'CLOSED' AS closed",
     )
-    listed = index.selectExpr("uniqueadid", "false AS closed", f"array(struct({', '.join(INDEX_SEGMENT)})) AS segments")
+    segments = f"array(struct({', '.join(INDEX_SEGMENT)})) AS segments"
+    listed = index.selectExpr("uniqueadid", "0 AS n_observations", "false AS closed", segments)
     return observed.unionByName(listed, allowMissingColumns=True)
 
 
-def merged_adverts(facts: DataFrame) -> DataFrame:
-    """One row per advert. A fact that is given twice changes nothing, so outdated digest rows may be among them."""
-    return facts.groupBy("uniqueadid").agg(
+def _per_advert(rows: DataFrame, n_observations: Column) -> DataFrame:
+    return rows.groupBy("uniqueadid").agg(
+        n_observations.alias("n_observations"),
         F.min("first_posted").alias("first_posted"),
         F.max("last_seen").alias("last_seen"),
         F.bool_or("closed").alias("closed"),
@@ -32,6 +34,16 @@ def merged_adverts(facts: DataFrame) -> DataFrame:
     )
 
 
+def merged_adverts(facts: DataFrame) -> DataFrame:
+    """One digest row per advert, from new facts and at most one earlier digest row of each."""
+    return _per_advert(facts, F.sum("n_observations"))
+
+
+def newest_adverts(digest: DataFrame) -> DataFrame:
+    """The advert digest without its outdated rows. Every column only grows or only falls, so no order is needed."""
+    return _per_advert(digest, F.max("n_observations"))
+
+
 def as_observations(adverts: DataFrame) -> DataFrame:
     """Digest rows under the names of an observation, for which they can stand in ``classified_revisits``."""
     return adverts.selectExpr("uniqueadid", "first_posted AS postdate", "IF(closed, 'CLOSED', NULL) AS adstatus")

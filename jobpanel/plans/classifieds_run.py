@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobpanel.execution import concurrently, scratch_tables, small_frame
 from jobpanel.operators import work_lists
 from jobpanel.operators.digests import as_observations, growth_of_segments
-from jobpanel.operators.profiles import SEGMENT_MEASURES, distinct_counts
+from jobpanel.operators.profiles import SEGMENT_MEASURES, distinct_counts, stacked
 from jobpanel.plans import digests, loading
 from jobpanel.schemas import (
     BIGINT,
@@ -22,13 +22,13 @@ from jobpanel.schemas import (
     CLASSIFIED_TABLES,
     COUNTED_SEGMENTS,
     DATE,
+    DAY_COUNTS,
     INDEX_SEGMENT,
     REGION_COUNTS,
     SECTOR_COUNTS,
     SEGMENT_ADDITIONS,
     SEGMENT_DIGEST,
     TEXT,
-    Table,
     schema_of,
 )
 from jobpanel.sources.captures import Inbox
@@ -52,11 +52,15 @@ def _adverts_due(store: Store, run_date: date) -> DataFrame:
     return work_lists.classified_revisits(scheduled, as_observations(digests.adverts_among(store, scheduled)), run_date)
 
 
-def _census(store: Store, totals: dict[Table, digests.TableTotals]) -> DataFrame:
-    of_segments = distinct_counts(store.read(COUNTED_SEGMENTS), SECTOR_COUNTS, SEGMENT_MEASURES)
-    known = [(table.name, table.date_column, totals[table].n_days) for table in (REGION_COUNTS, SECTOR_COUNTS)]
-    known.append((CLASSIFIED_SNAPSHOTS.name, "uniqueadid", digests.advert_counts(store).n_observed))
-    return small_frame(store.spark, known, of_segments.schema).union(of_segments)
+def _census(store: Store) -> DataFrame:
+    days, of_segments = store.read(DAY_COUNTS), store.read(COUNTED_SEGMENTS)
+    counts = [
+        distinct_counts(days.where(F.col("table_name") == table.name), table, {table.date_column: ["day"]})
+        for table in (REGION_COUNTS, SECTOR_COUNTS)
+    ]
+    observed = (CLASSIFIED_SNAPSHOTS.name, "uniqueadid", digests.advert_totals(store).n_observed)
+    of_adverts = small_frame(store.spark, [observed], counts[0].schema)
+    return stacked([*counts, distinct_counts(of_segments, SECTOR_COUNTS, SEGMENT_MEASURES), of_adverts])
 
 
 def _outputs_of_digests(store: Store, run_date: date, n_added: list[int]) -> dict[str, DataFrame]:
@@ -72,7 +76,7 @@ def _outputs_of_digests(store: Store, run_date: date, n_added: list[int]) -> dic
         "changed_segments": work_lists.with_last_seen_as_high_water(changed, segments, run_date),
         "adverts_due": due,
         "segment_growth": growth_of_segments(segments, additions),
-        "distinct_counts": _census(store, totals),
+        "distinct_counts": _census(store),
         "report": small_frame(store.spark, report, REPORT_SCHEMA),
     }
 

@@ -30,41 +30,41 @@ from jobpanel.schemas import (
 )
 from jobpanel.sources.store import Store
 
-_REACH, _SIZES = "reach of the digests", "sizes of the advert digest"
+_REACH, _TOTALS = "reach of the digests", "totals of the advert digest"
 
-# The advert digest is rewritten once it has more than this many rows per advert.
-_MOST_ROWS_PER_ADVERT = 2
 
-
-class AdvertCounts(NamedTuple):
-    """The rows of the advert digest, the adverts that they are about, and how many of those were observed."""
+class AdvertTotals(NamedTuple):
+    """The rows of the advert digest, the adverts that they are about, and what was observed of those."""
 
     n_rows: int = 0
     n_adverts: int = 0
     n_observed: int = 0
+    n_observations: int = 0
+    last_seen: str | None = None
 
 
 class TableTotals(NamedTuple):
     n_rows: int = 0
-    n_days: int = 0
     latest_date: date | None = None
 
 
-def advert_counts(store: Store) -> AdvertCounts:
-    return AdvertCounts(*store.finished.get(_SIZES, ()))
+def advert_totals(store: Store) -> AdvertTotals:
+    return AdvertTotals(*store.finished.get(_TOTALS, ()))
 
 
 def table_totals(store: Store) -> dict[Table, TableTotals]:
     """The size of each classifieds table, as far as the digests reach."""
-    totals = store.read(DAY_COUNTS).groupBy("table_name").agg(F.sum("n_rows"), F.count("*"), F.max("day")).collect()
-    by_name = {name: figures for name, *figures in totals}
+    of_days, adverts = store.read(DAY_COUNTS).groupBy("table_name"), advert_totals(store)
+    by_name = {name: figures for name, *figures in of_days.agg(F.sum("n_rows"), F.max("day")).collect()}
+    if adverts.last_seen:
+        by_name[CLASSIFIED_SNAPSHOTS.name] = adverts.n_observations, date.fromisoformat(adverts.last_seen)
     return {table: TableTotals(*by_name.get(table.name, ())) for table in CLASSIFIED_TABLES}
 
 
 def read_adverts(store: Store) -> DataFrame:
     """The advert digest with one row per advert."""
-    rows, counts = store.read(ADVERT_DIGEST), advert_counts(store)
-    return rows if counts.n_rows == counts.n_adverts else digests.merged_adverts(rows)
+    rows, totals = store.read(ADVERT_DIGEST), advert_totals(store)
+    return rows if totals.n_rows == totals.n_adverts else digests.newest_adverts(rows)
 
 
 def adverts_among(store: Store, wanted: DataFrame) -> DataFrame:
@@ -77,42 +77,53 @@ def adverts_among(store: Store, wanted: DataFrame) -> DataFrame:
     return store.read(ADVERT_DIGEST).where(in_range).join(ids, "uniqueadid", "left_semi")
 
 
-def _sorted_adverts(facts: DataFrame) -> DataFrame:
-    return digests.merged_adverts(facts).sortWithinPartitions("uniqueadid")
+def _totals_of(adverts: DataFrame) -> AdvertTotals:
+    counts = "count(*)", "count(*)", "count(last_seen)", "zeroifnull(sum(n_observations))", "string(max(last_seen))"
+    return AdvertTotals(*adverts.selectExpr(*counts).first())
 
 
 def _update_adverts(store: Store, new_index: DataFrame, new_snapshots: DataFrame) -> None:
     """Append a row for each advert that changed, and pass those on to the segments."""
-    facts, counts, replaced = digests.advert_facts(new_index, new_snapshots), advert_counts(store), (0, 0)
-    sizes = F.count("*"), F.count("last_seen")
-    if counts.n_rows:
-        known = materialize(digests.merged_adverts(adverts_among(store, facts)))
-        facts, replaced = facts.unionByName(known), known.agg(*sizes).first()
+    facts, totals, outdated = digests.advert_facts(new_index, new_snapshots), advert_totals(store), AdvertTotals()
+    if totals.n_rows:
+        known = materialize(digests.newest_adverts(adverts_among(store, facts)))
+        # Outdated rows no longer count as adverts, but they stay in the table.
+        facts, outdated = facts.unionByName(known), _totals_of(known)._replace(n_rows=0)
     before = store.snapshot()
-    store.append(ADVERT_DIGEST, _sorted_adverts(facts))
+    store.append(ADVERT_DIGEST, digests.merged_adverts(facts).sortWithinPartitions("uniqueadid"))
     changed = store.read_added(ADVERT_DIGEST, since=before)
     segments = digests.merged_segments(store.read(SEGMENT_DIGEST), new_index, changed)
-    steps = [changed.agg(*sizes).first, partial(store.replace, SEGMENT_DIGEST, segments)]
-    written, _ = concurrently(store.spark, steps)
+    steps = [partial(_totals_of, changed), partial(store.replace, SEGMENT_DIGEST, segments)]
+    added, _ = concurrently(store.spark, steps)
+    counts = (n + more - fewer for n, more, fewer in zip(totals[:-1], added, outdated))
+    store.finished[_TOTALS] = [*counts, max(filter(None, (totals.last_seen, added.last_seen)), default=None)]
+
+
+def _drop_outdated_adverts(store: Store) -> None:
+    """Rewrite the advert digest once it has doubled, which on average costs a day no more than its own rows."""
+    totals = advert_totals(store)
+    if totals.n_rows > 2 * totals.n_adverts:
+        store.replace(ADVERT_DIGEST, read_adverts(store).sortWithinPartitions("uniqueadid"))
+        store.finished[_TOTALS] = totals._replace(n_rows=totals.n_adverts)
+
 
-    n_adverts, n_observed = (n + more - fewer for n, more, fewer in zip(counts[1:], written, replaced))
-    n_rows = counts.n_rows + written[0]
-    if n_rows > _MOST_ROWS_PER_ADVERT * n_adverts:
-        store.replace(ADVERT_DIGEST, _sorted_adverts(store.read(ADVERT_DIGEST)))
-        n_rows = n_adverts
-    store.finished[_SIZES] = AdvertCounts(n_rows, n_adverts, n_observed)
+def _extent(names: list[str]) -> list:
+    """A table only grows at its end, so its number of folders and the name of the last say how far it has come."""
+    return [len(names), *names[-1:]]
 
 
 def _note_reach(store: Store) -> None:
-    store.finished[_REACH] = {table.name: store.position(table) for table in CLASSIFIED_TABLES}
+    store.finished[_REACH] = {table.name: _extent(list(store.folders_by_name(table))) for table in CLASSIFIED_TABLES}
 
 
 def _undigested_rows(store: Store) -> dict[Table, DataFrame]:
     """Each table's rows beyond the reach of the digests, which are emptied first if they no longer fit the tables."""
-    reach = store.finished.get(_REACH)
-    if reach and all(store.has_grown_from(table, reach[table.name]) for table in CLASSIFIED_TABLES):
-        return {table: store.read_beyond(table, reach[table.name]) for table in CLASSIFIED_TABLES}
-    store.finished.pop(_SIZES, None)
+    reach = store.finished.get(_REACH, {})
+    known = {table: reach[table.name][0] for table in CLASSIFIED_TABLES if table.name in reach}
+    extents = {table.name: _extent(list(store.folders_by_name(table))[:n]) for table, n in known.items()}
+    if reach and extents == reach:
+        return {table: store.read_folders(table, store.folders(table)[n:]) for table, n in known.items()}
+    store.finished.pop(_TOTALS, None)
     for table in DIGEST_TABLES:
         store.clear(table)
     return {table: store.read(table) for table in CLASSIFIED_TABLES}
@@ -122,13 +133,15 @@ def _undigested_rows(store: Store) -> dict[Table, DataFrame]:
 def update_digests(store: Store) -> None:
     """Bring the digests up to the store's classifieds tables, without committing."""
     new = _undigested_rows(store)
+    new_snapshots = new.pop(CLASSIFIED_SNAPSHOTS)
     counted = digests.merged_counted_segments(store.read(COUNTED_SEGMENTS), new[SECTOR_COUNTS])
     steps = [
-        partial(_update_adverts, store, new[CLASSIFIED_INDEX], new[CLASSIFIED_SNAPSHOTS]),
+        partial(_update_adverts, store, new[CLASSIFIED_INDEX], new_snapshots),
         partial(store.replace, COUNTED_SEGMENTS, counted),
         partial(store.replace, DAY_COUNTS, digests.merged_day_counts(store.read(DAY_COUNTS), new)),
     ]
     concurrently(store.spark, steps)
+    _drop_outdated_adverts(store)
     _note_reach(store)
 
 

@@ -41,20 +41,21 @@ class Purge:
         return sum(line.n_rows for line in self.lines)
 
     def _folders(self, *actions: str) -> list[str]:
-        return self.store.folders_named(self.table, {line.folder for line in self.lines if line.action in actions})
+        by_name = self.store.folders_by_name(self.table)
+        return [by_name[line.folder] for line in self.lines if line.action in actions]
 
     def rows_at_stake(self) -> DataFrame:
-        """The rows of the folders that hold a retired advert, as they are before the purge is applied."""
+        """The rows of the folders that hold a retired advert, which can be asked for until it is applied."""
         return self.store.read_folders(self.table, self._folders(DROP, REWRITE))
 
     def apply(self, new_rows: DataFrame | None = None) -> None:
         """Purge the table without committing. ``new_rows`` are added in the same write, unless they are retired."""
         thinned = self._folders(REWRITE)
-        rows = self.store.read_folders(self.table, thinned)
-        self.store.drop_folders(self.table, self._folders(DROP, REWRITE))
         if thinned or new_rows is not None:
+            rows = self.store.read_folders(self.table, thinned)
             rows = rows if new_rows is None else rows.unionByName(new_rows)
             self.store.append(self.table, without_adverts(rows, self.retired))
+        self.store.drop_folders(self.table, self._folders(DROP, REWRITE))
 
 
 def plan_purges(store: Store, retired: DataFrame) -> dict[Table, Purge]:

@@ -179,12 +179,13 @@ STORED_TABLES = CLASSIFIED_TABLES + BOARD_TABLES
 # A segment, under the names that the classified index has for it.
 INDEX_SEGMENT = dict(region=TEXT, subregion=TEXT, jobsector=TEXT)
 
-# A classified advert id: the first post date and the last day under which it was observed, whether it was ever seen
-# closed, and the segments that listed it. An id may also have outdated rows, which merge into its newest.
+# A classified advert id: how often it was observed, under which first post date and on which last day, whether it was
+# ever seen closed, and the segments that listed it. An id may also have outdated rows.
 ADVERT_DIGEST = Table(
     "advert_digest",
     schema_of(
         uniqueadid=BIGINT,
+        n_observations=BIGINT,
         first_posted=DATE,
         last_seen=DATE,
         closed=BooleanType(),
@@ -198,7 +199,7 @@ SEGMENT_DIGEST = Table("segment_digest", schema_of(**INDEX_SEGMENT, n_adverts=BI
 # A segment with slugs and URL that a sector menu has shown.
 COUNTED_SEGMENTS = Table("counted_segments", schema_of(**_PLACE, sector=TEXT, urlregsector=TEXT))
 
-# The rows that a classifieds table has for a day.
+# The rows that the classified index or a table of counts has for a day.
 DAY_COUNTS = Table("day_counts", schema_of(table_name=TEXT, day=DATE, n_rows=BIGINT))
 
 DIGEST_TABLES = (ADVERT_DIGEST, SEGMENT_DIGEST, COUNTED_SEGMENTS, DAY_COUNTS)

@@ -37,7 +37,7 @@ def _is_plain(folder: str) -> bool:
 
 
 def _folder_name(folder: str) -> str:
-    """What tells a folder from the others of its table wherever the store lies; empty for a plain table."""
+    """What tells a folder from the others of its table; empty for a plain table."""
     return "" if _is_plain(folder) else re.search(f"{_BATCH_NAME}$", folder)[1]
 
 
@@ -78,9 +78,9 @@ class Store:
         plain_tables = Folder(self.spark, self._plain_tables)
         return table.name in self._folders or f"{table.name}.parquet" in plain_tables
 
-    def folders_named(self, table: Table, names: Collection[str]) -> list[str]:
-        """The table's folders that ``read_with_folder`` calls by these ``names``."""
-        return [folder for folder in self.folders(table) if _folder_name(folder) in names]
+    def folders_by_name(self, table: Table) -> dict[str, str]:
+        """The table's folders in order, under names that stay the same wherever the store is moved."""
+        return {_folder_name(folder): folder for folder in self.folders(table)}
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared columns and types."""
@@ -88,33 +88,23 @@ class Store:
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders."""
-        scans = self._file_scans(table, folders)
+        scans = [self._file_scan(table, base, paths) for base, paths in scan_groups(folders)]
         return reduce(DataFrame.union, scans) if scans else small_frame(self.spark, [], table.schema)
 
     def read_with_folder(self, table: Table) -> DataFrame:
         """The table, with the name of the ``folder`` that each row lies in."""
-        name = F.regexp_extract("_metadata.file_path", f"{_BATCH_NAME}/[^/]+$", 1)
-        scans = [scan.withColumn("folder", name) for scan in self._file_scans(table, self.folders(table))]
-        return reduce(DataFrame.union, scans) if scans else self.read(table).withColumn("folder", F.lit(""))
+        name, unnamed = F.regexp_extract("_metadata.file_path", f"{_BATCH_NAME}/[^/]+$", 1), F.lit("")
+        scans = [
+            self._file_scan(table, base, paths).withColumn("folder", name if base else unnamed)
+            for base, paths in scan_groups(self.folders(table))
+        ]
+        return reduce(DataFrame.union, scans) if scans else self.read(table).withColumn("folder", unnamed)
 
     def read_added(self, table: Table, since: "Store") -> DataFrame:
         """The rows that were written after an earlier ``snapshot``, or after a ``clone`` was made."""
         known = set(since.folders(table))
         return self.read_folders(table, [folder for folder in self.folders(table) if folder not in known])
 
-    def position(self, table: Table) -> list:
-        """Where the table ends now, in a form that a note can hold: its number of folders and the last one's name."""
-        folders = self.folders(table)
-        return [len(folders), *map(_folder_name, folders[-1:])]
-
-    def has_grown_from(self, table: Table, position: list) -> bool:
-        """Whether the table was only appended to since it ended at ``position``."""
-        size, *last_name = position
-        return list(map(_folder_name, self.folders(table)[:size][size - 1 :])) == last_name
-
-    def read_beyond(self, table: Table, position: list) -> DataFrame:
-        return self.read_folders(table, self.folders(table)[position[0] :])
-
     def check(self, *tables: Table) -> None:
         """Refuse tables whose files have other columns or types than they declare.
 
@@ -237,9 +227,6 @@ class Store:
         self._written.add(batch)
         return self._cohorts(table, batch) if table.cohort_column else [batch]
 
-    def _file_scans(self, table: Table, folders: list[str]) -> list[DataFrame]:
-        return [self._file_scan(table, base, paths) for base, paths in scan_groups(folders)]
-
     def _file_scan(self, table: Table, base: str | None, paths: list[str]) -> DataFrame:
         """Folders never change, so their files are listed only once."""
         key = (table, *paths)

@@ -35,10 +35,10 @@ def assert_digests_match(store, data_dir):
     assert_same_rows(digests.read_adverts(store).withColumn("n_segments", F.size("segments")).drop("segments"), adverts)
     assert_same_rows(store.read(SEGMENT_DIGEST), stated(data_dir, "segment_digest"))
     n_observed = sum(advert["last_seen"] is not None for advert in adverts)
-    assert digests.advert_counts(store) == (store.read(ADVERT_DIGEST).count(), len(adverts), n_observed)
+    assert digests.advert_totals(store)[:3] == (store.read(ADVERT_DIGEST).count(), len(adverts), n_observed)
     for table, totals in digests.table_totals(store).items():
         days = [row[table.date_column] for row in read_rows(data_dir, table.name)]
-        assert totals == (len(days), len(set(days)), max(days, default=None))
+        assert totals == (len(days), max(days, default=None))
 
 
 def test_rows_that_come_in_any_order_give_the_digests_of_the_whole_tables(spark, awkward_dir, empty_dir, tmp_path):
@@ -48,7 +48,7 @@ def test_rows_that_come_in_any_order_give_the_digests_of_the_whole_tables(spark,
         for table, rows in tables.items():
             store.append(table, frame(spark, table, random.Random(1).sample(rows, len(rows))[load::n_loads]))
         digests.update_digests(store)
-        digest_rows.append(digests.advert_counts(store).n_rows)
+        digest_rows.append(digests.advert_totals(store).n_rows)
     store.commit()
     assert_digests_match(Store(spark, store.root), awkward_dir)
     assert digest_rows != sorted(digest_rows), "outdated rows were never merged away"
@@ -62,7 +62,7 @@ def test_a_day_writes_only_its_adverts_and_a_late_listing_inherits_their_past(sp
     store.append(CLASSIFIED_INDEX, frame(spark, CLASSIFIED_INDEX, [relisted]))
     digests.update_digests(store)
     (written,) = store.read_added(ADVERT_DIGEST, since=before).collect()
-    assert written[:4] == advert[:4] and len(written.segments) == len(advert.segments) + 1
+    assert written[:-1] == advert[:-1] and len(written.segments) == len(advert.segments) + 1
     segment = store.read(SEGMENT_DIGEST).where("region = 'Newland'").first()
     assert (segment.n_adverts, segment.last_seen) == (1, advert.last_seen)
 
