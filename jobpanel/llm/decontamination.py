@@ -85,12 +85,12 @@ class _Benchmark:
     def __init__(self, benchmark: DataFrame, window: int):
         self.items = stored(_distinct_items(benchmark, window))
         sizes = self.items.groupBy("is_template", "width").agg(F.sum(F.size("tokens")).alias("n")).collect()
-        self._is_small = sum(row.n for row in sizes) <= MOST_BROADCAST_WINDOWS
+        self.is_small = sum(row.n for row in sizes) <= MOST_BROADCAST_WINDOWS
         of_templates, of_folded = ([row.width for row in sizes if row.is_template == form] for form in (True, False))
         self.widths = F.when(F.col("is_template"), F.lit(of_templates)).otherwise(F.lit(of_folded)).cast("ARRAY<INT>")
 
     def join(self, rows: DataFrame, derived: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(derived), list(key), how)
         return lookup_join(rows, derived, key, spread_by=["key"], how=how)
 
@@ -99,11 +99,14 @@ def _matching_windows(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """The windows of each distinct text that any item has, as (key, form, found_at, hash, found)."""
     forms = canonical_forms(docs.select(text_key().alias("key"), "text"))
     found = F.when(F.col("is_template"), F.slice("words", F.col("place") + 1, F.col("width"))).otherwise(F.array())
+    form = F.when(F.col("is_template"), F.col("width")).otherwise(-F.col("width"))
+    columns = ["key", form.alias("form"), F.col("place").alias("found_at"), "hash", found.alias("found")]
     windows = _windows(forms.withColumn("width", F.explode(benchmark.widths)))
-    form = F.when(F.col("is_template"), F.col("width")).otherwise(-F.col("width")).alias("form")
-    windows = windows.select("key", form, F.col("place").alias("found_at"), "hash", found.alias("found"))
     hashes = benchmark.items.select(F.explode("windows.hash").alias("hash")).distinct()
-    return benchmark.join(windows, hashes, ["hash"], "left_semi").distinct()
+    # Words are cut out only for the windows that match, unless all must pass through a shuffle.
+    if benchmark.is_small:
+        return benchmark.join(windows, hashes, ["hash"]).select(*columns).distinct()
+    return benchmark.join(windows.select(*columns), hashes, ["hash"]).distinct()
 
 
 def _seeds(matches: DataFrame, benchmark: _Benchmark) -> DataFrame:

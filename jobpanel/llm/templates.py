@@ -62,20 +62,27 @@ def _any_of(words: list[str]) -> str:
 
 
 _SPELT = _any_of(_capitalised_too(NUMBER_WORDS))
-_NUMBER_RUN = rf"(?:{_DIGITS}|{_SPELT})(?:[\s-]{_SPELT})*+|[{NUMBER_CHARACTERS}]++"
+_NUMBER_RUN = rf"(?:{_DIGITS}|{_SPELT})(?:[ -]{_SPELT})*+|[{NUMBER_CHARACTERS}]++"
 _NAME_WORD = rf"(?=\p{{Lu}})(?!{_any_of([*SENTENCE_OPENERS, *map(str.capitalize, PRONOUNS)])}){_LETTER}++"
-_TEMPLATE_WORD = rf"{_NUMBER_RUN}|{_NAME_WORD}(?:[\s-]{_NAME_WORD})*+|{_WORD}"
+_TEMPLATE_WORD = (
+    rf"(?!{_any_of(NUMBER_WORDS)})[a-z]++{_LETTER}*+|{_NUMBER_RUN}|{_NAME_WORD}(?:[\s-]{_NAME_WORD})*+|{_WORD}"
+)
+
+
+def _matches_of(pattern: str, text: Column) -> Column:
+    """Taking a space along with each match spares trying every alternative on it."""
+    return F.regexp_extract_all(text, F.lit(f"({pattern}) ?"), 1)
 
 
 def _template_token(word: Column) -> Column:
     """This runs for every word of the corpus, so patterns are tried only on those that could be a run or a name."""
     codes = {NUMBER: NUMBER_WORDS, UNIT: list(UNIT_OF), _PRONOUN: PRONOUNS}
     listed = F.coalesce(*(F.when(word.isin(_capitalised_too(known)), code) for code, known in codes.items()))
-    is_one_small_word = word.between("a", "{") & ~(word.contains(" ") | word.contains("-") | word.contains("\n"))
+    is_one_small_word = word.between("a", "{") & ~(word.contains(" ") | word.contains("-"))
     patterned = F.when(word.rlike(f"^(?:{_NUMBER_RUN})"), NUMBER).when(word.rlike(f"^{_NAME_WORD}"), NAME)
     code = F.when(word.isin(_capitalised_too(sum(codes.values(), []))), listed).when(~is_one_small_word, patterned)
     # A noun's plural comes and goes with the number before it.
-    return F.coalesce(code, F.xxhash64(F.rtrim(word, F.lit("s"))))
+    return F.coalesce(code, F.xxhash64(F.when(word.endswith("s"), F.rtrim(word, F.lit("s"))).otherwise(word)))
 
 
 def is_slot(token: Column) -> Column:
@@ -84,11 +91,9 @@ def is_slot(token: Column) -> Column:
 
 def canonical_forms(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by two rows of (is_template, words, tokens). No token of one form occurs in the other."""
-    is_template = F.col("is_template")
-    words = F.when(is_template, F.regexp_extract_all("text", F.lit(_TEMPLATE_WORD), 0)).otherwise(
-        # Upper case also equates ß with SS.
-        F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0)
-    )
+    is_template, text = F.col("is_template"), F.col("text")
+    # Upper case also equates ß with SS.
+    words = F.when(is_template, _matches_of(_TEMPLATE_WORD, text)).otherwise(_matches_of(_WORD, F.upper(text)))
     tokens = F.when(is_template, F.transform("words", _template_token)).otherwise(
         F.transform("words", lambda word: F.bitwise_not(F.xxhash64(word)))
     )

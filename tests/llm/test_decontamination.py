@@ -1,3 +1,5 @@
+"""All questions and instructions here are made up for the tests."""
+
 import random
 
 import pyarrow as pa
@@ -12,7 +14,6 @@ from tests.support.tables import read_rows
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
-# Exam questions made up for the tests.
 QUESTION = (
     "{0} walks {1} {2} to the market and then meets {3} on the way home. If {4} keeps going for another {5} {6}, "
     "how far has {7} walked in total?"
