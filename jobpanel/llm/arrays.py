@@ -40,13 +40,17 @@ def in_slices[Rows: (pa.Array, pa.RecordBatch)](
             yield batch.slice(start, end - start)
 
 
-def then_releasing_memory[Item](results: Iterable[Item]) -> Iterator[Item]:
+def release_memory() -> None:
     """A Python worker outlives its task, and would sit on its largest heap while those of other stages work."""
-    yield from results
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
 
+def then_releasing_memory[Item](results: Iterable[Item]) -> Iterator[Item]:
+    yield from results
+    release_memory()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

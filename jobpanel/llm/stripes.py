@@ -10,7 +10,7 @@ tells which are worth a stripe. The filter only ever errs by letting too much th
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
@@ -26,19 +26,21 @@ from jobpanel.llm.arrays import (
     in_slices,
     mixed,
     offsets_of,
+    release_memory,
     run_starts,
     span_hashes,
+    then_releasing_memory,
 )
 from jobpanel.llm.exchange import buckets_for
 from jobpanel.llm.frames import stored
 from jobpanel.operators.profiles import stacked
 
-# A filter has at most this many cells of 64 bits, 32 MB. Beyond four phrases per cell, it lets more and more through.
+# A filter has at most this many cells of 12 bytes. Beyond four phrases per cell, it lets more and more through.
 MOST_FILTER_CELLS = 1 << 22
 
 _PHRASES_PER_CELL = 4
-_OCCURRENCES_PER_BUCKET, _SHARDS_PER_BUCKET = 2_000_000, 8
-_MOST_BALANCED_BUCKETS = 50_000
+_OCCURRENCES_PER_BUCKET, _SHARDS_PER_BUCKET = 1_500_000, 8
+_MOST_TASKS = 100_000
 _SLICE_BYTES = 4 << 20
 
 # No phrase reaches across these bytes.
@@ -85,31 +87,36 @@ class _Words:
         return starts, hashes
 
 
-def _filter_bits(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each hash in a blocked Bloom filter, and the four bits that it sets there."""
+def _filter_cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
+    return ((hashes >> 32) * n_cells >> 32).astype(np.int32)
+
+
+def _filter_bits(hashes: np.ndarray) -> np.ndarray:
+    """The four bits that each hash sets in its cell of a blocked Bloom filter."""
     bits = np.zeros_like(hashes)
     for shift in range(0, 24, 6):
-        bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
-    return ((hashes >> np.uint64(32)) * np.uint64(n_cells) >> np.uint64(32)).view(np.int64), bits.view(np.int64)
+        bits |= 1 << (hashes >> shift & 63)
+    return bits.view(np.int64)
 
 
 @dataclass(frozen=True)
 class _Prefixes:
-    """What tasks know of the frequent phrases of one ``length``: a filter, and how to deal out their stripes."""
+    """What tasks know of the frequent phrases of one ``length``, whose stripes go to so many ``buckets``.
+
+    Each cell of the filter has its bits, and the number of shards that the most frequent of its phrases needs.
+    """
 
     length: int
-    cells: np.ndarray
     buckets: int
-    usual_shards: int = 1
-    hot_shards: dict[int, int] = field(default_factory=dict)
+    bits: np.ndarray
+    shards: np.ndarray
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        cells, bits = _filter_bits(hashes, len(self.cells))
-        return self.cells[cells] & bits == bits
+        bits = _filter_bits(hashes)
+        return self.bits[_filter_cells(hashes, len(self.bits))] & bits == bits
 
-    def n_shards(self, hashes: pa.ChunkedArray) -> np.ndarray:
-        places = pc.index_in(hashes, pa.array(list(self.hot_shards), pa.uint64())).fill_null(-1).to_numpy()
-        return np.array([*self.hot_shards.values(), self.usual_shards], np.uint64)[places]
+    def n_shards(self, hashes: np.ndarray) -> np.ndarray:
+        return self.shards[_filter_cells(hashes, len(self.shards))].astype(np.uint64)
 
 
 def _as_text(*parts: pa.Array | pa.ChunkedArray, mark: str) -> pa.Array:
@@ -133,7 +140,7 @@ def _local_stripes(batch: pa.RecordBatch, prefixes: _Prefixes) -> tuple[pa.Array
     prefix = {"lang": words.lang_ids[starts], **spelling, "hash": hashes}
     by_entry = pa.table({**prefix, "next": following}).group_by([*prefix, "next"], use_threads=False)
     entries = by_entry.aggregate([([], "count_all")])
-    shards = words.word_hashes[entries["next"].to_numpy()] % prefixes.n_shards(entries["hash"])
+    shards = words.word_hashes[entries["next"].to_numpy()] % prefixes.n_shards(entries["hash"].to_numpy())
     by_stripe = entries.append_column("shard", [shards]).group_by([*prefix, "shard"], use_threads=False)
     stripes = by_stripe.aggregate([("next", "list"), ("count_all", "list")])
 
@@ -190,10 +197,16 @@ def _merged_stripes(texts: DataFrame, prefixes: _Prefixes, min_count: int) -> Da
     shared = texts.sparkSession.sparkContext.broadcast(prefixes)
 
     def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_packets(*_local_stripes(batch, shared.value)) for batch in in_slices(batches, _SLICE_BYTES))
+        slices = in_slices(batches, _SLICE_BYTES)
+        return then_releasing_memory(_packets(*_local_stripes(batch, shared.value)) for batch in slices)
+
+    def merged(bucket: pa.Table) -> pa.Table:
+        stripes = _merge_bucket(bucket, min_count)
+        release_memory()
+        return stripes
 
-    by_bucket = texts.mapInArrow(packets, _PACKET).repartitionById(prefixes.buckets, "bucket").groupBy("bucket")
-    return stored(by_bucket.applyInArrow(lambda bucket: _merge_bucket(bucket, min_count), _MERGED))
+    dealt = texts.mapInArrow(packets, _PACKET).repartitionById(min(prefixes.buckets, _MOST_TASKS), "bucket")
+    return stored(dealt.groupBy("bucket").applyInArrow(merged, _MERGED))
 
 
 def extended_phrases(stripes: DataFrame) -> DataFrame:
@@ -210,23 +223,19 @@ def _next_prefixes(stripes: DataFrame, length: int, most_cells: int) -> _Prefixe
         return None
     n_cells = min(ceil(n_phrases / _PHRASES_PER_CELL), most_cells)
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            yield pa.record_batch(list(_filter_bits(_Words(batch).phrases(length)[1], n_cells)), ["cell", "bits"])
-
-    filled = phrases.mapInArrow(bits, "cell BIGINT, bits BIGINT").groupBy("cell").agg(F.bit_or("bits")).toArrow()
-    cells = np.zeros(n_cells, np.int64)
-    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+            _, hashes = _Words(batch).phrases(length)
+            columns = [_filter_cells(hashes, n_cells), _filter_bits(hashes), batch["n"]]
+            yield pa.record_batch(columns, ["cell", "bits", "n"])
 
-    # No more prefixes can outgrow a shard than there are shards, which bounds what is collected.
     buckets = max(ceil(n_occurrences / _OCCURRENCES_PER_BUCKET), stripes.sparkSession.sparkContext.defaultParallelism)
-    shard_size = n_occurrences / (_SHARDS_PER_BUCKET * min(buckets, _MOST_BALANCED_BUCKETS))
-    hot_shards = {
-        prefix: ceil(n / shard_size)
-        for batch in in_slices(phrases.where(F.col("n") > shard_size).toArrow().to_batches())
-        for prefix, n in zip(_Words(batch).phrases(length)[1].tolist(), batch["n"].to_pylist())
-    }
-    return _Prefixes(length, cells, buckets, hot_shards=hot_shards)
+    n_shards = F.ceil(F.max("n") / n_occurrences * _SHARDS_PER_BUCKET * buckets).cast("int")
+    by_cell = phrases.mapInArrow(entries, "cell INT, bits BIGINT, n BIGINT").groupBy("cell")
+    cells, *filled = (column.to_numpy() for column in by_cell.agg(F.bit_or("bits"), n_shards).toArrow().columns)
+    bits, shards = np.zeros(n_cells, np.int64), np.ones(n_cells, np.int32)
+    bits[cells], shards[cells] = filled
+    return _Prefixes(length, buckets, bits, shards)
 
 
 def frequent_stripes(
@@ -241,7 +250,8 @@ def frequent_stripes(
     """
     # A language's name may hold any mark, so it travels in hexadecimal.
     texts, buckets = texts.select(F.hex("lang").alias("lang"), "text"), buckets_for(texts)
-    passes = [_merged_stripes(texts, _Prefixes(0, np.array([-1]), buckets, usual_shards=buckets), min_count)]
+    empty_prefix = _Prefixes(0, buckets, bits=np.array([-1]), shards=np.array([buckets]))
+    passes = [_merged_stripes(texts, empty_prefix, min_count)]
     while len(passes) < max_words and (prefixes := _next_prefixes(passes[-1], len(passes), most_filter_cells)):
         passes.append(_merged_stripes(texts, prefixes, min_count))
     return stacked(passes).withColumn("lang", F.unhex("lang").cast("string"))
