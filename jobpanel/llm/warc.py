@@ -167,7 +167,8 @@ def write_archives(
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
     records = attach(hashed, F.col("sha1"), originals, "page_id").withColumn("refers_to", refers_to)
     stamp = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_files, folder=qualified(pages.sparkSession, folder), captured_at=stamp, file_bytes=file_bytes)
+    target = qualified(pages.sparkSession, folder)
+    write = partial(_write_files, folder=target, captured_at=stamp, file_bytes=file_bytes)
     return stored(records.drop("original").mapInArrow(write, from_arrow_schema(_FILES)))
 
 
