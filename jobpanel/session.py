@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A daily run generates more classes than the default of 100, and a backfill or a stream needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A live board table has a folder or a few per day of posting, which are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
