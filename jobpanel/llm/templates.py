@@ -75,12 +75,16 @@ def _matches_of(pattern: str, text: Column) -> Column:
 
 
 def _template_token(word: Column) -> Column:
-    """This runs for every word of the corpus, so patterns are tried only on those that could be a run or a name."""
+    """This runs for every word of the corpus, so the long patterns are kept for the few words that need them."""
     codes = {NUMBER: NUMBER_WORDS, UNIT: list(UNIT_OF), _PRONOUN: PRONOUNS}
     listed = F.coalesce(*(F.when(word.isin(_capitalised_too(known)), code) for code, known in codes.items()))
-    is_one_small_word = word.between("a", "{") & ~(word.contains(" ") | word.contains("-"))
-    patterned = F.when(word.rlike(f"^(?:{_NUMBER_RUN})"), NUMBER).when(word.rlike(f"^{_NAME_WORD}"), NAME)
-    code = F.when(word.isin(_capitalised_too(sum(codes.values(), []))), listed).when(~is_one_small_word, patterned)
+    patterned = F.when(word.rlike(f"^(?:{_NUMBER_RUN})"), NUMBER).otherwise(NAME)
+    code = (
+        F.when(word.isin(_capitalised_too(sum(codes.values(), [])) + SENTENCE_OPENERS), listed)
+        .when(word.contains(" ") | word.contains("-"), patterned)
+        .when(word.between("A", "{"), F.when(word < "a", NAME))
+        .when(F.left(word, F.lit(1)).rlike(rf"[\p{{Lu}}\p{{N}}{NUMBER_CHARACTERS}]"), patterned)
+    )
     # A noun's plural comes and goes with the number before it.
     return F.coalesce(code, F.xxhash64(F.when(word.endswith("s"), F.rtrim(word, F.lit("s"))).otherwise(word)))
 
