@@ -1,9 +1,9 @@
 """Removing retired adverts from the board's live tables, at the cost of the folders that hold them.
 
-The live tables have a folder per day of posting. Adverts are visited at whole weeks of age, so those that one day
-finds closed lie in a seventh of the folders, and those that retire by age fill folders of their own. A purge reads
-the ids alone to tell three kinds of folder apart: it keeps those without a retired advert, drops those with nothing
-else, and rewrites only the rest.
+The live tables have a folder per day of posting. Adverts are due at whole weeks of age, so those that one day's
+scheduled visits find closed lie in a seventh of the folders, and those that retire by age fill folders of their own.
+A purge reads the ids alone to tell three kinds of folder apart: it keeps those without a retired advert, drops those
+with nothing else, and rewrites only the rest.
 """
 
 from dataclasses import dataclass

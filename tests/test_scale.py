@@ -162,8 +162,9 @@ def test_work_lists_narrow_the_adverts_instead_of_aggregating_them_all(large, aw
 
 def test_a_stream_batch_reads_only_nearby_keys_and_rejects(large, awkward_dir, tmp_path):
     store_dir, inbox = Store(large, awkward_dir).clone(f"{tmp_path}/store").root, f"{tmp_path}/inbox"
-    for number in range(2):
-        write_file(f"{inbox}/{number}.parquet", CAPTURES, read_rows(awkward_dir, "captures"))
+    # The second batch must add rows, as Spark folds the plan of an empty load away.
+    for number, n_captures in enumerate([300, None]):
+        write_file(f"{inbox}/{number}.parquet", CAPTURES, read_rows(awkward_dir, "captures")[:n_captures])
         with executed_plans(large) as plans:
             ingest_board_adverts(large, store_dir, inbox)
     keys, rejects = scans_of(plans, "/board_snapshots"), scans_of(plans, "/rejected_captures/")
