@@ -24,7 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel.execution import scratch_tables
-from jobpanel.llm.arrays import find_words, in_slices, ngram_hashes, offsets_of, ranges, run_starts
+from jobpanel.llm.arrays import (
+    find_words,
+    in_slices,
+    ngram_hashes,
+    offsets_of,
+    ranges,
+    release_memory,
+    run_starts,
+    then_releasing_memory,
+)
 from jobpanel.llm.bitmaps import least_differences, parity_bitmaps
 from jobpanel.llm.exchange import Exchange, buckets_for
 from jobpanel.llm.frames import (
@@ -78,7 +87,7 @@ def _private_counts(texts: DataFrame, width: int) -> DataFrame:
     by_shingle, by_owner = Exchange(("shingle", "owner"), buckets), Exchange(("owner", "n"), buckets)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in then_releasing_memory(in_slices(batches)):
             shingles, counts = shingle_sets(batch["text"], width)
             shingles, owners = _sole_owners(shingles, np.repeat(batch["owner"].to_numpy(), counts))
             yield by_shingle.pack(shingles, shingles, owners)
@@ -86,6 +95,7 @@ def _private_counts(texts: DataFrame, width: int) -> DataFrame:
     def count_in_bucket(shingles: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
         _, owners = _sole_owners(shingles, owners)
         owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+        release_memory()
         return by_owner.pack(owners, owners, counts)
 
     def add_up(owners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -102,7 +112,8 @@ def _distinct_texts(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
 
     @F.arrow_udf("STRUCT<size: BIGINT, shingles: ARRAY<BIGINT>>")
     def linkable_set(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in in_slices(pa.record_batch(list(pair), ["text", "n_private"]) for pair in batches):
+        named = (pa.record_batch(list(pair), ["text", "n_private"]) for pair in batches)
+        for batch in then_releasing_memory(in_slices(named)):
             shingles, sizes = shingle_sets(batch["text"], width)
             n_shared = sizes - batch["n_private"].fill_null(0).to_numpy()
             linkable = n_shared * threshold.denominator >= sizes * threshold.numerator
