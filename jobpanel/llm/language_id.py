@@ -5,11 +5,14 @@ times the bits that it takes to name one, estimates the text's cross-entropy und
 of the reference finds the phrases in one step per byte.
 
 The least of several entropies may still be high. So each language also learns what its own unseen text costs, and a
-text that costs much more under its best language is in none that is known.
+text that costs much more under its best language is in none that is known. It may yet be in several, like an article
+that quotes at length, so it is judged once more with every stretch under the language that suits that stretch best.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ UNDETERMINED = "und"
 
 _PASSAGE_CHARACTERS = 128
 _SEGMENT_BYTES = 2048
+# A text may change its language after every so many bytes.
+_STRETCH_BYTES = 128
 _RAW_BITS_PER_BYTE = 8
 # Phrases are far from independent, so a language must save this many bits to double its odds.
 _BITS_PER_DOUBLING = 8
@@ -178,11 +183,19 @@ class CrossParser:
         return more, entry
 
 
-def phrase_counts(texts: pa.Array, parsers: list[CrossParser], segment_bytes: int = _SEGMENT_BYTES) -> np.ndarray:
-    """The phrases in the greedy parse of each whole text, under each parser.
+class Segments(NamedTuple):
+    """Per segment of a batch of texts: its text's number, its bytes, and the phrases that begin in it by parser."""
+
+    owners: np.ndarray
+    lengths: np.ndarray
+    phrases: np.ndarray
+
+
+def parse_in_segments(texts: pa.Array, parsers: list[CrossParser], segment_bytes: int) -> Segments:
+    """The greedy parse of each whole text under each parser, counted per ``segment_bytes``.
 
     All segments are parsed side by side as if each began a text, and are then corrected in order by the state that
-    the one before them ended in. So ``segment_bytes`` has no effect on the result.
+    the one before them ended in.
     """
     data, offsets = flat_bytes(texts)
     per_text = -(-np.diff(offsets) // segment_bytes)
@@ -198,8 +211,31 @@ def phrase_counts(texts: pa.Array, parsers: list[CrossParser], segment_bytes: in
         for n in np.flatnonzero(starts > offsets[owners]).tolist():
             more, ends[n] = parser.resume(data[starts[n] : starts[n] + lengths[n]], ends[n - 1], ends[n])
             phrases[n] += more
-        counts.append(np.bincount(owners, phrases, len(texts)))
-    return np.column_stack(counts)
+        counts.append(phrases)
+    return Segments(owners, lengths, np.column_stack(counts))
+
+
+def phrase_counts(texts: pa.Array, parsers: list[CrossParser], segment_bytes: int = _SEGMENT_BYTES) -> np.ndarray:
+    """The phrases in the greedy parse of each whole text, under each parser. ``segment_bytes`` has no effect on it."""
+    owners, _, phrases = parse_in_segments(texts, parsers, segment_bytes)
+    return np.column_stack([np.bincount(owners, of_parser, len(texts)) for of_parser in phrases.T])
+
+
+def _is_usual(bits: np.ndarray, n_bytes: np.ndarray, usual: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Whether texts cost no more ``bits`` than those of their length may, in a language of this ``usual`` entropy."""
+    by_chance = _MOST_DEVIATIONS * spread / np.sqrt(n_bytes) + _SPARE_BITS / n_bytes
+    limit = usual + _TOPIC_MARGIN * (_RAW_BITS_PER_BYTE - usual) + by_chance
+    return bits / n_bytes < np.minimum(limit, _RAW_BITS_PER_BYTE)
+
+
+def _is_usual_by_stretch(letters: pa.Array, parsers: list[CrossParser], model: LanguageModel) -> np.ndarray:
+    """``_is_usual`` for non-empty texts, if each stretch takes its best language and pays the bits to name it."""
+    owners, lengths, phrases = parse_in_segments(letters, parsers, _STRETCH_BYTES)
+    bits = phrases * _phrase_bits(model.reference_bytes) + np.log2(len(parsers))
+    per_text, best = partial(np.bincount, owners, minlength=len(letters)), bits.argmin(axis=1)
+    n_bytes = per_text(lengths)
+    usual, spread = (per_text(lengths * np.take(of, best)) / n_bytes for of in (model.usual_entropies, model.spreads))
+    return _is_usual(per_text(bits.min(axis=1)), n_bytes, usual, spread)
 
 
 def _verdicts(letters: pa.Array, parsers: list[CrossParser], model: LanguageModel) -> pa.Array:
@@ -209,10 +245,11 @@ def _verdicts(letters: pa.Array, parsers: list[CrossParser], model: LanguageMode
     bits = np.minimum(bits, _RAW_BITS_PER_BYTE * n_bytes[:, None])
     best, least = bits.argmin(axis=1), bits.min(axis=1)
     score = 1 / np.exp2((least[:, None] - bits) / _BITS_PER_DOUBLING).sum(axis=1)
-    usual, error = np.take(model.usual_entropies, best), np.take(model.spreads, best) / np.sqrt(n_bytes)
-    allowance = _TOPIC_MARGIN * (_RAW_BITS_PER_BYTE - usual) + _MOST_DEVIATIONS * error + _SPARE_BITS / n_bytes
-    limit = np.minimum(usual + allowance, _RAW_BITS_PER_BYTE)
-    fields = [pa.array(model.languages).take(best), score, least / n_bytes, least / n_bytes < limit]
+    known = _is_usual(least, n_bytes, np.take(model.usual_entropies, best), np.take(model.spreads, best))
+    doubtful = np.flatnonzero(~known & (n_bytes > _STRETCH_BYTES))
+    if len(doubtful) and len(parsers) > 1:
+        known[doubtful] = _is_usual_by_stretch(letters.take(doubtful), parsers, model)
+    fields = [pa.array(model.languages).take(best), score, least / n_bytes, known]
     return pa.StructArray.from_arrays(fields, ["lang", "score", "entropy", "known"], mask=letters.is_null())
 
 
@@ -220,7 +257,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``lang_score`` from 0 to 1, its ``lang_entropy`` in bits per byte, and ``lang_known``.
 
     The score compares the learnt languages with each other. ``lang_known`` says whether the entropy is one that the
-    predicted language's own texts of that length reach, and so is false for a language that was not learnt.
+    predicted language's own texts of that length reach, and so is false for a language that was not learnt. A text
+    that changes between learnt languages is known too, and is predicted as the one that suits all of it best.
 
     The result depends on ``text`` alone, which is read whole at any length, so repeated rows agree. A tie goes to the
     alphabetically first language with a score of 0.5 at most, as does a script that no reference has. A text that is

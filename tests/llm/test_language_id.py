@@ -92,6 +92,14 @@ def test_odd_and_long_texts(spark, model):
     assert [row["lang_known"] for row in rows] == [False, False, False, True, True, False, True, True]
 
 
+def test_a_text_may_change_between_learnt_languages_but_not_into_another(spark, model):
+    foreign = prose("ka", 300).translate(str.maketrans("kt", "mn"))
+    turns = " ".join(prose(lang, 60, seed) for seed in range(20, 24) for lang in SYLLABLES)
+    texts = [f"{prose('ka', 300)} {prose('lu', 300)}", turns, f"{prose('ka', 100)} {foreign}", foreign]
+    rows = rows_of(identify_languages(table(spark, numbered(texts)), model).orderBy("doc_id"))
+    assert [row["lang_known"] for row in rows] == [True, True, False, False]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = table(spark, [(1, prose("ka", 50), "b"), (None, prose("ka", 50), "a")], LABELLED)
     rows = rows_of(identify_languages(twins, fit_languages(twins)))
