@@ -30,9 +30,9 @@ def _packed(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages of the ``lang`` column, or that tie between two.
 
-    A document must cost about as few bits as the labelled texts of its likeliest language do. Null texts and those
-    without a letter go. A null ``lang`` only keeps a row from being learnt from; if all are null, no language is known
-    and nothing stays. Repeated rows stay or go together.
+    A document must cost about as few bits as the labelled texts of its language do, or of its languages if it changes
+    between them. Null texts and those without a letter go. A null ``lang`` only keeps a row from being learnt from; if
+    all are null, no language is known and nothing stays. Repeated rows stay or go together.
     """
     identified = identify_languages(_packed(docs), fit_languages(docs))
     return identified.where(F.col("lang_known") & (F.col("lang_score") > MIN_LANGUAGE_SCORE)).select("row.*")
