@@ -12,9 +12,10 @@ from jobpanel.operators.ranking import last_per_key, slice_rows
 
 SEGMENT = ["region", "subregion", "sector"]
 CLASSIFIED_VISITS = 15
+RECENT_DAYS, GAP_DAYS, LOOKBACK_DAYS = 2, 2, 5
 
 
-def recent_subregions(region_counts: DataFrame, run_date: date, days: int = 2) -> DataFrame:
+def recent_subregions(region_counts: DataFrame, run_date: date, days: int = RECENT_DAYS) -> DataFrame:
     """The subregions that a region map showed in the last ``days``, with the URL of their sector menus."""
     recent = region_counts.where(F.col("downloaddate") >= run_date - timedelta(days=days))
     subregions = recent.select("region", "freg", "subregion", "fsubreg").distinct()
@@ -22,7 +23,10 @@ def recent_subregions(region_counts: DataFrame, run_date: date, days: int = 2) -
 
 
 def changed_segments(
-    sector_counts: DataFrame, gap_days: int = 2, lookback_days: int = 5, latest_date: date | None = None
+    sector_counts: DataFrame,
+    gap_days: int = GAP_DAYS,
+    lookback_days: int = LOOKBACK_DAYS,
+    latest_date: date | None = None,
 ) -> DataFrame:
     """The segments whose listings are worth fetching, because their advert count moved lately.
 
@@ -80,9 +84,14 @@ def board_high_water(index: DataFrame, run_date: date, default_days: int = 29) -
     return index.agg(F.coalesce(F.max("postdate"), default).alias("high_water"), F.count("*").alias("n_tracked"))
 
 
+def post_dates_due(run_date: date, visits: int = CLASSIFIED_VISITS) -> list[date]:
+    """The days whose adverts have one of their weekly ``visits`` on ``run_date``."""
+    return [run_date - timedelta(weeks=week) for week in range(visits)]
+
+
 def _posted_whole_weeks_ago(run_date: date, visits: int) -> Column:
     """Stated as a list of dates instead of a remainder, so that the scan skips all other days."""
-    return F.col("postdate").isin([run_date - timedelta(weeks=week) for week in range(visits)])
+    return F.col("postdate").isin(post_dates_due(run_date, visits))
 
 
 def board_revisits(index: DataFrame, run_date: date, visits: int = 8) -> DataFrame:
@@ -91,11 +100,6 @@ def board_revisits(index: DataFrame, run_date: date, visits: int = 8) -> DataFra
     return due.select("uniqueid", "postdate", age_in_days("postdate", run_date).alias("age_days"), "urls")
 
 
-def scheduled_visits(index: DataFrame, run_date: date, visits: int = CLASSIFIED_VISITS) -> DataFrame:
-    """The rows of the classified index for which one of their weekly ``visits`` falls on ``run_date``."""
-    return index.where(_posted_whole_weeks_ago(run_date, visits))
-
-
 def classified_revisits(
     index: DataFrame, snapshots: DataFrame, run_date: date, visits: int = CLASSIFIED_VISITS, lifetime_days: int = 93
 ) -> DataFrame:
@@ -104,7 +108,7 @@ def classified_revisits(
     An id has ended once it was observed closed, or observed under a post date ``lifetime_days`` or more ago.
     """
     expired = F.col("postdate") <= run_date - timedelta(days=lifetime_days)
-    due = scheduled_visits(index, run_date, visits)
+    due = index.where(_posted_whole_weeks_ago(run_date, visits))
     ended = snapshots.where((F.col("adstatus") == "CLOSED") | expired).join(due, "uniqueadid", "left_semi")
     return due.join(ended.select("uniqueadid"), "uniqueadid", "left_anti").select(
         "uniqueadid",

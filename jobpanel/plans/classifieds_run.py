@@ -1,10 +1,11 @@
 """The daily classifieds run.
 
 Its cost follows the day and not the history. New rows are compared with the keys of their own days, the work lists
-open only the days that they are about, and all that depends on the whole past is read from the stored digests.
+open only the days that they are about, and all that depends on the whole past is read from the stored digests. The
+files of all other days are not even listed.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,20 @@ def _record_additions(store: Store, added: DataFrame, run_date: date) -> None:
 
 
 def _adverts_due(store: Store, run_date: date) -> DataFrame:
-    scheduled = work_lists.scheduled_visits(store.read(CLASSIFIED_INDEX), run_date)
+    scheduled = store.read_days(CLASSIFIED_INDEX, work_lists.post_dates_due(run_date))
     return work_lists.classified_revisits(scheduled, as_observations(digests.adverts_among(store, scheduled)), run_date)
 
 
+def _recent_subregions(store: Store, run_date: date) -> DataFrame:
+    first_day = run_date - timedelta(days=work_lists.RECENT_DAYS)
+    return work_lists.recent_subregions(store.read_from_day(REGION_COUNTS, first_day), run_date)
+
+
+def _changed_segments(store: Store, latest_date: date) -> DataFrame:
+    first_day = latest_date - timedelta(days=work_lists.LOOKBACK_DAYS + work_lists.GAP_DAYS)
+    return work_lists.changed_segments(store.read_from_day(SECTOR_COUNTS, first_day), latest_date=latest_date)
+
+
 def _census(store: Store) -> DataFrame:
     days, of_segments = store.read(DAY_COUNTS), store.read(COUNTED_SEGMENTS)
     counts = [
@@ -66,8 +77,8 @@ def _census(store: Store) -> DataFrame:
 def _outputs_of_digests(store: Store, run_date: date, n_added: list[int]) -> dict[str, DataFrame]:
     steps = [partial(digests.table_totals, store), partial(_adverts_due, store, run_date)]
     (totals, due), segments = concurrently(store.spark, steps), store.read(SEGMENT_DIGEST)
-    changed = work_lists.changed_segments(store.read(SECTOR_COUNTS), latest_date=totals[SECTOR_COUNTS].latest_date)
-    additions = store.read(SEGMENT_ADDITIONS).where(F.col("run_date") == run_date)
+    changed = _changed_segments(store, totals[SECTOR_COUNTS].latest_date or run_date)
+    additions = store.read_days(SEGMENT_ADDITIONS, [run_date])
     report = [
         (table.name, totals[table].n_rows - added, added, totals[table].n_rows, totals[table].latest_date)
         for table, added in zip(CLASSIFIED_TABLES, n_added)
@@ -89,12 +100,11 @@ def fold_classifieds_day(store: Store, inbox: Inbox, run_date: date, output_dir:
     if earlier.exists():
         rejects = rejects.union(earlier.read_table().where(handled))
     added = {table: store.read_added(table, since=before) for table in CLASSIFIED_TABLES}
-    subregions = work_lists.recent_subregions(store.read(REGION_COUNTS), run_date)
     publish = partial(publish_tables, store.spark, folder)
     steps = [
         partial(digests.update_digests, store),
         partial(_record_additions, store, added[CLASSIFIED_INDEX], run_date),
-        partial(publish, {"recent_subregions": subregions, "rejects": rejects}),
+        partial(publish, {"recent_subregions": _recent_subregions(store, run_date), "rejects": rejects}),
     ]
     n_added = concurrently(store.spark, [*steps, *(rows.count for rows in added.values())])[len(steps) :]
     return publish(_outputs_of_digests(store, run_date, n_added))["report"]

@@ -54,10 +54,11 @@ def unstored_rows(store: Store, table: Table, batch: DataFrame, order: Sequence[
     """
     usable = batch.dropna(subset=table.key)
     if table.date_column:
-        nearby = F.col(table.date_column).isin(usable.agg(F.collect_set(table.date_column)).first()[0])
+        nearby = store.read_days(table, usable.agg(F.collect_set(table.date_column)).first()[0])
     else:
-        nearby = F.col(table.key[0]).between(*usable.agg(F.min(table.key[0]), F.max(table.key[0])).first())
-    return new_rows(usable, store.read(table).where(nearby), table.key, order).select(*table.columns)
+        id_range = usable.agg(F.min(table.key[0]), F.max(table.key[0])).first()
+        nearby = store.read(table).where(F.col(table.key[0]).between(*id_range))
+    return new_rows(usable, nearby, table.key, order).select(*table.columns)
 
 
 def append_new(store: Store, table: Table, batch: DataFrame, order: Sequence[str]) -> None:

@@ -15,8 +15,9 @@ the record lists the cohorts' folders inside each batch, so that one can leave t
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from copy import copy
+from datetime import date
 from functools import reduce
 from typing import Any
 
@@ -91,6 +92,17 @@ class Store:
         scans = [self._file_scan(table, base, paths) for base, paths in scan_groups(folders)]
         return reduce(DataFrame.union, scans) if scans else small_frame(self.spark, [], table.schema)
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The rows of some days. If the table has day folders, the files of other days are not even listed."""
+        names = {day.isoformat() for day in days}
+        folders = self._folders_of_days(table, lambda name: name in names)
+        return self.read_folders(table, folders).where(F.col(table.date_column).isin(list(days)))
+
+    def read_from_day(self, table: Table, first_day: date) -> DataFrame:
+        """As ``read_days``, for a day and all later ones."""
+        folders = self._folders_of_days(table, lambda name: name >= first_day.isoformat())
+        return self.read_folders(table, folders).where(F.col(table.date_column) >= first_day)
+
     def read_with_folder(self, table: Table) -> DataFrame:
         """The table, with the name of the ``folder`` that each row lies in."""
         name, unnamed = F.regexp_extract("_metadata.file_path", f"{_BATCH_NAME}/[^/]+$", 1), F.lit("")
@@ -191,16 +203,25 @@ class Store:
         names = Folder(self.spark, f"{self.root}/{table_name}").names()
         return [f"{self.root}/{table_name}/{name}" for name in names if name.startswith("batch=")]
 
+    def _partitions(self, batch: str) -> list[str]:
+        return [f"{batch}/{name}" for name in Folder(self.spark, batch).names() if "=" in name]
+
     def _cohorts(self, table: Table, batch: str) -> list[str]:
-        names = Folder(self.spark, batch).names() if table.cohort_column else []
-        return [f"{batch}/{name}" for name in names if "=" in name]
+        return self._partitions(batch) if table.cohort_column else []
+
+    def _folders_of_days(self, table: Table, is_wanted: Callable[[str], bool]) -> list[str]:
+        """The day folders whose ISO date is wanted, and the table's folders that are not divided by day."""
+        found = []
+        for folder in self.folders(table):
+            days = self._partitions(folder) if table.day_folders and not _is_plain(folder) else []
+            found += [path for path in days if is_wanted(path.rpartition("=")[2])] if days else [folder]
+        return found
 
     def _unused(self, batches: list[str], in_use: set[str]) -> list[Folder]:
         """Those of ``batches`` of which nothing is in use, and the unused cohorts of the others."""
         partly_used, unused = {path.rpartition("/")[0] for path in in_use}, []
         for batch in batches:
-            names = Folder(self.spark, batch).names() if batch in partly_used else []
-            unused += [f"{batch}/{name}" for name in names if "=" in name] or [batch]
+            unused += self._partitions(batch) if batch in partly_used else [batch]
         return [Folder(self.spark, path) for path in unused if path not in in_use]
 
     def _relative(self, path: str) -> str:

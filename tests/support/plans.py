@@ -19,6 +19,12 @@ def executed_plans(spark):
         plans.append(execution.physicalPlanDescription().partition("== Initial Plan ==")[0])
 
 
+def n_files_listed(spark):
+    """How many data files Spark has come across so far, while it listed folders for its scans."""
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
+
+
 def scans_of(plans, path):
     """The lines of ``plans`` that scan files whose location contains ``path``."""
     return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and path in line]

@@ -17,6 +17,7 @@ from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
 from tests.support import brute_force, pages
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import n_files_listed
 from tests.support.stops import stopped_before_record
 from tests.support.tables import frame, read_rows, run_duckdb, spoil_files, write_file, write_tables
 
@@ -125,6 +126,28 @@ def test_the_second_day_opens_no_older_observation_and_gives_the_lists_of_the_wh
     assert_same_rows(output_of(spark, tmp_path, "changed_segments"), changed.to_pylist())
 
 
+def test_a_run_does_not_even_list_the_files_of_days_long_past(spark, empty_dir, tmp_path):
+    store, long_ago, n_files = Store(spark, empty_dir).clone(f"{tmp_path}/store"), date(2016, 5, 5), 300
+    advert = {"uniqueadid": 1, "region": "North", "subregion": "Port", "sector": "IT"}
+    rows = [advert | {"downloaddate": day, "postdate": day} for day in (long_ago, DAY_BEFORE)]
+    for table in CLASSIFIED_TABLES:
+        store.replace(table, frame(spark, table, rows))
+    digests.update_digests(store)
+    store.commit()
+    for table in CLASSIFIED_TABLES:
+        (day_folder,) = Path(tmp_path, "store", table.name).glob(f"*/*={long_ago}")
+        for n in range(n_files):
+            Path(day_folder, f"part-{n}.parquet").write_text("Made up for the test, and not Parquet.")
+
+    html = pages.classified_listing([pages.classified_card(2, "25 Dec")])
+    listing = pages.capture(0, "classified_listing", html, region="North", subregion="Port", sector="IT")
+    write_file(f"{tmp_path}/in/0.parquet", schemas.CAPTURES, [listing])
+    listed_before = n_files_listed(spark)
+    run_classifieds_day(spark, RUN_DATE, store.root, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert 0 < n_files_listed(spark) - listed_before < n_files
+    assert [row.uniqueadid for row in output_of(spark, tmp_path, "adverts_due").collect()] == [2]
+
+
 @pytest.mark.parametrize("stops", [False, True], ids=["unbroken", "stopped before each commit"])
 def test_the_growth_of_a_day_covers_all_its_runs_once(spark, empty_dir, tmp_path, stops):
     root = Store(spark, empty_dir).clone(f"{tmp_path}/store").root

@@ -35,6 +35,18 @@ def store(spark, empty_dir, tmp_path):
     return Store(spark, empty_dir).clone(f"{tmp_path}/a store")
 
 
+def test_days_are_read_alike_from_plain_tables_day_folders_and_undivided_batches(spark, tmp_path):
+    days = [date(2017, 9, 30), date(2017, 10, 1), DAY]
+    plain, by_day, whole = ([{"uniqueadid": n, "postdate": day} for n, day in enumerate(days, at)] for at in (0, 3, 6))
+    store = Store(spark, write_tables(tmp_path, classified_index=plain))
+    store.append(CLASSIFIED_INDEX, frame(spark, CLASSIFIED_INDEX, by_day))
+    store.append(CLASSIFIED_INDEX, listed(spark))
+    store.append(replace(CLASSIFIED_INDEX, day_folders=False), frame(spark, CLASSIFIED_INDEX, whole))
+    assert ids(store.read_days(CLASSIFIED_INDEX, [days[0], DAY, date(2030, 1, 1)])) == [0, 2, 3, 5, 6, 8]
+    assert ids(store.read_from_day(CLASSIFIED_INDEX, days[1])) == [1, 2, 4, 5, 7, 8]
+    assert ids(store.read_days(CLASSIFIED_INDEX, [])) == []
+
+
 def test_changes_are_seen_by_others_only_after_the_commit(spark, store):
     store.append(CLASSIFIED_INDEX, listed(spark, 1))
     earlier = store.snapshot()
