@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from jobpanel.llm.arrays import in_slices, offsets_of
 from jobpanel.llm.encoders import Encoder, TokenizerFile, cut_for
 
-PIECE_BYTES = 8 << 10
-BATCH_BYTES = 64 << 10
+# With batches of this size, what the tokenizer works on stays in the processor's cache.
+PIECE_BYTES = 1 << 10
+BATCH_BYTES = 4 << 10
 
 
 def token_lengths(
