@@ -59,7 +59,7 @@ def test_languages_that_are_not_labelled_go(spark, sample_dir):
 def test_a_document_that_quotes_another_labelled_language_at_length_stays(spark, sample_dir):
     rows = [(row["doc_id"], row["text"], row["lang"]) for row in read_rows(sample_dir, "documents")]
     english, spanish = ([row for row in rows if row[2] == lang and len(row[1]) > 900][:10] for lang in ("en", "es"))
-    mixed = [(-n, f"{own[1][:900]} {quoted[1][:700]}", None) for n, (own, quoted) in enumerate(zip(english, spanish), 1)]
+    mixed = [(-1, f"{own[1][:900]} {quoted[1][:700]}", None) for own, quoted in zip(english, spanish)]
     others = [row for row in rows if row not in english + spanish]
     docs = spark.createDataFrame(others + mixed, "doc_id BIGINT, text STRING, lang STRING")
     assert corpus_pipeline.keep_known_languages(spark, docs, sample_dir).where("doc_id < 0").count() == 10
