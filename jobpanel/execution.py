@@ -19,6 +19,10 @@ from jobpanel.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# One task could take this much alone, so no folder of such a write needs splitting.
+_SMALL_WRITE_BYTES = 64 << 20
+_MOST_SMALL_WRITERS = 64
+
 # For each open ``scratch_tables`` block, from the outermost in, the tables that it will remove.
 _open_blocks: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_tables", default=())
 
@@ -101,6 +105,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def dealt_by_folder(rows: DataFrame, column: str, small_bytes: int = _SMALL_WRITE_BYTES) -> DataFrame:
+    """Arrange ``rows`` for a write with a folder per ``column``: a small folder gets one file, a busy one many tasks.
+
+    Rebalancing does both, but hands all of a small write to one task, which then waits for file after file to be
+    created. So up to an estimated ``small_bytes``, the folders are dealt over several tasks instead.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > small_bytes:
+        return rows.hint("rebalance", column)
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SMALL_WRITERS), column)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import small_frame
+from jobpanel.execution import dealt_by_folder, small_frame
 from jobpanel.operators.validation import require_schema, require_types
 from jobpanel.schemas import Table
 from jobpanel.sources.folders import Folder
@@ -240,8 +240,7 @@ class Store:
         rows = rows.select(*table.columns)
         batch = f"{self.root}/{table.name}/batch=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
         if day := table.date_column if table.day_folders else table.cohort_column:
-            # Rebalancing gathers a small day into one file and splits a busy day over many tasks.
-            rows.hint("rebalance", day).write.partitionBy(day).parquet(batch)
+            dealt_by_folder(rows, day).write.partitionBy(day).parquet(batch)
         else:
             rows.write.parquet(batch)
         self._types[table.name] = dict(rows.dtypes)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobpanel import execution
-from jobpanel.execution import concurrently, materialize, scratch_path, scratch_tables
+from jobpanel.execution import concurrently, dealt_by_folder, materialize, scratch_path, scratch_tables
 from jobpanel.operators.ranking import slice_rows, with_position
 from jobpanel.operators.skew import lookup_join, salts_for_hot_keys
 from jobpanel.operators.word_lists import TermSet
@@ -61,6 +61,20 @@ def test_a_lookup_spreads_hot_and_null_keys_and_equals_a_plain_join(large, how):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_a_small_write_has_several_tasks_and_a_large_one_splits_its_busy_folder(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 40) AS day", "md5(string(id))")
+
+    def tasks_by_day(small_bytes):
+        dealt = dealt_by_folder(rows, "day", small_bytes).withColumn("task", F.spark_partition_id())
+        return {(row.day, row.task) for row in dealt.collect()}
+
+    small, large = tasks_by_day(1 << 30), tasks_by_day(1000)
+    assert len(small) == 40 and len({task for _, task in small}) > 1
+    assert len([task for day, task in large if day == 0]) >= 4
+
+
 def test_rows_are_numbered_in_order_by_many_tasks(large):
     rows = large.range(5000).selectExpr("IF(id = 9, NULL, id * 7919 % 5000) AS value").repartition(5)
     numbered = sorted(with_position(rows, [F.desc("value")], start=10).select("position", "value").collect())
