@@ -92,11 +92,14 @@ def _outputs_of_digests(store: Store, run_date: date, n_added: list[int]) -> dic
     }
 
 
-def fold_classifieds_day(store: Store, inbox: Inbox, run_date: date, output_dir: str) -> DataFrame:
-    """Make a day's changes and publish its outputs, without committing. Returns the report."""
+def fold_classifieds_day(store: Store, inbox: Inbox, run_date: date, output_dir: str, unknown: DataFrame) -> DataFrame:
+    """Make a day's changes and publish its outputs, without committing. Returns the report.
+
+    The ``unknown`` captures are published among the rejects.
+    """
     folder, before = f"{output_dir}/classifieds/{run_date}", store.snapshot()
     earlier, handled = Output(store.spark, f"{folder}/rejects"), inbox.handled("classifieds")
-    rejects = loading.load_captures(store, inbox.take("classifieds"), FEEDS).union(loading.unknown_captures(inbox))
+    rejects = loading.load_captures(store, inbox.take("classifieds"), FEEDS).union(unknown)
     if earlier.exists():
         rejects = rejects.union(earlier.read_table().where(handled))
     added = {table: store.read_added(table, since=before) for table in CLASSIFIED_TABLES}
@@ -123,6 +126,7 @@ def run_classifieds_day(
     """
     store = Store(spark, store_dir)
     store.check(*CLASSIFIED_TABLES)
-    report = fold_classifieds_day(store, Inbox(store, captures_dir), run_date, output_dir)
+    inbox = Inbox(store, captures_dir)
+    report = fold_classifieds_day(store, inbox, run_date, output_dir, loading.unknown_captures(inbox))
     store.commit()
     return report

@@ -1,12 +1,14 @@
 """The daily runs of both sites as one job."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpanel.execution import small_frame
+from jobpanel.execution import concurrently, small_frame
 from jobpanel.plans.board_run import fold_board_day
 from jobpanel.plans.classifieds_run import fold_classifieds_day
+from jobpanel.plans.loading import unknown_captures
 from jobpanel.schemas import BIGINT, DATE, STORED_TABLES, TEXT, schema_of
 from jobpanel.sources.captures import Inbox
 from jobpanel.sources.store import Store
@@ -20,17 +22,22 @@ def run_day(spark: SparkSession, run_date: date, store_dir: str, captures_dir: s
     """Run both sites on the captures that arrived since the last run, and return what that did to each table.
 
     All seven tables and the record of handled captures change in one commit, so a stopped run is simply started
-    again. A finished day only repeats its report.
+    again. A finished day only repeats its report. The sites share no table, and run side by side.
     """
     store, step = Store(spark, store_dir), f"daily run {run_date}"
     if step not in store.finished:
         store.check(*STORED_TABLES)
         inbox = Inbox(store, captures_dir)
-        n_new = inbox.take("both sites").select("capture_id").distinct().count()
-        classifieds = fold_classifieds_day(store, inbox, run_date, output_dir).collect()
-        board = fold_board_day(store, inbox, run_date, output_dir)
+        # Taken before either site starts, so that they are reported once and always with the classifieds.
+        unknown = unknown_captures(inbox)
+        steps = [
+            inbox.take("both sites").select("capture_id").distinct().count,
+            partial(fold_classifieds_day, store, inbox, run_date, output_dir, unknown),
+            partial(fold_board_day, store, inbox, run_date, output_dir),
+        ]
+        n_new, classifieds, board = concurrently(spark, steps)
         store.finished[step] = [
-            *([line.table_name, n_new, line.rows_added, 0, line.rows_after] for line in classifieds),
+            *([line.table_name, n_new, line.rows_added, 0, line.rows_after] for line in classifieds.collect()),
             *([table_name, n_new, *changes] for table_name, (_, *changes) in board.items()),
         ]
         store.commit()

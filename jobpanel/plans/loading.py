@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpanel import schemas
-from jobpanel.execution import checkpointed, concurrently, spread
+from jobpanel.execution import checkpointed, concurrently, dealt_evenly
 from jobpanel.operators import board_pages, classified_pages
 from jobpanel.operators.captures import MISSING_KEY, OK, UNKNOWN_KIND, PageKind, read_pages
 from jobpanel.operators.profiles import stacked
@@ -20,6 +20,8 @@ from jobpanel.sources.store import Store
 
 PAGE_KINDS = classified_pages.CLASSIFIED_KINDS + board_pages.BOARD_KINDS
 
+_CAPTURES_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -94,7 +96,7 @@ def load_captures(
     Every page is parsed once and typed once. A caller that will rewrite the tables anyway can have the new rows
     passed to ``add`` instead.
     """
-    pages = checkpointed(read_pages(spread(captures), *(feed.kind for feed in feeds)))
+    pages = checkpointed(read_pages(dealt_evenly(captures, _CAPTURES_PER_TASK), *(feed.kind for feed in feeds)))
 
     def load(feed: Feed) -> DataFrame:
         batch = checkpointed(feed.extract(pages))

@@ -2,9 +2,11 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jobpanel import schemas
 from jobpanel.errors import InvalidTable, RowCountMismatch
@@ -17,7 +19,7 @@ from jobpanel.queries import runs
 from jobpanel.sources.csv_files import with_joined_lists, write_csv
 from jobpanel.sources.outputs import Output
 from jobpanel.sources.store import Store
-from tests.support import brute_force
+from tests.support import brute_force, pages
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.stops import stopped_before_record
 from tests.support.tables import arrow_table, read_rows, write_file, write_tables
@@ -252,3 +254,33 @@ def test_a_late_capture_of_a_finished_day_goes_with_the_resumed_backfill(spark,
     backfill_board(*arguments)
     finished, _, resumed = parsed
     assert finished and sorted([*finished, *resumed]) == list(range(500))
+
+
+def test_new_captures_in_one_file_among_many_are_parsed_by_all_cores(spark, empty_dir, tmp_path, monkeypatch):
+    sizes, read_pages, cores = [], loading.read_pages, spark.sparkContext.defaultParallelism
+
+    def noting(captures, *kinds):
+        sizes.extend(row["count"] for row in captures.groupBy(F.spark_partition_id()).count().collect())
+        return read_pages(captures, *kinds)
+
+    monkeypatch.setattr(loading, "read_pages", noting)
+    for number, ids in enumerate([[0], [1], [2], range(3, 3 + 100 * cores)]):
+        captures = [pages.capture(capture_id, "board_listing", None) for capture_id in ids]
+        write_file(f"{tmp_path}/inbox/{number}.parquet", schemas.CAPTURES, captures)
+    new = spark.read.parquet(f"{tmp_path}/inbox").where("capture_id > 2")
+    rejects = loading.load_captures(Store(spark, empty_dir).clone(f"{tmp_path}/store"), new, [loading.BOARD_INDEX_FEED])
+    assert sizes == [100] * cores and rejects.count() == 100 * cores
+
+
+def test_the_sites_load_side_by_side_and_report_an_unknown_capture_once(spark, tmp_path, monkeypatch):
+    both_loading, load_captures = Barrier(2, timeout=60), loading.load_captures
+
+    def meeting(*arguments):
+        both_loading.wait()
+        return load_captures(*arguments)
+
+    monkeypatch.setattr(loading, "load_captures", meeting)
+    store_dir = write_tables(tmp_path / "store", captures=[pages.capture(1, "help", None)] * 2)
+    run_day(spark, RUN_DATE, store_dir, f"{store_dir}/captures.parquet", f"{tmp_path}/out")
+    rejects = [Output(spark, f"{tmp_path}/out/{site}/{RUN_DATE}/rejects") for site in ("classifieds", "board")]
+    assert [output.read_table().collect() for output in rejects] == [[(1, "help", "unknown_kind", None)], []]
