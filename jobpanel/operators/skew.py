@@ -32,13 +32,15 @@ def _in_two_steps(rows: DataFrame, sketches: Sequence[Column]) -> list:
     return [sum(n for _, n in sizes), *commonest]
 
 
-def salts_for_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Salts]:
+def salts_for_hot_keys(rows: DataFrame, *keys: Sequence[str], min_partitions: int = 1) -> list[Salts]:
     """For each key, the hashes of its commonest values and the number of pieces that each must be cut into.
 
-    One pass into a sketch of fixed size serves all keys. A wrong estimate costs balance, never a row.
+    One pass into a sketch of fixed size serves all keys. A wrong estimate costs balance, never a row. The pieces
+    suit the session's shuffle partitions, or ``min_partitions`` if those are more.
     """
+    n_partitions = max(shuffle_partitions(rows.sparkSession), min_partitions)
     # No more values can outgrow a piece than there are pieces.
-    n_pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _LARGEST_SKETCH)
+    n_pieces = min(_PIECES_PER_PARTITION * n_partitions, _LARGEST_SKETCH)
     tracked = min(max(10 * n_pieces, _SMALLEST_SKETCH), _LARGEST_SKETCH)
     sketches = [F.expr(f"approx_top_k(xxhash64({', '.join(key)}), {n_pieces}, {tracked})") for key in keys]
     is_small_job = tracked == _SMALLEST_SKETCH

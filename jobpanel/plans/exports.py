@@ -1,11 +1,12 @@
 """CSV extracts of the classifieds whose unit of work is a subregion, so that a failure costs only a part."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpanel.execution import shuffle_partitions
+from jobpanel.execution import estimated_bytes, shuffle_partitions
 from jobpanel.functions.page_values import advert_url
 from jobpanel.operators.classifieds import with_listing
 from jobpanel.operators.profiles import stacked
@@ -43,6 +44,10 @@ _SHELVES = 40
 _UNPLACED_PARTS = 4096
 _CUTS, _ATTEMPT = "_cuts.json", "attempt-"
 
+# How much of the stored tables goes into one file of the extract. It is about ten times as large as CSV, and a file
+# whose values hold line breaks is always read by one task.
+_STORED_BYTES_PER_FILE = 8 << 20
+
 # The extract's headings for the stored columns.
 _DETAIL_HEADINGS = {
     "uniqueadid": "id",
@@ -120,10 +125,11 @@ def _with_place(rows: DataFrame, advert_id: str) -> DataFrame:
     return rows.withColumn("place", F.when(names == "/", unplaced).otherwise(names))
 
 
-def _cuts_of_places(extract: Folder, index: DataFrame) -> Salts:
+def _cuts_of_places(extract: Folder, index: DataFrame, n_files: int) -> Salts:
     """How the largest subregions are cut. That goes on record, since a resumed run must cut them in the same way."""
     if _CUTS not in extract:
-        extract.create_record(_CUTS, *salts_for_hot_keys(_with_place(index, "uniqueadid"), ["place"]))
+        places = _with_place(index, "uniqueadid")
+        extract.create_record(_CUTS, *salts_for_hot_keys(places, ["place"], min_partitions=n_files))
     return {int(place): n_pieces for place, n_pieces in extract.read_record(_CUTS).items()}
 
 
@@ -143,20 +149,26 @@ def export_advert_details(spark: SparkSession, store_dir: str, output_dir: str,
 
     The observations are read once and written once. Every file counts from the moment its task ends, so a stop costs
     only the tasks that were running. A subregion that would outgrow a task is cut into pieces, which count alike.
+    Larger tables give more tasks and files, not larger ones.
 
     A fresh run replaces the earlier extract once it is complete. With ``resume``, the extract that was begun last gets
     the subregions that it still lacks.
     """
     with Output(spark, f"{output_dir}/advert_details").resumable_edition(resume) as edition:
         store, extract = Store(spark, store_dir), Folder(spark, edition)
-        index, attempts = store.read(CLASSIFIED_INDEX), _attempts(extract)
-        cuts = _cuts_of_places(extract, index)
-        pending = _with_part(advert_details(store.read(CLASSIFIED_SNAPSHOTS), index), cuts)
+        snapshots, index, attempts = store.read(CLASSIFIED_SNAPSHOTS), store.read(CLASSIFIED_INDEX), _attempts(extract)
+        n_files = ceil((estimated_bytes(snapshots) + estimated_bytes(index)) / _STORED_BYTES_PER_FILE)
+        # Left to itself, Spark may merge the partitions of a shuffle down to one for each core.
+        is_large = n_files > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        cuts = _cuts_of_places(extract, index, n_files)
+        if is_large:
+            snapshots, index = (rows.repartition(n_files, *CLASSIFIED_INDEX.key) for rows in (snapshots, index))
+        pending = _with_part(advert_details(snapshots, index), cuts)
         if attempts:
             written = _with_part(read_csv(spark, attempts, DETAIL_SCHEMA), cuts).select("part").distinct()
-            pending = pending.join(written, "part", "left_anti")
-        by_part = pending.repartition("part").select(*DETAIL_SCHEMA.names)
-        write_csv_task_by_task(by_part, f"{edition}/{_ATTEMPT}{len(attempts) + 1}")
+            pending = pending.join(F.broadcast(written), "part", "left_anti")
+        by_part = pending.repartition(n_files, "part") if is_large else pending.repartition("part")
+        write_csv_task_by_task(by_part.select(*DETAIL_SCHEMA.names), f"{edition}/{_ATTEMPT}{len(attempts) + 1}")
 
 
 def read_advert_details(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -205,6 +205,26 @@ def test_a_resumed_extract_writes_only_the_missing_subregions_and_pieces_of_a_ho
     assert n_files.pop("Capital") > 2 and n_files.pop("") > 2 and set(n_files.values()) == {1}
 
 
+def test_a_larger_extract_has_more_files_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "_STORED_BYTES_PER_FILE", 20_000, raising=False)
+
+    def exported_files(n_adverts):
+        adverts = [{"uniqueadid": advert_id, "postdate": DAY, "downloaddate": DAY} for advert_id in range(n_adverts)]
+        listed = [advert | {"subregion": f"Town {n // 50}" if n % 2 else "Capital"} for n, advert in enumerate(adverts)]
+        folder = write_tables(tmp_path / str(n_adverts), classified_index=listed, classified_snapshots=adverts)
+        with stopped_in_the_last_task(spark, n_tasks=6) as session:
+            exports.export_advert_details(session, folder, f"{folder}/out")
+        exports.export_advert_details(spark, folder, f"{folder}/out", resume=True)
+        files = [list(csv.DictReader(path.open())) for path in Path(folder).glob("out/*/*/attempt-*/*.csv")]
+        assert sorted(int(row["id"]) for rows in files for row in rows) == list(range(n_adverts))
+        return files
+
+    small, large = exported_files(15_000), exported_files(90_000)
+    assert max(map(len, large)) < 2 * max(map(len, small))
+    n_files = Counter(subregion for rows in large for subregion in {row["subregion"] for row in rows})
+    assert n_files.pop("Capital") > 24 and set(n_files.values()) == {1}
+
+
 def test_a_stopped_extract_is_resumed_to_the_same_rows(spark, awkward_dir, empty_dir, tmp_path):
     output_dir = str(tmp_path)
     exports.export_advert_details(spark, empty_dir, output_dir)
