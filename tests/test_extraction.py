@@ -1,7 +1,9 @@
 """Typed rows from captured pages. All pages built here are made up, and some are broken on purpose."""
 
 import time
+import tracemalloc
 from datetime import date
+from unittest import mock
 
 import pytest
 from hypothesis import given
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobpanel.functions.markup import Field, Page, Tag
-from jobpanel.operators import classified_pages
+from jobpanel.operators import board_pages, classified_pages
 from jobpanel.operators.captures import read_pages
 from jobpanel.plans.administration import triage_captures
 from jobpanel.queries import pages as queries
@@ -17,7 +19,7 @@ from jobpanel.schemas import CAPTURES
 from jobpanel.sources.outputs import Output
 from tests.support import brute_force, pages
 from tests.support.compare import assert_same_rows
-from tests.support.tables import frame, write_file
+from tests.support.tables import arrow_table, frame, write_file
 
 
 @pytest.mark.parametrize(
@@ -65,6 +67,24 @@ def test_a_page_in_a_broken_encoding_is_still_read(spark):
     assert classified_pages.observations(read_pages(broken, classified_pages.CLASSIFIED_AD)).first().title == "Cook"
 
 
+def test_a_large_batch_is_parsed_whole_in_little_memory(spark):
+    no_captures = frame(spark, CAPTURES, [])
+    with mock.patch.object(type(no_captures), "mapInArrow") as map_in_arrow:
+        read_pages(no_captures, board_pages.BOARD_AD)
+    parse, _ = map_in_arrow.call_args.args
+    titles = [str(number).ljust(1_500_000 if number == 7 else 100_000, "x") for number in range(301)]
+    captures = [pages.capture(number, "board_ad", pages.board_ad(title)) for number, title in enumerate(titles)]
+    batches = arrow_table(CAPTURES, captures).to_batches()
+    tracemalloc.start()
+    try:
+        parsed, (_, peak) = list(parse(batches)), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    found = [(row["capture_id"], row["board_ad"]["main"]["title"]) for batch in parsed for row in batch.to_pylist()]
+    assert found == list(enumerate(titles))
+    assert peak < 10_000_000
+
+
 def test_a_long_listing_is_expanded_in_blocks_without_gaps(spark):
     html = pages.classified_listing([], pager="go {totalPages:25}")
     captures = frame(spark, CAPTURES, [pages.capture(1, "classified_listing", html, page_no=1)])
