@@ -28,6 +28,8 @@ _REDUCERS = 32
 TOLERANCE = 1e-10
 # The same for squared lengths that come from subtracting cross-products, which costs half of the digits.
 SQUARED_TOLERANCE = 1e-11
+# A difference of two sums that is this small against them has too few digits left for the standard errors.
+_CLOSE_FIT = 1e-6
 _PANEL_COLUMNS = 128
 _SMALLEST_P_VALUE = 1e-6
 
@@ -122,6 +124,20 @@ def _independent_columns(matrix: np.ndarray) -> list[int]:
     return kept
 
 
+def _squared_residuals(design: DataFrame, dense: list[int], dummies: list[str], coefficients: list[float]) -> float:
+    """The sum of squared residuals, row by row. ``coefficients`` are those of ``dense`` and then of ``dummies``."""
+    weights, by_dummy = coefficients[: len(dense)], dict(zip(dummies, coefficients[len(dense) :]))
+
+    def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            block = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+            of_dummies = [sum(by_dummy.get(name, 0.0) for name in names) for names in batch["active"].to_pylist()]
+            residuals = block[:, -1] - block[:, dense] @ weights - of_dummies
+            yield pa.record_batch({"squares": [residuals @ residuals]})
+
+    return design.mapInArrow(squares, "squares DOUBLE").agg(F.sum("squares")).first()[0]
+
+
 def _estimate(term: str, coefficient: float, std_error: float, degrees_of_freedom: int) -> Estimate:
     t_value = coefficient / std_error
     p_value = two_sided_p_value(t_value, degrees_of_freedom)
@@ -168,6 +184,8 @@ def fit_least_squares(
 
     names = [*([CONSTANT, *terms][index] for index in dense), *(dummies[index] for index in sparse)]
     coefficients = (inverse @ np.concatenate([dense_target, sparse_target])).tolist()
+    if left_by_all < _CLOSE_FIT * left_by_dense:
+        left_by_all = _squared_residuals(design, dense, names[len(dense) :], coefficients)
     noise = TOLERANCE * np.linalg.norm(target)
     unexplained = np.sqrt(left_by_all) if left_by_all > SQUARED_TOLERANCE * left_by_dense else 0.0
     # The first row of the factor is the constant's share, so the others are the label less its mean.
